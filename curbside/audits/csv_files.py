@@ -69,13 +69,14 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     """Per file and header field, the type that all its values call for and how many are missing."""
     fields = F.posexplode(split_fields(F.col("line_text")))
     columns = lines.where("is_header").select("file_id", fields.alias("position", "column_name"))
-    values = filled_lines(lines).select("file_id", fields.alias("position", "value"))
     seen = (
-        values.withColumn("value", null_if_missing(F.col("value")))
+        _line_shapes(filled_lines(lines))
+        .select("file_id", "count", fields.alias("position", "value"))
+        .withColumn("value", null_if_missing(F.col("value")))
         .groupBy("file_id", "position")
         .agg(
-            F.count("*").alias("reached"),
-            F.count("value").alias("present"),
+            F.sum("count").alias("reached"),
+            F.sum(F.when(F.isnotnull("value"), F.col("count"))).alias("present"),
             F.max(type_needed(F.col("value"))).alias("needed"),
         )
     )
@@ -167,6 +168,17 @@ def header_drift(lines: DataFrame) -> DataFrame:
     return _per_service(with_fields(lines.where("is_header")), drift_of)
 
 
+def _line_shapes(lines: DataFrame) -> DataFrame:
+    """Lines with every run of digits written as 1, and the ``count`` of each such shape per file.
+
+    A file has few shapes, and they call for the same types as its lines. The digits only matter
+    in a number long enough to overflow and in marks such as ``1.#IND``, so those lines stay as is.
+    """
+    line = F.col("line_text")
+    shape = F.when(line.rlike(r"#|\d{19}"), line).otherwise(F.regexp_replace(line, r"\d+", "1"))
+    return lines.groupBy("file_id", shape.alias("line_text")).count()
+
+
 def _per_service(lines: DataFrame, check: Callable[[DataFrame, Service], DataFrame]) -> DataFrame:
     parts = [check(of_service(lines, service), service) for service in SERVICES.values()]
     return reduce(DataFrame.unionByName, parts)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curbside.functions.names import column_named
 from curbside.sinks.tables import create_table_statement
 
 
@@ -20,13 +21,13 @@ class TableProfile:
 def profile_table(rows: DataFrame, name: str) -> TableProfile:
     """Profile all columns in one pass. Only numeric columns get a smallest and largest value."""
     profiles = []
-    for position, field in enumerate(rows.schema):
-        column = rows[position]
+    for position, field in enumerate(rows.schema, start=1):
+        column = column_named(field.name)
         number = column if isinstance(field.dataType, T.NumericType) else F.lit(None).cast("double")
         profiles.append(
             F.struct(
                 F.lit(name).alias("table_name"),
-                F.lit(position + 1).alias("column_no"),
+                F.lit(position).alias("column_no"),
                 F.lit(field.name).alias("column_name"),
                 F.lit(field.dataType.simpleString()).alias("column_type"),
                 F.count("*").alias("row_count"),

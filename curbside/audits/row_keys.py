@@ -57,7 +57,7 @@ def merge_outcomes(records: DataFrame, service: Service) -> DataFrame:
     """Per file, the records that a merge inserts and ignores under the long and the short key."""
     keys = F.posexplode(F.array(F.unhex(long_key(service)), short_key(service)))
     keyed = records.select(_arrival(), keys.alias("recipe", KEY))
-    totals = arrival_totals(keyed, ["recipe", KEY], ARRIVAL, [], F.count("*").alias("records"))
+    totals = arrival_totals(keyed, [KEY, "recipe"], ARRIVAL, [], F.count("*").alias("records"))
 
     def records_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("records")).otherwise(0))

@@ -26,6 +26,9 @@ MISSING_MARKS = (
     "-1.#QNAN",
 )
 
+# A number format with room for every decimal that a double can have.
+_ALL_DIGITS = "0." + "#" * 340
+
 
 def null_if_missing(text: Column) -> Column:
     """Null where ``text`` is exactly a missing mark, else the text unchanged."""
@@ -39,23 +42,10 @@ def has_words(text: Column) -> Column:
 
 def plain_decimal(number: Column) -> Column:
     """A double as its shortest decimal text without an exponent: ``8``, ``0.5``, ``12000000``."""
-    text = number.cast("string")
     size = F.abs(number)
     return (
         F.when((size < 1e15) & (number == F.rint(number)), number.cast("long").cast("string"))
-        # Spark writes an exponent outside this range.
-        .when((size >= 1e-3) & (size < 1e7), text)
-        .when(text.contains("E"), _without_exponent(text))
-        .otherwise(text)
-    )
-
-
-def _without_exponent(text: Column) -> Column:
-    digits = F.regexp_replace(text, r"[-.]|0*E.*", "")
-    point = F.substring_index(text, "E", -1).cast("int") + 1
-    unsigned = (
-        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .when(point >= F.length(digits), F.rpad(digits, point, "0"))
-        .otherwise(F.overlay(digits, F.lit("."), point + 1, 0))
+        # The plain cast is much quicker than formatting, but writes an exponent outside this range.
+        .when((size >= 1e-3) & (size < 1e7), number.cast("string"))
+        .otherwise(F.call_function("format_number", number, F.lit(_ALL_DIGITS)))
     )
-    return F.concat_ws("", F.when(text.startswith("-"), "-"), unsigned)

@@ -52,8 +52,3 @@ def seconds_between(start: Column, end: Column) -> Column:
 def as_utc_instant(time: Column) -> Column:
     """The instant at which a UTC clock shows the wall-clock ``time``."""
     return F.timestamp_seconds((time - midnight(date(1970, 1, 1))).cast("decimal(18,6)"))
-
-
-def utc_day(instant: Column) -> Column:
-    """The calendar day that a UTC clock shows at ``instant``."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

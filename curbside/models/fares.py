@@ -1,29 +1,34 @@
 """What a trip should have cost.
 
 A taximeter is linear in distance and time, so this is a linear regression with its own slopes
-for each tariff. It is solved from the normal equations, in one pass over the training records.
+for each tariff. Trips with equal readings are averaged first, so the history is read once and the
+regression runs on a small, weighted table.
 """
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.times import seconds_between
 from curbside.models.holdout import split_at
 from curbside.periods import Month
 from curbside.schemas import DOCUMENTED_VALUES, IMPLAUSIBLE_MILES, Service
+from curbside.workspace import materialize
 
 MAX_FARE = 500.0
 MAX_MINUTES = 180.0
 MAX_MILES_PER_MINUTE = 1.5
+# The duration assumed when judging the distance of a trip whose own is unknown.
+UNTIMED_MINUTES = 60.0
+STANDARD_TARIFF, *SPECIAL_TARIFFS = DOCUMENTED_VALUES["ratecodeid"]
 
 
 def predict_fares(records: DataFrame, service: Service, first_scored: Month) -> DataFrame:
     """Learn from the files before ``first_scored`` and give later records a ``predicted_fare``.
 
     Only records with a pickup time and a plausible distance and fare take part. No amount of money
-    is an input.
+    is an input. With nothing to learn from, the estimate is 0.
     """
     miles, fare = F.col("trip_distance"), F.col("fare_amount")
     eligible = records.where(
@@ -31,30 +36,42 @@ def predict_fares(records: DataFrame, service: Service, first_scored: Month) ->
         & ((miles > 0) & (miles < IMPLAUSIBLE_MILES))
         & ((fare > 0) & (fare <= MAX_FARE))
     )
-    training, scored = split_at(_with_features(eligible, service), service, first_scored)
-    if training.isEmpty():
-        predicted = scored.withColumn("prediction", F.lit(0.0))
-    else:
-        regression = LinearRegression(labelCol="fare_amount", solver="normal", regParam=0.01)
-        predicted = regression.fit(training).transform(scored)
-    estimate = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MAX_FARE))
-    return predicted.select("record_id", "fare_amount", estimate.alias("predicted_fare"))
-
-
-def _with_features(trips: DataFrame, service: Service) -> DataFrame:
-    """A faulty clock or odometer reading counts as 0, and the other one gets a slope of its own."""
-    elapsed = seconds_between(F.col(service.pickup), F.col(service.dropoff)) / 60
-    timed = ((elapsed > 0) & (elapsed <= MAX_MINUTES)).eqNullSafe(True)
-    longest = MAX_MILES_PER_MINUTE * F.when(timed, elapsed).otherwise(MAX_MINUTES / 3)
-    measured = F.col("trip_distance") <= longest
-    readings = {
-        "_minutes": F.when(timed, elapsed).otherwise(0.0),
-        "_miles": F.when(measured, F.col("trip_distance")).otherwise(0.0),
+    training, scored = split_at(eligible.withColumns(_readings(service)), service, first_scored)
+    estimate = F.least(F.greatest(_fitted_fare(training), F.lit(0.0)), F.lit(MAX_FARE))
+    return scored.select("record_id", "fare_amount", estimate.alias("predicted_fare"))
+
+
+def _readings(service: Service) -> dict[str, Column]:
+    """The tariff, the minutes in quarters and the miles in tenths. A faulty reading becomes 0."""
+    minutes = seconds_between(F.col(service.pickup), F.col(service.dropoff)) / 60
+    miles, code = F.col("trip_distance"), F.col("ratecodeid")
+    timed = F.when((minutes > 0) & (minutes <= MAX_MINUTES), minutes)
+    reachable = miles <= MAX_MILES_PER_MINUTE * F.coalesce(timed, F.lit(UNTIMED_MINUTES))
+    return {
+        "tariff": F.when(code.isin(SPECIAL_TARIFFS), code).otherwise(STANDARD_TARIFF),
+        "minutes": F.coalesce(F.rint(timed * 4) / 4, F.lit(0.0)),
+        "miles": F.when(reachable, F.rint(miles * 10) / 10).otherwise(0.0),
     }
 
-    minutes, miles = F.col("_minutes"), F.col("_miles")
-    special_tariffs = [F.col("ratecodeid") == code for code in DOCUMENTED_VALUES["ratecodeid"][1:]]
-    features = [minutes, miles]
-    for case in (minutes == 0, miles == 0, *special_tariffs):
-        features += [F.when(case, value).otherwise(0.0) for value in (1.0, minutes, miles)]
-    return trips.withColumns(readings).withColumn("features", array_to_vector(F.array(*features)))
+
+def _features() -> list[Column]:
+    """Both readings, and a further intercept and slopes for each special tariff or lost reading."""
+    minutes, miles = F.col("minutes"), F.col("miles")
+    cases = [minutes == 0, miles == 0, *[F.col("tariff") == code for code in SPECIAL_TARIFFS]]
+    own = [F.when(case, value).otherwise(0.0) for case in cases for value in (1.0, minutes, miles)]
+    return [minutes, miles, *own]
+
+
+def _fitted_fare(training: DataFrame) -> Column:
+    averaged = materialize(
+        training.groupBy("tariff", "minutes", "miles").agg(
+            F.avg("fare_amount").alias("label"), F.count("*").alias("trips")
+        )
+    )
+    if averaged.isEmpty():
+        return F.lit(0.0)
+    features = _features()
+    regression = LinearRegression(weightCol="trips", solver="normal", regParam=0.01)
+    model = regression.fit(averaged.withColumn("features", array_to_vector(F.array(*features))))
+    terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
+    return sum((feature * slope for feature, slope in terms), F.lit(model.intercept))

@@ -78,6 +78,8 @@ def unwritten_rows(rows: DataFrame, stored: DataFrame, group: Sequence[str]) ->
         .agg(((written > 0) & (written < expected)).alias("_cut"), key_weight())
         .where("_cut")
     )
+    if cut.isEmpty():
+        return rows.limit(0)
 
     def of_cut_groups(table: DataFrame) -> DataFrame:
         return lookup_join(table, cut, group, "left_semi").select(*rows.columns)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from curbside.operators.clustering import as_matrix
 from curbside.operators.joins import broadcast_if_small
 from curbside.operators.ranking import top_per_group
 from curbside.workspace import materialize
@@ -135,6 +136,8 @@ def _compare_blocks(
         questions.join(counts, CELL)
         .withColumn("_question_block", one_of("_question_blocks", search.question_id))
         .withColumn("_item_block", each_of("_item_blocks"))
+        # Renewing the names lets both sides come from one table.
+        .select(*[F.col(name).alias(name) for name in (*block, search.question_id, EMBEDDING)])
     )
     right = (
         items.join(counts, CELL)
@@ -164,10 +167,7 @@ def _unit_rows(vectors: pa.Array, terms: pa.Array | None) -> np.ndarray:
     Sparse vectors get a column for each of ``terms``. Their other terms only add to their length.
     """
     if terms is None:
-        if len(pc.unique(vectors.value_lengths())) > 1:
-            raise ValueError("Vectors of different lengths cannot be compared")
-        flat = vectors.flatten().to_numpy(zero_copy_only=False)
-        matrix = flat.astype(np.float64).reshape(len(vectors), -1)
+        matrix = as_matrix(vectors)
         lengths = np.linalg.norm(matrix, axis=1)
     else:
         rows, found, weights = _entries(vectors)

@@ -22,6 +22,9 @@ class LoadReport:
     refused: DataFrame | None = None
     missing_months: Sequence[Month] = ()
 
+    def has_refusals(self) -> bool:
+        return self.refused is not None and not self.refused.isEmpty()
+
     def logged(self) -> Self:
         for table, rows in self.inserted.items():
             log.info("Inserted %d rows into %s", rows, table)

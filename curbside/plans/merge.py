@@ -4,8 +4,10 @@ Both routes refuse a bad file whole and insert only unknown trips, and both are
 They differ in what they leave for inspection: one staging table, or a set of tables per month.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,8 @@ from curbside.sources.csv_records import (
 )
 from curbside.workspace import new_folder
 
+CONCURRENT_MONTHS = 6
+
 
 def merge_month_staged(
     spark: SparkSession, inbox: str, namespace: str, service: Service, year: int, month: int
@@ -94,7 +98,13 @@ def land_and_merge(lines: DataFrame, table: TripTable, landing: str | None = Non
 
     # There is one name per month, however many files and lines there are.
     filenames = sorted(row.filename for row in landed.select("filename").distinct().collect())
-    months = [replace_month_tables(filename) for filename in filenames]
     table.create(spark)
+    with ThreadPoolExecutor(CONCURRENT_MONTHS) as pool:
+        # Each month gets its own copy of the caller's job group and other thread settings.
+        started = [
+            pool.submit(inheritable_thread_target(spark)(replace_month_tables), filename)
+            for filename in filenames
+        ]
+    months = [month.result() for month in started]
     inserted = table.merge(reduce(DataFrame.unionByName, months)) if months else 0
     return LoadReport({table.name: inserted}, refused).logged()

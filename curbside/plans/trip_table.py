@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from curbside.functions.filenames import file_month_number
 from curbside.functions.keys import KEY, key_hex, key_time, long_key, row_hash, short_key
-from curbside.functions.times import as_utc_instant, day_of, utc_day
+from curbside.functions.times import as_utc_instant, day_of
 from curbside.operators.joins import WEIGHT, key_weight, lookup_join
 from curbside.operators.merging import first_arrivals, unwritten_rows
 from curbside.schemas import COLUMN_DESCRIPTIONS, EXACT_TYPES, STRICT_TYPES, ColumnTypes, Service
@@ -94,24 +94,14 @@ class TripTable:
         return stored.withColumn(KEY, key_hex(F.col(KEY))) if is_binary else stored
 
     def keyed(self, records: DataFrame) -> DataFrame:
-        """Give records with wall-clock times their key and this table's types.
+        """Put ``file_id``, the key and ``filename`` ahead of the trip columns of ``records``.
 
         An integer ``file_id`` orders the files. Without one they go by the month in ``filename``.
         """
         if "file_id" not in records.columns:
             records = records.withColumn("file_id", file_month_number(F.col("filename")))
-        fields = self.service.schema(self.layout.types)
-        keyed = records.select(
-            F.col("file_id").cast("long"),
-            self.layout.key(self.service).alias(KEY),
-            "filename",
-            *[F.col(field.name).cast(field.dataType) for field in fields],
-        )
-        if not self.layout.by_day:
-            return keyed
-        times = (self.service.pickup, self.service.dropoff)
-        dated = keyed.withColumn(PICKUP_DATE, day_of(self.service.pickup))
-        return dated.withColumns({name: as_utc_instant(F.col(name)) for name in times})
+        key = self.layout.key(self.service).alias(KEY)
+        return records.select(F.col("file_id").cast("long"), key, "filename", *self.service.columns)
 
     def merge(self, batch: DataFrame) -> int:
         """Merge whole :meth:`keyed` files as if one by one, and return the rows inserted."""
@@ -122,25 +112,34 @@ class TripTable:
     def new_rows(self, batch: DataFrame) -> DataFrame:
         """The rows that :meth:`merge` would insert."""
         files = _distinct_files(batch)
-        rows = lookup_join(batch, files, ["file_id"])
+        rows = self._as_stored(lookup_join(batch, files, ["file_id"]))
         stored = read_table(batch.sparkSession, self.name)
         if stored.isEmpty():
-            return first_arrivals(rows, KEY, "file_id").select(*stored.columns)
+            return first_arrivals(rows, KEY, "file_id").drop("file_id")
 
         stored = stored.where(self._may_share_keys_with(batch))
-        unknown = first_arrivals(rows, KEY, "file_id", known=stored).select(*stored.columns)
+        unknown = first_arrivals(rows, KEY, "file_id", known=stored).drop("file_id")
         begun = lookup_join(stored, files.drop("file_id"), [CHECKSUM], "left_semi")
         if begun.isEmpty():
             return unknown
         return unknown.unionByName(unwritten_rows(rows.drop("file_id"), begun, [KEY, CHECKSUM]))
 
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        if self.layout.by_day:
+            pickup, dropoff = self.service.pickup, self.service.dropoff
+            instants = {name: as_utc_instant(F.col(name)) for name in (pickup, dropoff)}
+            rows = rows.withColumn(PICKUP_DATE, day_of(pickup)).withColumns(instants)
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        return rows.select("file_id", *typed)
+
     def _may_share_keys_with(self, batch: DataFrame) -> Column:
         """A key contains its time, so only the batch's own days of history need to be read."""
+        key_day = day_of(key_time(self.service))
         if not self.layout.by_day:
-            return among_values_of(batch, day_of(key_time(self.service)))
-        day = F.col(PICKUP_DATE)
-        key_day = F.coalesce(day, utc_day(F.col(self.service.dropoff)))
-        return among_values_of(batch.select(key_day.alias(PICKUP_DATE)), day) | day.isNull()
+            return among_values_of(batch, key_day)
+        partition = F.col(PICKUP_DATE)
+        days = batch.select(key_day.alias(PICKUP_DATE))
+        return among_values_of(days, partition) | partition.isNull()
 
 
 def _distinct_files(batch: DataFrame) -> DataFrame:

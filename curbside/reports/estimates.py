@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from curbside.functions.keys import row_hash
 from curbside.functions.times import month_label, month_of
+from curbside.operators.joins import WEIGHT, key_weight, lookup_join
 from curbside.operators.ranking import top_per_group
 from curbside.sources.datasets import TRIP_IDENTITY
 from curbside.workspace import materialize
 
-# A sketch keeps 2^15 hashes. It is exact up to that many trips, then off by about 0.6%.
-SKETCH_BITS = 15
-# A quantile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 2_000
+# A theta sketch keeps 2^14 hashes. It is exact up to that many trips, then off by about 0.8%.
+THETA_BITS = 14
+# A KLL sketch of this size misses a quantile's rank by about 0.1% of the values at most.
+KLL_SIZE = 2_000
+# The sketches of one group are merged in this many lanes first, so no task gets them all.
+MERGE_LANES = 64
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 MEASURES = ("trip_distance", "fare_amount", "tip_amount")
+# How many times the sample size a file's shortlist is expected to hold.
+SHORTLIST_FACTOR = 4
 
 
 def distinct_trips_by_month(all_trips: DataFrame) -> DataFrame:
@@ -25,37 +30,41 @@ def distinct_trips_by_month(all_trips: DataFrame) -> DataFrame:
     Theta sketches depend only on the set of trips, so neither order nor repeats move the estimate.
     The monthly sketches are merged for the total, and the records are read once.
     """
-    trip = row_hash(*TRIP_IDENTITY)
-    months = all_trips.groupBy("service", month_of("pickup_datetime").alias("month")).agg(
-        F.count("*").alias("records"), F.theta_sketch_agg(trip, SKETCH_BITS).alias("sketch")
-    )
+    sketch = F.theta_sketch_agg(row_hash(*TRIP_IDENTITY), THETA_BITS)
     return (
-        months.withColumn("pickup_month", F.explode(F.array(month_label("month"), F.lit("all"))))
+        _with_lane(all_trips)
+        .groupBy("service", month_of("pickup_datetime").alias("month"), "lane")
+        .agg(F.count("*").alias("records"), sketch.alias("sketch"))
+        .withColumn("pickup_month", F.explode(F.array(month_label("month"), F.lit("all"))))
         .groupBy("service", "pickup_month")
         .agg(
             F.sum("records").alias("record_count"),
-            F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS)).alias("approx_trips"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", THETA_BITS)).alias("approx_trips"),
         )
     )
 
 
 def quantiles_by_zone(trips: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """The estimated median and upper quantiles of each measure, per pickup zone id."""
-    summaries = [
-        F.struct(
-            F.lit(name).alias("measure_name"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(name, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("found"),
-        )
-        for name in measures
+    """The estimated median and upper quantiles of each measure, per pickup zone id.
+
+    Every estimate is one of the values. KLL sketches drop values at random, so two runs over a
+    large group can differ within the error.
+    """
+    sketch = F.col("sketch")
+    estimates = [
+        F.kll_sketch_get_quantile_double(sketch, F.lit(rank)).alias(name)
+        for name, rank in QUANTILES.items()
     ]
+    count = F.kll_sketch_get_n_double(sketch)
     return (
-        trips.groupBy("pulocationid")
-        .agg(F.array(*summaries).alias("summaries"))
-        .select("pulocationid", F.inline("summaries"))
-        .where(F.col("value_count") > 0)
-        .withColumns({name: F.col("found")[at] for at, name in enumerate(QUANTILES)})
-        .drop("found")
+        _with_lane(trips)
+        .groupBy("pulocationid", "lane")
+        .agg(*[F.kll_sketch_agg_double(name, KLL_SIZE).alias(name) for name in measures])
+        .unpivot("pulocationid", list(measures), "measure_name", "sketch")
+        .groupBy("pulocationid", "measure_name")
+        .agg(F.kll_merge_agg_double(sketch, KLL_SIZE).alias("sketch"))
+        .where(count > 0)
+        .select("pulocationid", "measure_name", count.alias("value_count"), *estimates)
     )
 
 
@@ -75,6 +84,24 @@ def busiest_routes(trips: DataFrame, one_in: int = 1_000) -> DataFrame:
 
 
 def sample_per_file(records: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
-    """A uniform sample of ``size`` records from each file, the same in any row order."""
-    order = [F.xxhash64(F.lit(seed), "record_id"), "record_id"]
-    return top_per_group(records, ["filename"], order, size, "_draw").drop("_draw")
+    """A uniform sample of ``size`` records from each file, the same in any row order.
+
+    The sample is the records whose hashed id is lowest. Only a shortlist of low hashes is sorted.
+    Should that ever hold too few, all records are sorted instead.
+    """
+    draw = F.xxhash64(F.lit(seed), "record_id") / 2.0**64 + 0.5
+
+    def lowest(rows: DataFrame) -> DataFrame:
+        ranked = top_per_group(rows, ["filename"], [draw, "record_id"], size, "_place")
+        return ranked.select(*records.columns)
+
+    cutoff = (SHORTLIST_FACTOR * size / F.count("*")).alias("_cutoff")
+    files = materialize(records.groupBy("filename").agg(cutoff, key_weight()))
+    shortlist = lookup_join(records, files, ["filename"]).where(draw <= F.col("_cutoff"))
+    sample = materialize(lowest(shortlist))
+    wanted = files.agg(F.sum(F.least(WEIGHT, F.lit(size)))).first()[0] or 0
+    return sample if sample.count() == wanted else lowest(records)
+
+
+def _with_lane(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES)

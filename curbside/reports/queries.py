@@ -127,7 +127,7 @@ def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 100 records from each yellow file."""
-    return estimates.sample_per_file(read_trips(spark, data_dir, YELLOW)).select(
+    records = read_trips(spark, data_dir, YELLOW).select(
         "record_id",
         "filename",
         F.col(YELLOW.pickup).alias("pickup_datetime"),
@@ -135,6 +135,7 @@ def sample_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
         "trip_distance",
         "total_amount",
     )
+    return estimates.sample_per_file(records)
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

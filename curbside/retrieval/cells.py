@@ -4,12 +4,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.vectors import squared_distance, unit_length
+from curbside.operators.clustering import k_means, nearest_centre
 from curbside.operators.joins import broadcast_if_small
 from curbside.operators.similarity import CELL, EMBEDDING, nearest
 from curbside.retrieval.search import DEFAULT_HITS, with_usable_vectors
@@ -17,7 +16,7 @@ from curbside.sinks.partitions import among_values_of
 from curbside.sinks.tables import read_table, store
 from curbside.workspace import materialize
 
-MAX_CELLS = 65_536
+MAX_CELLS = 4_096
 
 
 @dataclass(frozen=True)
@@ -36,7 +35,7 @@ class CellIndex:
         if not 2 <= cells <= MAX_CELLS:
             raise ValueError(f"An index has from 2 to {MAX_CELLS} cells, not {cells}")
         usable = with_usable_vectors(passages, self.dimensions)
-        assigned = materialize(_with_cells(usable, cells, seed))
+        assigned = _with_cells(usable, cells, seed)
 
         mean = F.array(*[F.avg(F.col("_unit")[at]) for at in range(self.dimensions)])
         centres = assigned.groupBy(CELL).agg(mean.alias("centre"), F.count("*").alias("passages"))
@@ -66,12 +65,11 @@ class CellIndex:
 
 def _with_cells(passages: DataFrame, cells: int, seed: int) -> DataFrame:
     """Add each passage's ``_unit`` vector and its cell."""
-    scaled = passages.withColumn("_unit", unit_length(F.col(EMBEDDING)))
+    scaled = materialize(passages.withColumn("_unit", unit_length(F.col(EMBEDDING))))
     if scaled.isEmpty():
         return scaled.withColumn(CELL, F.lit(0))
-    points = scaled.withColumn("_point", array_to_vector("_unit"))
-    k_means = KMeans(k=cells, seed=seed, maxIter=30, tol=1e-2, featuresCol="_point", predictionCol=CELL)
-    return k_means.fit(points).transform(points).drop("_point")
+    centres = k_means(scaled, "_unit", cells, seed)
+    return materialize(scaled.withColumn(CELL, nearest_centre("_unit", centres)))
 
 
 def _nearest_cells(centres: pa.Table, dimensions: int, probes: int, min_passages: int) -> Column:

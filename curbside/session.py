@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.executorEnv.TZ": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A megabyte of shuffled trips can still span hundreds of day partitions, each a file to write.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression dominates the cost of wide plans.
@@ -24,11 +26,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("curbside").config(map=merged).getOrCreate()
 
 
-def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int, settings: Mapping[str, str] | None = None, memory: str = "4g"
+) -> SparkSession:
     """Start or reuse a single-machine session whose task counts match its cores."""
     return build_session(
         {
             "spark.master": f"local[{cores}]",
+            "spark.driver.memory": memory,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),

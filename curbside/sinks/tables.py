@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curbside.functions.names import quoted
+
 
 def create_table_statement(
     table: str,
@@ -18,7 +20,7 @@ def create_table_statement(
     """The ``CREATE TABLE IF NOT EXISTS`` statement for a table of ``schema``."""
     columns = []
     for field in schema:
-        column = f"  {_identifier(field.name)} {field.dataType.simpleString()}"
+        column = f"  {quoted(field.name)} {field.dataType.simpleString()}"
         if descriptions and field.name in descriptions:
             column += f" COMMENT {_literal(descriptions[field.name])}"
         columns.append(column)
@@ -28,7 +30,7 @@ def create_table_statement(
         pairs = ", ".join(f"{_literal(name)} {_literal(value)}" for name, value in options.items())
         clauses.append(f"OPTIONS ({pairs})")
     if partition_by:
-        clauses.append(f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})")
+        clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
     return "\n".join(clauses)
 
 
@@ -123,11 +125,7 @@ def _create_namespace(spark: SparkSession, table: str) -> None:
 
 
 def _table_name(table: str) -> str:
-    return ".".join(map(_identifier, table.split(".")))
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    return ".".join(map(quoted, table.split(".")))
 
 
 def _literal(text: str) -> str:

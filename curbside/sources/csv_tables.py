@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbside.functions.csv_fields import is_sound
+from curbside.functions.names import column_named
 from curbside.functions.text import null_if_missing
 
 # From the narrowest type to the widest. A column takes the widest that any of its values needs.
@@ -33,19 +34,16 @@ def read_text_csv(spark: SparkSession, path: str, multi_line: bool = False) -> D
     ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
     """
     texts = spark.read.csv(path, header=True, escape='"', multiLine=multi_line)
-    return texts.select(*[null_if_missing(texts[at]).alias(name) for at, name in _numbered(texts)])
+    return texts.withColumns({name: null_if_missing(column_named(name)) for name in texts.columns})
 
 
 def with_inferred_types(texts: DataFrame, keep_text: Collection[str] = ()) -> DataFrame:
     """Cast each text column to the type that all of its values call for, found in one pass."""
-    needed = texts.agg(*[F.max(type_needed(texts[at])) for at, _ in _numbered(texts)]).first()
-    typed = []
-    for at, name in _numbered(texts):
-        chosen = STRING if name in keep_text or needed[at] is None else needed[at]
-        typed.append(texts[at].cast(INFERRED_TYPES[chosen]).alias(name))
-    return texts.select(*typed)
-
-
-def _numbered(texts: DataFrame) -> enumerate[str]:
-    """Columns go by position, since a header may hold dots or backticks."""
-    return enumerate(texts.columns)
+    needed = texts.agg(*[F.max(type_needed(column_named(name))) for name in texts.columns]).first()
+    return texts.withColumns(
+        {
+            name: column_named(name).cast(INFERRED_TYPES[widest])
+            for name, widest in zip(texts.columns, needed, strict=True)
+            if widest is not None and name not in keep_text
+        }
+    )

@@ -1,9 +1,11 @@
-"""Comparing results, and building the small inputs that tests share."""
+"""Comparing results and reading plans."""
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from functools import cache
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -47,6 +49,12 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(actual, rows_of(expected))
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _in_utc(value: object) -> object:
     return value.astimezone(UTC) if isinstance(value, datetime) and value.tzinfo else value
 
