@@ -3,6 +3,7 @@
 ``lines`` is a table of lines from :mod:`curbside.sources.csv_lines`, of either or both services.
 """
 
+import string
 from collections.abc import Callable
 from datetime import datetime, time
 from functools import reduce
@@ -169,14 +170,16 @@ def header_drift(lines: DataFrame) -> DataFrame:
 
 
 def _line_shapes(lines: DataFrame) -> DataFrame:
-    """Lines with every run of digits written as 1, and the ``count`` of each such shape per file.
+    """Lines with every digit written as 1, and the ``count`` of each such shape per file.
 
     A file has few shapes, and they call for the same types as its lines. The digits only matter
     in a number long enough to overflow and in marks such as ``1.#IND``, so those lines stay as is.
     """
-    line = F.col("line_text")
-    shape = F.when(line.rlike(r"#|\d{19}"), line).otherwise(F.regexp_replace(line, r"\d+", "1"))
-    return lines.groupBy("file_id", shape.alias("line_text")).count()
+    shaped = lines.withColumn("shape", F.translate("line_text", string.digits, "1" * 10))
+    shape = F.col("shape")
+    digits_matter = shape.contains("1" * 19) | shape.contains("#")
+    chosen = F.when(digits_matter, F.col("line_text")).otherwise(shape)
+    return shaped.groupBy("file_id", chosen.alias("line_text")).count()
 
 
 def _per_service(lines: DataFrame, check: Callable[[DataFrame, Service], DataFrame]) -> DataFrame:

@@ -119,7 +119,8 @@ def fare_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips and revenue of both services that joins to the zone lookup drop."""
-    return trip_values.unlisted_zone_ids(read_all_trips(spark, data_dir), read_zones(spark, data_dir))
+    trips = read_all_trips(spark, data_dir)
+    return trip_values.unlisted_zone_ids(trips, read_zones(spark, data_dir))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from curbside.functions.money import exact_sum, from_hundredths, to_hundredths
 from curbside.functions.times import day_of
 from curbside.operators.joins import WEIGHT, is_hot, key_weight, lookup_join
 from curbside.operators.merging import arrival_totals, rows_sharing_keys
+from curbside.operators.pruning import among_values_of
 from curbside.schemas import Service
-from curbside.sinks.partitions import among_values_of
 from curbside.workspace import materialize
 
 ARRIVAL = "arrival"
@@ -75,7 +75,7 @@ def merge_outcomes(records: DataFrame, service: Service) -> DataFrame:
 
 
 def duplicate_keys(records: DataFrame, service: Service) -> DataFrame:
-    """The short keys that merged history holds more than once, and how many of their rows differ."""
+    """The short keys that merged history holds more than once, and how many variants each has."""
     shared = rows_sharing_keys(_keyed(records, short_key(service)), KEY, ARRIVAL)
     return (
         shared.where("kept")
@@ -120,7 +120,9 @@ def unapplied_corrections(records: DataFrame, service: Service) -> DataFrame:
 
     Changes are measured against the kept record with the lowest ``record_id``.
     """
-    amounts = F.struct(*[to_hundredths(f"{name}_amount").alias(name) for name in CORRECTABLE_AMOUNTS])
+    amounts = F.struct(
+        *[to_hundredths(f"{name}_amount").alias(name) for name in CORRECTABLE_AMOUNTS]
+    )
     keyed = _keyed(records, short_key(service)).select(
         KEY, ARRIVAL, "record_id", "filename", amounts.alias("amounts")
     )
@@ -140,16 +142,16 @@ def unapplied_corrections(records: DataFrame, service: Service) -> DataFrame:
         F.sum(WEIGHT).alias(WEIGHT),
     )
 
+    def change_in(name: str) -> Column:
+        return from_hundredths(F.col("amounts")[name] - F.col("original")[name])
+
     corrections = lookup_join(shared, unkept, [KEY, "amounts"], "left_semi")
     return lookup_join(corrections, materialize(originals), [KEY]).select(
         "record_id",
         "filename",
         "kept_record_id",
         filename_of(service, F.col("first")).alias("kept_filename"),
-        *[
-            from_hundredths(F.col("amounts")[name] - F.col("original")[name]).alias(f"{name}_change")
-            for name in CORRECTABLE_AMOUNTS
-        ],
+        *[change_in(name).alias(f"{name}_change") for name in CORRECTABLE_AMOUNTS],
     )
 
 

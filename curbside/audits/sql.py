@@ -251,7 +251,8 @@ _CHARGES = " + ".join(sql.exact(f"coalesce({name}, 0)") for name in CHARGE_COLUM
 
 FARE_TOTAL_RECONCILIATION = f"""
 SELECT service, filename, vendorid, count(*) AS trip_count,
-       count(*) FILTER (gap IS NULL) AS unchecked_count, count(*) FILTER (gap <> 0) AS mismatch_count,
+       count(*) FILTER (gap IS NULL) AS unchecked_count,
+       count(*) FILTER (gap <> 0) AS mismatch_count,
        coalesce(sum(gap), 0)::DOUBLE AS net_gap, coalesce(max(abs(gap)), 0)::DOUBLE AS max_gap
 FROM (SELECT *, {sql.exact("total_amount")} - ({_CHARGES}) AS gap FROM {sql.ALL_TRIPS})
 GROUP BY 1, 2, 3

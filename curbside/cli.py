@@ -14,20 +14,22 @@ from curbside.plans import ingest
 from curbside.plans.backfill import backfill_csv
 from curbside.plans.load_report import LoadReport
 from curbside.plans.merge import merge_month_partitioned, merge_month_staged
-from curbside.plans.stored_sql import store_query_result
+from curbside.plans.stored_sql import store_sql
 from curbside.plans.trip_table import LAYOUTS, STAGED, TripTable
 from curbside.schemas import SERVICES
 from curbside.session import build_session
-from curbside.sinks.database import DEFAULT_BATCH_SIZE, Database
-from curbside.sinks.tables import read_table, store
+from curbside.sinks.database import BATCH_SIZE, Database
+from curbside.sinks.tables import read_table, replace_table, store
 from curbside.sources.documents import read_documents
-from curbside.sources.downloads import fetch_and_land
+from curbside.sources.downloads import LANDED, fetch_and_land
 from curbside.streaming.merges import merge_arriving_csv
 from curbside.streaming.runs import wait_for
 
+log = logging.getLogger(__name__)
+
 QUERY_PACKAGES = ("plans", "streaming", "reports", "audits", "feeds", "retrieval", "models")
-# The exit status of a load that finished but refused at least one file.
-FILES_REFUSED = 3
+# Exit statuses. The last is for a job that finished but refused or could not fetch some file.
+DONE, FAILED, FILES_LEFT_OUT = 0, 1, 3
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -51,71 +53,91 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(
         {"spark.sql.catalogImplementation": "hive"}
     )
-    outcome = args.job(spark, args)
-    if isinstance(outcome, DataFrame):
-        outcome.show(truncate=60)
-        return 0
-    return FILES_REFUSED if any(report.has_refusals() for report in outcome) else 0
+    try:
+        return args.job(spark, args)
+    except FileNotFoundError as error:
+        log.error("%s", error)
+        return FAILED
 
 
-def _fetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> int:
     """Download the uris listed in a text file into a landing folder."""
     uris = spark.read.text(args.uri_list).toDF("uri").where("uri != ''")
     outcomes = fetch_and_land(uris, args.landing)
-    return store(outcomes, args.table) if args.table else outcomes
+    if args.table:
+        replace_table(outcomes, args.table)
+    outcomes.groupBy("status").count().show()
+    left_out = outcomes.where(outcomes.status != LANDED).select("uri", "status")
+    if left_out.isEmpty():
+        return DONE
+    left_out.show(truncate=False)
+    return FILES_LEFT_OUT
 
 
-def _load_zones(spark: SparkSession, args: argparse.Namespace) -> list[LoadReport]:
+def _load_zones(spark: SparkSession, args: argparse.Namespace) -> int:
     """Replace the zone table from its CSV file."""
-    return [ingest.load_zone_lookup(spark, args.zone_csv, args.table, Database.from_settings(spark))]
+    database = Database.from_settings(spark)
+    return _status(ingest.load_zone_lookup(spark, args.zone_csv, args.table, database))
 
 
-def _ingest_csv(spark: SparkSession, args: argparse.Namespace) -> list[LoadReport]:
+def _ingest_csv(spark: SparkSession, args: argparse.Namespace) -> int:
     """Replace a table with one month of CSV files."""
-    return [ingest.ingest_csv_month(spark, args.inbox, **_ingest_options(spark, args))]
+    return _status(ingest.ingest_csv_month(spark, args.inbox, **_ingest_options(spark, args)))
 
 
-def _ingest_parquet(spark: SparkSession, args: argparse.Namespace) -> list[LoadReport]:
+def _ingest_parquet(spark: SparkSession, args: argparse.Namespace) -> int:
     """Replace the zone table, then a table with one month's Parquet file."""
     options = _ingest_options(spark, args) | {"zone_table": args.zone_table}
-    return [ingest.ingest_parquet_month(spark, args.inbox, args.zone_csv, **options)]
+    return _status(ingest.ingest_parquet_month(spark, args.inbox, args.zone_csv, **options))
 
 
-def _merge(spark: SparkSession, args: argparse.Namespace) -> list[LoadReport]:
+def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge one month of CSV files into a service's trip table."""
     merge_month = merge_month_staged if args.layout == STAGED.name else merge_month_partitioned
     service, month = SERVICES[args.service], args.month
-    return [merge_month(spark, args.inbox, args.namespace, service, month.year, month.month)]
+    return _status(merge_month(spark, args.inbox, args.namespace, service, month.year, month.month))
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> list[LoadReport]:
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge a range of months of CSV files, oldest first."""
-    return [backfill_csv(spark, args.inbox, _trip_table(args), args.first, args.last)]
+    return _status(backfill_csv(spark, args.inbox, _trip_table(args), args.first, args.last))
 
 
-def _catch_up(spark: SparkSession, args: argparse.Namespace) -> list[LoadReport]:
-    """Merge the CSV files that have arrived since the last run."""
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge the CSV files that have arrived since the last run, oldest month first."""
     reports = []
-    wait_for(merge_arriving_csv(spark, args.inbox, _trip_table(args), args.checkpoint, reports.append))
-    return reports
+    stream = merge_arriving_csv(
+        spark, args.inbox, _trip_table(args), args.checkpoint, reports.append, oldest_first=True
+    )
+    wait_for(stream)
+    return _status(*reports)
 
 
-def _brand_prices(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _brand_prices(spark: SparkSession, args: argparse.Namespace) -> int:
     """Store the mean price per brand from a folder of catalog JSON files."""
     store_brand_prices(read_documents(spark, args.pages, "fetch_id"), args.table, args.keys)
-    return read_table(spark, args.table).orderBy("price_rank")
+    return _show(read_table(spark, args.table).orderBy("price_rank"))
 
 
-def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
     """Store the result of SQL over catalog tables and {named} input files."""
     inputs = dict(named.split("=", 1) for named in args.input)
-    return store_query_result(spark, args.statement, inputs, args.table)
+    return _show(store_sql(spark, args.statement, inputs, args.table))
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a named report, audit or job on a folder of Parquet datasets."""
     rows = named_queries()[args.name](spark, args.data_dir)
-    return store(rows, args.table) if args.table else rows
+    return _show(store(rows, args.table) if args.table else rows)
+
+
+def _status(*reports: LoadReport) -> int:
+    return FILES_LEFT_OUT if any(report.has_refusals() for report in reports) else DONE
+
+
+def _show(rows: DataFrame) -> int:
+    rows.show(truncate=60)
+    return DONE
 
 
 def _ingest_options(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -155,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--service", choices=SERVICES, default=service)
         command.add_argument("--month", type=_month, default=month, help=f"default {month}")
         command.add_argument("--table", help="default <service>_taxi_data")
-        command.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
+        command.add_argument("--batch-size", type=int, default=BATCH_SIZE)
 
     def add_merge(name: str, job: Callable, *months: str) -> argparse.ArgumentParser:
         command = add_job(name, job, "inbox")
@@ -166,8 +188,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--layout", choices=LAYOUTS, default=STAGED.name)
         return command
 
-    add_job("fetch", _fetch, "uri_list", "landing").add_argument("--table", help="keeps the outcomes")
-    add_job("load-zones", _load_zones, "zone_csv").add_argument("--table", default=ingest.ZONE_TABLE)
+    fetch = add_job("fetch", _fetch, "uri_list", "landing")
+    fetch.add_argument("--table", help="keeps the outcomes")
+    zones = add_job("load-zones", _load_zones, "zone_csv")
+    zones.add_argument("--table", default=ingest.ZONE_TABLE)
     add_ingest(add_job("ingest-csv", _ingest_csv, "inbox"), "yellow", "2021-01")
     parquet = add_job("ingest-parquet", _ingest_parquet, "inbox", "zone_csv")
     add_ingest(parquet, "green", "2025-11")
@@ -175,7 +199,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add_merge("merge", _merge, "month")
     add_merge("backfill", _backfill, "first", "last")
-    add_merge("catch-up", _catch_up).add_argument("checkpoint", help="the same folder for every run")
+    catch_up = add_merge("catch-up", _catch_up)
+    catch_up.add_argument("checkpoint", help="the same folder for every run")
 
     prices = add_job("brand-prices", _brand_prices, "pages", "table")
     prices.add_argument("--keys", nargs="+", default=["brand", "price"])

@@ -25,10 +25,10 @@ log = logging.getLogger(__name__)
 ABSENT = "N/A"
 
 
-def project_keys(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per product: ``fetch_id``, its ``product_no`` on the page, and ``keys`` as text."""
+def project_keys(pages: DataFrame, keys: Sequence[str], page_id: str = "fetch_id") -> DataFrame:
+    """One row per product: its page, its ``product_no`` on that page, and ``keys`` as text."""
     products = _products(_page_entries(pages, keys))
-    return products.select("fetch_id", "product_no", *[_text_of(key).alias(key) for key in keys])
+    return products.select(page_id, "product_no", *[_text_of(key).alias(key) for key in keys])
 
 
 def store_brand_prices(
@@ -47,7 +47,8 @@ def store_brand_prices(
 
     order = [F.desc_nulls_last("avg_price"), F.asc_nulls_last("brand")]
     ranked = number_rows(totals.where(F.isnull("fetch_id")), order, "place")
-    replace_table(ranked.select("brand", "avg_price", (F.col("place") + 1).alias("price_rank")), table)
+    rank = (F.col("place") + 1).alias("price_rank")
+    replace_table(ranked.select("brand", "avg_price", rank), table)
 
     unreadable = totals.select("fetch_id").dropna()
     if count := unreadable.count():
@@ -113,8 +114,9 @@ def latest_products(pages: DataFrame) -> DataFrame:
         "product_no",
         F.struct(*[value.alias(key) for key, value in values.items()]).alias("version"),
     )
+    identified = typed.dropna(subset="product_id")
     return (
-        latest_per_key(typed.dropna(subset="product_id"), ["product_id", "fetch_id"], ["product_no"])
+        latest_per_key(identified, ["product_id", "fetch_id"], ["product_no"])
         .groupBy("product_id")
         .agg(
             F.max_by("version", F.struct("fetched_at", "fetch_id")).alias("latest"),

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbside.feeds import products, registry
 from curbside.operators.user_code import map_documents
+from curbside.plans.stored_sql import store_sql
 from curbside.sinks.json_files import write_json_records
 from curbside.sinks.tables import read_table, store
 from curbside.sources.datasets import read_dataset
+from curbside.sources.downloads import fetch_documents, recorded_files
 from curbside.workspace import new_folder, new_namespace
 
 
@@ -23,6 +25,25 @@ def project_product_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_json_records(records, new_folder(spark, "products"))
 
 
+def project_downloaded_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title and price of every product in the JSON files of the download host."""
+    files = recorded_files(spark, data_dir, ending=".json")
+    pages = fetch_documents(files, new_folder(spark, "landing"))
+    return products.project_keys(pages, ["title", "price"], page_id="uri")
+
+
+def store_query_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored result of SQL over projected JSON files: products and brands per category."""
+    records = products.project_keys(_pages(spark, data_dir), ["category", "brand"])
+    statement = """
+        SELECT category, count(*) AS product_count, count(DISTINCT brand) AS brand_count
+        FROM {products}
+        GROUP BY category
+    """
+    inputs = {"products": write_json_records(records, new_folder(spark, "products"))}
+    return store_sql(spark, statement, inputs, f"{new_namespace(spark)}.category_sizes")
+
+
 def product_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of every product key, and how often it is null or absent."""
     return products.key_types(_pages(spark, data_dir))

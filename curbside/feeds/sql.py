@@ -3,15 +3,17 @@
 _DOCUMENT = "CASE WHEN json_valid(body) THEN body::JSON END"
 _NUMBERS = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
-_PRODUCTS = f"""(
-    WITH pages AS (SELECT *, json_extract({_DOCUMENT}, '$.products') AS listed FROM product_pages),
-    entries AS (
-        SELECT fetch_id, fetched_at, unnest(range(json_array_length(listed)::INT)) AS product_no,
-               unnest(json_extract(listed, '$[*]')) AS product
-        FROM pages WHERE json_type(listed) = 'ARRAY'
-    )
-    FROM entries WHERE json_type(product) = 'OBJECT'
-)"""
+
+def _products(pages: str = "product_pages") -> str:
+    return f"""(
+        WITH pages AS (SELECT *, json_extract({_DOCUMENT}, '$.products') AS listed FROM {pages}),
+        entries AS (
+            SELECT * EXCLUDE (body, listed), unnest(json_extract(listed, '$[*]')) AS product,
+                   unnest(range(json_array_length(listed)::INT)) AS product_no
+            FROM pages WHERE json_type(listed) = 'ARRAY'
+        )
+        FROM entries WHERE json_type(product) = 'OBJECT'
+    )"""
 
 
 def _text(key: str) -> str:
@@ -41,10 +43,11 @@ BRAND_PRICES = f"""
 WITH priced AS (
     SELECT {_text("brand")} AS brand,
            ({_number("price")}::DECIMAL(28, 9) * 1000000000)::HUGEINT AS price
-    FROM {_PRODUCTS}
+    FROM {_products()}
 )
 SELECT brand, count(*) AS product_count, count(price) AS priced_count,
-       sign(sum(price)) * ((abs(sum(price)) // count(price) + 5000000) // 10000000) / 100 AS avg_price
+       sign(sum(price)) * ((abs(sum(price)) // count(price) + 5000000) // 10000000) / 100
+           AS avg_price
 FROM priced
 GROUP BY brand
 """
@@ -58,11 +61,27 @@ FROM ({BRAND_PRICES})
 PROJECT_PRODUCT_COLUMNS = f"""
 SELECT fetch_id, product_no::INT AS product_no, {_text("brand")} AS brand,
        {_text("price")} AS price, {_text("category")} AS category
-FROM {_PRODUCTS}
+FROM {_products()}
+"""
+
+_DOWNLOADED_PAGES = """(
+    SELECT uri, decode(payload) AS body
+    FROM (SELECT DISTINCT ON (uri) * FROM remote_files WHERE uri LIKE '%.json' ORDER BY -object_id)
+)"""
+
+PROJECT_DOWNLOADED_PRODUCTS = f"""
+SELECT uri, product_no::INT AS product_no, {_text("title")} AS title, {_text("price")} AS price
+FROM {_products(_DOWNLOADED_PAGES)}
+"""
+
+STORE_QUERY_RESULT = f"""
+SELECT category, count(*) AS product_count, count(DISTINCT brand) AS brand_count
+FROM ({PROJECT_PRODUCT_COLUMNS})
+GROUP BY category
 """
 
 PRODUCT_JSON_SCHEMA = f"""
-WITH products AS {_PRODUCTS},
+WITH products AS {_products()},
 uses AS (
     SELECT member.key AS key_name,
            CASE WHEN member.type NOT IN {_NUMBERS}
@@ -90,7 +109,7 @@ SELECT {_integer("product", "id")} AS product_id, {_string("title")} AS title,
            [tag ->> '$' FOR tag IN json_extract(product, '$.tags[*]') IF json_type(tag) = 'VARCHAR']
        END AS tags,
        count(DISTINCT fetch_id) OVER (PARTITION BY product_id) AS fetch_count
-FROM {_PRODUCTS}
+FROM {_products()}
 WHERE product_id IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY product_id ORDER BY fetched_at DESC, fetch_id DESC, product_no DESC

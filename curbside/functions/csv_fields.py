@@ -11,7 +11,13 @@ from pyspark.sql import types as T
 
 # Options under which Spark's CSV reader agrees with split_fields. No field holds a line feed, so
 # naming it as the null text keeps a quoted empty field apart from an unquoted one.
-CSV_OPTIONS = {"escape": '"', "nullValue": "\n", "mode": "PERMISSIVE"}
+CSV_OPTIONS = {
+    "escape": '"',
+    "nullValue": "\n",
+    "lineSep": "\n",
+    "mode": "PERMISSIVE",
+    "maxColumns": "1000000",
+}
 
 _FIELD = r',((?:"[^"]*+"?|[^,"]++)*+)'
 _INTEGER = r"-?\d+"

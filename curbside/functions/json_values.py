@@ -16,8 +16,8 @@ def parse_document(text: Column) -> Column:
     # whether it reached the end: only then is the seal the second element.
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.format_string(",%d]", seal)))
-    complete = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "long") == seal)
-    return F.try_variant_get(F.get(complete, 0), "$[0]", "variant")
+    whole = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "long") == seal)
+    return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
 
 
 def members(value: Column) -> Column:

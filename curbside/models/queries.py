@@ -19,7 +19,7 @@ def predict_trip_fare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_card_tipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a tip on each card trip in the files from 2020 on, learned from those before."""
+    """The chance of a tip on each card trip in the files from 2020 on, learned from the rest."""
     trips, zones = read_trips(spark, data_dir, YELLOW), read_zones(spark, data_dir)
     return predict_tipping(trips, zones, YELLOW, FIRST_SCORED)
 

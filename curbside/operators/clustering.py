@@ -18,7 +18,12 @@ _ROWS_PER_STEP = 2_048
 
 
 def k_means(
-    rows: DataFrame, vector: str, k: int, seed: int = 0, max_passes: int = 20, tolerance: float = 1e-3
+    rows: DataFrame,
+    vector: str,
+    k: int,
+    seed: int = 0,
+    max_passes: int = 20,
+    tolerance: float = 1e-3,
 ) -> np.ndarray:
     """Up to ``k`` centres, as the rows of a matrix. ``rows`` is stored and not empty.
 
@@ -27,7 +32,7 @@ def k_means(
     """
     points, wanted = rows.select(vector), SEED_POINTS_PER_CLUSTER * k
     sample = points.sample(min(1.0, wanted / points.count()), seed).limit(2 * wanted).toArrow()
-    centres = _seed_centres(as_matrix(sample[vector].combine_chunks()), k, np.random.default_rng(seed))
+    centres = _seed_centres(as_matrix(sample[vector].combine_chunks()), k, seed)
 
     for _ in range(max_passes):
         centres, gain = _moved(centres, _totals_of_all(points, centres))
@@ -77,8 +82,9 @@ def _moved(centres: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, float]:
     return means, (counts * (means - centres[used]) ** 2).sum() / max(errors.sum(), 1e-12)
 
 
-def _seed_centres(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+def _seed_centres(points: np.ndarray, k: int, seed: int) -> np.ndarray:
     """k-means++ on a sample, refined on that same sample."""
+    rng = np.random.default_rng(seed)
     chosen = [rng.choice(points)]
     gaps = ((points - chosen[0]) ** 2).sum(axis=1)
     while len(chosen) < k and gaps.any():

@@ -111,7 +111,9 @@ def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
 
     while not (frontier := paths.where("improved")).isEmpty():
         extended = frontier.join(legs, "target").select(
-            "source", F.col("next").alias("target"), (F.col("cost") + F.col("leg_cost")).alias("cost")
+            "source",
+            F.col("next").alias("target"),
+            (F.col("cost") + F.col("leg_cost")).alias("cost"),
         )
         known = paths.select("source", "target", "cost", F.col("cost").alias("known_cost"))
         cheaper = F.coalesce(F.min("cost") < F.min("known_cost"), F.lit(True))

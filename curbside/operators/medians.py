@@ -16,7 +16,9 @@ def count_and_median(rows: DataFrame, group: Sequence[str], value: str) -> DataF
     ascending = Window.partitionBy(*group).orderBy(value)
     counted = F.sum(F.when(F.col(value).isNotNull(), F.col("_rows")))
     reached = counted.over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = counted.over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    total = counted.over(
+        ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     lower = F.min(F.when(F.col("_past_middle") >= 0, F.col(value)))
     upper = F.min(F.when(F.col("_past_middle") > 0, F.col(value)))
     return (

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.operators.joins import WEIGHT, is_hot, key_weight, lookup_join
+from curbside.operators.joins import ROWS_PER_SHARD, WEIGHT, is_hot, key_weight, lookup_join
 from curbside.workspace import materialize
 
 _BEFORE_ANY_FILE = -(2**63)
@@ -69,8 +69,8 @@ def unwritten_rows(rows: DataFrame, stored: DataFrame, group: Sequence[str]) ->
     Both tables have the same columns. Groups are compared by size first, so whole rows are only
     compared for the few groups that an interrupted write cut in two.
     """
-    sides = rows.select(*group, F.lit(False).alias("_stored")).unionByName(
-        stored.select(*group, F.lit(True).alias("_stored"))
+    sides = rows.withColumn("_stored", F.lit(False)).unionByName(
+        stored.withColumn("_stored", F.lit(True))
     )
     written, expected = F.count_if("_stored"), F.count_if(~F.col("_stored"))
     cut = materialize(
@@ -80,8 +80,21 @@ def unwritten_rows(rows: DataFrame, stored: DataFrame, group: Sequence[str]) ->
     )
     if cut.isEmpty():
         return rows.limit(0)
+    missing = (
+        lookup_join(sides, cut, group, "left_semi")
+        .groupBy(*rows.columns)
+        .agg((expected - written).alias("_copies"))
+        .where(F.col("_copies") > 0)
+    )
+    return _repeated(missing, F.col("_copies")).select(*rows.columns)
 
-    def of_cut_groups(table: DataFrame) -> DataFrame:
-        return lookup_join(table, cut, group, "left_semi").select(*rows.columns)
 
-    return of_cut_groups(rows).exceptAll(of_cut_groups(stored))
+def _repeated(rows: DataFrame, copies: Column) -> DataFrame:
+    """Each row ``copies`` times. Unlike ``exceptAll``, this shares a huge count among tasks."""
+    starts = F.sequence(F.lit(0), copies - 1, F.lit(ROWS_PER_SHARD))
+    share = F.least(copies - F.col("_start"), F.lit(ROWS_PER_SHARD)).cast("int")
+    return (
+        rows.withColumn("_start", F.explode(starts))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), share)))
+    )

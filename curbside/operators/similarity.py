@@ -34,7 +34,7 @@ _TIE_DECIMALS = 9
 def nearest(
     questions: DataFrame, items: DataFrame, k: int, question_id: str, item_key: Sequence[str]
 ) -> DataFrame:
-    """The ``k`` items most similar to each question, with their columns, ``score`` and ``hit_rank``.
+    """Each question's ``k`` most similar items, with their columns, ``score`` and ``hit_rank``.
 
     Scores equal to nine decimals go by ``item_key``. Empty and all-zero vectors match nothing. If
     both tables have a ``cell_no``, a question only meets the items of the cells it is listed under.
@@ -45,7 +45,8 @@ def nearest(
     if CELL not in questions.columns or CELL not in items.columns:
         questions, items = questions.withColumn(CELL, F.lit(0)), items.withColumn(CELL, F.lit(0))
     filled = F.size(EMBEDDING) > 0
-    questions, items = questions.select(question_id, CELL, EMBEDDING).where(filled), items.where(filled)
+    questions = questions.select(question_id, CELL, EMBEDDING).where(filled)
+    items = items.where(filled)
 
     schema = T.StructType([questions.schema[question_id], *items.drop(CELL, EMBEDDING).schema])
     schema = schema.add("score", "double").add("_level", "double").toNullable()
@@ -129,8 +130,9 @@ def _compare_blocks(
     def each_of(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    counts = block_counts(questions, "_question_blocks").join(block_counts(items, "_item_blocks"), CELL)
-    counts = broadcast_if_small(materialize(counts))
+    question_blocks = block_counts(questions, "_question_blocks")
+    item_blocks = block_counts(items, "_item_blocks")
+    counts = broadcast_if_small(materialize(question_blocks.join(item_blocks, CELL)))
     block = [CELL, "_question_block", "_item_block"]
     left = (
         questions.join(counts, CELL)

@@ -7,8 +7,9 @@ from curbside.functions.filenames import file_month_number
 from curbside.functions.keys import KEY, key_hex, key_time, short_key
 from curbside.functions.times import month_of
 from curbside.operators.joins import is_hot, key_weight, lookup_join
+from curbside.operators.pruning import among_values_of
 from curbside.schemas import Service
-from curbside.sinks.partitions import RewritableTable, among_values_of
+from curbside.sinks.partitions import RewritableTable
 from curbside.workspace import materialize
 
 TRIP_MONTH = "trip_month"
@@ -40,7 +41,7 @@ def upsert_corrections(records: DataFrame, service: Service, table: str) -> None
 
 
 def corrected_amounts(corrected: DataFrame) -> DataFrame:
-    """The current amounts of every record, with the first file and the number of files of its key."""
+    """The current amounts of every record, with its key's first file and number of files."""
     return corrected.select(
         "record_id",
         key_hex(F.col(KEY)).alias(KEY),

@@ -9,7 +9,7 @@ from curbside.periods import Month
 from curbside.plans.load_report import LoadReport
 from curbside.schemas import GREEN, PUBLISHED_TYPES, YELLOW, Service
 from curbside.sinks import tables
-from curbside.sinks.database import DEFAULT_BATCH_SIZE, Database
+from curbside.sinks.database import BATCH_SIZE, Database
 from curbside.sources.csv_lines import read_month_lines
 from curbside.sources.csv_records import parse_by_name
 from curbside.sources.zones import read_zone_csv
@@ -25,7 +25,7 @@ def ingest_csv_month(
     table: str = "yellow_taxi_data",
     year: int = 2021,
     month: int = 1,
-    batch_size: int = DEFAULT_BATCH_SIZE,
+    batch_size: int = BATCH_SIZE,
     service: Service = YELLOW,
     database: Database | None = None,
 ) -> LoadReport:
@@ -46,7 +46,7 @@ def ingest_parquet_month(
     table: str = "green_taxi_data",
     year: int = 2025,
     month: int = 11,
-    batch_size: int = DEFAULT_BATCH_SIZE,
+    batch_size: int = BATCH_SIZE,
     service: Service = GREEN,
     database: Database | None = None,
     zone_table: str = ZONE_TABLE,
@@ -62,7 +62,7 @@ def ingest_parquet_file(
     zones: DataFrame,
     table: str,
     zone_table: str = ZONE_TABLE,
-    batch_size: int = DEFAULT_BATCH_SIZE,
+    batch_size: int = BATCH_SIZE,
     database: Database | None = None,
 ) -> LoadReport:
     """Replace the zone table, then replace ``table`` with a Parquet file under its own schema.
@@ -80,10 +80,10 @@ def load_zone_lookup(
 ) -> LoadReport:
     """Replace the zone table from its CSV file, without an index column."""
     zones = read_zone_csv(spark, zone_csv)
-    return LoadReport({table: _replace(zones, table, DEFAULT_BATCH_SIZE, database)}).logged()
+    return LoadReport({table: _replace(zones, table, BATCH_SIZE, database)}).logged()
 
 
-def append_files(records: DataFrame, table: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+def append_files(records: DataFrame, table: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Empty ``table``, append every record with its position in its file, and list the batches.
 
     A batch is ``batch_size`` consecutive records of one file; ``table_rows`` is the size that the
@@ -95,7 +95,7 @@ def append_files(records: DataFrame, table: str, batch_size: int = DEFAULT_BATCH
     indexed = lookup_join(placed, materialize(starts), ["filename"]).withColumn(ROW_INDEX, position)
 
     stored = indexed.select(ROW_INDEX, *records.columns)
-    tables.replace_table(stored.limit(0), table)
+    tables.replace_with_empty(stored, table)
     LoadReport({table: tables.append_rows(stored, table, batch_size)}).logged()
 
     batch_no = F.floor(F.col(ROW_INDEX) / batch_size).alias("batch_no")

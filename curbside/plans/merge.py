@@ -10,7 +10,6 @@ from functools import reduce
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from curbside.functions.csv_fields import CSV_OPTIONS
 from curbside.periods import Month
@@ -56,14 +55,15 @@ def merge_month_partitioned(
 def stage_and_merge(lines: DataFrame, table: TripTable) -> LoadReport:
     """Replace the rows of ``<table>_staging`` with the accepted files, keyed, and merge them."""
     spark = lines.sparkSession
-    schema = table.service.schema(table.layout.types)
-    records, refused = parse_by_position(lines, schema, table.layout.allow_surplus)
+    records, refused = parse_by_position(lines, table.file_schema, table.layout.allow_surplus)
     keyed = table.keyed(records)
 
     staging = f"{table.name}_staging"
-    tables.create_table(spark, staging, keyed.schema)
-    tables.overwrite_rows(keyed, staging)
-    inserted = table.merge(tables.read_table(spark, staging))
+    with table.writer_lock:
+        table.create(spark)
+        tables.create_table(spark, staging, keyed.schema)
+        tables.overwrite_rows(keyed, staging)
+        inserted = table.merge(tables.read_table(spark, staging))
     return LoadReport({table.name: inserted}, refused).logged()
 
 
@@ -74,37 +74,40 @@ def land_and_merge(lines: DataFrame, table: TripTable, landing: str | None = Non
     default the shared folder). ``<service>_tripdata_<yyyy>_<MM>_ext`` lays the declared schema
     over all of a month's files, and the table without ``_ext`` holds the accepted ones, keyed.
     """
-    spark, service = lines.sparkSession, table.service
-    schema = service.schema(table.layout.types)
-    refused = refused_files(bad_lines(lines, schema, table.layout.allow_surplus))
+    spark = lines.sparkSession
+    refused = refused_files(bad_lines(lines, table.file_schema, table.layout.allow_surplus))
 
-    folder = new_folder(spark, service.table, under=landing)
+    folder = new_folder(spark, table.service.table, under=landing)
     landed = data_lines(lines).select("filename", "file_id", "line_text")
     landed.write.partitionBy("filename", "file_id").text(folder)
-
-    def replace_month_tables(filename: str) -> DataFrame:
-        month_table = f"{table.namespace}.{service.month_table(service.month_of(filename))}"
-        tables.replace_external_table(
-            spark,
-            f"{month_table}_ext",
-            T.StructType([*schema, T.StructField("file_id", T.LongType())]),
-            f"{folder}/filename={filename}",
-            source="csv",
-            options=CSV_OPTIONS,
-            partition_by=["file_id"],
-        )
-        records = spark.table(f"{month_table}_ext").withColumn("filename", F.lit(filename))
-        return tables.store(table.keyed(without_files(records, refused)), month_table)
-
     # There is one name per month, however many files and lines there are.
     filenames = sorted(row.filename for row in landed.select("filename").distinct().collect())
-    table.create(spark)
-    with ThreadPoolExecutor(CONCURRENT_MONTHS) as pool:
-        # Each month gets its own copy of the caller's job group and other thread settings.
-        started = [
-            pool.submit(inheritable_thread_target(spark)(replace_month_tables), filename)
-            for filename in filenames
-        ]
-    months = [month.result() for month in started]
-    inserted = table.merge(reduce(DataFrame.unionByName, months)) if months else 0
+
+    with table.writer_lock, ThreadPoolExecutor(CONCURRENT_MONTHS) as pool:
+        table.create(spark)
+        months = []
+        for filename in filenames:
+            # Each month gets its own copy of the caller's job group and other thread settings.
+            task = inheritable_thread_target(spark)(_replace_month_tables)
+            months.append(pool.submit(task, table, folder, filename, refused))
+        keyed = [month.result() for month in months]
+        inserted = table.merge(reduce(DataFrame.unionByName, keyed)) if keyed else 0
     return LoadReport({table.name: inserted}, refused).logged()
+
+
+def _replace_month_tables(
+    table: TripTable, folder: str, filename: str, refused: DataFrame
+) -> DataFrame:
+    spark, service = refused.sparkSession, table.service
+    month_table = f"{table.namespace}.{service.month_table(service.month_of(filename))}"
+    tables.replace_external_table(
+        spark,
+        f"{month_table}_ext",
+        table.file_schema.add("file_id", "long"),
+        f"{folder}/filename={filename}",
+        source="csv",
+        options=CSV_OPTIONS,
+        partition_by=["file_id"],
+    )
+    records = spark.table(f"{month_table}_ext").withColumn("filename", F.lit(filename))
+    return tables.store(table.keyed(without_files(records, refused)), month_table)

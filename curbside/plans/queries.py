@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from curbside.periods import Month
 from curbside.plans.backfill import backfill_records
 from curbside.plans.corrections import corrected_amounts, upsert_corrections
-from curbside.plans.ingest import ZONE_TABLE, append_files, ingest_parquet_file
-from curbside.plans.merge import land_and_merge
+from curbside.plans.ingest import ZONE_TABLE, append_files, first_rows, ingest_parquet_file
+from curbside.plans.merge import land_and_merge, stage_and_merge
 from curbside.plans.trip_table import PARTITIONED, STAGED, Layout, TripTable
 from curbside.schemas import GREEN, YELLOW, Service
 from curbside.sinks.database import Database
 from curbside.sinks.tables import read_table
 from curbside.sources import downloads
-from curbside.sources.csv_lines import archived_lines, of_service
-from curbside.sources.datasets import dataset_path, read_dataset, read_trips
+from curbside.sources.csv_lines import archived_lines, of_service, read_lines
+from curbside.sources.datasets import both_services, dataset_path, read_dataset, read_trips
 from curbside.sources.zones import read_zones
 from curbside.workspace import new_folder, new_namespace
 
@@ -29,6 +29,11 @@ def ingest_parquet_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table)
 
 
+def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of the loaded green month, to check a load by eye."""
+    return first_rows(ingest_parquet_month(spark, data_dir))
+
+
 def append_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches in which all yellow files were appended to an emptied table."""
     table = f"{new_namespace(spark)}.yellow_taxi_data"
@@ -44,8 +49,18 @@ def export_trips_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of landing the latest recorded response for every uri."""
-    responses = downloads.latest_responses(read_dataset(spark, data_dir, "remote_files"))
-    return downloads.fetch_and_land(responses, new_folder(spark, "landing"))
+    files = downloads.recorded_files(spark, data_dir)
+    return downloads.fetch_and_land(files, new_folder(spark, "landing"))
+
+
+def merge_downloaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both services' tables keyed on seven fields, from download to merge, oldest month first."""
+    landing, namespace = new_folder(spark, "landing"), new_namespace(spark)
+    downloads.fetch_and_land(downloads.recorded_files(spark, data_dir), landing)
+    tables = [TripTable(namespace, service, STAGED) for service in (YELLOW, GREEN)]
+    for table in tables:
+        stage_and_merge(read_lines(spark, landing, table.service, oldest_first=True), table)
+    return both_services(*[table.trips(spark) for table in tables])
 
 
 def merge_partitioned_yellow(spark: SparkSession, data_dir: str) -> DataFrame:

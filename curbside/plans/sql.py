@@ -54,7 +54,9 @@ def csv_month_by_name(service: Service, filename: str) -> str:
         values.append(f"try_cast({number} AS {sql.type_name(column.dataType)}) AS {name}")
     return f"""
     WITH lines AS (FROM {sql.CSV_LINES} WHERE filename = '{filename}'),
-    headers AS (SELECT file_id, [lower(name) FOR name IN fields] AS names FROM lines WHERE is_header),
+    headers AS (
+        SELECT file_id, [lower(name) FOR name IN fields] AS names FROM lines WHERE is_header
+    ),
     records AS (
         SELECT file_id, line_id, len(fields) <= len(names) AS fits, {", ".join(texts)}
         FROM lines JOIN headers USING (file_id)
@@ -89,6 +91,8 @@ SELECT row_number() OVER (ORDER BY record_id) - 1 AS row_index, * EXCLUDE (recor
 FROM green_month_trips
 """
 
+HEAD_ROWS = f"SELECT * FROM ({INGEST_PARQUET_MONTH}) ORDER BY row_index LIMIT 5"
+
 EXPORT_TRIPS_TO_DATABASE = "SELECT * FROM green_month_trips"
 
 APPEND_MONTHLY_FILES = """

@@ -25,17 +25,20 @@ def read_by_extension(spark: SparkSession, path: str) -> DataFrame:
     return READERS[extension[1]](spark, path)
 
 
-def store_query_result(
+def store_sql(
     spark: SparkSession,
     statement: str,
-    inputs: Mapping[str, str],
+    inputs: Mapping[str, str | DataFrame],
     table: str,
     parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Replace ``table`` with the result of ``statement`` and return it as stored.
 
-    In the statement, ``{name}`` stands for the file ``inputs[name]`` and ``:name`` for the value
-    ``parameters[name]``. Catalog tables go by their own names.
+    In the statement, ``{name}`` stands for the path or DataFrame ``inputs[name]``, and ``:name``
+    for the value ``parameters[name]``. Catalog tables go by their own names.
     """
-    files = {name: read_by_extension(spark, path) for name, path in inputs.items()}
-    return store(spark.sql(statement, dict(parameters or {}), **files), table)
+    named = {
+        name: read_by_extension(spark, source) if isinstance(source, str) else source
+        for name, source in inputs.items()
+    }
+    return store(spark.sql(statement, dict(parameters or {}), **named), table)

@@ -1,7 +1,6 @@
 """A service's cumulative trip table and the insert-only merge that fills it."""
 
 import threading
-from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,15 +13,15 @@ from curbside.functions.keys import KEY, key_hex, key_time, long_key, row_hash,
 from curbside.functions.times import as_utc_instant, day_of
 from curbside.operators.joins import WEIGHT, key_weight, lookup_join
 from curbside.operators.merging import first_arrivals, unwritten_rows
+from curbside.operators.pruning import among_values_of
 from curbside.schemas import COLUMN_DESCRIPTIONS, EXACT_TYPES, STRICT_TYPES, ColumnTypes, Service
-from curbside.sinks.partitions import among_values_of
 from curbside.sinks.tables import append_rows, create_table, read_table
 from curbside.workspace import materialize
 
 CHECKSUM = "file_checksum"
 PICKUP_DATE = "pickup_date"
 
-_WRITER_LOCKS: dict[str, threading.Lock] = defaultdict(threading.Lock)
+_WRITER_LOCKS: dict[str, threading.RLock] = {}
 
 
 @dataclass(frozen=True)
@@ -64,14 +63,24 @@ class TripTable:
     def name(self) -> str:
         return f"{self.namespace}.{self.service.table}"
 
+    @property
+    def writer_lock(self) -> threading.RLock:
+        """Held while this table or one of its staging tables is being written."""
+        return _WRITER_LOCKS.setdefault(self.name, threading.RLock())
+
     @property
     def partition_by(self) -> list[str]:
         return [PICKUP_DATE] if self.layout.by_day else []
 
+    @property
+    def file_schema(self) -> T.StructType:
+        """The fields of a delivered CSV file."""
+        return self.service.schema(self.layout.types)
+
     @property
     def schema(self) -> T.StructType:
         schema = T.StructType().add(KEY, self.layout.key_type).add("filename", T.StringType())
-        for field in self.service.schema(self.layout.types):
+        for field in self.file_schema:
             is_instant = self.layout.by_day and isinstance(field.dataType, T.TimestampNTZType)
             schema.add(field.name, T.TimestampType() if is_instant else field.dataType)
         schema.add(CHECKSUM, T.LongType())
@@ -105,8 +114,12 @@ class TripTable:
 
     def merge(self, batch: DataFrame) -> int:
         """Merge whole :meth:`keyed` files as if one by one, and return the rows inserted."""
-        with _WRITER_LOCKS[self.name]:
-            self.create(batch.sparkSession)
+        spark = batch.sparkSession
+        with self.writer_lock:
+            self.create(spark)
+            if self.layout.by_day:
+                # A stop can come after a day's files are in place but before the day is declared.
+                spark.catalog.recoverPartitions(self.name)
             return append_rows(self.new_rows(batch), self.name, partition_by=self.partition_by)
 
     def new_rows(self, batch: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def year_over_year(records: DataFrame, service: Service, year: int) -> DataFrame
             F.sum(F.when(F.year("month") == year, F.col("trips"))).alias(later),
         )
     )
-    months = records.sparkSession.range(1, 13, 1, 1).select(F.col("id").cast("int").alias("month_no"))
+    months = records.sparkSession.tvf.explode(F.lit(list(range(1, 13)))).toDF("month_no")
     change = F.try_divide(F.col(later) - F.col(earlier), earlier)
     return (
         months.join(counts, "month_no", "left")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.periods import Month, Period
+from curbside.plans.trip_table import PARTITIONED, TripTable
 from curbside.reports import demand, distances, estimates, history, network, zones
 from curbside.schemas import GREEN, YELLOW
-from curbside.sinks.tables import store
+from curbside.sinks.tables import read_table, store
 from curbside.sources.datasets import for_each_service, read_all_trips, read_dataset, read_trips
 from curbside.sources.zones import read_zones
 from curbside.workspace import new_namespace
@@ -82,6 +83,13 @@ def yellow_year_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.toDF("count_of_rows")
 
 
+def stored_year_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The green trips of 2020, counted in only that year's partitions of the merged table."""
+    table = TripTable(new_namespace(spark), GREEN, PARTITIONED)
+    table.merge(table.keyed(read_trips(spark, data_dir, GREEN)))
+    return history.count_stored_trips(read_table(spark, table.name), Period.of_years(REPORT_YEAR))
+
+
 def year_over_year_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged trips in each month of 2020 against the same month of 2019, for both services."""
     return for_each_service(spark, data_dir, history.year_over_year, year=REPORT_YEAR)

@@ -95,6 +95,8 @@ FROM {keyed(GREEN)}
 WHERE kept AND year(lpep_pickup_datetime) = 2020
 """
 
+STORED_YEAR_COUNT = GREEN_YEAR_COUNT
+
 YELLOW_YEAR_COUNT = f"""
 SELECT count(*) AS count_of_rows
 FROM {keyed(YELLOW)}

@@ -86,7 +86,7 @@ def top_tip_routes_by_month(trips: DataFrame, zones: DataFrame, service: Service
 
 
 def borough_flows(all_trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per service, the trips and revenue from each borough to each, and their share of its trips."""
+    """Per service, trips and revenue from each borough to each, and their share of its trips."""
     by_ids = _billed(all_trips, "service", "pulocationid", "dolocationid")
     origin = ["service", "pickup_borough"]
     flows = _added_up(join_zones(by_ids, zones, PICKUP, DROPOFF), *origin, "dropoff_borough")

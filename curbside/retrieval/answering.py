@@ -83,7 +83,9 @@ def answer_from_index(
     """
     asked = prompts.where(_is_asked())
     questions = asked.select("prompt_id", embedding_model.embed("prompt").alias(EMBEDDING))
-    hits = nearest(materialize(questions), index.drop("uri"), k, "prompt_id", ["doc_id", "passage_no"])
+    hits = nearest(
+        materialize(questions), index.drop("uri"), k, "prompt_id", ["doc_id", "passage_no"]
+    )
     answers = _spread(chat_requests(prompts, hits.where(F.col("score") > 0))).select(
         "prompt_id",
         "context",

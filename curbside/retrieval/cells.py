@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from curbside.functions.vectors import squared_distance, unit_length
 from curbside.operators.clustering import k_means, nearest_centre
 from curbside.operators.joins import broadcast_if_small
+from curbside.operators.pruning import among_values_of
 from curbside.operators.similarity import CELL, EMBEDDING, nearest
 from curbside.retrieval.search import DEFAULT_HITS, with_usable_vectors
-from curbside.sinks.partitions import among_values_of
 from curbside.sinks.tables import read_table, store
 from curbside.workspace import materialize
 
@@ -42,7 +42,8 @@ class CellIndex:
         centres = store(centres, f"{self.name}_centres")
         distance = squared_distance(F.col("_unit"), F.col("centre")).alias("squared_distance")
         placed = assigned.join(broadcast_if_small(centres), CELL)
-        return store(placed.select(*usable.columns, distance, CELL), f"{self.name}_passages", [CELL])
+        measured = placed.select(*usable.columns, distance, CELL)
+        return store(measured, f"{self.name}_passages", partition_by=[CELL])
 
     def search(
         self, prompts: DataFrame, k: int = DEFAULT_HITS, probes: int = 3, min_candidates: int = 20

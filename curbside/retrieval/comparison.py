@@ -95,7 +95,10 @@ def _scores(side: str) -> list[Column]:
     specificity = F.avg(F.when(answered & ~is_phrase, rarity))
     addressed = F.try_divide(F.sum(F.when(asked & answered, rarity)), F.sum(F.when(asked, rarity)))
     scores = (addressed * grounding, specificity, grounding)
-    return [F.round(score, 6).alias(f"{name}_{side}") for name, score in zip(CRITERIA, scores, strict=True)]
+    return [
+        F.round(score, 6).alias(f"{name}_{side}")
+        for name, score in zip(CRITERIA, scores, strict=True)
+    ]
 
 
 def _total(side: str) -> Column:

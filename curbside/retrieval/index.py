@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from curbside.operators.ranking import latest_per_key
 from curbside.operators.similarity import EMBEDDING
 from curbside.retrieval.models import HASHED_TOKENS, EmbeddingModel
-from curbside.sinks.tables import append_rows, read_table, replace_table
+from curbside.sinks.tables import append_rows, create_table, read_table, store
 
 PASSAGE_WORDS = 100
 VERSION = ["fetched_at", "doc_id"]
@@ -38,6 +38,8 @@ def rebuild_index(
 ) -> DataFrame:
     """Index the documents in ``table`` and return it. Without ``drop``, its earlier rows stay."""
     passages = embedded_passages(current_documents(documents), model).select(*INDEX_COLUMNS)
-    write = replace_table if drop else append_rows
-    write(passages, table)
+    if drop:
+        return store(passages, table)
+    create_table(documents.sparkSession, table, passages.schema)
+    append_rows(passages, table)
     return read_table(documents.sparkSession, table)

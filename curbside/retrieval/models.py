@@ -78,7 +78,9 @@ def hash_tokens(texts: list[str]) -> list[np.ndarray]:
     """Token counts folded into a fixed length. The whole text counts once too, so order matters."""
     vectors = []
     for text in texts:
-        slots = [zlib.crc32(part.encode()) % HASHED_DIMENSIONS for part in (*tokens(text), f" {text}")]
+        slots = [
+            zlib.crc32(part.encode()) % HASHED_DIMENSIONS for part in (*tokens(text), f" {text}")
+        ]
         vectors.append(np.bincount(slots, minlength=HASHED_DIMENSIONS).astype(np.float32))
     return vectors
 
@@ -95,5 +97,7 @@ def quote_context(messages: list[dict[str, str]]) -> str:
     context, _, question = messages[-1]["content"].rstrip().rpartition(PARAGRAPH_BREAK)
     asked = set(tokens(question))
     sentences = regex.split(r"(?<=[.!?])\s+|\n+", context)
-    shared = Counter({sentence: len(asked.intersection(tokens(sentence))) for sentence in sentences})
+    shared = Counter(
+        {sentence: len(asked.intersection(tokens(sentence))) for sentence in sentences}
+    )
     return "\n".join(sentence for sentence, count in shared.most_common(3) if count) or NO_ANSWER

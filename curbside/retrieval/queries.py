@@ -13,7 +13,8 @@ from curbside.retrieval.index import rebuild_index
 from curbside.retrieval.search import search_passages
 from curbside.sinks.tables import read_table
 from curbside.sources.datasets import read_dataset
-from curbside.workspace import new_namespace
+from curbside.sources.downloads import fetch_documents, recorded_files
+from curbside.workspace import new_folder, new_namespace
 
 # The length of the vectors stored with the manual's passages and with the prompts.
 STORE_DIMENSIONS = 32
@@ -24,6 +25,12 @@ def rebuild_embedding_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_index(read_dataset(spark, data_dir, "release_notes"), _index_table(spark))
 
 
+def index_downloaded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored index of the Markdown files of the download host."""
+    files = recorded_files(spark, data_dir, ending=".md")
+    return rebuild_index(fetch_documents(files, new_folder(spark, "landing")), _index_table(spark))
+
+
 def answer_with_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prompt answered with passages from freshly indexed release notes."""
     notes = read_dataset(spark, data_dir, "release_notes")
@@ -65,7 +72,7 @@ def cluster_passage_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_retrieve_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three close passages per prompt, from the nearest cells of an index that grows with the store."""
+    """Three close passages per prompt, from the nearest cells of an index sized to the store."""
     index, vectors = _cell_index(spark), _vectors(spark, data_dir)
     cells = min(max(2, math.isqrt(vectors.count()) // 2), MAX_CELLS)
     index.build(vectors, cells)

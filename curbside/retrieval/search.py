@@ -20,7 +20,7 @@ def with_usable_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
 def search_passages(
     prompts: DataFrame, passages: DataFrame, dimensions: int, k: int = DEFAULT_HITS
 ) -> DataFrame:
-    """Each prompt's ``k`` best passages out of all, with their columns, ``score`` and ``hit_rank``."""
+    """Each prompt's ``k`` best passages, with their columns, ``score`` and ``hit_rank``."""
     return nearest(
         with_usable_vectors(prompts, dimensions),
         with_usable_vectors(passages, dimensions),

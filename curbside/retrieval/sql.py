@@ -40,9 +40,11 @@ WITH latest AS (
     ORDER BY fetched_at DESC, doc_id DESC
 ),
 placed AS (
-    SELECT uri, doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM latest
+    SELECT uri, doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place
+    FROM latest
 )
-SELECT uri, doc_id, (place // 100)::INT AS passage_no, string_agg(word, ' ' ORDER BY place) AS passage
+SELECT uri, doc_id, (place // 100)::INT AS passage_no,
+       string_agg(word, ' ' ORDER BY place) AS passage
 FROM placed
 GROUP BY 1, 2, 3
 """

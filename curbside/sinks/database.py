@@ -7,12 +7,12 @@ from typing import Self
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbside.workspace import materialize, new_folder, qualified
 
 SETTING_PREFIX = "spark.curbside.jdbc."
-DEFAULT_BATCH_SIZE = 100_000
+BATCH_SIZE = 100_000
+WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -50,18 +50,30 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
         return cls(f"jdbc:derby:{folder};create=true")
 
-    def replace_table(self, rows: DataFrame, table: str, batch_size: int = DEFAULT_BATCH_SIZE) -> int:
-        """Drop ``table``, create it with the schema of ``rows``, fill it and return its size."""
-        self._write(rows, table, batch_size, "overwrite")
-        return self._first_row(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {table}")[0]
+    def replace_table(self, rows: DataFrame, table: str, batch_size: int = BATCH_SIZE) -> int:
+        """Drop ``table``, create it with the schema of ``rows``, fill it and return its size.
 
-    def append_rows(self, rows: DataFrame, table: str, batch_size: int = DEFAULT_BATCH_SIZE) -> None:
+        Each task is one transaction, so a task that fails leaves nothing. But if its executor is
+        lost just after the commit, the retry inserts its rows again. The size shows that, and the
+        table is then written afresh.
+        """
+        expected = rows.count()
+        for _ in range(WRITE_ATTEMPTS):
+            self._write(rows, table, batch_size, "overwrite")
+            (found,) = self._first_row(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {table}")
+            if found == expected:
+                return expected
+        raise RuntimeError(f"Table {table} holds {found} rows instead of {expected}")
+
+    def append_rows(self, rows: DataFrame, table: str, batch_size: int = BATCH_SIZE) -> None:
         """Insert ``rows`` with no check for repeats, creating ``table`` unless it exists."""
         self._write(rows, table, batch_size, "append")
 
     def read_table(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
-        """A snapshot of ``table``, fetched in parallel ranges of the integer column ``split_by``."""
-        reader = self._reader(spark).options(dbtable=table, fetchsize=10_000, preferTimestampNTZ=True)
+        """A snapshot of ``table``, read in parallel ranges of the integer column ``split_by``."""
+        reader = self._reader(spark).options(
+            dbtable=table, fetchsize=10_000, preferTimestampNTZ=True
+        )
         if split_by:
             extremes = f'SELECT MIN("{split_by}") AS lo, MAX("{split_by}") AS hi FROM {table}'
             low, high = self._first_row(spark, extremes)
@@ -75,7 +87,6 @@ class Database:
             return materialize(reader.load())
 
     def _write(self, rows: DataFrame, table: str, batch_size: int, mode: str) -> None:
-        # Each task is one transaction, so the rows of a task that fails are rolled back.
         writer = rows.write.options(batchsize=batch_size, numPartitions=self.max_connections)
         with _jvm_in_utc(rows.sparkSession):
             writer.jdbc(self.url, table, mode, dict(self.properties))

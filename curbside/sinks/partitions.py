@@ -2,36 +2,23 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from curbside.sinks.tables import (
     clustered,
     create_table,
+    drop_external_table,
     overwrite_rows,
     read_table,
     replace_external_table,
 )
 from curbside.workspace import step_folder
 
-MAX_FILTER_VALUES = 5_000
 # Table options under which an overwrite replaces only the partitions that it has rows for.
 DYNAMIC_OVERWRITE = {"partitionOverwriteMode": "dynamic"}
 
 
-def among_values_of(rows: DataFrame, value: Column) -> Column:
-    """A filter that keeps at least the rows whose ``value``, null included, occurs in ``rows``.
-
-    It lists the values, which lets Spark prune partitions. With too many to list it keeps all.
-    """
-    values = [row[0] for row in rows.select(value).distinct().take(MAX_FILTER_VALUES + 1)]
-    if len(values) > MAX_FILTER_VALUES:
-        return F.lit(True)
-    listed = value.isin([known for known in values if known is not None])
-    return listed | value.isNull() if None in values else listed
-
-
 @dataclass(frozen=True)
 class RewritableTable:
     """Replaces whole partitions in a way that a stop cannot turn into lost rows.
@@ -67,4 +54,4 @@ class RewritableTable:
 
     def _swap(self, spark: SparkSession) -> None:
         overwrite_rows(read_table(spark, self.pending), self.name)
-        spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": self.pending})
+        drop_external_table(spark, self.pending)

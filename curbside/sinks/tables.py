@@ -1,8 +1,9 @@
 """Parquet tables in Spark's catalog. Each table takes one writer at a time."""
 
+import secrets
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,16 +20,15 @@ def create_table_statement(
 ) -> str:
     """The ``CREATE TABLE IF NOT EXISTS`` statement for a table of ``schema``."""
     columns = []
-    for field in schema:
-        column = f"  {quoted(field.name)} {field.dataType.simpleString()}"
+    for field in schema.toNullable():
+        column = f"  {T.StructType().add(field.name, field.dataType).toDDL()}"
         if descriptions and field.name in descriptions:
             column += f" COMMENT {_literal(descriptions[field.name])}"
         columns.append(column)
     clauses = [f"CREATE TABLE IF NOT EXISTS {_table_name(table)} (", ",\n".join(columns), ")"]
     clauses.append(f"USING {source}")
     if options:
-        pairs = ", ".join(f"{_literal(name)} {_literal(value)}" for name, value in options.items())
-        clauses.append(f"OPTIONS ({pairs})")
+        clauses.append(f"OPTIONS {_options(options)}")
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
     return "\n".join(clauses)
@@ -40,7 +40,8 @@ def create_table(spark: SparkSession, table: str, schema: T.StructType, **layout
     ``layout`` holds the options of :func:`create_table_statement`. An existing table with other
     columns is an error, since appends bind by position.
     """
-    _create_namespace(spark, table)
+    if namespace := table.rpartition(".")[0]:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_table_name(namespace)}")
     if not spark.catalog.tableExists(table):
         spark.sql(create_table_statement(table, schema, **layout))
     elif (found := spark.table(table).schema.simpleString()) != schema.simpleString():
@@ -57,13 +58,22 @@ def replace_external_table(
     partition_by: Sequence[str] = (),
 ) -> None:
     """Declare ``table`` over the files in ``folder``. An earlier declaration keeps its files."""
-    spark.sql(f"DROP TABLE IF EXISTS {_table_name(table)}")
+    drop_external_table(spark, table)
     located = {**options, "path": folder}
     create_table(spark, table, schema, partition_by=partition_by, source=source, options=located)
     if partition_by:
         spark.catalog.recoverPartitions(table)
 
 
+def drop_external_table(spark: SparkSession, table: str) -> None:
+    """Forget a declaration. Any other kind of table is an error, as its files would go with it."""
+    if not spark.catalog.tableExists(table):
+        return
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"Table {table} exists and is not an external table")
+    spark.sql(f"DROP TABLE {_table_name(table)}")
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The table as it is now, including what a stream or another session has written."""
     spark.catalog.refreshTable(table)
@@ -75,20 +85,38 @@ def replace_table(
 ) -> int:
     """Replace ``table``, schema included, and return the rows written.
 
-    A positive ``batch_size`` is the most rows that one data file holds.
+    A positive ``batch_size`` is the most rows that one data file holds. The table is declared
+    before it is filled, because files that a stop leaves without a table block the next attempt.
     """
-    _create_namespace(rows.sparkSession, table)
-    writer, written = _counting_writer(rows, batch_size, partition_by)
-    writer.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=list(partition_by))
-    return written.get["rows"]
+    replace_with_empty(rows, table, partition_by)
+    return append_rows(rows, table, batch_size, partition_by)
+
+
+def replace_with_empty(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace ``table`` with an empty one that ``rows`` can be appended to."""
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(table):
+        if set(read_table(spark, table).inputFiles()) & set(rows.inputFiles()):
+            raise ValueError(f"Table {table} cannot be replaced with rows that are read from it")
+        spark.sql(f"DROP TABLE {_table_name(table)}")
+    create_table(spark, table, rows.schema, partition_by=partition_by)
 
 
 def append_rows(
     rows: DataFrame, table: str, batch_size: int = 0, partition_by: Sequence[str] = ()
 ) -> int:
     """Append to ``table`` by column name, with no check for repeats; return the rows written."""
-    writer, written = _counting_writer(rows, batch_size, partition_by)
-    writer.saveAsTable(table, format="parquet", mode="append", partitionBy=list(partition_by))
+    options = {
+        "maxRecordsPerFile": str(batch_size),
+        # All appends stage their files in _temporary/<attempt id>, and publish whatever they find
+        # there. Under the usual id 0, that includes what a killed application left behind.
+        "mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31 - 1) + 1),
+    }
+    written = Observation()
+    rows.sparkSession.sql(
+        f"INSERT INTO {_table_name(table)} WITH {_options(options)} BY NAME SELECT * FROM {{rows}}",
+        rows=clustered(rows, partition_by).observe(written, F.count("*").alias("rows")),
+    )
     return written.get["rows"]
 
 
@@ -111,17 +139,9 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
-def _counting_writer(
-    rows: DataFrame, batch_size: int, partition_by: Sequence[str]
-) -> tuple[DataFrameWriter, Observation]:
-    written = Observation()
-    observed = clustered(rows, partition_by).observe(written, F.count("*").alias("rows"))
-    return observed.write.option("maxRecordsPerFile", batch_size), written
-
-
-def _create_namespace(spark: SparkSession, table: str) -> None:
-    if namespace := table.rpartition(".")[0]:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_table_name(namespace)}")
+def _options(options: Mapping[str, str]) -> str:
+    pairs = [f"{_literal(name)} = {_literal(value)}" for name, value in options.items()]
+    return f"({', '.join(pairs)})"
 
 
 def _table_name(table: str) -> str:

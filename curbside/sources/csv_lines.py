@@ -117,7 +117,8 @@ def _split_offsets(pinned: DataFrame, oldest_first: bool) -> DataFrame:
     """
     counted = pinned.groupBy(*_SPLIT).agg(F.min("slot").alias("first_slot"), key_weight())
     splits = counted.toArrow().to_pandas()
-    splits[["location", "filename"]] = splits["path"].str.extract(_path_pattern("[a-z]+", _ANY_MONTH))
+    any_trip_file = _path_pattern("[a-z]+", _ANY_MONTH)
+    splits[["location", "filename"]] = splits["path"].str.extract(any_trip_file)
     splits = splits.sort_values([*(["filename"] if oldest_first else []), "location", *_SPLIT])
     files = splits.groupby("location", sort=False)
     splits["file_id"] = files.ngroup()

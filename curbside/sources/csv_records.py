@@ -55,11 +55,11 @@ def bad_lines(lines: DataFrame, schema: T.StructType, allow_surplus: bool = Fals
 
     Adds ``field_count``, ``reason`` and, for a bad value, ``bad_column``.
     """
-    count = F.col("field_count")
+    count = F.size("fields")
     wrong_count = F.when(count < len(schema), TOO_FEW_FIELDS)
     if not allow_surplus:
         wrong_count = wrong_count.when(count > len(schema), TOO_MANY_FIELDS)
-    suspects = suspect_lines(lines, schema, allow_surplus).withColumn("field_count", F.size("fields"))
+    suspects = suspect_lines(lines, schema, allow_surplus).withColumn("field_count", count)
     unsound = first_unsound_column(F.col("fields"), schema)
     judged = _with_reason(suspects, wrong_count, unsound)
     return judged.where(F.col("reason").isNotNull()).drop("fields")
@@ -123,7 +123,9 @@ def _bindings(lines: DataFrame, schema: T.StructType) -> DataFrame:
     positions = F.array(*[F.array_position("names", name).cast("int") - 1 for name in schema.names])
     headers = lines.where("is_header").withColumn("names", names)
     return materialize(
-        headers.select("file_id", F.size("names").alias("header_width"), positions.alias("positions"))
+        headers.select(
+            "file_id", F.size("names").alias("header_width"), positions.alias("positions")
+        )
     )
 
 

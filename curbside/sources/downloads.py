@@ -6,6 +6,7 @@ import io
 import uuid
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from http.client import HTTPException, IncompleteRead
 from typing import BinaryIO
@@ -15,11 +16,13 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from curbside.operators.joins import broadcast_if_small
+from curbside.sources.datasets import read_dataset
+from curbside.sources.documents import read_documents
 from curbside.workspace import materialize, qualified
 
 LANDED, MISSING, CORRUPT, FAILED = "landed", "missing", "corrupt", "failed"
@@ -59,8 +62,25 @@ def fetch_and_land(files: DataFrame, landing: str) -> DataFrame:
     else:
         # A list of uris is tiny, so it is spread by hand to download in parallel.
         work = files.select("uri").distinct().repartition(spark.sparkContext.defaultParallelism)
-    land = partial(_land_batches, landing=landing.rstrip("/"), root=qualified(spark, landing))
-    return materialize(work.mapInArrow(land, from_arrow_schema(_OUTCOME)))
+    filesystem, root = FileSystem.from_uri(qualified(spark, landing).replace("s3a://", "s3://", 1))
+    zone = _LandingZone(landing.rstrip("/"), filesystem, root, f"{root}/_{uuid.uuid4().hex}")
+    filesystem.create_dir(zone.unfinished)
+    try:
+        return materialize(work.mapInArrow(zone.land_batches, from_arrow_schema(_OUTCOME)))
+    finally:
+        # This run's own folder, with whatever bad sources and lost executors left half written.
+        filesystem.delete_dir(zone.unfinished)
+
+
+def fetch_documents(files: DataFrame, landing: str, id_column: str = "doc_id") -> DataFrame:
+    """Land ``files`` and return those that arrived as documents, each under its own ``uri``."""
+    landed = fetch_and_land(files, landing).where(F.col("status") == LANDED)
+    texts = read_documents(files.sparkSession, landing).select(
+        F.split_part("uri", F.lit("/"), F.lit(-2)).alias("own_folder"), "fetched_at", "body"
+    )
+    return landed.join(texts, F.sha2("uri", 256) == F.col("own_folder")).select(
+        F.xxhash64("uri").alias(id_column), "uri", "fetched_at", "body"
+    )
 
 
 def latest_responses(responses: DataFrame) -> DataFrame:
@@ -69,50 +89,53 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     return responses.join(broadcast_if_small(materialize(latest)), "object_id", "left_semi")
 
 
-def _land_batches(
-    batches: Iterator[pa.RecordBatch], landing: str, root: str
-) -> Iterator[pa.RecordBatch]:
-    filesystem, folder = FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-    filesystem.create_dir(folder)
-    for batch in batches:
-        outcomes = []
-        for at in range(batch.num_rows):
-            (request,) = batch.slice(at, 1).to_pylist()
-            outcomes.append(_land(request, filesystem, folder, landing))
-        yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
-
-
-def _land(request: dict, filesystem: FileSystem, folder: str, landing: str) -> dict:
-    uri = request["uri"]
-    filename = uri.rpartition("/")[2].removesuffix(".gz")
-    outcome = {"uri": uri, "filename": filename}
-
-    unfinished = f"{folder}/_unfinished-{uuid.uuid4().hex}"
-    digest, size = hashlib.md5(usedforsecurity=False), 0
-    output = filesystem.open_output_stream(unfinished)
-    try:
-        with output:
-            for chunk in _content(request):
-                output.write(chunk)
-                digest.update(chunk)
-                size += len(chunk)
-    except Exception as error:
-        filesystem.delete_file(unfinished)
-        if isinstance(error, _NotLanded):
-            return {**outcome, "status": error.args[0]}
-        raise
-
-    own_folder = hashlib.sha256(uri.encode()).hexdigest()
-    name = quote(filename, safe="")[-200:].lstrip("._") or "content"
-    filesystem.create_dir(f"{folder}/{own_folder}")
-    filesystem.move(unfinished, f"{folder}/{own_folder}/{name}")
-    return {
-        **outcome,
-        "status": LANDED,
-        "byte_count": size,
-        "content_md5": digest.hexdigest(),
-        "landed_path": f"{landing}/{own_folder}/{name}",
-    }
+def recorded_files(spark: SparkSession, data_dir: str, ending: str = "") -> DataFrame:
+    """What the download host last served for each uri with that ``ending``."""
+    responses = read_dataset(spark, data_dir, "remote_files")
+    return latest_responses(responses.where(F.col("uri").endswith(ending)))
+
+
+@dataclass(frozen=True)
+class _LandingZone:
+    """``name`` is the folder as the caller wrote it, and ``root`` its path in ``filesystem``."""
+
+    name: str
+    filesystem: FileSystem
+    root: str
+    unfinished: str
+
+    def land_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outcomes = [self.land(request.as_py()) for request in batch.to_struct_array()]
+            yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
+
+    def land(self, request: dict) -> dict:
+        uri = request["uri"]
+        filename = uri.rpartition("/")[2].removesuffix(".gz")
+        outcome = {"uri": uri, "filename": filename}
+
+        draft = f"{self.unfinished}/{uuid.uuid4().hex}"
+        digest, size = hashlib.md5(usedforsecurity=False), 0
+        try:
+            with self.filesystem.open_output_stream(draft) as output:
+                for chunk in _content(request):
+                    output.write(chunk)
+                    digest.update(chunk)
+                    size += len(chunk)
+        except _NotLanded as refusal:
+            return {**outcome, "status": str(refusal)}
+
+        own_folder = hashlib.sha256(uri.encode()).hexdigest()
+        path = f"{own_folder}/{quote(filename, safe='')[-200:].lstrip('._') or 'content'}"
+        self.filesystem.create_dir(f"{self.root}/{own_folder}")
+        self.filesystem.move(draft, f"{self.root}/{path}")
+        return {
+            **outcome,
+            "status": LANDED,
+            "byte_count": size,
+            "content_md5": digest.hexdigest(),
+            "landed_path": f"{self.name}/{path}",
+        }
 
 
 def _content(request: dict) -> Iterator[bytes]:

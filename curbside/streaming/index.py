@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curbside.operators.pruning import among_values_of
 from curbside.retrieval.index import INDEX_COLUMNS, VERSION, current_documents, embedded_passages
 from curbside.retrieval.models import HASHED_TOKENS, EmbeddingModel
-from curbside.sinks.partitions import RewritableTable, among_values_of
+from curbside.sinks.partitions import RewritableTable
 from curbside.sinks.tables import read_table
 from curbside.streaming.runs import catch_up
 from curbside.workspace import materialize
@@ -41,11 +42,12 @@ class LiveIndex:
     def apply(self, documents: DataFrame) -> None:
         """Replace the passages of every uri for which ``documents`` has a newer version."""
         stored = self._open(documents)
-        versions = stored.where(F.isnull("passage_no")).select("uri", F.struct(*VERSION).alias("held"))
+        version = F.struct(*VERSION)
+        versions = stored.where(F.isnull("passage_no")).select("uri", version.alias("held"))
         newer = materialize(
             self._bucketed(current_documents(documents))
             .join(versions, "uri", "left")
-            .where(F.isnull("held") | (F.struct(*VERSION) > F.col("held")))
+            .where(F.isnull("held") | (version > F.col("held")))
             .drop("held")
         )
         if newer.isEmpty():

@@ -34,11 +34,15 @@ def merge_arriving_csv(
     table: TripTable,
     checkpoint: str,
     on_report: Callable[[LoadReport], object] | None = None,
+    oldest_first: bool = False,
 ) -> StreamingQuery:
-    """Merge the service's new CSV files in ``inbox``. A refused file is reported and passed over."""
+    """Merge the service's new CSV files in ``inbox``. A refused file is only reported.
+
+    The files of one run go in order of arrival or, with ``oldest_first``, by month.
+    """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        report = stage_and_merge(number_lines(batch), table)
+        report = stage_and_merge(number_lines(batch, oldest_first), table)
         if on_report:
             on_report(report)
 

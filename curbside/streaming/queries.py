@@ -20,10 +20,10 @@ def scheduled_merge_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both services' tables keyed on seven fields, after every arriving monthly file is merged."""
     namespace = new_namespace(spark)
     tables = [TripTable(namespace, service, STAGED) for service in (YELLOW, GREEN)]
-    running = [
-        merge_arriving_records(stream_trips(spark, data_dir, table.service), table, _checkpoint(spark))
-        for table in tables
-    ]
+    running = []
+    for table in tables:
+        records = stream_trips(spark, data_dir, table.service)
+        running.append(merge_arriving_records(records, table, _checkpoint(spark)))
     wait_for(*running)
     return both_services(*[table.trips(spark) for table in tables]).select(
         "service", KEY, "filename", "pickup_datetime", "tip_amount", "total_amount"
@@ -39,12 +39,13 @@ def stream_daily_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_brand_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean price per brand, kept current as catalog pages arrive."""
-    return _caught_up(brand_prices(stream_dataset(spark, data_dir, "product_pages")), "brand_prices")
+    pages = stream_dataset(spark, data_dir, "product_pages")
+    return _caught_up(brand_prices(pages), "brand_prices")
 
 
 def stream_yearly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's yearly records and distinct trips, kept current as records arrive."""
-    trips = both_services(stream_trips(spark, data_dir, YELLOW), stream_trips(spark, data_dir, GREEN))
+    trips = both_services(*[stream_trips(spark, data_dir, service) for service in (YELLOW, GREEN)])
     counts = YearlyTripCounts(f"{new_namespace(spark)}.yearly_trip_counts")
     wait_for(counts.start(trips, _checkpoint(spark)))
     return read_table(spark, counts.table)

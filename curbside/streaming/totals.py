@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from curbside.functions.money import exact_sum
 from curbside.functions.times import day_of
 from curbside.operators.joins import broadcast_if_small
+from curbside.operators.pruning import among_values_of
 from curbside.operators.zones import PICKUP, join_zones
 from curbside.schemas import Service
-from curbside.sinks.partitions import DYNAMIC_OVERWRITE, among_values_of
+from curbside.sinks.partitions import DYNAMIC_OVERWRITE
 from curbside.sinks.tables import create_table, overwrite_rows, read_table
 from curbside.sources.datasets import TRIP_IDENTITY
 from curbside.streaming.runs import catch_up

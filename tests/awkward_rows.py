@@ -108,7 +108,10 @@ CSV_FILES = [
         ],
     ),
     ("green_tripdata_2020-01.csv", [csv_header(GREEN), csv_line(GREEN, trip_type="x")]),
-    ("green_tripdata_2020-02.csv", [csv_header(GREEN), csv_line(GREEN), csv_line(GREEN, pickup=None)]),
+    (
+        "green_tripdata_2020-02.csv",
+        [csv_header(GREEN), csv_line(GREEN), csv_line(GREEN, pickup=None)],
+    ),
     (
         "yellow_tripdata_2021-01.csv",
         ['Fare_Amount,"VendorID",other,vendorid', "1.5,2.0,x,y", "", '"NA",-.0', "7", "7"],

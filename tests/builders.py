@@ -78,7 +78,9 @@ def archive_rows(*files: tuple[str, Sequence[str]]) -> list[tuple]:
 
 def arrow_table(name: str, rows: Sequence[dict | tuple]) -> pa.Table:
     schema = to_arrow_schema(T.DataType.fromDDL(SCHEMAS[name]))
-    named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    named = [
+        row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows
+    ]
     return pa.Table.from_pylist(named, schema)
 
 

@@ -54,7 +54,9 @@ def awkward_data(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory):
-    return write_datasets(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_rows.DATASETS, []))
+    return write_datasets(
+        tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_rows.DATASETS, [])
+    )
 
 
 @pytest.fixture
@@ -84,7 +86,7 @@ def set_option(spark):
 
 @pytest.fixture
 def nothing_is_small(monkeypatch, set_option):
-    """Makes joins take the route meant for large data, with any key of three rows counted as hot."""
+    """Makes joins take the route for large data, with any key of three rows counted as hot."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 2)
     set_option("spark.sql.autoBroadcastJoinThreshold", "-1")

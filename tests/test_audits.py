@@ -18,7 +18,9 @@ def lines_of(spark, folder, *lines):
 def test_quarantine_names_the_line_and_its_leftmost_bad_field(spark, tmp_path):
     # Deliberately corrupted lines, made up for this test.
     two_bad_values = csv_line(passenger_count="1.0", extra="NA")
-    lines = lines_of(spark, tmp_path, csv_header(), csv_line(), two_bad_values, "", csv_line() + ",")
+    lines = lines_of(
+        spark, tmp_path, csv_header(), csv_line(), two_bad_values, "", csv_line() + ","
+    )
     assert_rows(
         csv_files.lines_to_repair(lines).select("line_id", "reason", "bad_column", "field_count"),
         [
@@ -33,7 +35,13 @@ def test_inference_tells_overflow_and_marks_from_ordinary_digits(spark, tmp_path
     lines = lines_of(spark, tmp_path, "a,b,c,d,e", f"1,{'9' * 19},1.#IND,2.#IND,5", "22,2,3,4")
     assert_rows(
         csv_files.infer_schemas(lines).select("column_name", "inferred_type", "missing_count"),
-        [("a", "bigint", 0), ("b", "double", 0), ("c", "double", 1), ("d", "string", 0), ("e", "double", 1)],
+        [
+            ("a", "bigint", 0),
+            ("b", "double", 0),
+            ("c", "double", 1),
+            ("d", "string", 0),
+            ("e", "double", 1),
+        ],
     )
 
 
@@ -47,12 +55,16 @@ def test_header_drift_is_classified(spark, tmp_path):
 def test_a_collision_counts_the_records_that_the_merge_loses(spark):
     lookalike = {"file": "2020-02", "pulocationid": 12, "dolocationid": 3}
     records = trips(spark, {"dolocationid": 23}, lookalike, lookalike, {}, {})
-    assert_rows(row_keys.key_collisions(records, YELLOW).drop("unique_row_id"), [(2, 3, JANUARY, 2)])
+    assert_rows(
+        row_keys.key_collisions(records, YELLOW).drop("unique_row_id"), [(2, 3, JANUARY, 2)]
+    )
 
 
 def test_a_trip_and_its_refund_are_two_variants_that_cancel(spark):
     records = trips(spark, {}, {"total_amount": -10.3}, {"file": "2020-02"})
-    assert_rows(row_keys.duplicate_keys(records, YELLOW).drop("unique_row_id"), [(JANUARY, 2, 2, 0.0)])
+    assert_rows(
+        row_keys.duplicate_keys(records, YELLOW).drop("unique_row_id"), [(JANUARY, 2, 2, 0.0)]
+    )
 
 
 def test_a_resend_that_matches_any_kept_record_is_no_correction(spark):

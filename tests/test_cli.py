@@ -1,7 +1,7 @@
 import pytest
 
-from curbside.cli import FILES_REFUSED, main
-from curbside.plans.stored_sql import store_query_result
+from curbside.cli import FILES_LEFT_OUT, main
+from curbside.plans.stored_sql import store_sql
 from curbside.sinks.tables import read_table
 from tests.builders import csv_header, csv_line, deliver
 from tests.support import assert_rows
@@ -11,7 +11,9 @@ def run(*arguments):
     return main([str(argument) for argument in arguments])
 
 
-def test_fetched_files_are_merged_and_a_refusal_shows_in_the_exit_status(spark, namespace, tmp_path):
+def test_fetched_files_are_merged_and_a_refusal_shows_in_the_exit_status(
+    spark, namespace, tmp_path
+):
     host, inbox = tmp_path / "host", tmp_path / "inbox"
     deliver(host, "yellow_tripdata_2020-01.csv.gz", csv_header(), csv_line())
     deliver(host, "yellow_tripdata_2020-02.csv.gz", csv_header(), "1,cut off")
@@ -20,7 +22,7 @@ def test_fetched_files_are_merged_and_a_refusal_shows_in_the_exit_status(spark,
 
     assert run("fetch", tmp_path / "uris.txt", inbox) == 0
     assert run("merge", *target, "2020-01") == 0
-    assert run("catch-up", *target, tmp_path / "checkpoint") == FILES_REFUSED
+    assert run("catch-up", *target, tmp_path / "checkpoint") == FILES_LEFT_OUT
     assert run("catch-up", *target, tmp_path / "checkpoint") == 0
     assert read_table(spark, f"{namespace}.yellow_tripdata").count() == 1
 
@@ -41,11 +43,11 @@ def test_sql_runs_over_named_files_of_any_format(spark, namespace, tmp_path):
     deliver(tmp_path, "products.json", '[{"brand": "A", "price": 1}, {"brand": "A", "price": 2.5}]')
     deliver(tmp_path, "brands.csv.gz", "brand,since", "A,1990")
     inputs = {"products": f"{tmp_path}/products.json", "brands": f"{tmp_path}/brands.csv.gz"}
-    statement = "SELECT since + :years, avg(price) FROM {products} JOIN {brands} USING (brand) GROUP BY 1"
-    stored = store_query_result(spark, statement, inputs, f"{namespace}.result", {"years": 1})
+    statement = "SELECT since + :years, avg(price) FROM {products} NATURAL JOIN {brands} GROUP BY 1"
+    stored = store_sql(spark, statement, inputs, f"{namespace}.result", {"years": 1})
     assert_rows(stored, [(1991, 1.75)])
     with pytest.raises(ValueError, match="notes.txt"):
-        store_query_result(spark, "SELECT 1", {"notes": "notes.txt"}, f"{namespace}.result")
+        store_sql(spark, "SELECT 1", {"notes": "notes.txt"}, f"{namespace}.result")
 
 
 def test_a_malformed_month_is_a_usage_error(capsys):

@@ -12,7 +12,9 @@ from tests.support import assert_rows, duck, plan_of
 
 def pages_of(spark, *bodies):
     texts = [json.dumps({"products": body}) if isinstance(body, list) else body for body in bodies]
-    return frame(spark, "product_pages", [(no, at("2025-01-01"), text) for no, text in enumerate(texts)])
+    return frame(
+        spark, "product_pages", [(no, at("2025-01-01"), text) for no, text in enumerate(texts)]
+    )
 
 
 def test_absent_and_null_keys_stay_apart(spark):
@@ -47,7 +49,11 @@ def test_download_growth_skips_days_without_a_reading(spark, awkward_data):
     first, third, fifth = (date(2025, 1, day) for day in (1, 3, 5))
     assert_rows(
         growth,
-        [(first, 12, None, None), (third, 9 * 10**9, first, 9 * 10**9 - 12), (fifth, 7, third, 7 - 9 * 10**9)],
+        [
+            (first, 12, None, None),
+            (third, 9 * 10**9, first, 9 * 10**9 - 12),
+            (fifth, 7, third, 7 - 9 * 10**9),
+        ],
     )
 
 
@@ -59,11 +65,15 @@ def test_user_code_keeps_the_chosen_keys_of_every_clean_page(spark, data_dir):
         except (TypeError, ValueError, KeyError):
             return None
         if isinstance(listed, list) and all(isinstance(product, dict) for product in listed):
-            return [{key: {key: "N/A", **product}[key] for key in ("title", "price")} for product in listed]
+            return [
+                {key: {key: "N/A", **product}[key] for key in ("title", "price")}
+                for product in listed
+            ]
         return None
 
     bodies = dict(duck(data_dir).sql("SELECT fetch_id, body FROM product_pages").fetchall())
-    for fetch_id, failed, count, result in queries.transform_with_user_code(spark, data_dir).collect():
+    outcomes = queries.transform_with_user_code(spark, data_dir)
+    for fetch_id, failed, count, result in outcomes.collect():
         records = expected(bodies.pop(fetch_id))
         wanted = (True, None, None) if records is None else (False, len(records), records)
         assert (failed, count, result and json.loads(result)) == wanted

@@ -37,7 +37,9 @@ def evaluate(spark):
 
     def run(function, values, arrow_type=None):
         table = pa.table({X: pa.array(values, arrow_type)})
-        rows = spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+        rows = spark.createDataFrame(
+            table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True)
+        )
         return rows.select(function(F.col(X))).toArrow().column(0).to_pylist()
 
     return run
@@ -60,7 +62,9 @@ def test_months_count_across_years():
 def test_plain_decimal_has_no_exponent_and_no_spare_zeros(evaluate):
     rng = random.Random(1)
     numbers = [8.0, 0.5, 1e7, 12345678.9, 5e-4, -1.25e-9, 1e15, 1e22, 1e-300]
-    numbers += [rng.randint(-(10**digits), 10**digits) / 100 for digits in range(15) for _ in range(50)]
+    numbers += [
+        rng.randint(-(10**digits), 10**digits) / 100 for digits in range(15) for _ in range(50)
+    ]
     expected = [format(Decimal(repr(number)).normalize(), "f") for number in numbers]
     assert evaluate(plain_decimal, [*numbers, -0.0, None]) == [*expected, "0", None]
 
@@ -83,14 +87,21 @@ def test_money_adds_up_exactly(spark, partitions):
 def test_wall_clock_times_ignore_daylight_saving(evaluate):
     skipped_hour = [at("2020-03-08 02:30:00.25")]
     assert evaluate(as_utc_instant, skipped_hour) == [datetime(2020, 3, 8, 2, 30, 0, 250_000, UTC)]
-    assert evaluate(lambda x: seconds_between(x - F.expr("INTERVAL 1 HOUR"), x), skipped_hour) == [3600]
+    an_hour = F.expr("INTERVAL 1 HOUR")
+    assert evaluate(lambda x: seconds_between(x - an_hour, x), skipped_hour) == [3600]
     assert evaluate(month_label, [at("2020-01-31 23:59:59"), None]) == ["2020-01", None]
 
 
 def test_periods_include_their_start_but_not_their_end(evaluate):
     day = Period.of_day(date(2025, 11, 18))
     times = ["2025-11-17 23:59:59", "2025-11-18", "2025-11-18 23:59:59", "2025-11-19", None]
-    assert evaluate(lambda x: within(x, day), list(map(at, times))) == [False, True, True, False, None]
+    assert evaluate(lambda x: within(x, day), list(map(at, times))) == [
+        False,
+        True,
+        True,
+        False,
+        None,
+    ]
 
 
 def test_file_month_numbers_turn_back_into_names(evaluate):
@@ -151,7 +162,11 @@ def test_split_fields_copes_with_huge_and_cut_off_lines(evaluate):
 @pytest.mark.parametrize(
     ("data_type", "sound", "unsound"),
     [
-        (T.IntegerType(), ["0", "-7", "007", "2147483647"], ["2147483648", "1.0", "+1", " 1", "٣", "-"]),
+        (
+            T.IntegerType(),
+            ["0", "-7", "007", "2147483647"],
+            ["2147483648", "1.0", "+1", " 1", "٣", "-"],
+        ),
         (T.LongType(), ["9223372036854775807"], ["9223372036854775808"]),
         (T.DoubleType(), ["8", "8.", "-.5", "8.50"], [".", "1e3", "NaN", "1.2.3", "1d", "9" * 400]),
         (T.DecimalType(38, 9), ["9" * 29, "0.0000000001"], ["9" * 30]),
@@ -196,11 +211,14 @@ def test_json_values_keep_their_kind(evaluate):
         "true": ("boolean", "true", None, None, None),
         "[1, 2]": ("array", "[1,2]", None, None, None),
     }
-    assert [tuple(row.values()) for row in evaluate(described, list(expected))] == [*expected.values()]
+    found = [tuple(row.values()) for row in evaluate(described, list(expected))]
+    assert found == list(expected.values())
 
 
 def test_usable_vectors_are_complete_finite_and_not_zero(evaluate):
     unusable = [None, [1.0], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [-float("inf"), 1.0]]
-    verdicts = evaluate(lambda x: is_usable(x, 2), [[0.0, -1e-40], *unusable], pa.list_(pa.float32()))
+    verdicts = evaluate(
+        lambda x: is_usable(x, 2), [[0.0, -1e-40], *unusable], pa.list_(pa.float32())
+    )
     assert verdicts == [True, *[False] * len(unusable)]
     assert evaluate(unit_length, [[3.0, -4.0]]) == [[0.6, -0.8]]

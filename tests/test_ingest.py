@@ -70,11 +70,15 @@ def test_zone_lookup_keeps_text_and_drops_missing_marks(spark, namespace, zone_c
     table = f"{namespace}.zones"
     for _ in range(2):
         assert ingest.load_zone_lookup(spark, zone_csv, table).inserted == {table: 2}
-    assert_rows(read_table(spark, table), [(1, "North", 'Quay, "Old" ', "007"), (2, None, None, None)])
+    assert_rows(
+        read_table(spark, table), [(1, "North", 'Quay, "Old" ', "007"), (2, None, None, None)]
+    )
 
 
 @pytest.mark.parametrize("in_parts", [False, True])
-def test_parquet_month_keeps_its_own_schema_and_order(spark, namespace, tmp_path, zone_csv, in_parts):
+def test_parquet_month_keeps_its_own_schema_and_order(
+    spark, namespace, tmp_path, zone_csv, in_parts
+):
     records = pa.table({"VendorID": pa.array([7, None, 3, 3, 1], pa.int32())})
     path = tmp_path / "green_tripdata_2025-11.parquet"
     if in_parts:
@@ -105,7 +109,12 @@ def test_appended_files_are_reported_batch_by_batch(spark, namespace):
 
     assert_rows(
         batches.drop("filename"),
-        [(0, 0, 2, 2, 9, 20, 2), (1, 2, 4, 2, 30, 40, 4), (2, 4, 5, 1, 50, 50, 5), (0, 0, 2, 2, 1, 5, 7)],
+        [
+            (0, 0, 2, 2, 9, 20, 2),
+            (1, 2, 4, 2, 30, 40, 4),
+            (2, 4, 5, 1, 50, 50, 5),
+            (0, 0, 2, 2, 1, 5, 7),
+        ],
     )
     positions = read_table(spark, table).select("record_id", "row_index")
     assert_rows(positions, [(9, 0), (20, 1), (30, 2), (40, 3), (50, 4), (1, 0), (5, 1)])

@@ -1,11 +1,17 @@
+import gzip
+import hashlib
+import shutil
+import zlib
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from curbside.periods import Month, Period
-from curbside.plans import sql
+from curbside.plans import queries, sql
 from curbside.plans.backfill import backfill_csv, backfill_records
 from curbside.plans.corrections import corrected_amounts, upsert_corrections
 from curbside.plans.merge import merge_month_partitioned, merge_month_staged, stage_and_merge
@@ -15,10 +21,11 @@ from curbside.schemas import GREEN, STRICT_TYPES, YELLOW
 from curbside.sinks.tables import append_rows, read_table
 from curbside.sources.csv_lines import read_lines
 from curbside.sources.datasets import read_trips
-from curbside.sql import long_key
+from curbside.sql import for_both_services, long_key
+from curbside.workspace import new_namespace
 from tests.awkward_rows import CSV_FILES
-from tests.builders import csv_header, csv_line, deliver, trips
-from tests.support import assert_matches_sql, assert_rows, plan_of
+from tests.builders import archive_rows, csv_header, csv_line, deliver, trips, write_datasets
+from tests.support import assert_matches_sql, assert_rows, duck, plan_of
 
 JANUARY, FEBRUARY = "yellow_tripdata_2020-01.csv", "yellow_tripdata_2020-02.csv"
 
@@ -30,7 +37,9 @@ def tips(spark, table):
 
 
 @pytest.mark.parametrize("service", [YELLOW, GREEN], ids=lambda it: it.name)
-def test_staged_merge_of_delivered_files_matches_sql(spark, namespace, tmp_path, awkward_data, service):
+def test_staged_merge_of_delivered_files_matches_sql(
+    spark, namespace, tmp_path, awkward_data, service
+):
     for arrival, (name, lines) in enumerate(CSV_FILES):
         deliver(tmp_path, f"{arrival:02d}/{name}", *lines)
     table = TripTable(namespace, service, STAGED)
@@ -46,7 +55,9 @@ def test_staged_months_keep_repeats_and_ignore_later_copies(spark, namespace, tm
     deliver(tmp_path, f"z/{FEBRUARY}", csv_header(), csv_line(vendorid=2), csv_line() + ",")
     table = TripTable(namespace, YELLOW, STAGED)
 
-    reports = [merge_month_staged(spark, str(tmp_path), namespace, YELLOW, 2020, m) for m in (1, 1, 2)]
+    reports = [
+        merge_month_staged(spark, str(tmp_path), namespace, YELLOW, 2020, m) for m in (1, 1, 2)
+    ]
 
     assert [report.inserted[table.name] for report in reports] == [2, 0, 1]
     assert_rows(reports[2].refused.select("filename", "reason"), [(FEBRUARY, "too_many_fields")])
@@ -62,7 +73,9 @@ def test_partitioned_months_leave_their_tables_and_store_by_pickup_day(spark, na
     table = TripTable(namespace, YELLOW, PARTITIONED)
 
     inserted = [
-        merge_month_partitioned(spark, str(inbox), namespace, YELLOW, 2020, month, str(landing)).inserted
+        merge_month_partitioned(
+            spark, str(inbox), namespace, YELLOW, 2020, month, str(landing)
+        ).inserted
         for month in (1, 2, 2)
     ]
 
@@ -107,6 +120,23 @@ def test_a_merge_that_stopped_inside_a_key_is_completed(spark, namespace, layout
     assert finished_files < set(spark.table(table.name).inputFiles())
 
 
+@either_layout
+@pytest.mark.parametrize("left_in", ["_temporary/0/task_202001010000_0001_m_000000", "."])
+def test_files_that_a_killed_merge_left_behind_double_nothing(spark, namespace, layout, left_in):
+    def folder_of(table):
+        database = spark.catalog.getDatabase(table.namespace)
+        return Path(database.locationUri.removeprefix("file:"), YELLOW.table)
+
+    finished, killed = (TripTable(it, YELLOW, layout) for it in (new_namespace(spark), namespace))
+    batch = finished.keyed(trips(spark, {}, {}))
+    finished.merge(batch)
+    killed.create(spark)
+    shutil.copytree(folder_of(finished), folder_of(killed) / left_in, dirs_exist_ok=True)
+
+    killed.merge(batch)
+    assert tips(spark, killed) == [1, 1]
+
+
 @either_layout
 @pytest.mark.parametrize("first_lacks", ["pickup", "dropoff"])
 def test_reading_only_some_days_of_history_misses_no_key(spark, namespace, layout, first_lacks):
@@ -157,3 +187,34 @@ def test_corrections_give_one_table_in_any_order_and_when_repeated(spark, namesp
     upsert_corrections(records, GREEN, table)
     corrected = corrected_amounts(read_table(spark, table))
     assert_matches_sql(corrected, sql.UPSERT_TRIP_CORRECTIONS, awkward_data)
+
+
+def test_downloaded_files_end_up_as_if_merged_one_by_one(spark, medium_data, tmp_path):
+    def merge_order(uri):
+        return uri.rpartition("/")[2], hashlib.sha256(uri.encode()).hexdigest()
+
+    served = "SELECT uri, payload FROM remote_files WHERE uri LIKE '%.csv.gz' ORDER BY object_id"
+    latest, files = dict(duck(medium_data).sql(served).fetchall()), []
+    for uri in sorted(latest, key=merge_order):
+        with suppress(OSError, EOFError, zlib.error):
+            lines = gzip.decompress(latest[uri] or b"").decode().splitlines()
+            files.append((uri.rpartition("/")[2].removesuffix(".gz"), lines))
+    unpacked = write_datasets(tmp_path, trip_csv_lines=archive_rows(*files))
+
+    merged = queries.merge_downloaded_files(spark, medium_data)
+
+    columns = ["unique_row_id", "filename", "tip_amount", "total_amount"]
+    each = for_both_services(lambda it: sql.merged_csv_files(it, STRICT_TYPES, long_key, False))
+    assert merged.count() > 500
+    assert_matches_sql(
+        merged.select(columns), f"SELECT {','.join(columns)} FROM ({each})", unpacked
+    )
+
+
+def test_any_number_of_surplus_fields_is_ignored(spark, namespace, tmp_path):
+    deliver(tmp_path, JANUARY, csv_header(), csv_line() + "," * 30_000)
+    deliver(tmp_path, FEBRUARY, csv_header(), csv_line(vendorid=2, tip_amount=2) + ",x" * 30_000)
+    table = TripTable(namespace, YELLOW, PARTITIONED)
+    merge_month_partitioned(spark, str(tmp_path), namespace, YELLOW, 2020, 1)
+    backfill_csv(spark, str(tmp_path), table, Month(2020, 2), Month(2020, 2))
+    assert tips(spark, table) == [1, 2]

@@ -31,7 +31,8 @@ def test_every_eligible_later_record_is_scored(spark, data_dir):
     tips = queries.predict_card_tipping(spark, data_dir)
     assert_matches_sql(
         tips.where(F.col("tip_probability").between(0, 1)).drop("tip_probability"),
-        f"SELECT record_id, tip_amount > 0 AS tipped FROM yellow_trips WHERE {SCORED} AND {BY_CARD}",
+        "SELECT record_id, tip_amount > 0 AS tipped "
+        f"FROM yellow_trips WHERE {SCORED} AND {BY_CARD}",
         data_dir,
     )
 
@@ -45,7 +46,10 @@ def test_fare_estimates_beat_the_mean_on_held_out_files(spark, medium_data):
 
 
 def test_a_scored_records_own_fare_does_not_move_its_estimate(spark):
-    metered = [{"file": "2019-06", "trip_distance": 1.0 * n, "fare_amount": 3.0 + 2 * n} for n in range(1, 9)]
+    metered = [
+        {"file": "2019-06", "trip_distance": 1.0 * n, "fare_amount": 3.0 + 2 * n}
+        for n in range(1, 9)
+    ]
     scored = [{"trip_distance": 4.0, "fare_amount": fare} for fare in (1.0, 400.0)]
     estimates = predict_fares(trips(spark, *metered, *scored), YELLOW, Month(2020, 1)).collect()
     assert [row.predicted_fare for row in estimates] == pytest.approx([11, 11], abs=0.05)
@@ -62,7 +66,8 @@ def test_tip_probabilities_rank_and_are_calibrated_on_held_out_files(spark, data
 
 def test_tipping_can_be_learned_from_one_outcome_alone(spark, awkward_data):
     records = trips(spark, {"file": "2019-06"}, {"pulocationid": None, "trip_distance": None})
-    (scored,) = predict_tipping(records, read_zones(spark, awkward_data), YELLOW, Month(2020, 1)).collect()
+    zones = read_zones(spark, awkward_data)
+    (scored,) = predict_tipping(records, zones, YELLOW, Month(2020, 1)).collect()
     assert scored.tip_probability > 0.5
 
 
@@ -74,7 +79,9 @@ def test_the_forecast_beats_the_long_run_mean(spark, large_data):
         GROUP BY ALL
     """)
     counts = {(borough, day): count for borough, day, count in daily.fetchall()}
-    means = dict(daily.filter("year(day) IN (2019, 2020)").aggregate("borough, sum(trips) / 731").fetchall())
+    means = dict(
+        daily.filter("year(day) IN (2019, 2020)").aggregate("borough, sum(trips) / 731").fetchall()
+    )
 
     rows = queries.forecast_borough_demand(spark, large_data).collect()
 
@@ -87,7 +94,10 @@ def test_the_forecast_beats_the_long_run_mean(spark, large_data):
 def test_the_forecast_sees_nothing_after_its_history(spark, awkward_data):
     history = Period(date(2020, 1, 1), date(2020, 1, 15))
     steady = [{"pickup": str(history.start + timedelta(days))} for days in range(history.days)]
-    afterwards, new_borough, no_borough = [{}] * 5, {"pulocationid": 3}, {**steady[0], "pulocationid": 4}
+    afterwards, new_borough, no_borough = [{}] * 5, {"pulocationid": 3}, {
+        **steady[0],
+        "pulocationid": 4,
+    }
     records = trips(spark, *steady, *afterwards, new_borough, no_borough)
     zones = read_zones(spark, awkward_data)
     forecast = forecast_boroughs(records, zones, YELLOW, history, Period.of_day(history.end))

@@ -41,7 +41,9 @@ def test_first_arrivals_equal_merging_file_by_file(spark, either_join):
 
 
 def test_arrival_totals_mark_the_first_file_of_each_key(spark):
-    rows = spark.createDataFrame([("a", 2), ("a", 1), ("a", 1), ("b", 2)], "key string, arrival int")
+    rows = spark.createDataFrame(
+        [("a", 2), ("a", 1), ("a", 1), ("b", 2)], "key string, arrival int"
+    )
     totals = arrival_totals(rows, ["key"], "arrival", [], F.count("*"))
     assert_rows(totals, [("a", 1, 2, True), ("a", 2, 1, False), ("b", 2, 1, True)])
 
@@ -58,7 +60,9 @@ def test_unwritten_rows_complete_only_partly_stored_groups(spark, either_join):
 def test_salted_join_equals_a_plain_join(spark, nothing_is_small, monkeypatch, how):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
     rows = spark.range(0, 200, 1, 5).select("id", F.nullif(F.col("id") % 9, F.lit(8)).alias("key"))
-    lookup = materialize(rows.where("key < 6").groupBy("key").agg(F.max("id").alias("top"), key_weight()))
+    lookup = materialize(
+        rows.where("key < 6").groupBy("key").agg(F.max("id").alias("top"), key_weight())
+    )
     expected = rows.join(lookup.drop(joins.WEIGHT), "key", how)
     assert_rows(lookup_join(rows, lookup, ["key"], how), rows_of(expected))
 
@@ -79,7 +83,9 @@ def test_a_lookup_is_only_broadcast_within_the_bound(spark, monkeypatch, set_opt
     set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     assert "Broadcast" in plan_of(spark.range(99).join(broadcast_if_small(spark.range(10)), "id"))
-    assert "Broadcast" not in plan_of(spark.range(99).join(broadcast_if_small(spark.range(11)), "id"))
+    assert "Broadcast" not in plan_of(
+        spark.range(99).join(broadcast_if_small(spark.range(11)), "id")
+    )
 
 
 @pytest.mark.parametrize("count", [0, 1, 3, 1000])
@@ -132,7 +138,14 @@ def test_k_means_gives_fewer_centres_for_fewer_distinct_points(spark):
 
 class TestGraphs:
     NODES = [10, 20, 30, 40, 50]
-    EDGES = [(10, 20, 1.0), (20, 30, 2.5), (10, 30, 9.0), (30, 10, 1.0), (30, 30, 4.0), (30, 40, 1.0)]
+    EDGES = [
+        (10, 20, 1.0),
+        (20, 30, 2.5),
+        (10, 30, 9.0),
+        (30, 10, 1.0),
+        (30, 30, 4.0),
+        (30, 40, 1.0),
+    ]
 
     @pytest.fixture(params=["matrix", "joins"])
     def graph(self, request, spark, monkeypatch):
@@ -150,7 +163,9 @@ class TestGraphs:
             outgoing[source] += weight
         spread = sum(rank for node, rank in ranks.items() if not outgoing[node])
         for node in self.NODES:
-            inflow = sum(ranks[s] * weight / outgoing[s] for s, t, weight in self.EDGES if t == node)
+            inflow = sum(
+                ranks[s] * weight / outgoing[s] for s, t, weight in self.EDGES if t == node
+            )
             expected = (1 - damping + damping * spread) / len(self.NODES) + damping * inflow
             assert ranks[node] == pytest.approx(expected, abs=1e-7)
         assert sum(ranks.values()) == pytest.approx(1)
@@ -200,14 +215,20 @@ class TestNearest:
             kind = "map<string,float>" if sparse else "array<float>"
             return spark.createDataFrame(enumerate(rows), f"{name} long, embedding {kind}")
 
-        found = similarity.nearest(table(questions, "asked"), table(items, "item"), 4, "asked", ["item"])
+        found = similarity.nearest(
+            table(questions, "asked"), table(items, "item"), 4, "asked", ["item"]
+        )
         assert_rows(found, self.brute_force(questions, items, 4))
 
     def test_a_question_only_meets_the_items_of_its_cells(self, spark):
         rng = np.random.default_rng(6)
         questions, items = rng.integers(1, 9, (6, 3)), rng.integers(1, 9, (7, 3))
         schema = "{} long, cell_no int, embedding array<double>"
-        asked = [(no, cell, v.astype(float).tolist()) for no, v in enumerate(questions) for cell in (no, no + 1)]
+        asked = [
+            (no, cell, v.astype(float).tolist())
+            for no, v in enumerate(questions)
+            for cell in (no, no + 1)
+        ]
         offered = [(no, no % 4, v.astype(float).tolist()) for no, v in enumerate(items)]
         found = similarity.nearest(
             spark.createDataFrame(asked, schema.format("asked")),
@@ -223,7 +244,9 @@ def test_a_failing_document_does_not_affect_the_others(spark):
     def scaled(body, by):
         return [float(part) * by for part in body.split()]
 
-    documents = spark.createDataFrame(enumerate(["1 2", "x", None, "", "nan"]), "no int, body string")
+    documents = spark.createDataFrame(
+        enumerate(["1 2", "x", None, "", "nan"]), "no int, body string"
+    )
     outcomes = map_documents(documents, scaled, by=2)
     assert_rows(
         outcomes.withColumn("error", F.substring_index("error", "(", 1)),

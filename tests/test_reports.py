@@ -3,7 +3,6 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from curbside.periods import Month, Period
 from curbside.reports import distances, estimates, network, queries, zones
@@ -61,7 +60,12 @@ def test_the_pickup_zone_name_must_match_exactly(spark, lookup):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.short_trip_count, queries.top_pickup_zone, queries.green_year_count, queries.daily_trip_trend],
+    [
+        queries.short_trip_count,
+        queries.top_pickup_zone,
+        queries.green_year_count,
+        queries.daily_trip_trend,
+    ],
 )
 def test_time_bounds_reach_the_scan_and_other_columns_are_not_read(spark, small_data, query):
     plan = plan_of(query(spark, small_data))
@@ -79,7 +83,9 @@ def test_distinct_trips_are_within_five_percent(spark, data_dir):
         GROUP BY ALL
     """)
     found = rows_of(queries.approx_distinct_trips(spark, data_dir))
-    assert found == [(*row[:3], pytest.approx(row[3], 0.05)) for row in rows_of(exact.to_arrow_table())]
+    assert found == [
+        (*row[:3], pytest.approx(row[3], 0.05)) for row in rows_of(exact.to_arrow_table())
+    ]
 
 
 def test_repeats_and_partitioning_do_not_move_the_distinct_estimate(spark, large_data):
@@ -111,7 +117,8 @@ def test_quantiles_are_values_near_their_rank(spark, data_dir):
 def test_the_sample_is_even_and_the_same_in_any_order(spark, medium_data, monkeypatch):
     sample = rows_of(queries.sample_trips_by_file(spark, medium_data).select("record_id"))
     placed = duck(medium_data).sql("""
-        SELECT record_id, filename, ntile(4) OVER (PARTITION BY filename ORDER BY record_id) AS quarter
+        SELECT record_id, filename,
+               ntile(4) OVER (PARTITION BY filename ORDER BY record_id) AS quarter
         FROM yellow_trips
     """)
     drawn = placed.df().set_index("record_id").loc[[record_id for (record_id,) in sample]]

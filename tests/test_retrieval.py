@@ -1,6 +1,7 @@
 """The documents, questions and chat turns in these tests are made up."""
 
 import json
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -28,7 +29,9 @@ def notes(spark, *bodies):
 def unit_vectors(data_dir, table, key):
     rows = duck(data_dir).sql(f"SELECT {key}, embedding FROM {table} WHERE len(embedding) = 32")
     vectors = {no: np.array(values, dtype=float) for no, values in rows.fetchall()}
-    usable = {no: vector for no, vector in vectors.items() if np.isfinite(vector).all() and vector.any()}
+    usable = {
+        no: vector for no, vector in vectors.items() if np.isfinite(vector).all() and vector.any()
+    }
     return {no: vector / np.linalg.norm(vector) for no, vector in usable.items()}
 
 
@@ -43,6 +46,15 @@ def test_the_index_holds_every_current_passage_with_a_vector_of_its_own(spark, d
     assert np.isfinite(np.array(list(vectors.values()))).all()
 
 
+def test_downloaded_documents_are_indexed_whole_under_their_uris(spark, medium_data):
+    served = "SELECT uri, payload FROM remote_files WHERE uri LIKE '%.md' ORDER BY object_id"
+    latest = dict(duck(medium_data).sql(served).fetchall())
+    words = defaultdict(list)
+    for row in queries.index_downloaded_documents(spark, medium_data).sort("passage_no").collect():
+        words[row.uri] += row.passage.encode().split()
+    assert words == {uri: payload.split() for uri, payload in latest.items() if payload}
+
+
 def test_rebuilding_drops_the_old_index_unless_told_otherwise(spark, namespace):
     table, model = f"{namespace}.index", EmbeddingModel(lambda texts: np.ones((len(texts), 2)))
     rebuild_index(notes(spark, "first"), table, model)
@@ -60,7 +72,9 @@ def test_answers_rest_on_the_passages_with_the_closest_token_counts(spark, data_
 
 
 def test_the_chat_model_gets_system_message_passages_and_question(spark, namespace):
-    by_letters = EmbeddingModel(lambda texts: [[t.count("a"), t.count("b")] for t in texts], batch_size=2)
+    by_letters = EmbeddingModel(
+        lambda texts: [[t.count("a"), t.count("b")] for t in texts], batch_size=2
+    )
     prompts = frame(spark, "chat_prompts", [(1, "Be brief.", "a?", None)])
     documents, table = notes(spark, "ab", "b", "aa"), f"{namespace}.index"
 
@@ -90,17 +104,23 @@ def test_the_stand_in_quotes_only_what_bears_on_the_question():
 
 
 def test_the_grounded_answer_wins_on_whichever_side_it_is(spark):
-    index = spark.createDataFrame([("The tram line opened in May.",), ("The fare rose.",)], ["passage"])
+    index = spark.createDataFrame(
+        [("The tram line opened in May.",), ("The fare rose.",)], ["passage"]
+    )
     true, invented = "The tram line opened in May.", "Tram line? The answer is never."
     cases = [(1, true, invented), (2, invented, true), (3, true, true), (4, None, None)]
     rows = spark.createDataFrame(cases, ["prompt_id", "first", "second"])
     prompts = rows.select("prompt_id", F.lit("When was the tram line opened?").alias("prompt"))
-    first, second = (rows.select("prompt_id", F.col(side).alias("answer")) for side in ("first", "second"))
+    first, second = (
+        rows.select("prompt_id", F.col(side).alias("answer")) for side in ("first", "second")
+    )
 
     judged = compare_answers(prompts, first, second, index)
 
     assert_rows(
-        judged.select("prompt_id", "grounding_with_context", "accuracy_with_context", "better_answer"),
+        judged.select(
+            "prompt_id", "grounding_with_context", "accuracy_with_context", "better_answer"
+        ),
         [
             (1, 1.0, 1.0, "with_context"),
             (2, 0.0, 0.0, "without_context"),
@@ -145,7 +165,9 @@ def test_searching_the_nearest_cells_finds_nearly_all_best_passages(spark, data_
 @pytest.mark.parametrize("data_dir", ["medium_data", "large_data", "awkward_data"], indirect=True)
 def test_cells_are_tight_and_measured_from_their_own_mean(spark, data_dir):
     vectors = unit_vectors(data_dir, "manual_passages", "passage_id")
-    ids, cells, distances = zip(*queries.cluster_passage_vectors(spark, data_dir).collect(), strict=True)
+    ids, cells, distances = zip(
+        *queries.cluster_passage_vectors(spark, data_dir).collect(), strict=True
+    )
     assert sorted(ids) == sorted(vectors)
     assert set(cells) <= set(range(16))
 

@@ -4,11 +4,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from curbside.operators import pruning
+from curbside.operators.pruning import among_values_of
 from curbside.schemas import GREEN
-from curbside.sinks import partitions, tables
+from curbside.sinks import tables
 from curbside.sinks.database import Database
 from curbside.sinks.json_files import write_json_records
-from curbside.sinks.partitions import RewritableTable, among_values_of
+from curbside.sinks.partitions import RewritableTable
 from curbside.workspace import materialize, shared_folder
 from tests.awkward_rows import GREEN_MONTH
 from tests.builders import trips
@@ -34,6 +36,14 @@ def test_replacing_a_table_changes_its_schema_and_limits_file_sizes(spark, names
     assert len(spark.table(table).inputFiles()) == 3
 
 
+def test_a_table_is_not_dropped_while_its_replacement_reads_from_it(spark, namespace):
+    table = f"{namespace}.numbers"
+    stored = tables.store(spark.range(3), table)
+    with pytest.raises(ValueError, match="read from it"):
+        tables.replace_table(stored.where("id > 0"), table)
+    assert stored.count() == 3
+
+
 def test_appending_binds_by_name_and_keeps_repeats(spark, namespace):
     table, row = f"{namespace}.pairs", spark.sql("SELECT 1 AS a, 2 AS b")
     assert tables.replace_table(row.limit(0), table) == 0
@@ -52,9 +62,19 @@ def test_creating_a_table_keeps_an_existing_one_and_checks_its_columns(spark, na
         tables.create_table(spark, table, rows.toDF("other").schema)
 
 
+def test_an_external_table_never_replaces_one_that_owns_its_files(spark, namespace, tmp_path):
+    table, rows = f"{namespace}.numbers", spark.range(2)
+    tables.replace_table(rows, table)
+    with pytest.raises(ValueError, match="not an external table"):
+        tables.replace_external_table(spark, table, rows.schema, str(tmp_path), "csv", {})
+    assert spark.table(table).count() == 2
+
+
 def test_json_records_keep_their_nulls(spark, tmp_path):
     folder = tmp_path / "records"
-    written = write_json_records(spark.sql("SELECT 'é' AS a, CAST(NULL AS string) AS b"), str(folder))
+    written = write_json_records(
+        spark.sql("SELECT 'é' AS a, CAST(NULL AS string) AS b"), str(folder)
+    )
     assert_rows(written, [("é", None)])
     assert "".join(map(Path.read_text, folder.glob("*.json"))) == '{"a":"é","b":null}\n'
 
@@ -62,11 +82,13 @@ def test_json_records_keep_their_nulls(spark, tmp_path):
 def test_a_value_filter_keeps_everything_once_the_list_is_too_long(spark, monkeypatch):
     value = F.nullif(F.col("id"), F.lit(0))
     assert_rows(spark.range(5).where(among_values_of(spark.range(2), value)), [(0,), (1,)])
-    monkeypatch.setattr(partitions, "MAX_FILTER_VALUES", 1)
+    monkeypatch.setattr(pruning, "MAX_FILTER_VALUES", 1)
     assert spark.range(5).where(among_values_of(spark.range(2), value)).count() == 5
 
 
-def test_an_interrupted_partition_swap_is_finished_by_the_next_writer(spark, namespace, monkeypatch):
+def test_an_interrupted_partition_swap_is_finished_by_the_next_writer(
+    spark, namespace, monkeypatch
+):
     def rows(*pairs):
         return spark.createDataFrame(pairs, "value string, part int")
 
@@ -103,6 +125,19 @@ def test_database_tables_return_exactly_what_was_written(spark, jvm_in_new_york)
     assert_rows(database.read_table(spark, "trips"), rows_of(records) * 2)
 
 
+def test_rows_that_a_retried_task_doubled_do_not_stay(spark, monkeypatch):
+    write, attempts = Database._write, []
+
+    def doubled_at_first(self, rows, *options):
+        write(self, rows if attempts else rows.union(rows), *options)
+        attempts.append(rows)
+
+    monkeypatch.setattr(Database, "_write", doubled_at_first)
+    database = Database.embedded(spark)
+    database.replace_table(spark.range(2), "numbers")
+    assert_rows(database.read_table(spark, "numbers"), [(0,), (1,)])
+
+
 def test_database_settings_come_from_the_session_and_are_not_printed():
     # Made-up credentials.
     settings = {"spark.curbside.jdbc.url": "jdbc:test:trips", "spark.curbside.jdbc.password": "abc"}

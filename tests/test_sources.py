@@ -137,13 +137,13 @@ class CutOffReply(io.BufferedReader):
         (CutOffReply(io.BytesIO(gzip.compress(b"first member"))), "failed"),
     ],
 )
-def test_a_broken_transfer_leaves_no_file(tmp_path, monkeypatch, reply, status):
+def test_a_broken_transfer_lands_nothing(tmp_path, monkeypatch, reply, status):
     def urlopen(uri, timeout):
         if isinstance(reply, Exception):
             raise reply
         return reply
 
     monkeypatch.setattr(downloads, "urlopen", urlopen)
-    request = {"uri": "https://files.invalid/a.gz"}
-    assert downloads._land(request, LocalFileSystem(), str(tmp_path), "")["status"] == status
-    assert files_under(tmp_path) == {}
+    zone = downloads._LandingZone("", LocalFileSystem(), str(tmp_path / "landing"), str(tmp_path))
+    assert zone.land({"uri": "https://files.invalid/a.gz"})["status"] == status
+    assert files_under(tmp_path / "landing") == {}

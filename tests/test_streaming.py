@@ -61,9 +61,13 @@ def test_arriving_records_are_merged_once(spark, namespace, tmp_path, checkpoint
     table = TripTable(namespace, YELLOW, STAGED)
 
     def start():
-        return merges.merge_arriving_records(stream_trips(spark, str(tmp_path), YELLOW), table, checkpoint)
+        return merges.merge_arriving_records(
+            stream_trips(spark, str(tmp_path), YELLOW), table, checkpoint
+        )
 
-    write_datasets(tmp_path, yellow_trips=trip_records({}, {}, {"file": "2020-02", "tip_amount": 2.0}))
+    write_datasets(
+        tmp_path, yellow_trips=trip_records({}, {}, {"file": "2020-02", "tip_amount": 2.0})
+    )
     wait_for(start())
     decades_late = {"file": "2020-03", "pickup": "1990-01-01 00:00:00", "tip_amount": 4.0}
     write_datasets(tmp_path, yellow_trips=trip_records({"file": "2020-03"}, decades_late))
@@ -81,7 +85,9 @@ def test_a_refused_csv_file_does_not_stop_the_stream(
         return merges.merge_arriving_csv(spark, str(tmp_path), table, checkpoint, reports.append)
 
     header = csv_header(GREEN)
-    deliver(tmp_path, "1/green_tripdata_2020-01.csv", header, csv_line(GREEN, tip_amount=7), "2,cut")
+    deliver(
+        tmp_path, "1/green_tripdata_2020-01.csv", header, csv_line(GREEN, tip_amount=7), "2,cut"
+    )
     deliver(tmp_path, "2/green_tripdata_2020-01.csv.gz", header, csv_line(GREEN))
     deliver(tmp_path, "2/yellow_tripdata_2020-01.csv", csv_header(), csv_line())
     wait_for(start())
@@ -107,7 +113,9 @@ def test_daily_zone_totals_count_nothing_twice(
     assert_matches_sql(read_table(spark, table), sql.STREAM_DAILY_ZONE_TOTALS, awkward_data)
 
 
-def test_brand_prices_count_nothing_twice(spark, namespace, checkpoint, awkward_data, in_two_deliveries):
+def test_brand_prices_count_nothing_twice(
+    spark, namespace, checkpoint, awkward_data, in_two_deliveries
+):
     table = f"{namespace}.prices"
 
     def start(folder):
