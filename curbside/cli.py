@@ -8,7 +8,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.feeds.products import store_brand_prices
+from curbside.feeds.products import PRICE_KEYS, store_brand_prices
 from curbside.periods import Month
 from curbside.plans import ingest
 from curbside.plans.backfill import backfill_csv
@@ -115,7 +115,8 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _brand_prices(spark: SparkSession, args: argparse.Namespace) -> int:
     """Store the mean price per brand from a folder of catalog JSON files."""
-    store_brand_prices(read_documents(spark, args.pages, "fetch_id"), args.table, args.keys)
+    pages = read_documents(spark, args.pages, "fetch_id")
+    store_brand_prices(pages, args.table, args.keys, args.records)
     return _show(read_table(spark, args.table).orderBy("price_rank"))
 
 
@@ -203,7 +204,8 @@ def _parser() -> argparse.ArgumentParser:
     catch_up.add_argument("checkpoint", help="the same folder for every run")
 
     prices = add_job("brand-prices", _brand_prices, "pages", "table")
-    prices.add_argument("--keys", nargs="+", default=["brand", "price"])
+    prices.add_argument("--keys", nargs="+", default=PRICE_KEYS)
+    prices.add_argument("--records", help="a new folder for the products' kept keys, as JSON")
     sql = add_job("sql", _sql, "statement", "table")
     sql.add_argument("--input", action="append", default=[], metavar="NAME=PATH")
     query = add_job("query", _query)

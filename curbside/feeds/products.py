@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from curbside.functions import json_values as J
 from curbside.operators.projection import with_column_once
 from curbside.operators.ranking import latest_per_key, number_rows
+from curbside.sinks.json_files import write_json_records
 from curbside.sinks.tables import replace_table
 from curbside.workspace import materialize
 
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 
 # Stands for a key that a product does not have. A JSON null stays null.
 ABSENT = "N/A"
+PRICE_KEYS = ("brand", "price")
 
 
 def project_keys(pages: DataFrame, keys: Sequence[str], page_id: str = "fetch_id") -> DataFrame:
@@ -32,15 +34,21 @@ def project_keys(pages: DataFrame, keys: Sequence[str], page_id: str = "fetch_id
 
 
 def store_brand_prices(
-    pages: DataFrame, table: str, keys: Sequence[str] = ("brand", "price")
+    pages: DataFrame,
+    table: str,
+    keys: Sequence[str] = PRICE_KEYS,
+    records_folder: str | None = None,
 ) -> DataFrame:
     """Replace ``table`` with each brand's mean price, ranked from the highest.
 
-    ``keys`` are the product keys that the query may use. Returns the ``fetch_id`` of every
-    unreadable page, found in the same pass.
+    The products are cut down to ``keys``, and are also kept as JSON if a new ``records_folder`` is
+    given. Returns the ``fetch_id`` of every unreadable page, found in the same pass as the prices.
     """
-    if dropped := {"brand", "price"} - set(keys):
-        raise ValueError(f"The kept keys must include {' and '.join(sorted(dropped))}")
+    if dropped := [key for key in PRICE_KEYS if key not in keys]:
+        raise ValueError(f"The kept keys must include {' and '.join(dropped)}")
+    if records_folder:
+        write_json_records(project_keys(pages, keys), records_folder)
+
     unreadable_id = F.when(F.col("unreadable"), F.col("fetch_id")).alias("fetch_id")
     entries = _page_entries(pages, ["brand"]).where("unreadable OR product IS NOT NULL")
     totals = materialize(_price_totals(entries, unreadable_id))

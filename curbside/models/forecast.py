@@ -1,6 +1,6 @@
 """How many pickups the next load should bring."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.times import day_of, days_in, midnight, within
@@ -9,9 +9,8 @@ from curbside.periods import Period
 from curbside.schemas import Service
 from curbside.workspace import materialize
 
-# Each week counts this much of the week after it. Demand can halve within a month, so the level
-# has to forget quickly.
-WEEKLY_DECAY = 0.7
+# Demand can halve within a month, so the level looks back only this far.
+RECENT_WEEKS = 5
 
 
 def forecast_boroughs(
@@ -19,8 +18,9 @@ def forecast_boroughs(
 ) -> DataFrame:
     """Daily pickups per borough over ``horizon``: the forecast, next to what was recorded.
 
-    The forecast is the borough's recent weekly level, divided among the weekdays as its whole
-    ``history`` was. Nothing outside ``history`` affects it.
+    The forecast is the median of the borough's last weeks, divided among the weekdays as in its
+    average week. So one missing or doubled load hardly moves it, and nothing outside ``history``
+    does.
     """
     day, count = F.col("day"), F.col("count")
     by_id = (
@@ -33,20 +33,8 @@ def forecast_boroughs(
         .groupBy(F.col("pickup_borough").alias("borough"), "day")
         .agg(F.sum(count).alias("count"))
     )
-
-    # Days without a row had no trips, but they still count towards the total weight.
-    weeks_ago = F.floor((F.datediff(day_of(midnight(history.end)), day) - 1) / 7)
-    total_weight = sum(WEEKLY_DECAY ** (days_ago // 7) for days_ago in range(history.days))
-    weekly_level = 7 * F.sum(count * F.pow(F.lit(WEEKLY_DECAY), weeks_ago)) / total_weight
-    # One extra trip per weekday keeps a thin history from ruling a weekday out.
-    weekday_shares = [
-        (F.sum(F.when(F.weekday(day) == weekday, count).otherwise(0)) + 1) / (F.sum(count) + 7)
-        for weekday in range(7)
-    ]
     return (
-        daily.where(within(day, history))
-        .groupBy("borough")
-        .agg(weekly_level.alias("level"), F.array(*weekday_shares).alias("shares"))
+        _weekly_patterns(daily, history)
         .withColumn("day", F.explode(days_in(horizon)))
         .join(daily, ["borough", "day"], "left")
         .select(
@@ -56,3 +44,28 @@ def forecast_boroughs(
             (F.col("level") * F.get("shares", F.weekday(day))).alias("forecast_trips"),
         )
     )
+
+
+def _weekly_patterns(daily: DataFrame, history: Period) -> DataFrame:
+    """Each borough's weekly ``level``, and the ``shares`` of it that fall on Monday to Sunday."""
+    day, count, share = F.col("day"), F.col("count"), F.col("share")
+    weeks_ago = F.floor((F.datediff(day_of(midnight(history.end)), day) - 1) / 7)
+    week_total = F.sum(count).over(Window.partitionBy("borough", "weeks_ago"))
+    whole_weeks = history.days // 7
+    days = (
+        daily.where(within(day, history))
+        .withColumn("weeks_ago", weeks_ago)
+        .withColumn("share", F.when(F.col("weeks_ago") < whole_weeks, count / week_total))
+        .fillna({"share": 0.0})
+    )
+
+    weeks = max(1, min(RECENT_WEEKS, whole_weeks))
+    totals = [F.sum(F.when(F.col("weeks_ago") == no, count).otherwise(0)) for no in range(weeks)]
+    # One extra, perfectly even week keeps a thin history from ruling a weekday out.
+    shares = [
+        (F.sum(F.when(F.weekday(day) == weekday, share).otherwise(0)) + 1 / 7) / (F.sum(share) + 1)
+        for weekday in range(7)
+    ]
+    return days.groupBy("borough").agg(
+        F.sort_array(F.array(*totals))[weeks // 2].alias("level"), F.array(*shares).alias("shares")
+    )

@@ -38,7 +38,7 @@ def create_table(spark: SparkSession, table: str, schema: T.StructType, **layout
     """Create ``table`` and its namespace unless they exist.
 
     ``layout`` holds the options of :func:`create_table_statement`. An existing table with other
-    columns is an error, since appends bind by position.
+    columns is an error.
     """
     if namespace := table.rpartition(".")[0]:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_table_name(namespace)}")

@@ -34,9 +34,12 @@ def test_a_named_query_is_shown_and_stored(spark, namespace, awkward_data, capsy
 
 
 def test_brand_prices_come_from_a_folder_of_documents(spark, namespace, tmp_path):
-    deliver(tmp_path, "page.json", '{"products": [', '{"price": 1}, {"price": 2}]}')
-    assert run("brand-prices", tmp_path, f"{namespace}.prices") == 0
-    assert_rows(read_table(spark, f"{namespace}.prices"), [("N/A", 1.5, 1)])
+    pages, records, table = tmp_path / "pages", tmp_path / "records", f"{namespace}.prices"
+    deliver(pages, "page.json", '{"products": [', '{"price": 1, "stock": 4}, {"price": 2}]}')
+    options = ("--records", records, "--keys", "brand", "price", "stock")
+    assert run("brand-prices", pages, table, *options) == 0
+    assert_rows(read_table(spark, table), [("N/A", 1.5, 1)])
+    assert_rows(spark.read.json(str(records)).select("stock"), [("4",), ("N/A",)])
 
 
 def test_sql_runs_over_named_files_of_any_format(spark, namespace, tmp_path):

@@ -102,3 +102,12 @@ def test_the_forecast_sees_nothing_after_its_history(spark, awkward_data):
     zones = read_zones(spark, awkward_data)
     forecast = forecast_boroughs(records, zones, YELLOW, history, Period.of_day(history.end))
     assert forecast.collect() == [("North", history.end, 5, pytest.approx(1.0))]
+
+
+def test_one_inflated_day_hardly_moves_the_forecast(spark, awkward_data):
+    history = Period.of_years(2019)
+    steady = [{"pickup": str(history.start + timedelta(days))} for days in range(history.days)]
+    records = trips(spark, *steady, *[steady[-1]] * 500)
+    zones, horizon = read_zones(spark, awkward_data), Period.of_month(Month(2020, 1))
+    forecast = forecast_boroughs(records, zones, YELLOW, history, horizon).collect()
+    assert [row.forecast_trips for row in forecast] == pytest.approx([1] * 31, abs=0.15)
