@@ -59,8 +59,7 @@ def stage_and_merge(lines: DataFrame, table: TripTable) -> LoadReport:
     keyed = table.keyed(records)
 
     staging = f"{table.name}_staging"
-    with table.writer_lock:
-        table.create(spark)
+    with table.writing(spark):
         tables.create_table(spark, staging, keyed.schema)
         tables.overwrite_rows(keyed, staging)
         inserted = table.merge(tables.read_table(spark, staging))
@@ -83,8 +82,7 @@ def land_and_merge(lines: DataFrame, table: TripTable, landing: str | None = Non
     # There is one name per month, however many files and lines there are.
     filenames = sorted(row.filename for row in landed.select("filename").distinct().collect())
 
-    with table.writer_lock, ThreadPoolExecutor(CONCURRENT_MONTHS) as pool:
-        table.create(spark)
+    with table.writing(spark), ThreadPoolExecutor(CONCURRENT_MONTHS) as pool:
         months = []
         for filename in filenames:
             # Each month gets its own copy of the caller's job group and other thread settings.

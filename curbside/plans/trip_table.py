@@ -1,7 +1,7 @@
 """A service's cumulative trip table and the insert-only merge that fills it."""
 
-import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +15,13 @@ from curbside.operators.joins import WEIGHT, key_weight, lookup_join
 from curbside.operators.merging import first_arrivals, unwritten_rows
 from curbside.operators.pruning import among_values_of
 from curbside.schemas import COLUMN_DESCRIPTIONS, EXACT_TYPES, STRICT_TYPES, ColumnTypes, Service
-from curbside.sinks.tables import append_rows, create_table, read_table
+from curbside.sinks.leases import sole_writer
+from curbside.sinks.tables import append_rows, create_namespace, create_table, read_table
 from curbside.workspace import materialize
 
 CHECKSUM = "file_checksum"
 PICKUP_DATE = "pickup_date"
 
-_WRITER_LOCKS: dict[str, threading.RLock] = {}
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -51,8 +50,6 @@ class TripTable:
     A Parquet append is not atomic, so a stop can leave any part of a merge behind. Each row
     therefore records a checksum of the file it came from. When that content is merged again, keys
     that it stored only in part are completed, instead of being taken for known trips.
-
-    Merges in one application take turns. Do not run two applications against one table.
     """
 
     namespace: str
@@ -63,11 +60,6 @@ class TripTable:
     def name(self) -> str:
         return f"{self.namespace}.{self.service.table}"
 
-    @property
-    def writer_lock(self) -> threading.RLock:
-        """Held while this table or one of its staging tables is being written."""
-        return _WRITER_LOCKS.setdefault(self.name, threading.RLock())
-
     @property
     def partition_by(self) -> list[str]:
         return [PICKUP_DATE] if self.layout.by_day else []
@@ -96,6 +88,14 @@ class TripTable:
             descriptions=COLUMN_DESCRIPTIONS,
         )
 
+    @contextmanager
+    def writing(self, spark: SparkSession) -> Iterator[None]:
+        """Be the only writer of this table and its staging tables, and create it if need be."""
+        create_namespace(spark, self.namespace)
+        with sole_writer(spark, self.namespace, self.service.table):
+            self.create(spark)
+            yield
+
     def trips(self, spark: SparkSession) -> DataFrame:
         """The stored trips, with the key as hex digits and without the checksum."""
         stored = read_table(spark, self.name).drop(CHECKSUM)
@@ -115,8 +115,7 @@ class TripTable:
     def merge(self, batch: DataFrame) -> int:
         """Merge whole :meth:`keyed` files as if one by one, and return the rows inserted."""
         spark = batch.sparkSession
-        with self.writer_lock:
-            self.create(spark)
+        with self.writing(spark):
             if self.layout.by_day:
                 # A stop can come after a day's files are in place but before the day is declared.
                 spark.catalog.recoverPartitions(self.name)

@@ -46,9 +46,13 @@ class RewritableTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others untouched."""
-        spark = rows.sparkSession
+        spark, rows = rows.sparkSession, clustered(rows, [self.partition])
+        if read_table(spark, self.name).isEmpty():
+            # There is nothing to lose yet, so the first load is written only once.
+            overwrite_rows(rows, self.name)
+            return
         with step_folder(spark) as folder:
-            clustered(rows, [self.partition]).write.parquet(folder)
+            rows.write.parquet(folder)
             replace_external_table(spark, self.pending, rows.schema, folder, "parquet", {})
             self._swap(spark)
 

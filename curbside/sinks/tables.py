@@ -34,6 +34,10 @@ def create_table_statement(
     return "\n".join(clauses)
 
 
+def create_namespace(spark: SparkSession, namespace: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_table_name(namespace)}")
+
+
 def create_table(spark: SparkSession, table: str, schema: T.StructType, **layout) -> None:
     """Create ``table`` and its namespace unless they exist.
 
@@ -41,7 +45,7 @@ def create_table(spark: SparkSession, table: str, schema: T.StructType, **layout
     columns is an error.
     """
     if namespace := table.rpartition(".")[0]:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_table_name(namespace)}")
+        create_namespace(spark, namespace)
     if not spark.catalog.tableExists(table):
         spark.sql(create_table_statement(table, schema, **layout))
     elif (found := spark.table(table).schema.simpleString()) != schema.simpleString():

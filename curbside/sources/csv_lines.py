@@ -1,9 +1,9 @@
 """Delivered trip CSV files as a table of lines.
 
 An inbox holds files named ``<service>_tripdata_<yyyy>-<MM>.csv``, with or without ``.gz``, at
-any depth. Their paths sort in order of arrival, so a month that is sent again goes into a later
-subfolder. A very large file may be a folder of that name, whose parts in name order make up its
-text; that also lets several tasks unpack it.
+any depth. Their paths sort in order of arrival, so a month that is sent again gets a later
+subfolder or a prefix such as ``2-``. A very large file may be a folder of that name, whose parts
+in name order make up its text; that also lets several tasks unpack it.
 
 Every function here returns the same columns: ``file_id`` (ascending by arrival), ``location``,
 ``filename``, ``line_id`` (ascending within a file), ``line_text`` and ``is_header``.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from curbside.operators.joins import WEIGHT, key_weight, lookup_join
 from curbside.periods import Month
 from curbside.schemas import Service
+from curbside.sources.datasets import file_stream
 from curbside.workspace import materialize
 
 _ANY_MONTH = r"\d{4}-\d\d"
@@ -57,7 +58,7 @@ def read_month_lines(spark: SparkSession, inbox: str, service: Service, month: M
 
 def stream_text(spark: SparkSession, inbox: str, service: Service) -> DataFrame:
     """A service's arriving files as a stream; :func:`number_lines` makes lines of each batch."""
-    return _of_files(spark.readStream.text(inbox, recursiveFileLookup=True), service, _ANY_MONTH)
+    return _of_files(file_stream(spark).text(inbox, recursiveFileLookup=True), service, _ANY_MONTH)
 
 
 def number_lines(text: DataFrame, oldest_first: bool = False) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from curbside.schemas import GREEN, PUBLISHED_TYPES, YELLOW, Service
 
@@ -47,10 +48,15 @@ def read_dataset(
     return reader.parquet(dataset_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes any new file. By default, one dated a week back is skipped."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A dataset as a stream that picks up every Parquet file added to it."""
     # A file stream refuses the path of a single file but accepts a glob that matches it.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, f"{{{name}}}"))
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(dataset_path(data_dir, f"{{{name}}}"))
 
 
 def read_trips(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:

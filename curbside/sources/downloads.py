@@ -29,6 +29,7 @@ LANDED, MISSING, CORRUPT, FAILED = "landed", "missing", "corrupt", "failed"
 
 CHUNK_BYTES = 1 << 20
 TIMEOUT_SECONDS = 60
+MAX_NAME_LENGTH = 150
 
 _OUTCOME = pa.schema(
     {
@@ -72,14 +73,14 @@ def fetch_and_land(files: DataFrame, landing: str) -> DataFrame:
         filesystem.delete_dir(zone.unfinished)
 
 
-def fetch_documents(files: DataFrame, landing: str, id_column: str = "doc_id") -> DataFrame:
-    """Land ``files`` and return those that arrived as documents, each under its own ``uri``."""
+def fetch_documents(files: DataFrame, landing: str) -> DataFrame:
+    """Land ``files`` and return those that have content as documents, each under its ``uri``."""
     landed = fetch_and_land(files, landing).where(F.col("status") == LANDED)
     texts = read_documents(files.sparkSession, landing).select(
-        F.split_part("uri", F.lit("/"), F.lit(-2)).alias("own_folder"), "fetched_at", "body"
+        F.regexp_extract("uri", r"/(\w{64})-[^/]*$", 1).alias("uri_hash"), "fetched_at", "body"
     )
-    return landed.join(texts, F.sha2("uri", 256) == F.col("own_folder")).select(
-        F.xxhash64("uri").alias(id_column), "uri", "fetched_at", "body"
+    return landed.join(texts, F.sha2("uri", 256) == F.col("uri_hash")).select(
+        F.xxhash64("uri").alias("doc_id"), "uri", "fetched_at", "body"
     )
 
 
@@ -125,9 +126,10 @@ class _LandingZone:
         except _NotLanded as refusal:
             return {**outcome, "status": str(refusal)}
 
-        own_folder = hashlib.sha256(uri.encode()).hexdigest()
-        path = f"{own_folder}/{quote(filename, safe='')[-200:].lstrip('._') or 'content'}"
-        self.filesystem.create_dir(f"{self.root}/{own_folder}")
+        # The uri's hash keeps equal names apart, and spreads the files over a few folders.
+        uri_hash = hashlib.sha256(uri.encode()).hexdigest()
+        path = f"{uri_hash[0]}/{uri_hash}-{quote(filename, safe='')[-MAX_NAME_LENGTH:]}"
+        self.filesystem.create_dir(f"{self.root}/{uri_hash[0]}")
         self.filesystem.move(draft, f"{self.root}/{path}")
         return {
             **outcome,

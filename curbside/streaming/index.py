@@ -14,15 +14,13 @@ from curbside.sinks.tables import read_table
 from curbside.streaming.runs import catch_up
 from curbside.workspace import materialize
 
-BUCKET = "bucket"
-
 
 @dataclass(frozen=True)
 class LiveIndex:
     """The passages of each uri's latest version, in ``buckets`` partitions by hash of the uri.
 
     A batch embeds only its newer documents and rewrites only their buckets. Choose enough buckets
-    for one to stay under a gigabyte, and keep that number for the life of the table.
+    for one to stay under a gigabyte; the number is fixed for the life of the table.
 
     Besides its passages, each uri has one row without a passage that records its version. So an
     emptied document is remembered, and an older version that arrives late changes nothing.
@@ -52,23 +50,28 @@ class LiveIndex:
         )
         if newer.isEmpty():
             return
-        touched = stored.where(among_values_of(newer, F.col(BUCKET)))
+        touched = stored.where(among_values_of(newer, F.col(self._bucket)))
         others = touched.join(newer.select("uri"), "uri", "left_anti")
         self._target.replace_partitions(self._rows_of(newer).unionByName(others))
 
+    @property
+    def _bucket(self) -> str:
+        """The name holds the count, so a table with another count fails the schema check."""
+        return f"bucket_of_{self.buckets}"
+
     @property
     def _target(self) -> RewritableTable:
-        return RewritableTable(self.table, BUCKET)
+        return RewritableTable(self.table, self._bucket)
 
     def _open(self, documents: DataFrame) -> DataFrame:
         schema = self._rows_of(self._bucketed(documents)).schema
         return self._target.open(documents.sparkSession, schema)
 
     def _bucketed(self, documents: DataFrame) -> DataFrame:
-        return documents.withColumn(BUCKET, F.pmod(F.xxhash64("uri"), F.lit(self.buckets)))
+        return documents.withColumn(self._bucket, F.pmod(F.xxhash64("uri"), F.lit(self.buckets)))
 
     def _rows_of(self, documents: DataFrame) -> DataFrame:
         rows = embedded_passages(documents, self.model).unionByName(
             documents.drop("body"), allowMissingColumns=True
         )
-        return rows.select(*INDEX_COLUMNS, "fetched_at", BUCKET)
+        return rows.select(*INDEX_COLUMNS, "fetched_at", self._bucket)

@@ -16,7 +16,6 @@ from curbside.sinks.partitions import DYNAMIC_OVERWRITE
 from curbside.sinks.tables import create_table, overwrite_rows, read_table
 from curbside.sources.datasets import TRIP_IDENTITY
 from curbside.streaming.runs import catch_up
-from curbside.workspace import materialize
 
 
 def keep_totals_current(totals: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
@@ -46,7 +45,7 @@ class YearlyTripCounts:
     """Keeps ``table`` at the records and distinct trips per service and pickup year.
 
     A repeat can come years later, so every trip must be remembered for good. That is too much for
-    streaming state. ``<table>_seen`` lists each trip under the batch that first brought it, and
+    streaming state. ``<table>_seen`` lists the distinct trips of each batch, and
     ``<table>_batches`` what each batch added. A batch only replaces its own part of either.
     """
 
@@ -55,33 +54,27 @@ class YearlyTripCounts:
     def start(self, all_trips: DataFrame, checkpoint: str) -> StreamingQuery:
         """``all_trips`` is a stream in the shape of ``both_services``."""
         spark = all_trips.sparkSession
-        trips = all_trips.select("service", *TRIP_IDENTITY)
-        counts = _by_year(trips.withColumns({"records": F.lit(0), "is_new": F.lit(True)}))
-        create_table(spark, self.table, counts.schema)
-        for table, rows in {self._seen: trips, self._batches: counts}.items():
+        arriving = all_trips.select("service", *TRIP_IDENTITY)
+        trips = _distinct_trips(arriving, arriving)
+        create_table(spark, self.table, _by_year(trips).schema)
+        for table, rows in {self._seen: trips, self._batches: _by_year(trips)}.items():
             schema = _of_batch(rows, 0).schema
             create_table(spark, table, schema, partition_by=["batch_id"], options=DYNAMIC_OVERWRITE)
-        return catch_up(trips, checkpoint, self.add_batch)
+        return catch_up(arriving, checkpoint, self._add_batch)
 
-    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        arrived = materialize(batch)
-        earlier = read_table(spark, self._seen).where(F.col("batch_id") < batch_id).drop("batch_id")
+    def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark, brought_by = batch.sparkSession, F.col("batch_id")
+        earlier = read_table(spark, self._seen).where(brought_by < batch_id)
         if batch_id > 0:
-            earlier = earlier.where(among_values_of(arrived, day_of("pickup_datetime")))
-        trips = materialize(
-            arrived.withColumn("arrived", F.lit(True))
-            .unionByName(earlier.withColumn("arrived", F.lit(False)))
-            .groupBy(*batch.columns)
-            .agg(F.count_if("arrived").alias("records"), F.bool_and("arrived").alias("is_new"))
-            .where(F.col("records") > 0)
-        )
-        overwrite_rows(_of_batch(trips.where("is_new"), batch_id), self._seen)
-        overwrite_rows(_of_batch(_by_year(trips), batch_id), self._batches)
+            earlier = earlier.where(among_values_of(batch, day_of("pickup_datetime")))
+        overwrite_rows(_of_batch(_distinct_trips(batch, earlier), batch_id), self._seen)
+
+        added = _by_year(read_table(spark, self._seen).where(brought_by == batch_id))
+        overwrite_rows(_of_batch(added, batch_id), self._batches)
 
         sums = [F.sum(name).alias(name) for name in ("record_count", "distinct_trips")]
-        totals = read_table(spark, self._batches).groupBy("service", "pickup_year").agg(*sums)
-        overwrite_rows(totals, self.table)
+        so_far = read_table(spark, self._batches).where(brought_by <= batch_id)
+        overwrite_rows(so_far.groupBy("service", "pickup_year").agg(*sums), self.table)
 
     @property
     def _seen(self) -> str:
@@ -92,6 +85,17 @@ class YearlyTripCounts:
         return f"{self.table}_batches"
 
 
+def _distinct_trips(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each trip of ``batch`` with its number of ``records``, and whether it ``is_new``."""
+    return (
+        batch.withColumn("arrived", F.lit(True))
+        .unionByName(earlier.select(*batch.columns, F.lit(False).alias("arrived")))
+        .groupBy(*batch.columns)
+        .agg(F.count_if("arrived").alias("records"), F.bool_and("arrived").alias("is_new"))
+        .where(F.col("records") > 0)
+    )
+
+
 def _by_year(trips: DataFrame) -> DataFrame:
     return trips.groupBy("service", F.year("pickup_datetime").alias("pickup_year")).agg(
         F.sum("records").alias("record_count"), F.count_if("is_new").alias("distinct_trips")

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -42,7 +43,7 @@ def step_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder that is removed when the application exits, unless the block fails."""
     folder = new_folder(spark, "step")
     yield folder
-    filesystem, path = _hadoop_path(spark, folder)
+    filesystem, path = hadoop_path(spark, folder)
     filesystem.deleteOnExit(path)
 
 
@@ -60,10 +61,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def qualified(spark: SparkSession, folder: str) -> str:
     """``folder`` as a URI with the scheme and authority under which Spark would resolve it."""
-    filesystem, path = _hadoop_path(spark, folder)
+    filesystem, path = hadoop_path(spark, folder)
     return filesystem.makeQualified(path).toUri().toString()
 
 
-def _hadoop_path(spark: SparkSession, folder: str):
+def hadoop_path(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a location; PySpark has no file API of its own."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

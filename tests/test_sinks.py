@@ -1,3 +1,5 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,13 +9,13 @@ from pyspark.sql import functions as F
 from curbside.operators import pruning
 from curbside.operators.pruning import among_values_of
 from curbside.schemas import GREEN
-from curbside.sinks import tables
+from curbside.sinks import leases, tables
 from curbside.sinks.database import Database
 from curbside.sinks.json_files import write_json_records
 from curbside.sinks.partitions import RewritableTable
 from curbside.workspace import materialize, shared_folder
 from tests.awkward_rows import GREEN_MONTH
-from tests.builders import trips
+from tests.builders import deliver, trips
 from tests.support import assert_rows, rows_of
 
 
@@ -107,6 +109,35 @@ def test_an_interrupted_partition_swap_is_finished_by_the_next_writer(
     assert not spark.catalog.tableExists(table.pending)
 
 
+@pytest.fixture
+def short_leases(monkeypatch):
+    monkeypatch.setattr(leases, "LEASE_SECONDS", 2)
+    monkeypatch.setattr(leases, "RENEW_SECONDS", 0.1)
+    monkeypatch.setattr(leases, "RETRY_SECONDS", 0.2)
+
+
+def test_a_lease_is_kept_for_as_long_as_its_writer_works(spark, namespace, short_leases):
+    events = []
+
+    def write(_):
+        with leases.sole_writer(spark, namespace, "trips"):
+            events.append("begin")
+            time.sleep(3 if len(events) == 1 else 0)
+            events.append("end")
+
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(write, range(3)))
+    assert events == ["begin", "end"] * 3
+
+
+def test_the_lease_of_a_killed_writer_lapses(spark, namespace, short_leases):
+    location = spark.catalog.getDatabase(namespace).locationUri.removeprefix("file:")
+    deliver(Path(location), "_leases/trips/killed")
+    start = time.monotonic()
+    with leases.sole_writer(spark, namespace, "trips"):
+        assert time.monotonic() - start > 1.5
+
+
 @pytest.fixture
 def jvm_in_new_york(spark):
     time_zone = spark._jvm.java.util.TimeZone

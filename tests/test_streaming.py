@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from curbside.retrieval.models import EmbeddingModel
 from curbside.retrieval.sql import CURRENT_PASSAGES
 from curbside.schemas import GREEN, YELLOW
 from curbside.sinks.tables import read_table
+from curbside.sources.csv_lines import stream_text
 from curbside.sources.datasets import both_services, stream_dataset, stream_trips
 from curbside.sources.zones import read_zones
 from curbside.streaming import index, merges, queries, runs, sql, totals
@@ -100,6 +102,21 @@ def test_a_refused_csv_file_does_not_stop_the_stream(
     assert_rows(table.trips(spark).select("tip_amount"), [(1,), (2,)])
 
 
+def test_a_file_that_keeps_an_old_modification_time_is_not_skipped(spark, tmp_path, checkpoint):
+    sizes = []
+
+    def run():
+        text = stream_text(spark, str(tmp_path), YELLOW)
+        wait_for(runs.catch_up(text, checkpoint, lambda batch, _: sizes.append(batch.count())))
+
+    deliver(tmp_path, "yellow_tripdata_2020-02.csv", "head")
+    run()
+    deliver(tmp_path, "yellow_tripdata_2020-01.csv", "head", "late")
+    os.utime(tmp_path / "yellow_tripdata_2020-01.csv", (0, 0))
+    run()
+    assert sizes == [1, 2]
+
+
 def test_daily_zone_totals_count_nothing_twice(
     spark, namespace, checkpoint, awkward_data, in_two_deliveries
 ):
@@ -168,6 +185,13 @@ def test_the_live_index_only_touches_revised_documents(spark, namespace):
     assert_rows(last.select("doc_id", "embedding"), [(20, [2.0]), *untouched])
 
 
+def test_the_number_of_buckets_cannot_change(spark, namespace):
+    no_documents = frame(spark, "release_notes", [])
+    index.LiveIndex(f"{namespace}.index", buckets=4).apply(no_documents)
+    with pytest.raises(ValueError, match="bucket_of_4"):
+        index.LiveIndex(f"{namespace}.index", buckets=8).apply(no_documents)
+
+
 def test_streamed_index_has_the_current_passages(spark, medium_data):
     passages = queries.stream_index_refresh(spark, medium_data)
     assert_matches_sql(passages.drop("embedding"), CURRENT_PASSAGES, medium_data)
