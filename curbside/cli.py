@@ -5,9 +5,11 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbside.audits import csv_files
 from curbside.feeds.products import PRICE_KEYS, store_brand_prices
 from curbside.periods import Month
 from curbside.plans import ingest
@@ -16,10 +18,13 @@ from curbside.plans.load_report import LoadReport
 from curbside.plans.merge import merge_month_partitioned, merge_month_staged
 from curbside.plans.stored_sql import store_sql
 from curbside.plans.trip_table import LAYOUTS, STAGED, TripTable
+from curbside.retrieval.answering import answer_from_documents, answer_plainly
 from curbside.schemas import SERVICES
 from curbside.session import build_session
 from curbside.sinks.database import BATCH_SIZE, Database
 from curbside.sinks.tables import read_table, replace_table, store
+from curbside.sources.csv_lines import read_lines
+from curbside.sources.datasets import SCHEMAS
 from curbside.sources.documents import read_documents
 from curbside.sources.downloads import LANDED, fetch_and_land
 from curbside.streaming.merges import merge_arriving_csv
@@ -28,6 +33,13 @@ from curbside.streaming.runs import wait_for
 log = logging.getLogger(__name__)
 
 QUERY_PACKAGES = ("plans", "streaming", "reports", "audits", "feeds", "retrieval", "models")
+CSV_CHECKS = {
+    "validation": csv_files.validate,
+    "bad-lines": csv_files.lines_to_repair,
+    "header-drift": csv_files.header_drift,
+    "types": csv_files.infer_schemas,
+    "preview": csv_files.preview,
+}
 # Exit statuses. The last is for a job that finished but refused or could not fetch some file.
 DONE, FAILED, FILES_LEFT_OUT = 0, 1, 3
 
@@ -74,6 +86,12 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> int:
     return FILES_LEFT_OUT
 
 
+def _check_csv(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Look into a service's CSV files without loading them."""
+    lines = read_lines(spark, args.inbox, SERVICES[args.service], args.months)
+    return _show(CSV_CHECKS[args.check](lines), args.table)
+
+
 def _load_zones(spark: SparkSession, args: argparse.Namespace) -> int:
     """Replace the zone table from its CSV file."""
     database = Database.from_settings(spark)
@@ -120,6 +138,16 @@ def _brand_prices(spark: SparkSession, args: argparse.Namespace) -> int:
     return _show(read_table(spark, args.table).orderBy("price_rank"))
 
 
+def _answer(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Answer a JSON Lines file of prompts, from a folder of documents if one is given."""
+    prompts = spark.read.json(args.prompts, SCHEMAS["chat_prompts"], mode="FAILFAST")
+    if not args.documents:
+        return _show(answer_plainly(prompts, args.chat_model), args.table)
+    documents, index = read_documents(spark, args.documents), f"{args.table}_index"
+    models = (args.embedding_model, args.chat_model)
+    return _show(answer_from_documents(documents, prompts, index, *models), args.table)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
     """Store the result of SQL over catalog tables and {named} input files."""
     inputs = dict(named.split("=", 1) for named in args.input)
@@ -128,16 +156,16 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a named report, audit or job on a folder of Parquet datasets."""
-    rows = named_queries()[args.name](spark, args.data_dir)
-    return _show(store(rows, args.table) if args.table else rows)
+    return _show(named_queries()[args.name](spark, args.data_dir), args.table)
 
 
 def _status(*reports: LoadReport) -> int:
     return FILES_LEFT_OUT if any(report.has_refusals() for report in reports) else DONE
 
 
-def _show(rows: DataFrame) -> int:
-    rows.show(truncate=60)
+def _show(rows: DataFrame, table: str | None = None) -> int:
+    """Print the first rows, after storing all of them if a table is named."""
+    (store(rows, table) if table else rows).show(truncate=60)
     return DONE
 
 
@@ -191,6 +219,11 @@ def _parser() -> argparse.ArgumentParser:
 
     fetch = add_job("fetch", _fetch, "uri_list", "landing")
     fetch.add_argument("--table", help="keeps the outcomes")
+    check = add_job("check-csv", _check_csv, "inbox")
+    check.add_argument("service", choices=SERVICES)
+    check.add_argument("check", choices=CSV_CHECKS)
+    check.add_argument("--months", nargs="+", type=_month, help="default all")
+    check.add_argument("--table", help="keeps the result")
     zones = add_job("load-zones", _load_zones, "zone_csv")
     zones.add_argument("--table", default=ingest.ZONE_TABLE)
     add_ingest(add_job("ingest-csv", _ingest_csv, "inbox"), "yellow", "2021-01")
@@ -206,6 +239,11 @@ def _parser() -> argparse.ArgumentParser:
     prices = add_job("brand-prices", _brand_prices, "pages", "table")
     prices.add_argument("--keys", nargs="+", default=PRICE_KEYS)
     prices.add_argument("--records", help="a new folder for the products' kept keys, as JSON")
+    answer = add_job("answer", _answer, "prompts", "table")
+    answer.add_argument("--documents")
+    for model, stand_in in {"chat": "quote_context", "embedding": "TOKEN_COUNTS"}.items():
+        default = f"curbside.retrieval.models:{stand_in}"
+        answer.add_argument(f"--{model}-model", type=resolve_name, default=default, help=default)
     sql = add_job("sql", _sql, "statement", "table")
     sql.add_argument("--input", action="append", default=[], metavar="NAME=PATH")
     query = add_job("query", _query)

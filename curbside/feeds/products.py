@@ -166,9 +166,12 @@ def _page_entries(pages: DataFrame, text_keys: Sequence[str] = ()) -> DataFrame:
     written = F.when(F.exists("product", holds_nested_json), texts).otherwise(F.array())
     entries = F.posexplode_outer(F.arrays_zip("product", written.alias("written")))
     page = [name for name in pages.columns if name != "body"]
-    return parsed.select(
-        *page, F.isnull("product").alias("unreadable"), entries.alias("product_no", "entry")
-    ).select(*page, "unreadable", "product_no", "entry.*")
+    # Set after the explode, the flag would make every entry carry a copy of its whole page.
+    return (
+        parsed.withColumn("unreadable", F.isnull("product"))
+        .select(*page, "unreadable", entries.alias("product_no", "entry"))
+        .select(*page, "unreadable", "product_no", "entry.*")
+    )
 
 
 def _products(entries: DataFrame) -> DataFrame:

@@ -27,6 +27,27 @@ def test_fetched_files_are_merged_and_a_refusal_shows_in_the_exit_status(
     assert read_table(spark, f"{namespace}.yellow_tripdata").count() == 1
 
 
+def test_chosen_months_are_checked_without_being_loaded(spark, namespace, tmp_path):
+    for month in ("2020-01", "2020-02"):
+        deliver(tmp_path, f"yellow_tripdata_{month}.csv", csv_header(), csv_line() + ",")
+    options = ("--months", "2020-02", "--table", f"{namespace}.checked")
+    assert run("check-csv", tmp_path, "yellow", "validation", *options) == 0
+    checked = read_table(spark, f"{namespace}.checked")
+    assert_rows(checked.select("strict_ok", "tolerant_ok"), [(False, True)])
+
+
+def test_prompts_are_answered_by_the_named_model(spark, namespace, tmp_path):
+    # A made-up question and document.
+    deliver(tmp_path, "prompts.jsonl", '{"prompt_id": 1, "prompt": "Did tolls change?"}')
+    deliver(tmp_path, "notes/may.md", "Fares rose. Tolls fell.")
+    arguments = ("answer", tmp_path / "prompts.jsonl", f"{namespace}.answers")
+
+    assert run(*arguments, "--documents", tmp_path / "notes") == 0
+    assert read_table(spark, f"{namespace}.answers").first().answer == "Tolls fell."
+    assert run(*arguments, "--chat-model", "json:dumps") == 0
+    assert '"role": "user"' in read_table(spark, f"{namespace}.answers").first().answer
+
+
 def test_a_named_query_is_shown_and_stored(spark, namespace, awkward_data, capsys):
     assert run("query", "short_trip_count", awkward_data, "--table", f"{namespace}.result") == 0
     assert "trip_count" in capsys.readouterr().out

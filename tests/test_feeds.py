@@ -1,4 +1,5 @@
 import json
+import re
 from datetime import date
 
 import pytest
@@ -44,6 +45,12 @@ def test_each_body_is_parsed_once(spark, small_data):
     assert plan_of(queries.image_download_growth(spark, small_data)).count("parseJson") == 1
 
 
+def test_products_do_not_carry_a_copy_of_their_page(spark):
+    plan = plan_of(products._page_entries(pages_of(spark, [{}]), ["brand"]))
+    (carried,) = re.findall(r"Arguments: posexplode\(.*\), \[(.*?)\], true", plan)
+    assert re.findall(r"(\w+)#", carried) == ["fetch_id", "fetched_at", "unreadable"]
+
+
 def test_download_growth_skips_days_without_a_reading(spark, awkward_data):
     growth = queries.image_download_growth(spark, awkward_data).drop("image_name")
     first, third, fifth = (date(2025, 1, day) for day in (1, 3, 5))
