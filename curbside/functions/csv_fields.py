@@ -1,4 +1,4 @@
-"""Expressions that judge lines of CSV text.
+"""Expressions that check lines of CSV text.
 
 Spark's CSV reader turns good lines into typed rows, but it cannot say what is wrong with a bad
 one: it skips empty lines, hides the field count and accepts values such as ``1e3`` or ``NaN``.

@@ -23,12 +23,12 @@ def first_arrivals(
     """The rows that an insert-only merge keeps, given a table with the keys in ``known``.
 
     Only keys and integer arrivals are aggregated. Most keys occur in a single file and need no
-    verdict, so the lookup joined back to the rows holds just the contested and the hot keys.
+    decision, so the lookup joined back to the rows holds just the contested and the hot keys.
     """
     claims = rows.select(key, arrival)
     if known is not None:
         claims = claims.unionByName(known.select(key), allowMissingColumns=True)
-    verdicts = (
+    contested = (
         claims.groupBy(key)
         .agg(
             F.min(F.coalesce(arrival, F.lit(_BEFORE_ANY_FILE))).alias("_first"),
@@ -38,8 +38,8 @@ def first_arrivals(
         .where((F.col("_first") < F.col("_last")) | is_hot())
         .drop("_last")
     )
-    judged = lookup_join(rows, materialize(verdicts), [key], "left")
-    return judged.where(F.coalesce("_first", arrival) == F.col(arrival)).select(*rows.columns)
+    marked = lookup_join(rows, materialize(contested), [key], "left")
+    return marked.where(F.coalesce("_first", arrival) == F.col(arrival)).select(*rows.columns)
 
 
 def arrival_totals(

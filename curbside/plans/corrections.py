@@ -28,16 +28,15 @@ def upsert_corrections(records: DataFrame, service: Service, table: str) -> None
         F.array("filename").alias("filenames"),
         month_of(key_time(service)).alias(TRIP_MONTH),
     )
-    target = RewritableTable(table, TRIP_MONTH)
-    stored = target.open(records.sparkSession, batch.schema)
-    touched = stored.where(among_values_of(batch, F.col(TRIP_MONTH)))
-
     # A later file outranks an earlier one, and a file's new rows outrank its stored ones.
     version = 2 * file_month_number(F.col("filename"))
-    versions = touched.withColumn("_version", version).unionByName(
-        batch.withColumn("_version", version + 1)
-    )
-    target.replace_partitions(_latest_versions(versions).select(*batch.columns))
+    arriving = batch.withColumn("_version", version + 1)
+
+    target = RewritableTable(table, TRIP_MONTH)
+    with target.writing(records.sparkSession, batch.schema) as stored:
+        touched = stored.where(among_values_of(batch, F.col(TRIP_MONTH)))
+        versions = touched.withColumn("_version", version).unionByName(arriving)
+        target.replace_partitions(_latest_versions(versions).select(*batch.columns))
 
 
 def corrected_amounts(corrected: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from curbside.operators.merging import first_arrivals, unwritten_rows
 from curbside.operators.pruning import among_values_of
 from curbside.schemas import COLUMN_DESCRIPTIONS, EXACT_TYPES, STRICT_TYPES, ColumnTypes, Service
 from curbside.sinks.leases import sole_writer
-from curbside.sinks.tables import append_rows, create_namespace, create_table, read_table
+from curbside.sinks.tables import append_rows, create_table, read_table
 from curbside.workspace import materialize
 
 CHECKSUM = "file_checksum"
@@ -91,8 +91,7 @@ class TripTable:
     @contextmanager
     def writing(self, spark: SparkSession) -> Iterator[None]:
         """Be the only writer of this table and its staging tables, and create it if need be."""
-        create_namespace(spark, self.namespace)
-        with sole_writer(spark, self.namespace, self.service.table):
+        with sole_writer(spark, self.name):
             self.create(spark)
             yield
 

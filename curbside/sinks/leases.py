@@ -16,6 +16,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+from curbside.sinks.tables import create_namespace
 from curbside.workspace import hadoop_path
 
 log = logging.getLogger(__name__)
@@ -29,9 +30,12 @@ _held: ContextVar[frozenset[str]] = ContextVar("held_leases", default=frozenset(
 
 
 @contextmanager
-def sole_writer(spark: SparkSession, namespace: str, table: str) -> Iterator[None]:
+def sole_writer(spark: SparkSession, table: str) -> Iterator[None]:
     """Wait until nobody else writes ``table``, and keep others waiting. Blocks may be nested."""
-    folder = f"{spark.catalog.getDatabase(namespace).locationUri}/_leases/{table}"
+    namespace, _, name = table.lower().rpartition(".")
+    namespace = namespace or spark.catalog.currentDatabase()
+    create_namespace(spark, namespace)
+    folder = f"{spark.catalog.getDatabase(namespace).locationUri}/_leases/{name}"
     if folder in _held.get():
         yield
         return

@@ -1,10 +1,13 @@
 """A Parquet table whose partitions are rewritten from their own earlier contents."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from curbside.sinks.leases import sole_writer
 from curbside.sinks.tables import (
     clustered,
     create_table,
@@ -25,7 +28,7 @@ class RewritableTable:
 
     Spark swaps partitions one by one, dropping the old files first. The new contents are
     therefore written to the shared folder and declared as ``<name>_pending`` before the swap.
-    Whoever opens the table next and finds that declaration repeats the swap.
+    A later writer that finds that declaration repeats the swap.
     """
 
     name: str
@@ -35,14 +38,19 @@ class RewritableTable:
     def pending(self) -> str:
         return f"{self.name}_pending"
 
-    def open(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Create the table unless it exists, finish any interrupted swap and return its rows."""
-        create_table(
-            spark, self.name, schema, partition_by=[self.partition], options=DYNAMIC_OVERWRITE
-        )
-        if spark.catalog.tableExists(self.pending):
-            self._swap(spark)
-        return read_table(spark, self.name)
+    def create(self, spark: SparkSession, schema: T.StructType) -> None:
+        """Create the table unless it exists."""
+        layout = {"partition_by": [self.partition], "options": DYNAMIC_OVERWRITE}
+        create_table(spark, self.name, schema, **layout)
+
+    @contextmanager
+    def writing(self, spark: SparkSession, schema: T.StructType) -> Iterator[DataFrame]:
+        """Be the table's only writer, finish any interrupted swap, and get the table's rows."""
+        with sole_writer(spark, self.name):
+            self.create(spark, schema)
+            if spark.catalog.tableExists(self.pending):
+                self._swap(spark)
+            yield read_table(spark, self.name)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others untouched."""

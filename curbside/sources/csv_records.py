@@ -61,8 +61,8 @@ def bad_lines(lines: DataFrame, schema: T.StructType, allow_surplus: bool = Fals
         wrong_count = wrong_count.when(count > len(schema), TOO_MANY_FIELDS)
     suspects = suspect_lines(lines, schema, allow_surplus).withColumn("field_count", count)
     unsound = first_unsound_column(F.col("fields"), schema)
-    judged = _with_reason(suspects, wrong_count, unsound)
-    return judged.where(F.col("reason").isNotNull()).drop("fields")
+    checked = _with_reason(suspects, wrong_count, unsound)
+    return checked.where(F.col("reason").isNotNull()).drop("fields")
 
 
 def refused_files(bad: DataFrame) -> DataFrame:
@@ -109,10 +109,10 @@ def parse_by_name(lines: DataFrame, schema: T.StructType) -> tuple[DataFrame, Da
         values[column.name] = _lenient_value(text, column.dataType)
         failures.append(F.when(text.isNotNull() & F.isnull(column.name), column.name))
     too_many = F.when(F.size("fields") > F.col("header_width"), TOO_MANY_FIELDS)
-    judged = _with_reason(ordered.withColumns(values), too_many, F.coalesce(*failures))
+    checked = _with_reason(ordered.withColumns(values), too_many, F.coalesce(*failures))
 
     source = ["file_id", "location", "filename", "line_id", "reason", "bad_column"]
-    parsed = materialize(judged.select(*source, *schema.names))
+    parsed = materialize(checked.select(*source, *schema.names))
     refused = refused_files(parsed.where(F.col("reason").isNotNull()))
     return without_files(parsed, refused).select("file_id", "line_id", *schema.names), refused
 
@@ -137,6 +137,6 @@ def _lenient_value(text: Column, data_type: T.DataType) -> Column:
 
 def _with_reason(lines: DataFrame, wrong_count: Column, unsound_column: Column) -> DataFrame:
     """Add ``reason`` and ``bad_column``. Values only matter in a line of the right length."""
-    judged = with_column_once(lines, "bad_column", F.when(wrong_count.isNull(), unsound_column))
+    checked = with_column_once(lines, "bad_column", F.when(wrong_count.isNull(), unsound_column))
     bad_value = F.when(F.col("bad_column").isNotNull(), BAD_VALUE)
-    return judged.withColumn("reason", F.coalesce(wrong_count, bad_value))
+    return checked.withColumn("reason", F.coalesce(wrong_count, bad_value))

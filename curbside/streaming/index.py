@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from curbside.operators.pruning import among_values_of
@@ -31,7 +32,7 @@ class LiveIndex:
     buckets: int = 16
 
     def start(self, documents: DataFrame, checkpoint: str) -> StreamingQuery:
-        self._open(documents)
+        self._target.create(documents.sparkSession, self._schema(documents))
         return catch_up(documents, checkpoint, lambda batch, _: self.apply(batch))
 
     def passages(self, spark: SparkSession) -> DataFrame:
@@ -39,20 +40,13 @@ class LiveIndex:
 
     def apply(self, documents: DataFrame) -> None:
         """Replace the passages of every uri for which ``documents`` has a newer version."""
-        stored = self._open(documents)
-        version = F.struct(*VERSION)
-        versions = stored.where(F.isnull("passage_no")).select("uri", version.alias("held"))
-        newer = materialize(
-            self._bucketed(current_documents(documents))
-            .join(versions, "uri", "left")
-            .where(F.isnull("held") | (version > F.col("held")))
-            .drop("held")
-        )
-        if newer.isEmpty():
-            return
-        touched = stored.where(among_values_of(newer, F.col(self._bucket)))
-        others = touched.join(newer.select("uri"), "uri", "left_anti")
-        self._target.replace_partitions(self._rows_of(newer).unionByName(others))
+        with self._target.writing(documents.sparkSession, self._schema(documents)) as stored:
+            newer = materialize(self._bucketed(_newer_than(stored, current_documents(documents))))
+            if newer.isEmpty():
+                return
+            touched = stored.where(among_values_of(newer, F.col(self._bucket)))
+            others = touched.join(newer.select("uri"), "uri", "left_anti")
+            self._target.replace_partitions(self._rows_of(newer).unionByName(others))
 
     @property
     def _bucket(self) -> str:
@@ -63,9 +57,8 @@ class LiveIndex:
     def _target(self) -> RewritableTable:
         return RewritableTable(self.table, self._bucket)
 
-    def _open(self, documents: DataFrame) -> DataFrame:
-        schema = self._rows_of(self._bucketed(documents)).schema
-        return self._target.open(documents.sparkSession, schema)
+    def _schema(self, documents: DataFrame) -> T.StructType:
+        return self._rows_of(self._bucketed(documents)).schema
 
     def _bucketed(self, documents: DataFrame) -> DataFrame:
         return documents.withColumn(self._bucket, F.pmod(F.xxhash64("uri"), F.lit(self.buckets)))
@@ -75,3 +68,10 @@ class LiveIndex:
             documents.drop("body"), allowMissingColumns=True
         )
         return rows.select(*INDEX_COLUMNS, "fetched_at", self._bucket)
+
+
+def _newer_than(stored: DataFrame, documents: DataFrame) -> DataFrame:
+    version = F.struct(*VERSION)
+    held = stored.where(F.isnull("passage_no")).select("uri", version.alias("held"))
+    is_newer = F.isnull("held") | (version > F.col("held"))
+    return documents.join(held, "uri", "left").where(is_newer).drop("held")

@@ -16,6 +16,7 @@ def test_fetched_files_are_merged_and_a_refusal_shows_in_the_exit_status(
 ):
     host, inbox = tmp_path / "host", tmp_path / "inbox"
     deliver(host, "yellow_tripdata_2020-01.csv.gz", csv_header(), csv_line())
+    # A deliberately broken file, made up for this test.
     deliver(host, "yellow_tripdata_2020-02.csv.gz", csv_header(), "1,cut off")
     deliver(tmp_path, "uris.txt", *[file.as_uri() for file in host.iterdir()])
     target = (inbox, "yellow", "--namespace", namespace)

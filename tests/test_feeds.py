@@ -29,6 +29,7 @@ def test_brand_prices_take_half_a_cent_away_from_zero_and_report_bad_pages(spark
     listed = [{"brand": brand, "price": price} for brand in prices for price in prices[brand]]
     table = f"{namespace}.prices"
 
+    # The last two bodies are deliberately broken, made up for this test.
     unreadable = products.store_brand_prices(pages_of(spark, listed, [], "{", None), table)
 
     expected = [("huge", 2e30, 1), ("up", 1.01, 2), ("down", -1.01, 3), ("text", None, 4)]

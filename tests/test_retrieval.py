@@ -115,10 +115,10 @@ def test_the_grounded_answer_wins_on_whichever_side_it_is(spark):
         rows.select("prompt_id", F.col(side).alias("answer")) for side in ("first", "second")
     )
 
-    judged = compare_answers(prompts, first, second, index)
+    compared = compare_answers(prompts, first, second, index)
 
     assert_rows(
-        judged.select(
+        compared.select(
             "prompt_id", "grounding_with_context", "accuracy_with_context", "better_answer"
         ),
         [
@@ -131,8 +131,8 @@ def test_the_grounded_answer_wins_on_whichever_side_it_is(spark):
 
 
 def test_context_improves_nearly_all_answers(spark, medium_data):
-    judged = queries.compare_answers_with_context(spark, medium_data)
-    verdicts = dict(judged.groupBy("better_answer").count().collect())
+    compared = queries.compare_answers_with_context(spark, medium_data)
+    verdicts = dict(compared.groupBy("better_answer").count().collect())
     assert verdicts["with_context"] >= 0.9 * sum(verdicts.values())
 
 

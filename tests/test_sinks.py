@@ -99,13 +99,14 @@ def test_an_interrupted_partition_swap_is_finished_by_the_next_writer(
         raise KeyboardInterrupt
 
     table = RewritableTable(f"{namespace}.values", "part")
-    table.open(spark, rows().schema)
+    table.create(spark, rows().schema)
     table.replace_partitions(rows(("old", 1), ("untouched", 2)))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(RewritableTable, "_swap", lose_the_partition_and_stop)
         table.replace_partitions(rows(("old", 1), ("new", 1)))
 
-    assert_rows(table.open(spark, rows().schema), [("old", 1), ("new", 1), ("untouched", 2)])
+    with table.writing(spark, rows().schema) as stored:
+        assert_rows(stored, [("old", 1), ("new", 1), ("untouched", 2)])
     assert not spark.catalog.tableExists(table.pending)
 
 
@@ -120,7 +121,7 @@ def test_a_lease_is_kept_for_as_long_as_its_writer_works(spark, namespace, short
     events = []
 
     def write(_):
-        with leases.sole_writer(spark, namespace, "trips"):
+        with leases.sole_writer(spark, f"{namespace}.trips"):
             events.append("begin")
             time.sleep(3 if len(events) == 1 else 0)
             events.append("end")
@@ -134,7 +135,7 @@ def test_the_lease_of_a_killed_writer_lapses(spark, namespace, short_leases):
     location = spark.catalog.getDatabase(namespace).locationUri.removeprefix("file:")
     deliver(Path(location), "_leases/trips/killed")
     start = time.monotonic()
-    with leases.sole_writer(spark, namespace, "trips"):
+    with leases.sole_writer(spark, f"{namespace}.trips"):
         assert time.monotonic() - start > 1.5
 
 

@@ -87,6 +87,7 @@ def test_a_refused_csv_file_does_not_stop_the_stream(
         return merges.merge_arriving_csv(spark, str(tmp_path), table, checkpoint, reports.append)
 
     header = csv_header(GREEN)
+    # The first file is deliberately cut off; like the others, it is made up for this test.
     deliver(
         tmp_path, "1/green_tripdata_2020-01.csv", header, csv_line(GREEN, tip_amount=7), "2,cut"
     )
