@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.filenames import file_month_number, filename_of
-from curbside.functions.keys import KEY, key_hex, key_time, long_key, short_key
+from curbside.functions.keys import KEY, key_hex, key_time, long_key, short_key, short_key_parts
 from curbside.functions.money import exact_sum, from_hundredths, to_hundredths
 from curbside.functions.times import day_of
 from curbside.operators.joins import WEIGHT, is_hot, key_weight, lookup_join
@@ -92,26 +92,27 @@ def duplicate_keys(records: DataFrame, service: Service) -> DataFrame:
 
 def key_collisions(records: DataFrame, service: Service) -> DataFrame:
     """The short keys that different trips share, and the records that the merge loses to that."""
+    key = short_key_parts(service)
     trips = (
         records.select(*service.identity, _arrival())
         .groupBy(*service.identity)
         .agg(F.count("*").alias("records"), F.min(ARRIVAL).alias(ARRIVAL))
-        .select(short_key(service).alias(KEY), "records", ARRIVAL)
+        .withColumns(key)
     )
     # A key's text can be cut into fields in only a few ways, so these windows are tiny.
-    ranked = trips.withColumn("first", F.min(ARRIVAL).over(Window.partitionBy(KEY)))
+    same_key = Window.partitionBy(*key)
+    first, sharing = F.min(ARRIVAL).over(same_key), F.count("*").over(same_key)
     lost = F.when(F.col(ARRIVAL) > F.col("first"), F.col("records")).otherwise(0)
     return (
-        ranked.groupBy(KEY)
+        trips.withColumns({"first": first, "sharing": sharing})
+        .where(F.col("sharing") > 1)
+        .groupBy(key_hex(short_key(service)).alias(KEY))
         .agg(
             F.count("*").alias("identities"),
             F.sum("records").alias("record_count"),
-            F.min(ARRIVAL).alias("first_filename"),
+            filename_of(service, F.min(ARRIVAL)).alias("first_filename"),
             F.sum(lost).alias("lost_records"),
         )
-        .where(F.col("identities") > 1)
-        .withColumn("first_filename", filename_of(service, F.col("first_filename")))
-        .withColumn(KEY, key_hex(F.col(KEY)))
     )
 
 

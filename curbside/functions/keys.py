@@ -33,6 +33,22 @@ def short_key(service: Service, separator: str = "") -> Column:
     return F.unhex(F.md5(F.concat_ws(separator, vendor, *times, *zones)))
 
 
+def short_key_parts(service: Service) -> dict[str, Column]:
+    """Columns that are all equal, nulls included, exactly when two short keys are.
+
+    Grouping by them saves printing and hashing the times of every record. They rely on vendor and
+    zones being integers, whose digits can run into each other but never into a time.
+    """
+    pickup, dropoff, vendor = F.col(service.pickup), F.col(service.dropoff), F.col("vendorid")
+    timeless = key_time(service).isNull()
+    return {
+        "key_first_time": key_time(service),
+        "key_second_time": F.when(pickup.isNotNull(), dropoff),
+        "key_head": F.when(~timeless, vendor),
+        "key_tail": F.concat_ws("", F.when(timeless, vendor), "pulocationid", "dolocationid"),
+    }
+
+
 def key_hex(key: Column) -> Column:
     """A binary key as lower-case hex digits."""
     return F.lower(F.hex(key))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.filenames import file_month_number
-from curbside.functions.keys import KEY, key_time_within, short_key
+from curbside.functions.keys import KEY, key_time_within, short_key_parts
 from curbside.functions.money import from_hundredths, to_hundredths
 from curbside.functions.times import month_label, month_of, within
 from curbside.operators.merging import arrival_totals
@@ -78,13 +78,10 @@ def _kept_by_month(
 
     Records without a pickup time are dropped only after they have had the chance to claim a key.
     """
+    key = short_key_parts(service)
     keyed = records.withColumns(
-        {
-            KEY: short_key(service),
-            "arrival": file_month_number(F.col("filename")),
-            "month": month_of(service.pickup),
-        }
+        {**key, "arrival": file_month_number(F.col("filename")), "month": month_of(service.pickup)}
     )
     named = [total.alias(name) for name, total in {"trips": F.count("*"), **(totals or {})}.items()]
-    grouped = arrival_totals(keyed, [KEY], "arrival", ["month", *by], *named)
+    grouped = arrival_totals(keyed, list(key), "arrival", ["month", *by], *named)
     return grouped.where(F.col("kept") & F.col("month").isNotNull())
