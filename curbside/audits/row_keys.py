@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.filenames import file_month_number, filename_of
-from curbside.functions.keys import KEY, key_hex, key_time, long_key, short_key, short_key_parts
+from curbside.functions.keys import (
+    KEY,
+    key_hex,
+    key_time,
+    long_key,
+    long_key_parts,
+    short_key,
+    short_key_parts,
+)
 from curbside.functions.money import exact_sum, from_hundredths, to_hundredths
 from curbside.functions.times import day_of
 from curbside.operators.joins import WEIGHT, is_hot, key_weight, lookup_join
@@ -14,6 +22,7 @@ from curbside.schemas import Service
 from curbside.workspace import materialize
 
 ARRIVAL = "arrival"
+PARTS = "key_parts"
 CORRECTABLE_AMOUNTS = ("fare", "tip", "total")
 
 
@@ -31,23 +40,23 @@ def preview_merge(records: DataFrame, service: Service) -> DataFrame:
     """What merging the newest file by long key would do with each of its records."""
     newest = records.select("filename").distinct().agg(F.max("filename")).first()[0]
     is_staged = F.col("filename") == newest
-    keyed = _keyed(records, long_key(service))
+    keyed = _keyed(records, long_key_parts(service))
     staged = keyed.where(is_staged)
 
     # A key contains its time, so records of other days cannot match.
     same_days = keyed.where(among_values_of(staged, day_of(key_time(service))))
     known_from = F.col("known_from")
     known = (
-        same_days.groupBy(KEY)
+        same_days.groupBy(PARTS)
         .agg(
             F.min(F.when(~is_staged, F.col(ARRIVAL))).alias("known_from"),
             key_weight(F.when(is_staged, 1)),
         )
         .where((known_from.isNotNull() & (F.col(WEIGHT) > 0)) | is_hot())
     )
-    return lookup_join(staged, materialize(known), [KEY], "left").select(
+    return lookup_join(staged, materialize(known), [PARTS], "left").select(
         "record_id",
-        KEY,
+        long_key(service).alias(KEY),
         F.when(known_from.isNull(), "insert").otherwise("ignore").alias("merge_action"),
         filename_of(service, known_from).alias("known_from"),
     )
@@ -55,14 +64,15 @@ def preview_merge(records: DataFrame, service: Service) -> DataFrame:
 
 def merge_outcomes(records: DataFrame, service: Service) -> DataFrame:
     """Per file, the records that a merge inserts and ignores under the long and the short key."""
-    keys = F.posexplode(F.array(F.unhex(long_key(service)), short_key(service)))
-    keyed = records.select(_arrival(), keys.alias("recipe", KEY))
-    totals = arrival_totals(keyed, [KEY, "recipe"], ARRIVAL, [], F.count("*").alias("records"))
+    by_long = {**long_key_parts(service), "long": F.lit(True)}
+    by_short = {**short_key_parts(service), "long": F.lit(False)}
+    keyed = records.select(_arrival(), F.inline(F.array(_struct(by_long), _struct(by_short))))
+    totals = arrival_totals(keyed, list(by_long), ARRIVAL, [], F.count("*").alias("records"))
 
     def records_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("records")).otherwise(0))
 
-    long, kept = F.col("recipe") == 0, F.col("kept")
+    long, kept = F.col("long"), F.col("kept")
     files = totals.groupBy(ARRIVAL).agg(
         records_where(long).alias("staged_rows"),
         records_where(long & kept).alias("inserted_long"),
@@ -76,10 +86,10 @@ def merge_outcomes(records: DataFrame, service: Service) -> DataFrame:
 
 def duplicate_keys(records: DataFrame, service: Service) -> DataFrame:
     """The short keys that merged history holds more than once, and how many variants each has."""
-    shared = rows_sharing_keys(_keyed(records, short_key(service)), KEY, ARRIVAL)
+    shared = rows_sharing_keys(_keyed(records, short_key_parts(service)), PARTS, ARRIVAL)
     return (
         shared.where("kept")
-        .groupBy(KEY, "filename")
+        .groupBy(short_key(service).alias(KEY), "filename")
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct(F.struct(*service.columns)).alias("variants"),
@@ -124,19 +134,19 @@ def unapplied_corrections(records: DataFrame, service: Service) -> DataFrame:
     amounts = F.struct(
         *[to_hundredths(f"{name}_amount").alias(name) for name in CORRECTABLE_AMOUNTS]
     )
-    keyed = _keyed(records, short_key(service)).select(
-        KEY, ARRIVAL, "record_id", "filename", amounts.alias("amounts")
+    keyed = _keyed(records, short_key_parts(service)).select(
+        PARTS, ARRIVAL, "record_id", "filename", amounts.alias("amounts")
     )
-    shared = materialize(rows_sharing_keys(keyed, KEY, ARRIVAL))
+    shared = materialize(rows_sharing_keys(keyed, PARTS, ARRIVAL))
 
     kept_id = F.when(F.col("kept"), F.col("record_id"))
     versions = materialize(
-        shared.groupBy(KEY, "amounts").agg(
+        shared.groupBy(PARTS, "amounts").agg(
             F.min(kept_id).alias("kept_record_id"), F.min(ARRIVAL).alias("first"), key_weight()
         )
     )
-    unkept = versions.where(F.isnull("kept_record_id")).select(KEY, "amounts", WEIGHT)
-    originals = versions.groupBy(KEY).agg(
+    unkept = versions.where(F.isnull("kept_record_id")).select(PARTS, "amounts", WEIGHT)
+    originals = versions.groupBy(PARTS).agg(
         F.min("kept_record_id").alias("kept_record_id"),
         F.min_by("amounts", "kept_record_id").alias("original"),
         F.min("first").alias("first"),
@@ -146,8 +156,8 @@ def unapplied_corrections(records: DataFrame, service: Service) -> DataFrame:
     def change_in(name: str) -> Column:
         return from_hundredths(F.col("amounts")[name] - F.col("original")[name])
 
-    corrections = lookup_join(shared, unkept, [KEY, "amounts"], "left_semi")
-    return lookup_join(corrections, materialize(originals), [KEY]).select(
+    corrections = lookup_join(shared, unkept, [PARTS, "amounts"], "left_semi")
+    return lookup_join(corrections, materialize(originals), [PARTS]).select(
         "record_id",
         "filename",
         "kept_record_id",
@@ -160,5 +170,10 @@ def _arrival() -> Column:
     return file_month_number(F.col("filename")).alias(ARRIVAL)
 
 
-def _keyed(records: DataFrame, key: Column) -> DataFrame:
-    return records.select(key.alias(KEY), _arrival(), "*")
+def _struct(columns: dict[str, Column]) -> Column:
+    return F.struct(*[column.alias(name) for name, column in columns.items()])
+
+
+def _keyed(records: DataFrame, key_parts: dict[str, Column]) -> DataFrame:
+    """The parts go into one struct, because joins take the nulls inside structs to be equal."""
+    return records.select(_struct(key_parts).alias(PARTS), _arrival(), "*")

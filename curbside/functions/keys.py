@@ -19,8 +19,7 @@ KEY = "unique_row_id"
 def long_key(service: Service, separator: str = "") -> Column:
     """Hex MD5 of vendor, both wall-clock times, both zones, fare and distance."""
     identity = [F.col(name).cast("string") for name in service.identity]
-    amounts = [plain_decimal(F.col(name)) for name in ("fare_amount", "trip_distance")]
-    return F.md5(F.concat_ws(separator, *identity, *amounts))
+    return F.md5(F.concat_ws(separator, *identity, *_amounts()))
 
 
 def short_key(service: Service, separator: str = "") -> Column:
@@ -49,6 +48,12 @@ def short_key_parts(service: Service) -> dict[str, Column]:
     }
 
 
+def long_key_parts(service: Service) -> dict[str, Column]:
+    """As :func:`short_key_parts`, for the long key."""
+    parts = short_key_parts(service)
+    return {**parts, "key_tail": F.concat_ws("", parts["key_tail"], *_amounts())}
+
+
 def key_hex(key: Column) -> Column:
     """A binary key as lower-case hex digits."""
     return F.lower(F.hex(key))
@@ -72,3 +77,7 @@ def key_time_within(service: Service, period: Period) -> Column:
 def row_hash(*columns: str) -> Column:
     """A 64-bit hash of ``columns`` that, unlike bare ``xxhash64``, notices which ones are null."""
     return F.xxhash64(*columns, *[F.isnull(name) for name in columns])
+
+
+def _amounts() -> list[Column]:
+    return [plain_decimal(F.col(name)) for name in ("fare_amount", "trip_distance")]

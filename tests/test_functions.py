@@ -19,7 +19,14 @@ from curbside.functions.csv_fields import (
     whole_number,
 )
 from curbside.functions.filenames import file_month_number, filename_of
-from curbside.functions.keys import key_hex, long_key, row_hash, short_key, short_key_parts
+from curbside.functions.keys import (
+    key_hex,
+    long_key,
+    long_key_parts,
+    row_hash,
+    short_key,
+    short_key_parts,
+)
 from curbside.functions.money import exact_sum
 from curbside.functions.text import has_words, null_if_missing, plain_decimal
 from curbside.functions.times import as_utc_instant, month_label, seconds_between, within
@@ -131,13 +138,16 @@ def test_a_separator_keeps_lookalike_zones_apart(spark, key):
     assert distinct.first() == (1, 2)
 
 
-def test_key_parts_group_records_exactly_as_the_short_key_does(spark):
+@pytest.mark.parametrize(
+    ("key_of", "parts_of"), [(short_key, short_key_parts), (long_key, long_key_parts)]
+)
+def test_key_parts_group_records_exactly_as_the_key_does(spark, key_of, parts_of):
     codes = [None, 0, 1, 2, 12, -1, 2020]
     times = [None, "2020-01-15 08:00:00", "0202-01-15 08:00:00"]
-    names = ("vendorid", "pickup", "dropoff", "pulocationid", "dolocationid")
-    combinations = itertools.product(codes, times, times, codes, codes)
+    names = ("vendorid", "pickup", "dropoff", "pulocationid", "dolocationid", "fare_amount")
+    combinations = itertools.product(codes, times, times, codes, codes, [None, 2.0, 0.5])
     records = trips(spark, *[dict(zip(names, values, strict=True)) for values in combinations])
-    key, parts = short_key(YELLOW), F.struct(*short_key_parts(YELLOW).values())
+    key, parts = key_of(YELLOW), F.struct(*parts_of(YELLOW).values())
     counts = records.agg(*[F.count_distinct(*by) for by in ([key], [parts], [key, parts])]).first()
     assert counts[0] == counts[1] == counts[2] < records.count()
 
