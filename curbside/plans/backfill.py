@@ -9,8 +9,9 @@ from curbside.periods import Month
 from curbside.plans.load_report import LoadReport
 from curbside.plans.merge import stage_and_merge
 from curbside.plans.trip_table import TripTable
-from curbside.sources.csv_lines import delivered_months, read_lines
+from curbside.sources.csv_lines import read_lines
 from curbside.sources.datasets import read_trips
+from curbside.sources.inbox import delivered_months
 
 
 def backfill_records(

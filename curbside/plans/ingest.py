@@ -12,6 +12,7 @@ from curbside.sinks import tables
 from curbside.sinks.database import BATCH_SIZE, Database
 from curbside.sources.csv_lines import read_month_lines
 from curbside.sources.csv_records import parse_by_name
+from curbside.sources.inbox import latest_parquet_file
 from curbside.sources.zones import read_zone_csv
 from curbside.workspace import materialize
 
@@ -52,7 +53,7 @@ def ingest_parquet_month(
     zone_table: str = ZONE_TABLE,
 ) -> LoadReport:
     """Replace the zone table, then replace ``table`` with the month's Parquet file in ``inbox``."""
-    path = f"{inbox}/{service.filename(Month(year, month), 'parquet')}"
+    path = latest_parquet_file(spark, inbox, service, Month(year, month))
     zones = read_zone_csv(spark, zone_csv)
     return ingest_parquet_file(path, zones, table, zone_table, batch_size, database)
 

@@ -1,15 +1,9 @@
-"""Delivered trip CSV files as a table of lines.
+"""The trip CSV files of an inbox or an archive as a table of lines.
 
-An inbox holds files named ``<service>_tripdata_<yyyy>-<MM>.csv``, with or without ``.gz``, at
-any depth. Their paths sort in order of arrival, so a month that is sent again gets a later
-subfolder or a prefix such as ``2-``. A very large file may be a folder of that name, whose parts
-in name order make up its text; that also lets several tasks unpack it.
-
-Every function here returns the same columns: ``file_id`` (ascending by arrival), ``location``,
+Whatever their source, lines have the columns ``file_id`` (ascending by arrival), ``location``,
 ``filename``, ``line_id`` (ascending within a file), ``line_text`` and ``is_header``.
 """
 
-import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -20,19 +14,12 @@ from curbside.operators.joins import WEIGHT, key_weight, lookup_join
 from curbside.periods import Month
 from curbside.schemas import Service
 from curbside.sources.datasets import file_stream
+from curbside.sources.inbox import ANY_MONTH, delivered_months, path_pattern
 from curbside.workspace import materialize
 
-_ANY_MONTH = r"\d{4}-\d\d"
 _SPLIT = ["path", "split_start"]
 
 
-def delivered_months(spark: SparkSession, inbox: str, service: Service) -> set[Month]:
-    """The months for which ``inbox`` holds a file of ``service``. Only the listing is read."""
-    pattern = re.compile(_path_pattern(service.name, f"({_ANY_MONTH})"))
-    paths = spark.read.text(inbox, recursiveFileLookup=True).inputFiles()
-    return {Month.parse(found[3]) for path in paths if (found := pattern.match(path))}
-
-
 def read_lines(
     spark: SparkSession,
     inbox: str,
@@ -44,7 +31,7 @@ def read_lines(
 
     With ``oldest_first``, ``file_id`` ascends by month, and by arrival only within a month.
     """
-    wanted = _ANY_MONTH if months is None else "|".join(map(str, months))
+    wanted = ANY_MONTH if months is None else "|".join(map(str, months))
     scan = spark.read.text(inbox, recursiveFileLookup=True)
     return number_lines(_of_files(scan, service, wanted), oldest_first)
 
@@ -58,7 +45,7 @@ def read_month_lines(spark: SparkSession, inbox: str, service: Service, month: M
 
 def stream_text(spark: SparkSession, inbox: str, service: Service) -> DataFrame:
     """A service's arriving files as a stream; :func:`number_lines` makes lines of each batch."""
-    return _of_files(file_stream(spark).text(inbox, recursiveFileLookup=True), service, _ANY_MONTH)
+    return _of_files(file_stream(spark).text(inbox, recursiveFileLookup=True), service, ANY_MONTH)
 
 
 def number_lines(text: DataFrame, oldest_first: bool = False) -> DataFrame:
@@ -96,15 +83,10 @@ def of_service(lines: DataFrame, service: Service) -> DataFrame:
     return lines.where(F.col("filename").startswith(service.table))
 
 
-def _path_pattern(service: str, months: str) -> str:
-    """Matches the path of a file or of one of its parts; captures its location and its name."""
-    return rf"^(.*\b({service}_tripdata_(?:{months})\.csv)(?:\.gz)?)(?:/[^/]+)?$"
-
-
 def _of_files(scan: DataFrame, service: Service, months: str) -> DataFrame:
     path = F.col("_metadata.file_path")
     # Spark applies a filter on the path to its file listing, so other files are never opened.
-    return scan.where(path.rlike(_path_pattern(service.name, months))).select(
+    return scan.where(path.rlike(path_pattern(service.name, months))).select(
         path.alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
@@ -118,8 +100,7 @@ def _split_offsets(pinned: DataFrame, oldest_first: bool) -> DataFrame:
     """
     counted = pinned.groupBy(*_SPLIT).agg(F.min("slot").alias("first_slot"), key_weight())
     splits = counted.toArrow().to_pandas()
-    any_trip_file = _path_pattern("[a-z]+", _ANY_MONTH)
-    splits[["location", "filename"]] = splits["path"].str.extract(any_trip_file)
+    splits[["location", "filename"]] = splits["path"].str.extract(path_pattern())
     splits = splits.sort_values([*(["filename"] if oldest_first else []), "location", *_SPLIT])
     files = splits.groupby("location", sort=False)
     splits["file_id"] = files.ngroup()

@@ -10,10 +10,11 @@ from pyarrow.fs import LocalFileSystem
 from curbside.periods import Month
 from curbside.schemas import GREEN, YELLOW
 from curbside.sources import downloads
-from curbside.sources.csv_lines import delivered_months, read_lines, read_month_lines
+from curbside.sources.csv_lines import read_lines, read_month_lines
 from curbside.sources.csv_tables import read_text_csv, with_inferred_types
 from curbside.sources.documents import read_documents, read_json_records
 from curbside.sources.downloads import fetch_and_land, latest_responses
+from curbside.sources.inbox import delivered_months, latest_parquet_file
 from tests.awkward_rows import RESPONSES
 from tests.builders import deliver, frame
 from tests.support import assert_rows, rows_of
@@ -65,6 +66,16 @@ def test_a_month_without_a_file_is_an_error(spark, tmp_path):
     assert read_lines(spark, str(tmp_path), GREEN).isEmpty()
 
 
+def test_the_last_delivered_parquet_file_of_a_month_counts(spark, tmp_path):
+    name = "green_tripdata_2025-11.parquet"
+    for path in (f"1/{name}", f"2 late/ab12-{name}/part-0.parquet", "3/green_tripdata_2025-11.csv"):
+        deliver(tmp_path, path, "only the name matters")
+    found = latest_parquet_file(spark, str(tmp_path), GREEN, Month(2025, 11))
+    assert found.endswith(f"{tmp_path}/2 late/ab12-{name}")
+    with pytest.raises(FileNotFoundError, match="2025-12.parquet"):
+        latest_parquet_file(spark, str(tmp_path), GREEN, Month(2025, 12))
+
+
 def test_types_are_inferred_from_every_value(spark, tmp_path):
     deliver(tmp_path, "table.csv", "a.b,gappy,late,none,time", "1,1,1,,2020-01-01", '"2",NA,x,,')
     table = with_inferred_types(read_text_csv(spark, str(tmp_path)))
