@@ -1,6 +1,7 @@
 """Parquet tables in Spark's catalog. Each table takes one writer at a time."""
 
 import secrets
+import threading
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import types as T
 
 from curbside.functions.names import quoted
 
+OBSERVATION_WAIT_SECONDS = 30
+
 
 def create_table_statement(
     table: str,
@@ -121,7 +124,7 @@ def append_rows(
         f"INSERT INTO {_table_name(table)} WITH {_options(options)} BY NAME SELECT * FROM {{rows}}",
         rows=clustered(rows, partition_by).observe(written, F.count("*").alias("rows")),
     )
-    return written.get["rows"]
+    return _observed_count(written, rows)
 
 
 def overwrite_rows(rows: DataFrame, table: str) -> None:
@@ -143,6 +146,15 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def _observed_count(written: Observation, rows: DataFrame) -> int:
+    """The observation arrives as a listener event, and a busy application may drop those."""
+    observed = {}
+    waiting = threading.Thread(target=lambda: observed.update(written.get), daemon=True)
+    waiting.start()
+    waiting.join(OBSERVATION_WAIT_SECONDS)
+    return observed["rows"] if observed else rows.count()
+
+
 def _options(options: Mapping[str, str]) -> str:
     pairs = [f"{_literal(name)} = {_literal(value)}" for name, value in options.items()]
     return f"({', '.join(pairs)})"

@@ -1,9 +1,11 @@
+import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from curbside.operators import pruning
@@ -53,6 +55,12 @@ def test_appending_binds_by_name_and_keeps_repeats(spark, namespace):
     assert_rows(spark.table(table), [(1, 2), (1, 2)])
 
 
+def test_a_write_is_still_counted_if_its_observation_never_arrives(spark, namespace, monkeypatch):
+    monkeypatch.setattr(tables, "OBSERVATION_WAIT_SECONDS", 0.1)
+    monkeypatch.setattr(Observation, "get", property(lambda _: threading.Event().wait()))
+    assert tables.replace_table(spark.range(3), f"{namespace}.numbers") == 3
+
+
 def test_creating_a_table_keeps_an_existing_one_and_checks_its_columns(spark, namespace):
     table, rows = f"{namespace}.numbers", spark.range(2)
     tables.create_table(spark, table, rows.schema, descriptions={"id": "It's a \\ number"})
