@@ -4,8 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+
+from curbside.functions.names import column_named
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 # A key with more rows than this is hot, and is spread over several tasks.
 ROWS_PER_SHARD = 250_000
 MAX_HOT_KEYS = 100_000
@@ -24,22 +28,27 @@ def is_hot() -> Column:
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if its row count is within the bound."""
+    """Mark a stored table for broadcast if its rows and bytes are within the bounds."""
     return F.broadcast(lookup) if _is_small(lookup) else lookup
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a stored ``lookup`` of narrow rows that carries :func:`key_weight`.
+    """Join ``rows`` to a stored ``lookup`` that carries :func:`key_weight`.
 
-    A small lookup is broadcast, and ``rows`` is not shuffled at all. A larger one is joined by
-    shuffle, with each hot key salted into as many shards as its weight calls for. ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    A small lookup is broadcast, and ``rows`` is not shuffled at all. A larger one goes through
+    :func:`salted_join`. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if _is_small(lookup):
         return rows.join(F.broadcast(lookup.drop(WEIGHT)), list(on), how)
+    return salted_join(rows, lookup, on, how)
+
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join by shuffle, with each hot key salted into as many shards as its weight calls for."""
     shards = F.greatest(F.ceil(F.col(WEIGHT) / ROWS_PER_SHARD), F.lit(1)).cast("int")
     # A hot key beyond the heaviest ones holds a tiny share of the rows and joins in shard 0.
     heaviest = lookup.where(is_hot()).orderBy(F.desc(WEIGHT), *on).limit(MAX_HOT_KEYS)
@@ -54,4 +63,11 @@ def lookup_join(
 
 
 def _is_small(lookup: DataFrame) -> bool:
-    return lookup.count() <= MAX_BROADCAST_ROWS
+    lengths = [
+        F.coalesce(F.octet_length(column_named(field.name).cast("string")), F.lit(0))
+        for field in lookup.schema
+        if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType)
+    ]
+    row_bytes = sum(lengths, F.lit(8 * len(lookup.columns)).cast("long"))
+    rows, size = lookup.agg(F.count("*"), F.sum(row_bytes)).first()
+    return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES

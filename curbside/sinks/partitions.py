@@ -16,7 +16,7 @@ from curbside.sinks.tables import (
     read_table,
     replace_external_table,
 )
-from curbside.workspace import step_folder
+from curbside.workspace import hadoop_path, new_folder
 
 # Table options under which an overwrite replaces only the partitions that it has rows for.
 DYNAMIC_OVERWRITE = {"partitionOverwriteMode": "dynamic"}
@@ -59,10 +59,12 @@ class RewritableTable:
             # There is nothing to lose yet, so the first load is written only once.
             overwrite_rows(rows, self.name)
             return
-        with step_folder(spark) as folder:
-            rows.write.parquet(folder)
-            replace_external_table(spark, self.pending, rows.schema, folder, "parquet", {})
-            self._swap(spark)
+        folder = new_folder(spark, "pending")
+        rows.write.parquet(folder)
+        replace_external_table(spark, self.pending, rows.schema, folder, "parquet", {})
+        self._swap(spark)
+        filesystem, path = hadoop_path(spark, folder)
+        filesystem.delete(path, True)
 
     def _swap(self, spark: SparkSession) -> None:
         overwrite_rows(read_table(spark, self.pending), self.name)

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from curbside.operators.joins import broadcast_if_small
 from curbside.sources.datasets import read_dataset
 from curbside.sources.documents import read_documents
-from curbside.workspace import materialize, qualified
+from curbside.workspace import materialize, task_filesystem
 
 LANDED, MISSING, CORRUPT, FAILED = "landed", "missing", "corrupt", "failed"
 
@@ -63,7 +63,7 @@ def fetch_and_land(files: DataFrame, landing: str) -> DataFrame:
     else:
         # A list of uris is tiny, so it is spread by hand to download in parallel.
         work = files.select("uri").distinct().repartition(spark.sparkContext.defaultParallelism)
-    filesystem, root = FileSystem.from_uri(qualified(spark, landing).replace("s3a://", "s3://", 1))
+    filesystem, root = task_filesystem(spark, landing)
     zone = _LandingZone(landing.rstrip("/"), filesystem, root, f"{root}/_{uuid.uuid4().hex}")
     filesystem.create_dir(zone.unfinished)
     try:

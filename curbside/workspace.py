@@ -2,14 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_Arguments = ParamSpec("_Arguments")
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -39,32 +46,65 @@ def new_namespace(spark: SparkSession) -> str:
 
 
 @contextmanager
-def step_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder that is removed when the application exits, unless the block fails."""
+def working_files() -> Iterator[None]:
+    """Remove the step folders made inside the block when it ends, however it ends."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
+def step_folder(spark: SparkSession) -> str:
+    """Make a folder that lasts as long as the enclosing :func:`working_files` block.
+
+    Outside any such block it lasts until the application exits.
+    """
     folder = new_folder(spark, "step")
-    yield folder
     filesystem, path = hadoop_path(spark, folder)
-    filesystem.deleteOnExit(path)
+    filesystem.mkdirs(path)
+    if (removals := _removals.get()) is None:
+        filesystem.deleteOnExit(path)
+    else:
+        removals.callback(filesystem.delete, path, True)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and return a scan of the copy.
+    """Compute ``rows`` once into a :func:`step_folder` and return a scan of the copy.
 
     This cuts the lineage, survives the loss of any executor and lets later steps read only the
-    columns they need. The copy is removed when the application exits.
+    columns they need.
     """
     spark = rows.sparkSession
-    with step_folder(spark) as folder:
-        rows.write.parquet(folder)
+    folder = f"{step_folder(spark)}/rows"
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stored_result(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make a job :func:`materialize` its result and remove the steps that led to it."""
+
+    @wraps(job)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        callers_removals = _removals.get()
+        with working_files():
+            rows = job(*args, **kwargs)
+            _removals.set(callers_removals)
+            return materialize(rows)
+
+    return run
+
+
 def qualified(spark: SparkSession, folder: str) -> str:
     """``folder`` as a URI with the scheme and authority under which Spark would resolve it."""
     filesystem, path = hadoop_path(spark, folder)
     return filesystem.makeQualified(path).toUri().toString()
 
 
+def task_filesystem(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
+    """The file system and path by which Python code in tasks reaches ``folder``."""
+    return FileSystem.from_uri(qualified(spark, folder).replace("s3a://", "s3://", 1))
+
+
 def hadoop_path(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a location; PySpark has no file API of its own."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
