@@ -33,13 +33,19 @@ def likelihood_gradients(
     return (forward * backward - true).astype(scores.dtype), d_transitions.astype(scores.dtype)
 
 
-def holds_span(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Per window of (step, tag, window) scores: whether its best path beats staying outside."""
-    best, all_outside = scores[0], scores[0, OUTSIDE]
-    for step in scores[1:]:
-        best = (best[:, None] + transitions[:, :, None]).max(axis=0) + step
-        all_outside = all_outside + transitions[OUTSIDE, OUTSIDE] + step[OUTSIDE]
-    return best.max(axis=0) > all_outside
+def may_hold_span(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Per window of (step, tag, window) scores: false if its best path is provably all outside.
+
+    The forward algorithm adds up all paths in units of that one. If they come to less than two, no
+    other path can beat it.
+    """
+    moves = np.exp(transitions - transitions[OUTSIDE, OUTSIDE]).T
+    with np.errstate(over="ignore", invalid="ignore"):
+        paths = np.exp(scores[0] - scores[0, OUTSIDE])
+        for step in scores[1:]:
+            paths = moves @ paths
+            paths *= np.exp(step - step[OUTSIDE])
+        return ~(paths.sum(axis=0) < 2)
 
 
 def best_paths(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:

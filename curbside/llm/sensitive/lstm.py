@@ -52,7 +52,7 @@ class BiLstm(NamedTuple):
             # (1 + tanh x) / 2 is the logistic function of 2x, so one pass serves all gates.
             logistic = gates[:, : 3 * hidden]
             logistic += 1
-            logistic /= 2
+            logistic *= 0.5
             admit, keep, show, candidate = _four_gates(gates)
             cell = keep * cell
             cell += admit * candidate

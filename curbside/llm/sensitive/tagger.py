@@ -11,7 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from curbside.llm.adam import Adam
 from curbside.llm.batches import offsets_of, places_in, starts_run
-from curbside.llm.sensitive.crf import OUTSIDE, best_paths, holds_span, likelihood_gradients
+from curbside.llm.sensitive.crf import OUTSIDE, best_paths, likelihood_gradients, may_hold_span
 from curbside.llm.sensitive.lstm import BiLstm
 from curbside.llm.sensitive.spans import Span
 
@@ -45,9 +45,9 @@ class SpanTagger:
     def find(self, texts: pa.Array) -> list[list[Span]]:
         """The spans of each text, by start.
 
-        Overlapping windows cover every character, and each is decoded. Those that find a span may
-        disagree where they overlap. So each character keeps the scores of the window that has it in
-        its core, and one best path is decoded across all neighbouring windows, however many.
+        Overlapping windows cover every character, and the model reads them all. Those that find a
+        span may disagree where they overlap. So each character keeps the scores of the window that
+        has it in its core, and one best path is decoded across all such neighbours, however many.
         """
         lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
         windows = -(-lengths // CORE_CHARS)
@@ -74,7 +74,7 @@ class SpanTagger:
             own = cores[first : first + WINDOWS_PER_PASS]
             all_windows = sliding_window_view(symbols, CORE_CHARS + 2 * CONTEXT_CHARS)
             scores = self.network.scores(all_windows[own - CONTEXT_CHARS].T)[0]
-            contested = np.flatnonzero(holds_span(scores, self.transitions))
+            contested = np.flatnonzero(may_hold_span(scores, self.transitions))
             window = np.repeat(contested, CORE_CHARS)
             step = np.tile(np.arange(CORE_CHARS), len(contested))
             found.append((own[window] + step, scores[CONTEXT_CHARS + step, :, window]))
