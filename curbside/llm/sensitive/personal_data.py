@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curbside.llm.batches import map_chunks, struct_array
 from curbside.llm.columns import text_of, with_fields
-from curbside.llm.sensitive.personal_patterns import KINDS, pattern_spans
+from curbside.llm.sensitive.personal_patterns import KINDS, Kind, pattern_spans
 from curbside.llm.sensitive.spans import SPANS_TYPE, Span, span_lists
 from curbside.llm.sensitive.tagger import Example, SpanTagger, fit_tagger
 from curbside.operators.ranking import top_per_group
@@ -18,10 +18,16 @@ BEFORE_CHARS, AFTER_CHARS = 24, 72
 
 
 def label_by_patterns(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``text`` and the ``spans`` that the patterns find in it, for want of labels made by hand."""
+    """``text`` and the ``spans`` that the patterns find in it, for want of labels made by hand.
+
+    Checksums are left aside. A tagger learns shapes, so to it they would be noise in the labels.
+    """
+
+    def label(texts: pa.Array) -> pa.ListArray:
+        return span_lists(pattern_spans(texts, checksums=False))
+
     text = text_of(text_column)
-    spans = map_chunks(text, lambda texts: span_lists(pattern_spans(texts)), SPANS_TYPE)
-    return docs.select(text.alias("text"), spans.alias("spans"))
+    return docs.select(text.alias("text"), map_chunks(text, label, SPANS_TYPE).alias("spans"))
 
 
 def train_tagger(labelled: DataFrame, excerpts_per_kind: int = 1000, seed: int = 0) -> SpanTagger:
@@ -69,11 +75,14 @@ def _additions(text: str, matched: list[Span], tagged: list[Span]) -> list[Span]
     return [
         Span(kind, start, end)
         for kind, start, end in tagged
-        if not any(taken[start:end])
-        and (kind not in KINDS or KINDS[kind].is_plausible(text[start:end]))
+        if not any(taken[start:end]) and _is_credible(KINDS.get(kind), text[start:end])
     ]
 
 
+def _is_credible(kind: Kind | None, value: str) -> bool:
+    return kind is None or (kind.is_plausible(value) and kind.passes_checksum(value))
+
+
 def _excerpts(labelled: DataFrame, per_stratum: int, seed: int) -> list[Row]:
     """Rows of ``text``, its ``offset`` in the whole text, and the ``spans`` that touch it."""
     text, spans, offset = F.col("text"), F.col("spans"), F.col("offset")

@@ -19,15 +19,19 @@ class Kind:
     is_valid: Callable[[str], bool]  # for a match of the pattern
     is_plausible: Callable[[str], bool]  # for a span in any spelling
     respell: Callable[[str, Random], str]  # from the standard spelling to another one
+    passes_checksum: Callable[[str], bool] = bool
 
 
-def pattern_spans(texts: pa.Array) -> list[list[Span]]:
+def pattern_spans(texts: pa.Array, checksums: bool = True) -> list[list[Span]]:
     """Per text, the valid ones among each kind's leftmost matches, by kind and then by start."""
     spans = [[] for _ in range(len(texts))]
     for kind in KINDS.values():
         for row in rows_matching(texts, kind.trace):
-            matches = regex.finditer(kind.pattern, texts[row].as_py())
-            spans[row] += [Span(kind.name, *m.span()) for m in matches if kind.is_valid(m[0])]
+            spans[row] += [
+                Span(kind.name, *match.span())
+                for match in regex.finditer(kind.pattern, texts[row].as_py())
+                if kind.is_valid(match[0]) and (not checksums or kind.passes_checksum(match[0]))
+            ]
     return spans
 
 
@@ -44,11 +48,11 @@ def _is_ip_address(text: str) -> bool:
     return len(parts) == 4 and all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
-def _is_card_number(text: str, least_digits: int) -> bool:
-    """Luhn's check: with every second digit from the right doubled, the digit sum ends in 0."""
+def _passes_luhn(text: str) -> bool:
+    """With every second digit from the right doubled, the digit sum ends in 0."""
     digits = [int(digit) for digit in reversed(_digits(text))]
     checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return least_digits <= len(digits) <= 19 and checksum % 10 == 0
+    return checksum % 10 == 0
 
 
 def _disguised_mail_address(address: str, random: Random) -> str:
@@ -96,9 +100,10 @@ KINDS = {
             "card",
             r"[0-9](?:[ -]?[0-9])+",
             trace="[0-9]([ -]?[0-9]){15}",
-            is_valid=lambda text: _is_card_number(text, least_digits=16),
-            is_plausible=lambda text: _is_card_number(text, least_digits=13),
+            is_valid=lambda text: 16 <= len(_digits(text)) <= 19,
+            is_plausible=lambda text: 13 <= len(_digits(text)) <= 19,
             respell=_grouped_card_number,
+            passes_checksum=_passes_luhn,
         ),
         Kind(
             "phone",
