@@ -7,11 +7,14 @@ hundredths do not, and they cost far less than decimal sums.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Amounts from this many hundredths on are added apart from the others, as doubles.
+LARGE_HUNDREDTHS = 1e9
+
 
 def to_hundredths(amount: Column | str) -> Column:
-    """An amount as a whole number of cents, or of hundredths of a mile."""
+    """An amount in whole cents, or hundredths of a mile. It is a double, so it cannot overflow."""
     amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.rint(amount * 100).cast("long")
+    return F.rint(amount * 100)
 
 
 def from_hundredths(hundredths: Column) -> Column:
@@ -19,5 +22,11 @@ def from_hundredths(hundredths: Column) -> Column:
 
 
 def exact_sum(amount: Column | str) -> Column:
-    """Sum that is exact in hundredths. It skips nulls and is null if all values are."""
-    return from_hundredths(F.sum(to_hundredths(amount)))
+    """Sum that is exact in hundredths up to 9e13. It skips nulls and is null if all values are.
+
+    An absurd amount neither overflows the sum nor, once refunded, rounds away the others' cents.
+    """
+    hundredths = to_hundredths(amount)
+    is_large = F.abs(hundredths) >= LARGE_HUNDREDTHS
+    ordinary = F.sum(F.when(is_large, 0).otherwise(hundredths).cast("long"))
+    return from_hundredths(ordinary + F.sum(F.when(is_large, hundredths).otherwise(0)))

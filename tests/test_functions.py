@@ -92,6 +92,15 @@ def test_money_adds_up_exactly(spark, partitions):
     assert dimes.agg(exact_sum(X)).first()[0] == 100.0
 
 
+@pytest.mark.parametrize(
+    ("amounts", "total"),
+    [([1e17, 0.1], 1e17), ([1e17, 0.1, -1e17, 0.2], 0.3), ([1e300, None], 1e300), ([None], None)],
+)
+def test_absurd_amounts_neither_overflow_nor_swallow_cents(spark, amounts, total):
+    rows = spark.createDataFrame([(amount,) for amount in amounts], f"{X} double")
+    assert rows.agg(exact_sum(X)).first()[0] == total
+
+
 def test_wall_clock_times_ignore_daylight_saving(evaluate):
     skipped_hour = [at("2020-03-08 02:30:00.25")]
     assert evaluate(as_utc_instant, skipped_hour) == [datetime(2020, 3, 8, 2, 30, 0, 250_000, UTC)]
