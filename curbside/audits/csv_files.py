@@ -113,7 +113,7 @@ def validate(lines: DataFrame) -> DataFrame:
             suspect_lines(own_lines, strict)
             .groupBy("file_id")
             .agg(
-                F.count_if(spare < 0).alias("short_lines"),
+                F.count_if(fields.isNull() | (spare < 0)).alias("short_lines"),
                 F.count_if(spare > 0).alias("surplus_lines"),
                 F.count_if(mistyped).alias("mistyped_lines"),
                 F.count(first_unsound_column(fields, strict)).alias("strictly_mistyped"),
@@ -122,7 +122,7 @@ def validate(lines: DataFrame) -> DataFrame:
 
     files = lines.groupBy("file_id", "filename").agg((F.count("*") - 1).alias("data_lines"))
     tolerant_ok = F.col("short_lines") + F.col("mistyped_lines") == 0
-    strict_ok = tolerant_ok & (F.col("surplus_lines") + F.col("strictly_mistyped") == 0)
+    strict_ok = F.col("short_lines") + F.col("surplus_lines") + F.col("strictly_mistyped") == 0
     return (
         files.join(_per_service(lines, faults_of), "file_id", "left")
         .fillna(0)

@@ -8,6 +8,7 @@ from curbside.functions.keys import (
     KEY,
     key_hex,
     key_time,
+    key_time_passes,
     long_key,
     long_key_parts,
     short_key,
@@ -17,7 +18,7 @@ from curbside.functions.money import exact_sum, from_hundredths, to_hundredths
 from curbside.functions.times import day_of
 from curbside.operators.joins import WEIGHT, is_hot, key_weight, lookup_join
 from curbside.operators.merging import arrival_totals, rows_sharing_keys
-from curbside.operators.pruning import among_values_of
+from curbside.operators.pruning import covering_filter
 from curbside.schemas import Service
 from curbside.workspace import materialize
 
@@ -44,7 +45,8 @@ def preview_merge(records: DataFrame, service: Service) -> DataFrame:
     staged = keyed.where(is_staged)
 
     # A key contains its time, so records of other days cannot match.
-    same_days = keyed.where(among_values_of(staged, day_of(key_time(service))))
+    staged_days = covering_filter(staged, day_of(key_time(service)))
+    same_days = keyed.where(key_time_passes(service, staged_days))
     known_from = F.col("known_from")
     known = (
         same_days.groupBy(PARTS)

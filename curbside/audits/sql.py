@@ -69,7 +69,7 @@ def _validation(service: Service) -> str:
            count(*) FILTER (NOT is_header AND len(fields) < {width}) AS short_lines,
            count(*) FILTER (NOT is_header AND len(fields) > {width}) AS surplus_lines,
            count(*) FILTER (NOT is_header AND {mistyped}) AS mistyped_lines,
-           short_lines + surplus_lines + mistyped_lines = 0
+           short_lines + surplus_lines = 0
                AND bool_and(is_header OR {sql.first_unsound(service, STRICT_TYPES)} IS NULL)
                AS strict_ok,
            short_lines + mistyped_lines = 0 AS tolerant_ok

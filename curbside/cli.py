@@ -8,6 +8,7 @@ from importlib import import_module
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbside.audits import csv_files
 from curbside.feeds.products import PRICE_KEYS, store_brand_prices
@@ -15,7 +16,13 @@ from curbside.periods import Month
 from curbside.plans import ingest
 from curbside.plans.backfill import backfill_csv
 from curbside.plans.load_report import LoadReport
-from curbside.plans.merge import merge_month_partitioned, merge_month_staged
+from curbside.plans.merge import (
+    BadDelivery,
+    load_month_from_host,
+    merge_month_partitioned,
+    merge_month_staged,
+)
+from curbside.plans.retraction import retract_month
 from curbside.plans.stored_sql import store_sql
 from curbside.plans.trip_table import LAYOUTS, STAGED, TripTable
 from curbside.retrieval.answering import answer_from_documents, answer_plainly
@@ -24,7 +31,7 @@ from curbside.session import build_session
 from curbside.sinks.database import BATCH_SIZE, Database
 from curbside.sinks.tables import read_table, replace_table, store
 from curbside.sources.csv_lines import read_lines
-from curbside.sources.datasets import SCHEMAS
+from curbside.sources.datasets import SCHEMAS, read_trips
 from curbside.sources.documents import read_documents
 from curbside.sources.downloads import LANDED, fetch_and_land
 from curbside.streaming.merges import merge_arriving_csv
@@ -67,15 +74,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     )
     try:
         return args.job(spark, args)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, BadDelivery) as error:
         log.error("%s", error)
         return FAILED
 
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Download the uris listed in a text file into a landing folder."""
+    """Download the uris listed in a text file into a landing folder, in the order of the list."""
     uris = spark.read.text(args.uri_list).toDF("uri").where("uri != ''")
-    outcomes = fetch_and_land(uris, args.landing)
+    in_list_order = F.monotonically_increasing_id()
+    outcomes = fetch_and_land(uris.withColumn("object_id", in_list_order), args.landing)
     if args.table:
         replace_table(outcomes, args.table)
     outcomes.groupBy("status").count().show()
@@ -116,6 +124,20 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
     return _status(merge_month(spark, args.inbox, args.namespace, service, month.year, month.month))
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Download one month from a host and merge it into a service's trip table."""
+    target = (args.namespace, SERVICES[args.service], args.month.year, args.month.month)
+    return _status(load_month_from_host(spark, args.base_uri, *target))
+
+
+def _retract(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Take a month out of a trip table, and restore resent trips from the published records."""
+    table = _trip_table(args)
+    records = read_trips(spark, args.data_dir, table.service)
+    changes = retract_month(records, table, args.month.year, args.month.month)
+    return _show(changes.groupBy("row_action", "filename").count())
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge a range of months of CSV files, oldest first."""
     return _status(backfill_csv(spark, args.inbox, _trip_table(args), args.first, args.last))
@@ -208,8 +230,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--table", help="default <service>_taxi_data")
         command.add_argument("--batch-size", type=int, default=BATCH_SIZE)
 
-    def add_merge(name: str, job: Callable, *months: str) -> argparse.ArgumentParser:
-        command = add_job(name, job, "inbox")
+    def add_merge(name: str, job: Callable, source: str, *months: str) -> argparse.ArgumentParser:
+        command = add_job(name, job, source)
         command.add_argument("service", choices=SERVICES)
         for month in months:
             command.add_argument(month, type=_month, help="yyyy-MM")
@@ -231,9 +253,14 @@ def _parser() -> argparse.ArgumentParser:
     add_ingest(parquet, "green", "2025-11")
     parquet.add_argument("--zone-table", default=ingest.ZONE_TABLE)
 
-    add_merge("merge", _merge, "month")
-    add_merge("backfill", _backfill, "first", "last")
-    catch_up = add_merge("catch-up", _catch_up)
+    load = add_job("load", _load, "base_uri")
+    load.add_argument("--service", choices=SERVICES, default="yellow")
+    load.add_argument("--month", type=_month, default="2019-01", help="default 2019-01")
+    load.add_argument("--namespace", default="taxi")
+    add_merge("merge", _merge, "inbox", "month")
+    add_merge("backfill", _backfill, "inbox", "first", "last")
+    add_merge("retract", _retract, "data_dir", "month")
+    catch_up = add_merge("catch-up", _catch_up, "inbox")
     catch_up.add_argument("checkpoint", help="the same folder for every run")
 
     prices = add_job("brand-prices", _brand_prices, "pages", "table")

@@ -83,6 +83,37 @@ def is_plainly_sound(line: Column, schema: T.StructType, allow_surplus: bool = F
     return _matches(line, fields + ("(?:,.*+)?" if allow_surplus else ""))
 
 
+def checked_records_sql(table: str, schema: T.StructType) -> str:
+    """SQL for a view that types the ``line_text`` of ``table`` by position, surplus fields aside.
+
+    Reading a short line or an unsound value through it fails, whichever columns are selected.
+    """
+    options = ", ".join(f"{name!r}, {value!r}" for name, value in CSV_OPTIONS.items())
+    fields, fits = [], []
+    for column in schema:
+        if isinstance(column.dataType, T.StringType):
+            fields.append(_safe_field(column.dataType))
+            continue
+        value = _by_kind(column.dataType, integer=_INTEGER, number=_NUMBER, time=_TIME)
+        fields.append(f'(?>{value}|"{value}"|)')
+        fits.append(f"isnull(typed.{column.name}) = isnull(texts.{column.name})")
+    as_texts = ", ".join(f"{name} string" for name in schema.names)
+    return rf"""
+        SELECT typed.*
+        FROM (
+            SELECT line_text,
+                   from_csv(line_text, '{schema.simpleString()}', map({options})) AS typed,
+                   from_csv(line_text, '{as_texts}', map({options})) AS texts
+            FROM {table}
+        )
+        WHERE if(
+            line_text RLIKE r'\A{",".join(fields)}(?:,.*+)?\z' AND {" AND ".join(fits)},
+            true,
+            raise_error('Not a sound line: ' || line_text)
+        )
+    """
+
+
 def _safe_field(data_type: T.DataType) -> str:
     if isinstance(data_type, T.StringType):
         return r'(?>(?:"[^"]*+")++|[^,"]*+)'

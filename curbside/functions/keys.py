@@ -5,6 +5,8 @@ text. That keeps the keys equal to those in existing trip tables, at a price: zo
 12, 3 read alike. Pass a ``separator`` where that compatibility is not needed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,8 +72,13 @@ def key_time(service: Service) -> Column:
 
 def key_time_within(service: Service, period: Period) -> Column:
     """Whether :func:`key_time` lies in ``period``, in a form that reaches the Parquet scan."""
+    return key_time_passes(service, lambda time: within(time, period))
+
+
+def key_time_passes(service: Service, test: Callable[[Column], Column]) -> Column:
+    """A ``test`` of :func:`key_time`, put to the stored columns so that it reaches the scan."""
     pickup, dropoff = F.col(service.pickup), F.col(service.dropoff)
-    return within(pickup, period) | (pickup.isNull() & within(dropoff, period))
+    return test(pickup) | (pickup.isNull() & test(dropoff))
 
 
 def row_hash(*columns: str) -> Column:

@@ -1,18 +1,51 @@
 """Reading only the part of a large table that a batch can touch."""
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-MAX_FILTER_VALUES = 5_000
+MAX_FILTER_RANGES = 128
 
 
-def among_values_of(rows: DataFrame, value: Column) -> Column:
-    """A filter that keeps at least the rows whose ``value``, null included, occurs in ``rows``.
+def covering_filter(rows: DataFrame, value: Column) -> Callable[[Column], Column]:
+    """A test for columns that passes at least all of a date or integer ``value`` of ``rows``.
 
-    It lists the values, which lets Spark prune partitions. With too many to list it keeps all.
+    The test is a few plain ranges, so it prunes partitions and reaches Parquet statistics. Dates
+    also cover the wall-clock times of their days. Where the values make too many ranges, the
+    smallest gaps are closed. ``value`` must be coarse enough to partition a table by.
     """
-    values = [row[0] for row in rows.select(value).distinct().take(MAX_FILTER_VALUES + 1)]
-    if len(values) > MAX_FILTER_VALUES:
-        return F.lit(True)
-    listed = value.isin([known for known in values if known is not None])
-    return listed | value.isNull() if None in values else listed
+    values = rows.select(value.alias("value")).distinct()
+    is_date = isinstance(values.schema["value"].dataType, T.DateType)
+    # Dates travel as day numbers: on their way back from Python they would change calendars.
+    numbers = values.select(F.unix_date("value") if is_date else "value").toArrow().column(0)
+    ranges = _ranges(np.sort(numbers.drop_null().to_numpy().astype(np.int64)))
+
+    def literal(number: int) -> Column:
+        return F.date_from_unix_date(F.lit(number)) if is_date else F.lit(number)
+
+    def covers(column: Column) -> Column:
+        tests = [(column >= literal(start)) & (column < literal(end)) for start, end in ranges]
+        return _any_of([*tests, column.isNull() if numbers.null_count else F.lit(False)])
+
+    return covers
+
+
+def among_values_of(rows: DataFrame, value: Column) -> Column:
+    """A filter that keeps at least the rows whose ``value``, null included, occurs in ``rows``."""
+    return covering_filter(rows, value)(value)
+
+
+def _ranges(ascending: np.ndarray) -> list[tuple[int, int]]:
+    gaps = np.diff(ascending)
+    widest = np.argsort(-gaps, kind="stable")[: MAX_FILTER_RANGES - 1]
+    runs = np.split(ascending, np.sort(widest[gaps[widest] > 1]) + 1)
+    return [(int(run[0]), int(run[-1]) + 1) for run in runs if len(run)]
+
+
+def _any_of(tests: list[Column]) -> Column:
+    """A balanced OR, since Spark walks a long chain of them recursively."""
+    half = len(tests) // 2
+    return _any_of(tests[:half]) | _any_of(tests[half:]) if half else tests[0]

@@ -9,9 +9,9 @@ from curbside.periods import Month
 from curbside.plans.load_report import LoadReport
 from curbside.plans.merge import stage_and_merge
 from curbside.plans.trip_table import TripTable
-from curbside.sources.csv_lines import read_lines
+from curbside.sources.csv_lines import delivered_months, read_lines
 from curbside.sources.datasets import read_trips
-from curbside.sources.inbox import delivered_months
+from curbside.workspace import working_files
 
 
 def backfill_records(
@@ -21,13 +21,14 @@ def backfill_records(
 
     Months are chosen by file name, never by pickup time. One without a file is only reported.
     """
-    months = {table.service.filename(month): month for month in first.through(last)}
-    records = read_trips(spark, data_dir, table.service).where(F.col("filename").isin(*months))
-    found = {row.filename for row in records.select("filename").distinct().take(len(months))}
-    missing = [month for filename, month in months.items() if filename not in found]
+    service, months = table.service, first.through(last)
+    wanted = F.col("filename").isin([service.filename(month) for month in months])
+    records = read_trips(spark, data_dir, service).where(wanted)
+    missing = sorted(set(months) - delivered_months(records, service))
     return LoadReport({table.name: table.merge(table.keyed(records))}, None, missing).logged()
 
 
+@working_files()
 def backfill_csv(
     spark: SparkSession, inbox: str, table: TripTable, first: Month, last: Month
 ) -> LoadReport:
@@ -36,7 +37,7 @@ def backfill_csv(
     Files of one month go in order of arrival. A month without a file is only reported.
     """
     months = first.through(last)
-    missing = sorted(set(months) - delivered_months(spark, inbox, table.service))
-    LoadReport({}, None, missing).logged()
     lines = read_lines(spark, inbox, table.service, months, oldest_first=True)
+    missing = sorted(set(months) - delivered_months(lines, table.service))
+    LoadReport({}, None, missing).logged()
     return replace(stage_and_merge(lines, table), missing_months=missing)

@@ -5,38 +5,47 @@ from pyspark.sql import functions as F
 
 from curbside.functions.filenames import file_month_number
 from curbside.functions.keys import KEY, key_hex, key_time, short_key
-from curbside.functions.times import month_of
+from curbside.functions.times import day_of
 from curbside.operators.joins import is_hot, key_weight, lookup_join
 from curbside.operators.pruning import among_values_of
 from curbside.schemas import Service
 from curbside.sinks.partitions import RewritableTable
-from curbside.workspace import materialize
+from curbside.workspace import materialize, working_files
 
-TRIP_MONTH = "trip_month"
+TRIP_DAY = "trip_day"
 
 
+@working_files()
 def upsert_corrections(records: DataFrame, service: Service, table: str) -> None:
     """Apply whole monthly files to ``table``: each key keeps the rows of its latest file.
 
     ``filenames`` lists every file that has held the key. Files may come in any order, and a file
-    may be applied again. All rows of a key share a partition, and only the partitions that
-    ``records`` touch are rewritten.
+    may be applied again. All rows of a key share a day's partition. Only the days on which a stored
+    key comes again are rewritten; the rows of all other days are appended.
     """
     batch = records.select(
         short_key(service).alias(KEY),
         "*",
         F.array("filename").alias("filenames"),
-        month_of(key_time(service)).alias(TRIP_MONTH),
+        day_of(key_time(service)).alias(TRIP_DAY),
     )
     # A later file outranks an earlier one, and a file's new rows outrank its stored ones.
     version = 2 * file_month_number(F.col("filename"))
     arriving = batch.withColumn("_version", version + 1)
 
-    target = RewritableTable(table, TRIP_MONTH)
+    target = RewritableTable(table, TRIP_DAY)
     with target.writing(records.sparkSession, batch.schema) as stored:
-        touched = stored.where(among_values_of(batch, F.col(TRIP_MONTH)))
-        versions = touched.withColumn("_version", version).unionByName(arriving)
-        target.replace_partitions(_latest_versions(versions).select(*batch.columns))
+        day = F.col(TRIP_DAY)
+        revised = F.lit(False)
+        if not target.is_empty(records.sparkSession):
+            resent = _days_sharing_keys(batch, stored.where(among_values_of(batch, day)))
+            revised = among_values_of(resent, day)
+            if not resent.isEmpty():
+                versions = stored.withColumn("_version", version).unionByName(arriving)
+                latest = _latest_versions(versions.where(revised))
+                target.replace_partitions(latest.select(*batch.columns))
+        unknown = arriving.where(~F.coalesce(revised, F.lit(False)))
+        target.append(_latest_versions(unknown).select(*batch.columns))
 
 
 def corrected_amounts(corrected: DataFrame) -> DataFrame:
@@ -53,6 +62,16 @@ def corrected_amounts(corrected: DataFrame) -> DataFrame:
     )
 
 
+def _days_sharing_keys(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The days on which both have a key in common. Keys are aggregated, so none is ever hot."""
+    sides = batch.select(KEY, TRIP_DAY, F.lit(True).alias("arrives")).union(
+        stored.select(KEY, TRIP_DAY, F.lit(False))
+    )
+    in_both = (F.bool_or("arrives") & ~F.bool_and("arrives")).alias("in_both")
+    keys = sides.groupBy(KEY, TRIP_DAY).agg(in_both)
+    return materialize(keys.where("in_both").select(TRIP_DAY).distinct())
+
+
 def _latest_versions(versions: DataFrame) -> DataFrame:
     # The rows of a version share one list of files, so the set holds at most one list per version.
     filenames = F.array_sort(F.array_distinct(F.flatten(F.collect_set("filenames"))))

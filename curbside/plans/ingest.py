@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from curbside.operators.joins import key_weight, lookup_join
 from curbside.operators.ranking import number_rows
 from curbside.periods import Month
-from curbside.plans.load_report import LoadReport
+from curbside.plans.load_report import LoadReport, record_refusals
 from curbside.schemas import GREEN, PUBLISHED_TYPES, YELLOW, Service
 from curbside.sinks import tables
 from curbside.sinks.database import BATCH_SIZE, Database
 from curbside.sources.csv_lines import read_month_lines
-from curbside.sources.csv_records import parse_by_name
+from curbside.sources.csv_records import ROW_INDEX, parse_by_name
 from curbside.sources.inbox import latest_parquet_file
 from curbside.sources.zones import read_zone_csv
-from curbside.workspace import materialize
+from curbside.workspace import materialize, working_files
 
-ROW_INDEX = "row_index"
 ZONE_TABLE = "taxi_zone_lookup"
 
 
+@working_files()
 def ingest_csv_month(
     spark: SparkSession,
     inbox: str,
@@ -36,8 +36,8 @@ def ingest_csv_month(
     """
     lines = read_month_lines(spark, inbox, service, Month(year, month))
     records, refused = parse_by_name(lines, service.schema(PUBLISHED_TYPES))
-    numbered = number_rows(records, ["file_id", "line_id"], ROW_INDEX).drop("file_id", "line_id")
-    return LoadReport({table: _replace(numbered, table, batch_size, database)}, refused).logged()
+    refused = record_refusals(refused, table)
+    return LoadReport({table: _replace(records, table, batch_size, database)}, refused).logged()
 
 
 def ingest_parquet_month(
@@ -58,6 +58,7 @@ def ingest_parquet_month(
     return ingest_parquet_file(path, zones, table, zone_table, batch_size, database)
 
 
+@working_files()
 def ingest_parquet_file(
     path: str,
     zones: DataFrame,

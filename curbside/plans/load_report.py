@@ -1,18 +1,20 @@
-"""What a load tells its caller and the log."""
+"""What a load tells its caller and the log, and the table in which it records refused files."""
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from curbside.periods import Month
+from curbside.sinks.leases import sole_writer
+from curbside.sinks.tables import append_rows, create_table, read_table
 
 log = logging.getLogger(__name__)
 
-MAX_LOGGED_REFUSALS = 20
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -30,16 +32,25 @@ class LoadReport:
             log.info("Inserted %d rows into %s", rows, table)
         for month in self.missing_months:
             log.warning("No file for %s", month)
-        if self.refused is not None:
-            files = self.refused.take(MAX_LOGGED_REFUSALS + 1)
-            for file in files[:MAX_LOGGED_REFUSALS]:
-                log.warning(
-                    "Refused %s: %d bad line(s), first at line %d (%s)",
-                    file.location,
-                    file.bad_lines,
-                    file.first_bad_line,
-                    f"{file.reason} in {file.bad_column}" if file.bad_column else file.reason,
-                )
-            if len(files) > MAX_LOGGED_REFUSALS:
-                log.warning("More files were refused; the load report lists them all")
+        if self.has_refusals():
+            for file in self.refused.toLocalIterator():
+                log.warning("%s", describe_refusal(file))
         return self
+
+
+def record_refusals(refused: DataFrame, table: str) -> DataFrame:
+    """Add a load's refused files to ``<table>_refusals``, and return them as they stand there."""
+    spark, refusals, load_id = refused.sparkSession, f"{table}_refusals", uuid.uuid4().hex
+    stamped = refused.withColumns({"load_id": F.lit(load_id), "refused_at": F.current_timestamp()})
+    if refused.isEmpty():
+        return stamped.limit(0)
+    with sole_writer(spark, refusals):
+        create_table(spark, refusals, stamped.schema)
+        append_rows(stamped, refusals)
+    return read_table(spark, refusals).where(F.col("load_id") == load_id)
+
+
+def describe_refusal(file: Row) -> str:
+    reason = f"{file.reason} in {file.bad_column}" if file.bad_column else file.reason
+    lines = f"{file.bad_lines} bad line(s), first at line {file.first_bad_line}"
+    return f"Refused {file.location}: {lines} ({reason})"

@@ -4,32 +4,53 @@ Both routes refuse a bad file whole and insert only unknown trips, and both are
 They differ in what they leave for inspection: one staging table, or a set of tables per month.
 """
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.csv_fields import CSV_OPTIONS
 from curbside.periods import Month
-from curbside.plans.load_report import LoadReport
+from curbside.plans.load_report import LoadReport, describe_refusal, record_refusals
+from curbside.plans.month_tables import replace_month_tables
 from curbside.plans.trip_table import PARTITIONED, STAGED, TripTable
-from curbside.schemas import Service
+from curbside.schemas import YELLOW, Service
 from curbside.sinks import tables
 from curbside.sources.csv_lines import read_month_lines
-from curbside.sources.csv_records import (
-    bad_lines,
-    data_lines,
-    parse_by_position,
-    refused_files,
-    without_files,
-)
-from curbside.workspace import new_folder
+from curbside.sources.csv_records import parse_by_position
+from curbside.sources.downloads import LANDED, MISSING, fetch_and_land
+from curbside.workspace import step_folder, working_files
+
+
+class BadDelivery(Exception):
+    """A month's file is there, but cannot be loaded."""
+
+
+@working_files()
+def load_month_from_host(
+    spark: SparkSession,
+    base_uri: str,
+    namespace: str,
+    service: Service = YELLOW,
+    year: int = 2019,
+    month: int = 1,
+) -> LoadReport:
+    """Download ``<base_uri>/<service>/<filename>.gz`` and merge it as :func:`stage_and_merge` does.
+
+    A missing, damaged or refused file is an error and leaves the trip table as it was.
+    """
+    period, table = Month(year, month), TripTable(namespace, service, STAGED)
+    uri = f"{base_uri.rstrip('/')}/{service.name}/{service.filename(period)}.gz"
+    inbox = step_folder(spark)
+    status = fetch_and_land(spark.range(1).select(F.lit(uri).alias("uri")), inbox).first().status
+    if status != LANDED:
+        raise (FileNotFoundError if status == MISSING else BadDelivery)(f"{uri}: {status}")
 
-CONCURRENT_MONTHS = 6
+    lines = read_month_lines(spark, inbox, service, period)
+    records, refused = _parse(lines, table)
+    if file := refused.withColumn("location", F.lit(uri)).first():
+        raise BadDelivery(describe_refusal(file))
+    return LoadReport({table.name: _merge_through_staging(records, table)}).logged()
 
 
+@working_files()
 def merge_month_staged(
     spark: SparkSession, inbox: str, namespace: str, service: Service, year: int, month: int
 ) -> LoadReport:
@@ -38,6 +59,7 @@ def merge_month_staged(
     return stage_and_merge(lines, TripTable(namespace, service, STAGED))
 
 
+@working_files()
 def merge_month_partitioned(
     spark: SparkSession,
     inbox: str,
@@ -52,60 +74,30 @@ def merge_month_partitioned(
     return land_and_merge(lines, TripTable(namespace, service, PARTITIONED), landing)
 
 
+@working_files()
 def stage_and_merge(lines: DataFrame, table: TripTable) -> LoadReport:
     """Replace the rows of ``<table>_staging`` with the accepted files, keyed, and merge them."""
-    spark = lines.sparkSession
-    records, refused = parse_by_position(lines, table.file_schema, table.layout.allow_surplus)
-    keyed = table.keyed(records)
-
-    staging = f"{table.name}_staging"
-    with table.writing(spark):
-        tables.create_table(spark, staging, keyed.schema)
-        tables.overwrite_rows(keyed, staging)
-        inserted = table.merge(tables.read_table(spark, staging))
-    return LoadReport({table.name: inserted}, refused).logged()
+    records, refused = _parse(lines, table)
+    return LoadReport({table.name: _merge_through_staging(records, table)}, refused).logged()
 
 
+@working_files()
 def land_and_merge(lines: DataFrame, table: TripTable, landing: str | None = None) -> LoadReport:
-    """Land the files, replace each month's external and keyed table, and merge the keyed tables.
-
-    The data lines land unchanged, as splittable parts, in a new folder under ``landing`` (by
-    default the shared folder). ``<service>_tripdata_<yyyy>_<MM>_ext`` lays the declared schema
-    over all of a month's files, and the table without ``_ext`` holds the accepted ones, keyed.
-    """
-    spark = lines.sparkSession
-    refused = refused_files(bad_lines(lines, table.file_schema, table.layout.allow_surplus))
-
-    folder = new_folder(spark, table.service.table, under=landing)
-    landed = data_lines(lines).select("filename", "file_id", "line_text")
-    landed.write.partitionBy("filename", "file_id").text(folder)
-    # There is one name per month, however many files and lines there are.
-    filenames = sorted(row.filename for row in landed.select("filename").distinct().collect())
-
-    with table.writing(spark), ThreadPoolExecutor(CONCURRENT_MONTHS) as pool:
-        months = []
-        for filename in filenames:
-            # Each month gets its own copy of the caller's job group and other thread settings.
-            task = inheritable_thread_target(spark)(_replace_month_tables)
-            months.append(pool.submit(task, table, folder, filename, refused))
-        keyed = [month.result() for month in months]
-        inserted = table.merge(reduce(DataFrame.unionByName, keyed)) if keyed else 0
+    """Replace the tables of :mod:`curbside.plans.month_tables`, and merge the keyed ones."""
+    records, refused = _parse(lines, table)
+    with table.writing(lines.sparkSession):
+        inserted = table.merge(replace_month_tables(table, lines, table.keyed(records), landing))
     return LoadReport({table.name: inserted}, refused).logged()
 
 
-def _replace_month_tables(
-    table: TripTable, folder: str, filename: str, refused: DataFrame
-) -> DataFrame:
-    spark, service = refused.sparkSession, table.service
-    month_table = f"{table.namespace}.{service.month_table(service.month_of(filename))}"
-    tables.replace_external_table(
-        spark,
-        f"{month_table}_ext",
-        table.file_schema.add("file_id", "long"),
-        f"{folder}/filename={filename}",
-        source="csv",
-        options=CSV_OPTIONS,
-        partition_by=["file_id"],
-    )
-    records = spark.table(f"{month_table}_ext").withColumn("filename", F.lit(filename))
-    return tables.store(table.keyed(without_files(records, refused)), month_table)
+def _parse(lines: DataFrame, table: TripTable) -> tuple[DataFrame, DataFrame]:
+    records, refused = parse_by_position(lines, table.file_schema, table.layout.allow_surplus)
+    return records, record_refusals(refused, table.name)
+
+
+def _merge_through_staging(records: DataFrame, table: TripTable) -> int:
+    spark, staging, keyed = records.sparkSession, f"{table.name}_staging", table.keyed(records)
+    with table.writing(spark):
+        tables.create_table(spark, staging, keyed.schema)
+        tables.overwrite_rows(keyed, staging)
+        return table.merge(tables.read_table(spark, staging))

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbside.functions.keys import KEY
 from curbside.periods import Month
 from curbside.plans.backfill import backfill_records
 from curbside.plans.corrections import corrected_amounts, upsert_corrections
 from curbside.plans.ingest import ZONE_TABLE, append_files, first_rows, ingest_parquet_file
 from curbside.plans.merge import land_and_merge, stage_and_merge
+from curbside.plans.retraction import retract_month
 from curbside.plans.trip_table import PARTITIONED, STAGED, Layout, TripTable
 from curbside.schemas import GREEN, YELLOW, Service
 from curbside.sinks.database import Database
@@ -90,6 +92,16 @@ def upsert_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrected_amounts(read_table(spark, table))
 
 
+def retract_monthly_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows removed and restored when March 2019 is taken out of the merged green table."""
+    table = TripTable(new_namespace(spark), GREEN, PARTITIONED)
+    records = read_trips(spark, data_dir, GREEN)
+    table.merge(table.keyed(records))
+    return retract_month(records, table, year=2019, month=3).select(
+        "row_action", KEY, "filename", "pickup_date", "fare_amount", "tip_amount", "total_amount"
+    )
+
+
 def _merge_archive(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:
     archive = read_dataset(spark, data_dir, "trip_csv_lines")
     table = TripTable(new_namespace(spark), service, PARTITIONED)

@@ -70,11 +70,15 @@ def csv_month_by_name(service: Service, filename: str) -> str:
     """
 
 
-def _backfilled(service: Service, types: ColumnTypes, key: Callable[[Service], str]) -> str:
-    values = ", ".join(
+def typed_columns(service: Service, types: ColumnTypes) -> str:
+    return ", ".join(
         f"{column.name}::VARCHAR::{sql.type_name(column.dataType)} AS {column.name}"
         for column in service.schema(types)
     )
+
+
+def _backfilled(service: Service, types: ColumnTypes, key: Callable[[Service], str]) -> str:
+    values = typed_columns(service, types)
     records = sql.keyed(service, key, "filename[-11:-5] BETWEEN '2019-01' AND '2020-12'")
     return f"SELECT unique_row_id, filename, {values} FROM {records} WHERE kept"
 
@@ -120,6 +124,19 @@ BACKFILL_STAGED = _backfilled(YELLOW, STRICT_TYPES, sql.long_key)
 
 BACKFILL_PARTITIONED = _by_day(GREEN, _backfilled(GREEN, EXACT_TYPES, sql.short_key))
 
+RETRACT_MONTHLY_FILE = f"""
+WITH records AS (
+    SELECT *, filename = 'green_tripdata_2019-03.csv' AS retracted,
+           min(filename) FILTER (NOT retracted) OVER (PARTITION BY unique_row_id) AS first_other
+    FROM {sql.keyed(GREEN)}
+)
+SELECT if(retracted, 'removed', 'restored') AS row_action, unique_row_id, filename,
+       lpep_pickup_datetime::DATE AS pickup_date,
+       COLUMNS(['fare_amount', 'tip_amount', 'total_amount'])::VARCHAR::DECIMAL(38, 9)
+FROM records
+WHERE if(retracted, kept, filename = first_other AND NOT kept)
+"""
+
 UPSERT_TRIP_CORRECTIONS = f"""
 SELECT record_id, unique_row_id, filename, min(filename) OVER same_key AS first_filename,
        count(DISTINCT filename) OVER same_key AS file_count, fare_amount, tip_amount, total_amount

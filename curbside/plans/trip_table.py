@@ -1,7 +1,7 @@
 """A service's cumulative trip table and the insert-only merge that fills it."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +10,18 @@ from pyspark.sql import types as T
 
 from curbside.functions.filenames import file_month_number
 from curbside.functions.keys import KEY, key_hex, key_time, long_key, row_hash, short_key
-from curbside.functions.times import as_utc_instant, day_of
+from curbside.functions.times import as_utc_instant, day_of, month_of
 from curbside.operators.joins import WEIGHT, key_weight, lookup_join
 from curbside.operators.merging import first_arrivals, unwritten_rows
-from curbside.operators.pruning import among_values_of
+from curbside.operators.pruning import covering_filter
 from curbside.schemas import COLUMN_DESCRIPTIONS, EXACT_TYPES, STRICT_TYPES, ColumnTypes, Service
-from curbside.sinks.leases import sole_writer
-from curbside.sinks.tables import append_rows, create_table, read_table
-from curbside.workspace import materialize
+from curbside.sinks.partitions import RewritableTable
+from curbside.sinks.tables import read_table
+from curbside.workspace import materialize, working_files
 
 CHECKSUM = "file_checksum"
 PICKUP_DATE = "pickup_date"
+KEY_MONTH = "key_month"
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class Layout:
     key: Callable[[Service], Column]
     key_type: T.DataType
     allow_surplus: bool
-    # Partitioned by pickup day, with times stored as UTC instants.
+    # Partitioned by pickup day, with times as UTC instants; else by the month in the key.
     by_day: bool
 
 
@@ -61,8 +62,8 @@ class TripTable:
         return f"{self.namespace}.{self.service.table}"
 
     @property
-    def partition_by(self) -> list[str]:
-        return [PICKUP_DATE] if self.layout.by_day else []
+    def storage(self) -> RewritableTable:
+        return RewritableTable(self.name, PICKUP_DATE if self.layout.by_day else KEY_MONTH)
 
     @property
     def file_schema(self) -> T.StructType:
@@ -75,31 +76,24 @@ class TripTable:
         for field in self.file_schema:
             is_instant = self.layout.by_day and isinstance(field.dataType, T.TimestampNTZType)
             schema.add(field.name, T.TimestampType() if is_instant else field.dataType)
-        schema.add(CHECKSUM, T.LongType())
-        return schema.add(PICKUP_DATE, T.DateType()) if self.layout.by_day else schema
+        return schema.add(CHECKSUM, T.LongType()).add(self.storage.partition, T.DateType())
 
     def create(self, spark: SparkSession) -> None:
         """Create the namespace and the table, with column descriptions, unless they exist."""
-        create_table(
-            spark,
-            self.name,
-            self.schema,
-            partition_by=self.partition_by,
-            descriptions=COLUMN_DESCRIPTIONS,
-        )
-
-    @contextmanager
-    def writing(self, spark: SparkSession) -> Iterator[None]:
+        self.storage.create(spark, self.schema, COLUMN_DESCRIPTIONS)
+
+    def writing(self, spark: SparkSession) -> AbstractContextManager[DataFrame]:
         """Be the only writer of this table and its staging tables, and create it if need be."""
-        with sole_writer(spark, self.name):
-            self.create(spark)
-            yield
+        return self.storage.writing(spark, self.schema, COLUMN_DESCRIPTIONS)
 
     def trips(self, spark: SparkSession) -> DataFrame:
-        """The stored trips, with the key as hex digits and without the checksum."""
-        stored = read_table(spark, self.name).drop(CHECKSUM)
+        return self.published(read_table(spark, self.name))
+
+    def published(self, stored: DataFrame) -> DataFrame:
+        """Stored rows with the key as hex digits, and without the columns that only merges use."""
+        trips = stored.drop(CHECKSUM, KEY_MONTH)
         is_binary = isinstance(self.layout.key_type, T.BinaryType)
-        return stored.withColumn(KEY, key_hex(F.col(KEY))) if is_binary else stored
+        return trips.withColumn(KEY, key_hex(F.col(KEY))) if is_binary else trips
 
     def keyed(self, records: DataFrame) -> DataFrame:
         """Put ``file_id``, the key and ``filename`` ahead of the trip columns of ``records``.
@@ -111,24 +105,27 @@ class TripTable:
         key = self.layout.key(self.service).alias(KEY)
         return records.select(F.col("file_id").cast("long"), key, "filename", *self.service.columns)
 
+    @working_files()
     def merge(self, batch: DataFrame) -> int:
         """Merge whole :meth:`keyed` files as if one by one, and return the rows inserted."""
-        spark = batch.sparkSession
-        with self.writing(spark):
-            if self.layout.by_day:
-                # A stop can come after a day's files are in place but before the day is declared.
-                spark.catalog.recoverPartitions(self.name)
-            return append_rows(self.new_rows(batch), self.name, partition_by=self.partition_by)
-
-    def new_rows(self, batch: DataFrame) -> DataFrame:
-        """The rows that :meth:`merge` would insert."""
+        with self.writing(batch.sparkSession):
+            return self.storage.append(self.new_rows(batch))
+
+    def history_for(self, batch: DataFrame) -> DataFrame:
+        """The partitions that can hold keys of ``batch``, since a key contains its time."""
+        stored, partition = read_table(batch.sparkSession, self.name), F.col(self.storage.partition)
+        period_of = day_of if self.layout.by_day else month_of
+        touched = covering_filter(batch, period_of(key_time(self.service)))(partition)
+        return stored.where(touched | partition.isNull() if self.layout.by_day else touched)
+
+    def new_rows(self, batch: DataFrame, counted: Column | str = "true") -> DataFrame:
+        """The rows that :meth:`merge` would insert if the table held only its ``counted`` rows."""
         files = _distinct_files(batch)
         rows = self._as_stored(lookup_join(batch, files, ["file_id"]))
-        stored = read_table(batch.sparkSession, self.name)
-        if stored.isEmpty():
+        if self.storage.is_empty(batch.sparkSession):
             return first_arrivals(rows, KEY, "file_id").drop("file_id")
 
-        stored = stored.where(self._may_share_keys_with(batch))
+        stored = self.history_for(batch).where(counted)
         unknown = first_arrivals(rows, KEY, "file_id", known=stored).drop("file_id")
         begun = lookup_join(stored, files.drop("file_id"), [CHECKSUM], "left_semi")
         if begun.isEmpty():
@@ -140,18 +137,11 @@ class TripTable:
             pickup, dropoff = self.service.pickup, self.service.dropoff
             instants = {name: as_utc_instant(F.col(name)) for name in (pickup, dropoff)}
             rows = rows.withColumn(PICKUP_DATE, day_of(pickup)).withColumns(instants)
+        else:
+            rows = rows.withColumn(KEY_MONTH, month_of(key_time(self.service)))
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
         return rows.select("file_id", *typed)
 
-    def _may_share_keys_with(self, batch: DataFrame) -> Column:
-        """A key contains its time, so only the batch's own days of history need to be read."""
-        key_day = day_of(key_time(self.service))
-        if not self.layout.by_day:
-            return among_values_of(batch, key_day)
-        partition = F.col(PICKUP_DATE)
-        days = batch.select(key_day.alias(PICKUP_DATE))
-        return among_values_of(days, partition) | partition.isNull()
-
 
 def _distinct_files(batch: DataFrame) -> DataFrame:
     """Each file's checksum. Of files with equal content, only the first can insert anything."""

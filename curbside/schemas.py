@@ -56,6 +56,7 @@ COLUMN_DESCRIPTIONS = {
     "total_amount": "Amount billed",
     "trip_type": "How the vehicle was hired, 1 or 2",
     "congestion_surcharge": "Surcharge for the congestion zone",
+    "key_month": "Month of the time in the row key, so that a merge reads only its own months",
     "file_checksum": "Identifies the content of the file the row was loaded from",
     "pickup_date": "Calendar day of the pickup",
 }

@@ -2,7 +2,7 @@
 
 A writer leaves a lease file in the namespace's folder and goes ahead if it then sees no other
 fresh one. It renews the file while it works. The lease of a killed writer simply goes stale, so
-nobody has to remove it before a rerun.
+nobody has to remove it before a rerun. A writer that only stalled for that long fails.
 """
 
 import logging
@@ -26,50 +26,80 @@ LEASE_SECONDS = 120
 RENEW_SECONDS = 10
 RETRY_SECONDS = 2
 
-_held: ContextVar[frozenset[str]] = ContextVar("held_leases", default=frozenset())
+_held: ContextVar[tuple["_Lease", ...]] = ContextVar("held_leases", default=())
+
+
+class LeaseLapsed(RuntimeError):
+    """A writer was silent for so long that another one may have taken over its table."""
 
 
 @contextmanager
-def sole_writer(spark: SparkSession, table: str) -> Iterator[None]:
-    """Wait until nobody else writes ``table``, and keep others waiting. Blocks may be nested."""
+def sole_writer(spark: SparkSession, table: str) -> Iterator[bool]:
+    """Wait until nobody else writes ``table``, and keep others waiting.
+
+    Blocks may be nested; only the outermost one gets true. It fails if its lease has lapsed.
+    """
     namespace, _, name = table.lower().rpartition(".")
     namespace = namespace or spark.catalog.currentDatabase()
-    create_namespace(spark, namespace)
-    folder = f"{spark.catalog.getDatabase(namespace).locationUri}/_leases/{name}"
-    if folder in _held.get():
-        yield
+    if any(lease.table == (namespace, name) for lease in _held.get()):
+        yield False
         return
-    lease = _Lease(spark, folder)
+    create_namespace(spark, namespace)
+    lease = _Lease(spark, namespace, name)
     lease.acquire()
-    outer = _held.set(_held.get() | {folder})
+    outer = _held.set((*_held.get(), lease))
     try:
         with _repeating(lease.renew, RENEW_SECONDS):
-            yield
+            yield True
+            confirm_leases()
     finally:
         _held.reset(outer)
         lease.release()
 
 
+def confirm_leases() -> None:
+    """Call just before a write: fails unless every lease of the caller has held without a break."""
+    for lease in _held.get():
+        if lease.has_lapsed():
+            raise LeaseLapsed(f"The lease on {'.'.join(lease.table)} has lapsed; run the job again")
+
+
 class _Lease:
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, namespace: str, name: str) -> None:
+        self.table = namespace, name
+        folder = f"{spark.catalog.getDatabase(namespace).locationUri}/_leases/{name}"
         self.filesystem, self.path = hadoop_path(spark, f"{folder}/{uuid.uuid4().hex}")
+        self.written_at = time.time()
 
     def acquire(self) -> None:
-        self.renew()
+        self._write()
         if self._has_rival():
             log.warning("Waiting for the writer that holds a lease in %s", self.path.getParent())
         while self._has_rival():
             # Writers that arrive together both step back, for different lengths of time.
             self.release()
             time.sleep(random.uniform(0.1, 1) * RETRY_SECONDS)
-            self.renew()
+            self._write()
+
+    def has_lapsed(self) -> bool:
+        return time.time() - self.written_at >= LEASE_SECONDS
 
     def renew(self) -> None:
+        """A lapsed lease stays lapsed, also if it runs out while it is being renewed."""
+        if self.has_lapsed():
+            return
+        began = time.time()
         self.filesystem.create(self.path, True).close()
+        if not self.has_lapsed():
+            self.written_at = began
 
     def release(self) -> None:
         self.filesystem.delete(self.path, False)
 
+    def _write(self) -> None:
+        self.written_at = time.time()
+        self.renew()
+
     def _has_rival(self) -> bool:
         """Ages are measured against this lease's own time, so only the storage's clock matters."""
         written = {

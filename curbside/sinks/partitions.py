@@ -1,21 +1,16 @@
-"""A Parquet table whose partitions are rewritten from their own earlier contents."""
+"""A partitioned Parquet table that one writer appends to, or rewrites partition by partition."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curbside.sinks.leases import sole_writer
-from curbside.sinks.tables import (
-    clustered,
-    create_table,
-    drop_external_table,
-    overwrite_rows,
-    read_table,
-    replace_external_table,
-)
+from curbside.operators.pruning import among_values_of
+from curbside.sinks import tables
+from curbside.sinks.leases import confirm_leases, sole_writer
 from curbside.workspace import hadoop_path, new_folder
 
 # Table options under which an overwrite replaces only the partitions that it has rows for.
@@ -38,34 +33,77 @@ class RewritableTable:
     def pending(self) -> str:
         return f"{self.name}_pending"
 
-    def create(self, spark: SparkSession, schema: T.StructType) -> None:
+    def create(
+        self, spark: SparkSession, schema: T.StructType, descriptions: Mapping | None = None
+    ) -> None:
         """Create the table unless it exists."""
         layout = {"partition_by": [self.partition], "options": DYNAMIC_OVERWRITE}
-        create_table(spark, self.name, schema, **layout)
+        tables.create_table(spark, self.name, schema, descriptions=descriptions, **layout)
 
     @contextmanager
-    def writing(self, spark: SparkSession, schema: T.StructType) -> Iterator[DataFrame]:
-        """Be the table's only writer, finish any interrupted swap, and get the table's rows."""
-        with sole_writer(spark, self.name):
-            self.create(spark, schema)
-            if spark.catalog.tableExists(self.pending):
-                self._swap(spark)
-            yield read_table(spark, self.name)
+    def writing(
+        self, spark: SparkSession, schema: T.StructType, descriptions: Mapping | None = None
+    ) -> Iterator[DataFrame]:
+        """Be the table's only writer, finish what a stop left undone, and get the table's rows."""
+        with sole_writer(spark, self.name) as newly_held:
+            if newly_held:
+                existed = spark.catalog.tableExists(self.name)
+                self.create(spark, schema, descriptions)
+                if existed:
+                    self._recover(spark)
+            yield tables.read_table(spark, self.name)
+
+    def is_empty(self, spark: SparkSession) -> bool:
+        """Whether no partition is declared. Unlike a scan, this lists no files."""
+        return not self._declared_partitions(spark)
+
+    def append(self, rows: DataFrame) -> int:
+        """Add ``rows`` in new files, and return how many they are."""
+        confirm_leases()
+        return tables.append_rows(rows, self.name, partition_by=[self.partition])
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others untouched."""
-        spark, rows = rows.sparkSession, clustered(rows, [self.partition])
-        if read_table(spark, self.name).isEmpty():
-            # There is nothing to lose yet, so the first load is written only once.
-            overwrite_rows(rows, self.name)
-            return
-        folder = new_folder(spark, "pending")
-        rows.write.parquet(folder)
-        replace_external_table(spark, self.pending, rows.schema, folder, "parquet", {})
+        spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "pending")
+        tables.clustered(rows, [self.partition]).write.parquet(folder)
+        confirm_leases()
+        tables.replace_external_table(spark, self.pending, rows.schema, folder, "parquet", {})
         self._swap(spark)
         filesystem, path = hadoop_path(spark, folder)
         filesystem.delete(path, True)
 
+    def delete_where(self, spark: SparkSession, unwanted: Column) -> None:
+        """Rewrite the partitions that hold ``unwanted`` rows; the condition is never null."""
+        stored, partition = tables.read_table(spark, self.name), F.col(self.partition)
+        touched = stored.where(among_values_of(stored.where(unwanted), partition))
+        self.replace_partitions(touched.where(~unwanted))
+        # Where such rows are left, their partition had nothing else to be replaced with.
+        left = tables.read_table(spark, self.name).where(unwanted).select(partition.cast("string"))
+        emptied = [row[0] for row in left.distinct().collect()]
+        drop_partitions(spark, self.name, self.partition, emptied)
+
+    def _declared_partitions(self, spark: SparkSession) -> int:
+        return len(spark.sql(f"SHOW PARTITIONS {tables.table_name(self.name)}").collect())
+
+    def _recover(self, spark: SparkSession) -> None:
+        # A stop can come after a partition's files are in place but before it is declared.
+        filesystem, path = hadoop_path(spark, tables.table_location(spark, self.name))
+        folders = filesystem.globStatus(path.suffix(f"/{self.partition}=*"))
+        if len(folders) != self._declared_partitions(spark):
+            spark.catalog.recoverPartitions(self.name)
+        if spark.catalog.tableExists(self.pending):
+            self._swap(spark)
+
     def _swap(self, spark: SparkSession) -> None:
-        overwrite_rows(read_table(spark, self.pending), self.name)
-        drop_external_table(spark, self.pending)
+        tables.overwrite_rows(tables.read_table(spark, self.pending), self.name)
+        tables.drop_external_table(spark, self.pending)
+
+
+def drop_partitions(
+    spark: SparkSession, table: str, column: str, values: Collection[str | None]
+) -> None:
+    """Drop the partitions of ``table`` whose ``column`` reads as one of ``values``."""
+    literals = ["NULL" if value is None else tables.text_literal(value) for value in values]
+    if specs := ", ".join(f"PARTITION ({column} = {literal})" for literal in literals):
+        confirm_leases()
+        spark.sql(f"ALTER TABLE {tables.table_name(table)} DROP IF EXISTS {specs}")

@@ -2,15 +2,20 @@
 
 import secrets
 import threading
+import uuid
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbside.functions.names import quoted
+from curbside.workspace import hadoop_path
 
 OBSERVATION_WAIT_SECONDS = 30
+# A complete replacement has this ending until the old table is gone, so a stop then loses nothing.
+_READY = "__replacement"
 
 
 def create_table_statement(
@@ -26,9 +31,9 @@ def create_table_statement(
     for field in schema.toNullable():
         column = f"  {T.StructType().add(field.name, field.dataType).toDDL()}"
         if descriptions and field.name in descriptions:
-            column += f" COMMENT {_literal(descriptions[field.name])}"
+            column += f" COMMENT {text_literal(descriptions[field.name])}"
         columns.append(column)
-    clauses = [f"CREATE TABLE IF NOT EXISTS {_table_name(table)} (", ",\n".join(columns), ")"]
+    clauses = [f"CREATE TABLE IF NOT EXISTS {table_name(table)} (", ",\n".join(columns), ")"]
     clauses.append(f"USING {source}")
     if options:
         clauses.append(f"OPTIONS {_options(options)}")
@@ -38,7 +43,7 @@ def create_table_statement(
 
 
 def create_namespace(spark: SparkSession, namespace: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_table_name(namespace)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {table_name(namespace)}")
 
 
 def create_table(spark: SparkSession, table: str, schema: T.StructType, **layout) -> None:
@@ -49,7 +54,7 @@ def create_table(spark: SparkSession, table: str, schema: T.StructType, **layout
     """
     if namespace := table.rpartition(".")[0]:
         create_namespace(spark, namespace)
-    if not spark.catalog.tableExists(table):
+    if not spark.catalog.tableExists(table) and not _finish_replacing(spark, table):
         spark.sql(create_table_statement(table, schema, **layout))
     elif (found := spark.table(table).schema.simpleString()) != schema.simpleString():
         raise ValueError(f"Table {table} is a {found}, not a {schema.simpleString()}")
@@ -62,14 +67,22 @@ def replace_external_table(
     folder: str,
     source: str,
     options: Mapping[str, str],
-    partition_by: Sequence[str] = (),
 ) -> None:
     """Declare ``table`` over the files in ``folder``. An earlier declaration keeps its files."""
     drop_external_table(spark, table)
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.mkdirs(path)
     located = {**options, "path": folder}
-    create_table(spark, table, schema, partition_by=partition_by, source=source, options=located)
-    if partition_by:
-        spark.catalog.recoverPartitions(table)
+    create_table(spark, table, schema, source=source, options=located)
+
+
+def replace_view(spark: SparkSession, view: str, query: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {table_name(view)} AS {query}")
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table_name(table)}").collect()
+    return unquote([row.data_type for row in described if row.col_name == "Location"][-1])
 
 
 def drop_external_table(spark: SparkSession, table: str) -> None:
@@ -78,7 +91,7 @@ def drop_external_table(spark: SparkSession, table: str) -> None:
         return
     if spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ValueError(f"Table {table} exists and is not an external table")
-    spark.sql(f"DROP TABLE {_table_name(table)}")
+    spark.sql(f"DROP TABLE {table_name(table)}")
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
@@ -92,20 +105,31 @@ def replace_table(
 ) -> int:
     """Replace ``table``, schema included, and return the rows written.
 
-    A positive ``batch_size`` is the most rows that one data file holds. The table is declared
-    before it is filled, because files that a stop leaves without a table block the next attempt.
+    A positive ``batch_size`` is the most rows that one data file holds. The rows go to a draft
+    table first, so a failure leaves the old table as it was, and ``rows`` may be read from it.
     """
-    replace_with_empty(rows, table, partition_by)
-    return append_rows(rows, table, batch_size, partition_by)
+    spark, draft = rows.sparkSession, f"{table}_draft_{uuid.uuid4().hex}"
+    create_table(spark, draft, rows.schema, partition_by=partition_by)
+    try:
+        written = append_rows(rows, draft, batch_size, partition_by)
+    except BaseException:
+        spark.sql(f"DROP TABLE {table_name(draft)}")
+        raise
+    if _finish_replacing(spark, table) or spark.catalog.tableExists(table):
+        _rename(spark, draft, f"{table}{_READY}")
+        _finish_replacing(spark, table)
+    else:
+        _rename(spark, draft, table)
+    return written
 
 
 def replace_with_empty(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
     """Replace ``table`` with an empty one that ``rows`` can be appended to."""
     spark = rows.sparkSession
-    if spark.catalog.tableExists(table):
+    if _finish_replacing(spark, table) or spark.catalog.tableExists(table):
         if set(read_table(spark, table).inputFiles()) & set(rows.inputFiles()):
             raise ValueError(f"Table {table} cannot be replaced with rows that are read from it")
-        spark.sql(f"DROP TABLE {_table_name(table)}")
+        spark.sql(f"DROP TABLE {table_name(table)}")
     create_table(spark, table, rows.schema, partition_by=partition_by)
 
 
@@ -121,7 +145,7 @@ def append_rows(
     }
     written = Observation()
     rows.sparkSession.sql(
-        f"INSERT INTO {_table_name(table)} WITH {_options(options)} BY NAME SELECT * FROM {{rows}}",
+        f"INSERT INTO {table_name(table)} WITH {_options(options)} BY NAME SELECT * FROM {{rows}}",
         rows=clustered(rows, partition_by).observe(written, F.count("*").alias("rows")),
     )
     return _observed_count(written, rows)
@@ -146,6 +170,19 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def _finish_replacing(spark: SparkSession, table: str) -> bool:
+    """Put the complete replacement of ``table`` in its place, and tell whether there was one."""
+    if not spark.catalog.tableExists(f"{table}{_READY}"):
+        return False
+    spark.sql(f"DROP TABLE IF EXISTS {table_name(table)}")
+    _rename(spark, f"{table}{_READY}", table)
+    return True
+
+
+def _rename(spark: SparkSession, table: str, new_name: str) -> None:
+    spark.sql(f"ALTER TABLE {table_name(table)} RENAME TO {table_name(new_name)}")
+
+
 def _observed_count(written: Observation, rows: DataFrame) -> int:
     """The observation arrives as a listener event, and a busy application may drop those."""
     observed = {}
@@ -156,13 +193,13 @@ def _observed_count(written: Observation, rows: DataFrame) -> int:
 
 
 def _options(options: Mapping[str, str]) -> str:
-    pairs = [f"{_literal(name)} = {_literal(value)}" for name, value in options.items()]
+    pairs = [f"{text_literal(name)} = {text_literal(value)}" for name, value in options.items()]
     return f"({', '.join(pairs)})"
 
 
-def _table_name(table: str) -> str:
+def table_name(table: str) -> str:
     return ".".join(map(quoted, table.split(".")))
 
 
-def _literal(text: str) -> str:
+def text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

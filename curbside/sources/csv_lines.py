@@ -1,23 +1,29 @@
 """The trip CSV files of an inbox or an archive as a table of lines.
 
 Whatever their source, lines have the columns ``file_id`` (ascending by arrival), ``location``,
-``filename``, ``line_id`` (ascending within a file), ``line_text`` and ``is_header``.
+``filename``, ``line_id`` (ascending within a file), ``line_text`` and ``is_header``. Lines from an
+inbox also have ``filled_id``, which counts only the lines that are not empty. There, a gzip file
+that cannot be unpacked stands as a single data line whose text is null.
 """
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.operators.joins import WEIGHT, key_weight, lookup_join
 from curbside.periods import Month
 from curbside.schemas import Service
 from curbside.sources.datasets import file_stream
-from curbside.sources.inbox import ANY_MONTH, delivered_months, path_pattern
+from curbside.sources.inbox import ANY_MONTH, damaged_files, list_files, path_pattern
 from curbside.workspace import materialize
 
 _SPLIT = ["path", "split_start"]
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_lines(
@@ -32,38 +38,26 @@ def read_lines(
     With ``oldest_first``, ``file_id`` ascends by month, and by arrival only within a month.
     """
     wanted = ANY_MONTH if months is None else "|".join(map(str, months))
-    scan = spark.read.text(inbox, recursiveFileLookup=True)
-    return number_lines(_of_files(scan, service, wanted), oldest_first)
+    return _numbered(_stored_text(spark, inbox, path_pattern(service.name, wanted)), oldest_first)
 
 
 def read_month_lines(spark: SparkSession, inbox: str, service: Service, month: Month) -> DataFrame:
-    """The lines of one month's files. A month without a file is an error."""
-    if month not in delivered_months(spark, inbox, service):
+    """The lines of one month's files. A month without a line is an error."""
+    text = _stored_text(spark, inbox, path_pattern(service.name, str(month)))
+    if text.isEmpty():
         raise FileNotFoundError(f"There is no {service.filename(month)} under {inbox}")
-    return read_lines(spark, inbox, service, [month])
+    return _numbered(text, oldest_first=False)
 
 
-def stream_text(spark: SparkSession, inbox: str, service: Service) -> DataFrame:
-    """A service's arriving files as a stream; :func:`number_lines` makes lines of each batch."""
-    return _of_files(file_stream(spark).text(inbox, recursiveFileLookup=True), service, ANY_MONTH)
+def stream_files(spark: SparkSession, inbox: str, service: Service) -> DataFrame:
+    """The paths of a service's arriving files; :func:`read_listed_lines` reads each batch."""
+    return list_files(file_stream(spark).schema(_FILE_COLUMNS), inbox, path_pattern(service.name))
 
 
-def number_lines(text: DataFrame, oldest_first: bool = False) -> DataFrame:
-    """Number the files and lines of a text scan without shuffling the text.
-
-    Tasks count the lines of their own splits. The counts are pinned by writing them down, because
-    Spark may cut the files differently the next time it scans them.
-    """
-    pinned = materialize(text.withColumn("slot", F.monotonically_increasing_id()))
-    line_id = F.col("slot") + F.col("shift")
-    return lookup_join(pinned, _split_offsets(pinned, oldest_first), _SPLIT).select(
-        "file_id",
-        "location",
-        "filename",
-        line_id.alias("line_id"),
-        "line_text",
-        (line_id == 1).alias("is_header"),
-    )
+def read_listed_lines(files: DataFrame, oldest_first: bool = False) -> DataFrame:
+    """The lines of the files in one batch, whose paths Spark holds to plan it in any case."""
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(row.path)) for row in files.collect()]
+    return _numbered(_stored_text(files.sparkSession, paths, path_pattern()), oldest_first)
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:
@@ -83,30 +77,74 @@ def of_service(lines: DataFrame, service: Service) -> DataFrame:
     return lines.where(F.col("filename").startswith(service.table))
 
 
-def _of_files(scan: DataFrame, service: Service, months: str) -> DataFrame:
-    path = F.col("_metadata.file_path")
+def delivered_months(rows: DataFrame, service: Service) -> set[Month]:
+    """The months that the ``filename`` of a service's lines or records names."""
+    return {service.month_of(row.filename) for row in rows.select("filename").distinct().collect()}
+
+
+def _stored_text(spark: SparkSession, paths: str | list[str], pattern: str) -> DataFrame:
+    """A copy of the matching files' lines, counted by the tasks that read them.
+
+    The counts have to be written down, because Spark may cut the files differently the next time it
+    scans them. This is the only copy that a load makes before its tables.
+    """
+    path, text, slot = F.col("_metadata.file_path"), F.col("value"), F.monotonically_increasing_id
     # Spark applies a filter on the path to its file listing, so other files are never opened.
-    return scan.where(path.rlike(path_pattern(service.name, months))).select(
+    scan = spark.read.text(paths, recursiveFileLookup=True).where(path.rlike(pattern))
+    counted = scan.select(
         path.alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+        text.alias("line_text"),
+    )
+    slots = {"slot": slot(), "filled_slot": F.when(F.col("line_text") != "", slot())}
+    try:
+        return materialize(counted.withColumns(slots))
+    except (Py4JJavaError, PySparkException):
+        # Only a failed scan pays for testing the files, each of which it would unpack twice.
+        damaged = materialize(damaged_files(list_files(spark.read, paths, pattern)))
+        if not (skipped := [row.path for row in damaged.collect()]):
+            raise
+    sound = counted.where(~F.col("path").isin(skipped)).withColumns(slots)
+    marks = damaged.withColumns({"split_start": F.lit(0), "slot": F.lit(0)})
+    return materialize(sound.unionByName(marks, allowMissingColumns=True))
+
+
+def _numbered(text: DataFrame, oldest_first: bool) -> DataFrame:
+    """Number the files and lines of :func:`_stored_text` without shuffling the text."""
+    line_id = F.col("slot") + F.col("shift")
+    return lookup_join(text, _split_offsets(text, oldest_first), _SPLIT).select(
+        "file_id",
+        "location",
+        "filename",
+        line_id.alias("line_id"),
+        "line_text",
+        ((line_id == 1) & F.col("line_text").isNotNull()).alias("is_header"),
+        (F.col("filled_slot") + F.col("filled_shift")).alias("filled_id"),
     )
 
 
-def _split_offsets(pinned: DataFrame, oldest_first: bool) -> DataFrame:
-    """For each split, its file and the shift that turns its slots into line numbers.
+def _split_offsets(text: DataFrame, oldest_first: bool) -> DataFrame:
+    """For each split, its file and the shifts that turn its slots into line numbers.
 
-    This gathers one row per split, which is no more than Spark itself held to plan the scan.
+    The windows see one row per split, which is no more than Spark itself held to plan the scan.
     """
-    counted = pinned.groupBy(*_SPLIT).agg(F.min("slot").alias("first_slot"), key_weight())
-    splits = counted.toArrow().to_pandas()
-    splits[["location", "filename"]] = splits["path"].str.extract(path_pattern())
-    splits = splits.sort_values([*(["filename"] if oldest_first else []), "location", *_SPLIT])
-    files = splits.groupby("location", sort=False)
-    splits["file_id"] = files.ngroup()
-    splits["shift"] = files[WEIGHT].cumsum() - splits[WEIGHT] - splits.pop("first_slot") + 1
-    schema = (
-        f"path string, split_start long, {WEIGHT} long, "
-        "location string, filename string, file_id long, shift long"
+    splits = text.groupBy(*_SPLIT).agg(
+        F.regexp_extract("path", path_pattern(), 1).alias("location"),
+        F.regexp_extract("path", path_pattern(), 2).alias("filename"),
+        key_weight(),
+        F.count("filled_slot").alias("filled"),
+        F.max("slot").alias("last"),
+        F.max("filled_slot").alias("last_filled"),
+    )
+    by_arrival = Window.orderBy(*(["filename"] if oldest_first else []), "location")
+    so_far = Window.partitionBy("location").orderBy(*_SPLIT)
+    offsets = splits.select(
+        *_SPLIT,
+        "location",
+        "filename",
+        WEIGHT,
+        (F.dense_rank().over(by_arrival) - 1).cast("long").alias("file_id"),
+        (F.sum(WEIGHT).over(so_far) - F.col("last")).alias("shift"),
+        (F.sum("filled").over(so_far) - F.col("last_filled")).alias("filled_shift"),
     )
-    return pinned.sparkSession.createDataFrame(pa.table(splits.reset_index(drop=True)), schema)
+    return materialize(offsets)

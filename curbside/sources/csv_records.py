@@ -1,6 +1,6 @@
 """From lines of CSV to typed records. A file with one bad line is refused whole."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,13 +12,15 @@ from curbside.functions.csv_fields import (
     whole_number,
 )
 from curbside.functions.text import null_if_missing
-from curbside.operators.joins import broadcast_if_small
+from curbside.operators.joins import WEIGHT, broadcast_if_small, key_weight, lookup_join
 from curbside.operators.projection import with_column_once
 from curbside.workspace import materialize
 
 TOO_FEW_FIELDS = "too_few_fields"
 TOO_MANY_FIELDS = "too_many_fields"
 BAD_VALUE = "bad_value"
+UNREADABLE = "unreadable"
+ROW_INDEX = "row_index"
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def with_fields(lines: DataFrame) -> DataFrame:
 def suspect_lines(lines: DataFrame, schema: T.StructType, allow_surplus: bool = False) -> DataFrame:
     """The data lines that the quick test cannot clear, with their ``fields``."""
     cleared = is_plainly_sound(F.col("line_text"), schema, allow_surplus)
-    return with_fields(data_lines(lines).where(~cleared))
+    return with_fields(data_lines(lines).where(F.isnull("line_text") | ~cleared))
 
 
 def first_unsound_column(fields: Column, schema: T.StructType) -> Column:
@@ -93,40 +95,55 @@ def parse_by_position(
 
 
 def parse_by_name(lines: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """The records of the accepted files, with ``file_id`` and ``line_id``, and the refused files.
+    """The records of an inbox's accepted files, numbered by ``row_index``, and the refused files.
 
     Each file's header says where its columns are, in any case and order. Unknown columns are left
     out, and absent ones and missing marks are null. Empty lines are skipped, short lines padded,
-    and ``1.0`` is an integer. A surplus field or an unsound value refuses a file.
+    and ``1.0`` is an integer. A surplus field or an unsound value refuses a file. Only rows that
+    stand for whole files are shuffled or stored.
     """
-    bound = filled_lines(lines).join(broadcast_if_small(_bindings(lines, schema)), "file_id")
-    texts = F.transform("positions", lambda at: null_if_missing(F.get("fields", at)))
-    ordered = with_column_once(with_fields(bound), "texts", texts)
+    files = _bindings(lines, schema)
+    in_declared_order = F.col("positions") == F.lit(list(range(len(schema))))
+    cleared = in_declared_order & is_plainly_sound(F.col("line_text"), schema)
+    unclear = F.isnull("line_text") | ((F.col("line_text") != "") & ~cleared)
+    suspects = lookup_join(data_lines(lines), files, ["file_id"]).where(unclear)
 
-    values, failures = {}, []
-    for position, column in enumerate(schema):
-        text = F.col("texts")[position]
-        values[column.name] = _lenient_value(text, column.dataType)
-        failures.append(F.when(text.isNotNull() & F.isnull(column.name), column.name))
     too_many = F.when(F.size("fields") > F.col("header_width"), TOO_MANY_FIELDS)
-    checked = _with_reason(ordered.withColumns(values), too_many, F.coalesce(*failures))
+    failures = [
+        F.when(F.col("texts")[position].isNotNull() & F.isnull(name), name)
+        for position, name in enumerate(schema.names)
+    ]
+    checked = _with_reason(_with_values(suspects, schema), too_many, F.coalesce(*failures))
+    refused = refused_files(checked.where(F.col("reason").isNotNull()))
 
-    source = ["file_id", "location", "filename", "line_id", "reason", "bad_column"]
-    parsed = materialize(checked.select(*source, *schema.names))
-    refused = refused_files(parsed.where(F.col("reason").isNotNull()))
-    return without_files(parsed, refused).select("file_id", "line_id", *schema.names), refused
+    records_so_far = F.sum(WEIGHT).over(Window.orderBy("file_id"))
+    accepted = without_files(files, refused).withColumn("shift", records_so_far - F.col("last") - 1)
+    bound = lookup_join(filled_lines(lines), materialize(accepted), ["file_id"])
+    row_index = (F.col("filled_id") + F.col("shift")).alias(ROW_INDEX)
+    return _with_values(bound, schema).select(row_index, *schema.names), refused
 
 
 def _bindings(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Per file, its header's width and the position of each column, -1 if it is absent."""
-    names = F.transform(split_fields(F.col("line_text")), lambda name: F.lower(name))
-    positions = F.array(*[F.array_position("names", name).cast("int") - 1 for name in schema.names])
-    headers = lines.where("is_header").withColumn("names", names)
-    return materialize(
-        headers.select(
-            "file_id", F.size("names").alias("header_width"), positions.alias("positions")
-        )
+    """Per file: its records, its header's width, and each column's position or else -1."""
+    files = lines.groupBy("file_id").agg(
+        F.get(F.collect_list(F.when(F.col("is_header"), F.col("line_text"))), 0).alias("header"),
+        F.max("filled_id").alias("last"),
+        key_weight(F.when(~F.col("is_header"), F.col("filled_id"))),
     )
+    names = F.transform(split_fields(F.col("header")), lambda name: F.lower(name))
+    positions = F.array(*[F.array_position("names", name).cast("int") - 1 for name in schema.names])
+    bound = {"header_width": F.size("names"), "positions": positions}
+    return materialize(files.withColumn("names", names).withColumns(bound).drop("header", "names"))
+
+
+def _with_values(bound: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add the ``texts`` at the file's ``positions``, and each as its column or else null."""
+    texts = F.transform("positions", lambda at: null_if_missing(F.get("fields", at)))
+    values = {
+        column.name: _lenient_value(F.col("texts")[position], column.dataType)
+        for position, column in enumerate(schema)
+    }
+    return with_column_once(with_fields(bound), "texts", texts).withColumns(values)
 
 
 def _lenient_value(text: Column, data_type: T.DataType) -> Column:
@@ -139,4 +156,5 @@ def _with_reason(lines: DataFrame, wrong_count: Column, unsound_column: Column)
     """Add ``reason`` and ``bad_column``. Values only matter in a line of the right length."""
     checked = with_column_once(lines, "bad_column", F.when(wrong_count.isNull(), unsound_column))
     bad_value = F.when(F.col("bad_column").isNotNull(), BAD_VALUE)
-    return checked.withColumn("reason", F.coalesce(wrong_count, bad_value))
+    unreadable = F.when(F.isnull("line_text"), UNREADABLE)
+    return checked.withColumn("reason", F.coalesce(unreadable, wrong_count, bad_value))

@@ -55,14 +55,18 @@ def fetch_and_land(files: DataFrame, landing: str) -> DataFrame:
     ``corrupt`` for bad gzip, or ``failed`` for a transfer worth trying again.
 
     Each uri has a path of its own, and a file appears there only when it is complete. So a second
-    run, or a retried task, leaves the same files.
+    run, or a retried task, leaves the same files. With an integer ``object_id`` that ascends by
+    request, the paths sort in that order, which makes ``landing`` an inbox in order of arrival.
     """
     spark = files.sparkSession
+    if "object_id" not in files.columns:
+        files = files.withColumn("object_id", F.lit(0))
     if "payload" in files.columns:
-        work = files.select("uri", "payload")
+        work = files.select("uri", "object_id", "payload")
     else:
         # A list of uris is tiny, so it is spread by hand to download in parallel.
-        work = files.select("uri").distinct().repartition(spark.sparkContext.defaultParallelism)
+        requests = files.groupBy("uri").agg(F.max("object_id").alias("object_id"))
+        work = requests.repartition(spark.sparkContext.defaultParallelism)
     filesystem, root = task_filesystem(spark, landing)
     zone = _LandingZone(landing.rstrip("/"), filesystem, root, f"{root}/_{uuid.uuid4().hex}")
     filesystem.create_dir(zone.unfinished)
@@ -77,7 +81,7 @@ def fetch_documents(files: DataFrame, landing: str) -> DataFrame:
     """Land ``files`` and return those that have content as documents, each under its ``uri``."""
     landed = fetch_and_land(files, landing).where(F.col("status") == LANDED)
     texts = read_documents(files.sparkSession, landing).select(
-        F.regexp_extract("uri", r"/(\w{64})-[^/]*$", 1).alias("uri_hash"), "fetched_at", "body"
+        F.regexp_extract("uri", r"/\d+-(\w+)-[^/]*$", 1).alias("uri_hash"), "fetched_at", "body"
     )
     return landed.join(texts, F.sha2("uri", 256) == F.col("uri_hash")).select(
         F.xxhash64("uri").alias("doc_id"), "uri", "fetched_at", "body"
@@ -126,10 +130,11 @@ class _LandingZone:
         except _NotLanded as refusal:
             return {**outcome, "status": str(refusal)}
 
-        # The uri's hash keeps equal names apart, and spreads the files over a few folders.
-        uri_hash = hashlib.sha256(uri.encode()).hexdigest()
-        path = f"{uri_hash[0]}/{uri_hash}-{quote(filename, safe='')[-MAX_NAME_LENGTH:]}"
-        self.filesystem.create_dir(f"{self.root}/{uri_hash[0]}")
+        # Shifted and padded, ids of either sign sort as text. The hash keeps equal names apart.
+        arrival = f"{(request.get('object_id') or 0) + 2**63:020d}"
+        folder, uri_hash = arrival[:-3], hashlib.sha256(uri.encode()).hexdigest()
+        path = f"{folder}/{arrival[-3:]}-{uri_hash}-{quote(filename, safe='')[-MAX_NAME_LENGTH:]}"
+        self.filesystem.create_dir(f"{self.root}/{folder}")
         self.filesystem.move(draft, f"{self.root}/{path}")
         return {
             **outcome,

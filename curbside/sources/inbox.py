@@ -1,4 +1,4 @@
-"""Finding monthly files in an inbox. Only the listing is read here.
+"""Finding monthly files in an inbox.
 
 An inbox holds files named ``<service>_tripdata_<yyyy>-<MM>`` with the ending ``.csv``, ``.csv.gz``
 or ``.parquet``, at any depth. Their paths sort in order of arrival, so a month that is sent again
@@ -6,13 +6,19 @@ gets a later subfolder or a prefix such as ``2-``. A very large file may be a fo
 whose parts in name order make it up; that also lets several tasks unpack it.
 """
 
-import re
+import gzip
+import zlib
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from curbside.periods import Month
 from curbside.schemas import Service
+from curbside.workspace import filesystem_of
 
 ANY_SERVICE = "[a-z]+"
 ANY_MONTH = r"\d{4}-\d\d"
@@ -22,22 +28,45 @@ def path_pattern(
     service: str = ANY_SERVICE, months: str = ANY_MONTH, extension: str = "csv"
 ) -> str:
     """Matches the path of a file or of one of its parts; captures its location and its name."""
-    return rf"^(.*\b({service}_tripdata_(?:{months})\.{extension})(?:\.gz)?)(?:/[^/]+)?$"
+    return rf"^(.*(?:\b|%20)({service}_tripdata_(?:{months})\.{extension})(?:\.gz)?)(?:/[^/]+)?$"
 
 
-def delivered_months(spark: SparkSession, inbox: str, service: Service) -> set[Month]:
-    """The months for which ``inbox`` holds a CSV file of ``service``."""
-    return {service.month_of(name) for _, name in _files(spark, inbox, path_pattern(service.name))}
+def list_files(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], pattern: str
+) -> DataFrame:
+    """The ``path``, as a URI, of each file under ``paths`` that matches. No file is opened."""
+    files = reader.load(paths, "binaryFile", recursiveFileLookup=True)
+    listed = files.select(F.col("_metadata.file_path").alias("path"))
+    return listed.where(F.col("path").rlike(pattern))
 
 
 def latest_parquet_file(spark: SparkSession, inbox: str, service: Service, month: Month) -> str:
     """Where the month's last Parquet file lies. A month without a file is an error."""
-    files = _files(spark, inbox, path_pattern(service.name, str(month), "parquet"))
-    if not files:
+    pattern = path_pattern(service.name, str(month), "parquet")
+    location = F.regexp_extract("path", pattern, 1)
+    latest = list_files(spark.read, inbox, pattern).agg(F.max(location)).first()[0]
+    if latest is None:
         raise FileNotFoundError(f"There is no {service.filename(month, 'parquet')} under {inbox}")
-    return unquote(max(location for location, _ in files))
+    return unquote(latest)
 
 
-def _files(spark: SparkSession, inbox: str, pattern: str) -> set[tuple[str, str]]:
-    paths = spark.read.text(inbox, recursiveFileLookup=True).inputFiles()
-    return {found.groups() for path in paths if (found := re.match(pattern, path))}
+def damaged_files(files: DataFrame) -> DataFrame:
+    """The listed gzip files that cannot be unpacked to their end. A storage error still fails."""
+
+    @F.arrow_udf("boolean")
+    def are_damaged(paths: pa.Array) -> pa.Array:
+        return pa.array([_is_damaged(path) for path in paths.to_pylist()], pa.bool_())
+
+    return files.where(F.col("path").endswith(".gz")).where(are_damaged("path"))
+
+
+def _is_damaged(uri: str) -> bool:
+    filesystem, path = filesystem_of(uri)
+    with filesystem.open_input_stream(path, compression=None) as packed:
+        try:
+            unpacked = gzip.GzipFile(fileobj=packed, mode="rb")
+            while unpacked.read(1 << 20):
+                pass
+        except (gzip.BadGzipFile, EOFError, zlib.error):
+            return True
+    return False

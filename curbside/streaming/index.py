@@ -1,77 +1,88 @@
 """An embedding index that follows its documents without being rebuilt."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from curbside.operators.pruning import among_values_of
+from curbside.operators.joins import broadcast_if_small
+from curbside.operators.ranking import latest_per_key
 from curbside.retrieval.index import INDEX_COLUMNS, VERSION, current_documents, embedded_passages
 from curbside.retrieval.models import HASHED_TOKENS, EmbeddingModel
-from curbside.sinks.partitions import RewritableTable
-from curbside.sinks.tables import read_table
+from curbside.sinks.leases import confirm_leases, sole_writer
+from curbside.sinks.tables import append_rows, create_table, read_table, replace_table
 from curbside.streaming.runs import catch_up
-from curbside.workspace import materialize
+from curbside.workspace import materialize, working_files
+
+LOAD = "load_id"
 
 
 @dataclass(frozen=True)
 class LiveIndex:
-    """The passages of each uri's latest version, in ``buckets`` partitions by hash of the uri.
-
-    A batch embeds only its newer documents and rewrites only their buckets. Choose enough buckets
-    for one to stay under a gigabyte; the number is fixed for the life of the table.
+    """The passages of each uri's latest version, in two tables that batches only append to.
 
-    Besides its passages, each uri has one row without a passage that records its version. So an
-    emptied document is remembered, and an older version that arrives late changes nothing.
+    ``table`` holds the passages of every load, and ``<table>_versions`` says which load holds which
+    version of a uri. A version is listed only once all its passages are stored, so a stop leaves
+    none half visible. An emptied document is a version without passages; an older version that
+    arrives after it changes nothing. :meth:`compact` drops what is no longer read.
     """
 
     table: str
     model: EmbeddingModel = HASHED_TOKENS
-    buckets: int = 16
 
     def start(self, documents: DataFrame, checkpoint: str) -> StreamingQuery:
-        self._target.create(documents.sparkSession, self._schema(documents))
+        for table, rows in self._rows_by_table(documents).items():
+            create_table(documents.sparkSession, table, rows.schema)
         return catch_up(documents, checkpoint, lambda batch, _: self.apply(batch))
 
     def passages(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.table).dropna(subset="passage_no").select(*INDEX_COLUMNS)
+        return self._live_passages(spark).select(*INDEX_COLUMNS)
 
+    @working_files()
     def apply(self, documents: DataFrame) -> None:
-        """Replace the passages of every uri for which ``documents`` has a newer version."""
-        with self._target.writing(documents.sparkSession, self._schema(documents)) as stored:
-            newer = materialize(self._bucketed(_newer_than(stored, current_documents(documents))))
+        """Embed and append the documents that are newer than what the index has of their uri."""
+        spark, arrived = documents.sparkSession, materialize(current_documents(documents))
+        with sole_writer(spark, self.table):
+            for table, rows in self._rows_by_table(arrived).items():
+                create_table(spark, table, rows.schema)
+            newer = materialize(_newer_than(read_table(spark, self._versions), arrived))
             if newer.isEmpty():
                 return
-            touched = stored.where(among_values_of(newer, F.col(self._bucket)))
-            others = touched.join(newer.select("uri"), "uri", "left_anti")
-            self._target.replace_partitions(self._rows_of(newer).unionByName(others))
+            for table, rows in self._rows_by_table(newer).items():
+                confirm_leases()
+                append_rows(rows, table)
 
-    @property
-    def _bucket(self) -> str:
-        """The name holds the count, so a table with another count fails the schema check."""
-        return f"bucket_of_{self.buckets}"
+    def compact(self, spark: SparkSession) -> None:
+        """Rewrite both tables without replaced versions and without what stopped loads left."""
+        with sole_writer(spark, self.table):
+            replace_table(self._live_passages(spark).select(*INDEX_COLUMNS, LOAD), self.table)
+            replace_table(self._latest_versions(spark), self._versions)
 
     @property
-    def _target(self) -> RewritableTable:
-        return RewritableTable(self.table, self._bucket)
+    def _versions(self) -> str:
+        return f"{self.table}_versions"
 
-    def _schema(self, documents: DataFrame) -> T.StructType:
-        return self._rows_of(self._bucketed(documents)).schema
+    def _latest_versions(self, spark: SparkSession) -> DataFrame:
+        return latest_per_key(read_table(spark, self._versions), ["uri"], VERSION)
 
-    def _bucketed(self, documents: DataFrame) -> DataFrame:
-        return documents.withColumn(self._bucket, F.pmod(F.xxhash64("uri"), F.lit(self.buckets)))
+    def _live_passages(self, spark: SparkSession) -> DataFrame:
+        latest = self._latest_versions(spark)
+        return read_table(spark, self.table).join(latest, ["uri", LOAD], "left_semi")
 
-    def _rows_of(self, documents: DataFrame) -> DataFrame:
-        rows = embedded_passages(documents, self.model).unionByName(
-            documents.drop("body"), allowMissingColumns=True
-        )
-        return rows.select(*INDEX_COLUMNS, "fetched_at", self._bucket)
+    def _rows_by_table(self, documents: DataFrame) -> dict[str, DataFrame]:
+        """What a new load adds to each table, in the order in which it has to be written."""
+        load = documents.withColumn(LOAD, F.lit(uuid.uuid4().hex))
+        return {
+            self.table: embedded_passages(load, self.model).select(*INDEX_COLUMNS, LOAD),
+            self._versions: load.select("uri", *VERSION, LOAD),
+        }
 
 
-def _newer_than(stored: DataFrame, documents: DataFrame) -> DataFrame:
+def _newer_than(versions: DataFrame, documents: DataFrame) -> DataFrame:
     version = F.struct(*VERSION)
-    held = stored.where(F.isnull("passage_no")).select("uri", version.alias("held"))
+    known = versions.join(broadcast_if_small(documents.select("uri")), "uri", "left_semi")
+    held = known.groupBy("uri").agg(F.max(version).alias("held"))
     is_newer = F.isnull("held") | (version > F.col("held"))
     return documents.join(held, "uri", "left").where(is_newer).drop("held")

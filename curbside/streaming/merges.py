@@ -12,14 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from curbside.plans.load_report import LoadReport
 from curbside.plans.merge import stage_and_merge
 from curbside.plans.trip_table import TripTable
-from curbside.sources.csv_lines import number_lines, stream_text
+from curbside.sources.csv_lines import read_listed_lines, stream_files
 from curbside.streaming.runs import catch_up
-from curbside.workspace import materialize
+from curbside.workspace import materialize, working_files
 
 
 def merge_arriving_records(records: DataFrame, table: TripTable, checkpoint: str) -> StreamingQuery:
     """Merge a stream of typed records with a ``filename``, oldest file first."""
 
+    @working_files()
     def merge(batch: DataFrame, _batch_id: int) -> None:
         # The merge reads its input several times, and a micro-batch cannot prune columns.
         LoadReport({table.name: table.merge(materialize(table.keyed(batch)))}).logged()
@@ -41,10 +42,11 @@ def merge_arriving_csv(
     The files of one run go in order of arrival or, with ``oldest_first``, by month.
     """
 
+    @working_files()
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        report = stage_and_merge(number_lines(batch, oldest_first), table)
+        report = stage_and_merge(read_listed_lines(batch, oldest_first), table)
         if on_report:
             on_report(report)
 
     table.create(spark)
-    return catch_up(stream_text(spark, inbox, table.service), checkpoint, merge)
+    return catch_up(stream_files(spark, inbox, table.service), checkpoint, merge)

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbside.functions.money import exact_sum
-from curbside.functions.times import day_of
+from curbside.functions.times import day_of, month_of
 from curbside.operators.joins import broadcast_if_small
-from curbside.operators.pruning import among_values_of
+from curbside.operators.pruning import covering_filter
 from curbside.operators.zones import PICKUP, join_zones
 from curbside.schemas import Service
 from curbside.sinks.partitions import DYNAMIC_OVERWRITE
-from curbside.sinks.tables import create_table, overwrite_rows, read_table
+from curbside.sinks.tables import clustered, create_table, overwrite_rows, read_table
 from curbside.sources.datasets import TRIP_IDENTITY
 from curbside.streaming.runs import catch_up
 
+PICKUP_MONTH = "pickup_month"
+
 
 def keep_totals_current(totals: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregation whose groups are few, such as days or brands.
@@ -45,8 +47,9 @@ class YearlyTripCounts:
     """Keeps ``table`` at the records and distinct trips per service and pickup year.
 
     A repeat can come years later, so every trip must be remembered for good. That is too much for
-    streaming state. ``<table>_seen`` lists the distinct trips of each batch, and
-    ``<table>_batches`` what each batch added. A batch only replaces its own part of either.
+    streaming state. ``<table>_seen`` lists the distinct trips of each batch by pickup month, and
+    ``<table>_batches`` what each batch added. A batch only replaces its own part of either, and of
+    the earlier trips it reads only the months that it has itself.
     """
 
     table: str
@@ -57,17 +60,26 @@ class YearlyTripCounts:
         arriving = all_trips.select("service", *TRIP_IDENTITY)
         trips = _distinct_trips(arriving, arriving)
         create_table(spark, self.table, _by_year(trips).schema)
-        for table, rows in {self._seen: trips, self._batches: _by_year(trips)}.items():
+        for table, rows, by in (
+            (self._seen, trips, [PICKUP_MONTH, "batch_id"]),
+            (self._batches, _by_year(trips), ["batch_id"]),
+        ):
             schema = _of_batch(rows, 0).schema
-            create_table(spark, table, schema, partition_by=["batch_id"], options=DYNAMIC_OVERWRITE)
+            create_table(spark, table, schema, partition_by=by, options=DYNAMIC_OVERWRITE)
         return catch_up(arriving, checkpoint, self._add_batch)
 
+    def seen_before(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The trips of earlier batches in the pickup months of ``batch``."""
+        earlier = read_table(batch.sparkSession, self._seen).where(F.col("batch_id") < batch_id)
+        if batch_id == 0:
+            return earlier
+        own_months = covering_filter(batch, month_of("pickup_datetime"))
+        return earlier.where(own_months(F.col(PICKUP_MONTH)))
+
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark, brought_by = batch.sparkSession, F.col("batch_id")
-        earlier = read_table(spark, self._seen).where(brought_by < batch_id)
-        if batch_id > 0:
-            earlier = earlier.where(among_values_of(batch, day_of("pickup_datetime")))
-        overwrite_rows(_of_batch(_distinct_trips(batch, earlier), batch_id), self._seen)
+        trips = _distinct_trips(batch, self.seen_before(batch, batch_id))
+        overwrite_rows(_of_batch(clustered(trips, [PICKUP_MONTH]), batch_id), self._seen)
 
         added = _by_year(read_table(spark, self._seen).where(brought_by == batch_id))
         overwrite_rows(_of_batch(added, batch_id), self._batches)
@@ -93,6 +105,7 @@ def _distinct_trips(batch: DataFrame, earlier: DataFrame) -> DataFrame:
         .groupBy(*batch.columns)
         .agg(F.count_if("arrived").alias("records"), F.bool_and("arrived").alias("is_new"))
         .where(F.col("records") > 0)
+        .withColumn(PICKUP_MONTH, month_of("pickup_datetime"))
     )
 
 

@@ -102,7 +102,11 @@ def qualified(spark: SparkSession, folder: str) -> str:
 
 def task_filesystem(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
     """The file system and path by which Python code in tasks reaches ``folder``."""
-    return FileSystem.from_uri(qualified(spark, folder).replace("s3a://", "s3://", 1))
+    return filesystem_of(qualified(spark, folder))
+
+
+def filesystem_of(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 def hadoop_path(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:

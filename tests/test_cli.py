@@ -28,6 +28,27 @@ def test_fetched_files_are_merged_and_a_refusal_shows_in_the_exit_status(
     assert read_table(spark, f"{namespace}.yellow_tripdata").count() == 1
 
 
+def test_every_refused_file_is_kept_in_a_table(spark, namespace, tmp_path):
+    for arrival in range(25):
+        deliver(tmp_path, f"{arrival}/yellow_tripdata_2020-01.csv", csv_header(), "made up,short")
+    assert run("merge", tmp_path, "yellow", "2020-01", "--namespace", namespace) == FILES_LEFT_OUT
+    assert read_table(spark, f"{namespace}.yellow_tripdata_refusals").count() == 25
+
+
+def test_a_month_is_loaded_by_its_base_uri(spark, namespace, tmp_path):
+    deliver(tmp_path, "yellow/yellow_tripdata_2019-01.csv.gz", csv_header(), csv_line())
+    assert run("load", tmp_path.as_uri(), "--namespace", namespace) == 0
+    assert run("load", tmp_path.as_uri(), "--namespace", namespace, "--service", "green") == 1
+    assert read_table(spark, f"{namespace}.yellow_tripdata").count() == 1
+
+
+def test_a_fare_of_30_digits_fails_only_the_tolerant_load(spark, namespace, tmp_path):
+    deliver(tmp_path, "yellow_tripdata_2020-01.csv", csv_header(), csv_line(fare_amount="9" * 30))
+    assert run("check-csv", tmp_path, "yellow", "validation", "--table", f"{namespace}.ok") == 0
+    checked = read_table(spark, f"{namespace}.ok")
+    assert_rows(checked.select("strict_ok", "tolerant_ok"), [(True, False)])
+
+
 def test_chosen_months_are_checked_without_being_loaded(spark, namespace, tmp_path):
     for month in ("2020-01", "2020-02"):
         deliver(tmp_path, f"yellow_tripdata_{month}.csv", csv_header(), csv_line() + ",")

@@ -4,9 +4,11 @@ import pytest
 
 from curbside.plans import ingest
 from curbside.plans.sql import csv_month_by_name
-from curbside.schemas import YELLOW
+from curbside.schemas import PUBLISHED_TYPES, YELLOW
 from curbside.sinks.database import Database
 from curbside.sinks.tables import read_table, replace_table
+from curbside.sources.csv_lines import read_lines
+from curbside.sources.csv_records import parse_by_name
 from tests.awkward_rows import CSV_FILES
 from tests.builders import csv_header, csv_line, deliver, trips
 from tests.support import assert_matches_sql, assert_rows, plan_of
@@ -49,6 +51,34 @@ def test_csv_month_binds_by_name_and_refuses_bad_files_whole(
     assert_matches_sql(stored, csv_month_by_name(YELLOW, MONTH_FILE), awkward_data)
 
 
+def test_records_are_numbered_across_splits_empty_lines_and_damaged_files(
+    spark, namespace, tmp_path, set_option
+):
+    set_option("spark.sql.files.maxPartitionBytes", "700")
+    set_option("spark.sql.files.openCostInBytes", "0")
+    lines = [str(no) + "\n" * (no % 3) for no in range(3000)]
+    deliver(tmp_path, f"1/{MONTH_FILE}", "vendorid", *lines[:1000])
+    deliver(tmp_path, f"2/{MONTH_FILE}.gz", "vendorid", *lines)
+    deliver(tmp_path, f"3/{MONTH_FILE}", "vendorid")
+    deliver(tmp_path, f"4/{MONTH_FILE}.gz", "vendorid", *lines[1000:])
+    cut_off = tmp_path / f"2/{MONTH_FILE}.gz"
+    cut_off.write_bytes(cut_off.read_bytes()[:-200])
+
+    report = ingest.ingest_csv_month(spark, str(tmp_path), f"{namespace}.yellow")
+
+    assert_rows(report.refused.select("file_id", "reason"), [(1, "unreadable")])
+    stored = read_table(spark, f"{namespace}.yellow").select("row_index", "vendorid")
+    assert_rows(stored, [(no, no) for no in range(3000)])
+
+
+def test_binding_by_name_shuffles_no_records(spark, tmp_path):
+    deliver(tmp_path, MONTH_FILE, csv_header(), csv_line())
+    lines = read_lines(spark, str(tmp_path), YELLOW)
+    records, _ = parse_by_name(lines, YELLOW.schema(PUBLISHED_TYPES))
+    assert ") Exchange" not in plan_of(records)
+    assert set(lines.inputFiles()) <= set(records.inputFiles())
+
+
 def test_a_missing_month_leaves_the_table_alone(spark, namespace, tmp_path):
     table = f"{namespace}.yellow"
     replace_table(spark.range(5), table)

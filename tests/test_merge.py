@@ -1,5 +1,5 @@
 import gzip
-import hashlib
+import re
 import shutil
 import zlib
 from concurrent.futures import ThreadPoolExecutor
@@ -8,27 +8,43 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from curbside.audits.row_keys import preview_merge
 from curbside.periods import Month, Period
 from curbside.plans import queries, sql
 from curbside.plans.backfill import backfill_csv, backfill_records
 from curbside.plans.corrections import corrected_amounts, upsert_corrections
-from curbside.plans.merge import merge_month_partitioned, merge_month_staged, stage_and_merge
+from curbside.plans.merge import (
+    BadDelivery,
+    load_month_from_host,
+    merge_month_partitioned,
+    merge_month_staged,
+    stage_and_merge,
+)
+from curbside.plans.retraction import retract_month
 from curbside.plans.trip_table import PARTITIONED, STAGED, TripTable
 from curbside.reports.history import count_stored_trips
 from curbside.schemas import GREEN, STRICT_TYPES, YELLOW
-from curbside.sinks.tables import append_rows, read_table
+from curbside.sinks import leases
+from curbside.sinks.partitions import RewritableTable
+from curbside.sinks.tables import read_table
 from curbside.sources.csv_lines import read_lines
 from curbside.sources.datasets import read_trips
 from curbside.sql import for_both_services, long_key
-from curbside.workspace import new_namespace
+from curbside.workspace import new_namespace, shared_folder
 from tests.awkward_rows import CSV_FILES
 from tests.builders import archive_rows, csv_header, csv_line, deliver, trips, write_datasets
-from tests.support import assert_matches_sql, assert_rows, duck, plan_of
+from tests.support import assert_matches_sql, assert_rows, duck, plan_of, rows_of
 
 JANUARY, FEBRUARY = "yellow_tripdata_2020-01.csv", "yellow_tripdata_2020-02.csv"
 
+MISDATED = [
+    {"pickup": f"{day} 10:00:00"}
+    for day in ("0001-01-01", "0201-01-15", "1582-10-10", "9999-12-31")
+]
+
 either_layout = pytest.mark.parametrize("layout", [STAGED, PARTITIONED], ids=lambda it: it.name)
 
 
@@ -87,7 +103,7 @@ def test_partitioned_months_leave_their_tables_and_store_by_pickup_day(spark, na
 
     month_table = f"{namespace}.yellow_tripdata_2020_02"
     assert_rows(spark.table(month_table).select(F.length("unique_row_id")), [(16,), (16,)])
-    assert spark.catalog.getTable(f"{month_table}_ext").tableType == "EXTERNAL"
+    assert spark.catalog.getTable(f"{month_table}_lines").tableType == "EXTERNAL"
     assert all(str(landing) in file for file in spark.table(f"{month_table}_ext").inputFiles())
 
     in_2020 = count_stored_trips(stored, Period.of_years(2020))
@@ -113,7 +129,7 @@ def test_a_merge_that_stopped_inside_a_key_is_completed(spark, namespace, layout
         )
     )
     begun = table.new_rows(batch).orderBy("tip_amount").limit(written)
-    append_rows(begun, table.name, partition_by=table.partition_by)
+    table.storage.append(begun)
 
     assert table.merge(batch) == 4 - written
     assert tips(spark, table) == [0, 1, 1, 2, 3]
@@ -179,7 +195,7 @@ def test_corrections_give_one_table_in_any_order_and_when_repeated(spark, namesp
     records, table = read_trips(spark, awkward_data, GREEN), f"{namespace}.corrected"
     february = F.col("filename") == GREEN.filename(Month(2020, 2))
     upsert_corrections(records.where(~february), GREEN, table)
-    other_months = {f for f in spark.table(table).inputFiles() if "trip_month=2020-01" not in f}
+    other_months = {f for f in spark.table(table).inputFiles() if "trip_day=2020-01" not in f}
     for _ in range(2):
         upsert_corrections(records.where(february), GREEN, table)
     assert other_months < set(read_table(spark, table).inputFiles())
@@ -190,14 +206,15 @@ def test_corrections_give_one_table_in_any_order_and_when_repeated(spark, namesp
 
 
 def test_downloaded_files_end_up_as_if_merged_one_by_one(spark, medium_data, tmp_path):
-    def merge_order(uri):
-        return uri.rpartition("/")[2], hashlib.sha256(uri.encode()).hexdigest()
-
-    served = "SELECT uri, payload FROM remote_files WHERE uri LIKE '%.csv.gz' ORDER BY object_id"
-    latest, files = dict(duck(medium_data).sql(served).fetchall()), []
-    for uri in sorted(latest, key=merge_order):
+    served = """
+        SELECT uri, payload FROM remote_files WHERE uri LIKE '%.csv.gz'
+        QUALIFY object_id = max(object_id) OVER (PARTITION BY uri)
+        ORDER BY split_part(uri, '/', -1), object_id
+    """
+    files = []
+    for uri, payload in duck(medium_data).sql(served).fetchall():
         with suppress(OSError, EOFError, zlib.error):
-            lines = gzip.decompress(latest[uri] or b"").decode().splitlines()
+            lines = gzip.decompress(payload or b"").decode().splitlines()
             files.append((uri.rpartition("/")[2].removesuffix(".gz"), lines))
     unpacked = write_datasets(tmp_path, trip_csv_lines=archive_rows(*files))
 
@@ -218,3 +235,130 @@ def test_any_number_of_surplus_fields_is_ignored(spark, namespace, tmp_path):
     merge_month_partitioned(spark, str(tmp_path), namespace, YELLOW, 2020, 1)
     backfill_csv(spark, str(tmp_path), table, Month(2020, 2), Month(2020, 2))
     assert tips(spark, table) == [1, 2]
+
+
+@either_layout
+def test_misdated_pickups_are_inserted_only_once(spark, namespace, layout):
+    table = TripTable(namespace, YELLOW, layout)
+    assert [table.merge(table.keyed(trips(spark, *MISDATED))) for _ in range(2)] == [4, 0]
+
+
+def test_misdated_pickups_are_previewed_and_corrected(spark, namespace):
+    resent = [{**trip, "file": "2020-02", "tip_amount": 2.0} for trip in MISDATED]
+    preview = preview_merge(trips(spark, *MISDATED, *resent), YELLOW)
+    assert_rows(preview.select("merge_action"), [("ignore",)] * 4)
+
+    for delivery in (MISDATED, resent):
+        upsert_corrections(trips(spark, *delivery), YELLOW, f"{namespace}.corrected")
+    assert_rows(read_table(spark, f"{namespace}.corrected").select("tip_amount"), [(2.0,)] * 4)
+
+
+@either_layout
+def test_a_merge_reads_only_the_partitions_of_its_own_keys(spark, namespace, layout):
+    table = TripTable(namespace, YELLOW, layout)
+    table.merge(table.keyed(trips(spark, {"pickup": "2019-06-01 00:00:00"})))
+    (june,) = spark.table(table.name).inputFiles()
+    Path(june.removeprefix("file:")).write_text("deliberately damaged, so that reading it fails")
+
+    batch = table.keyed(trips(spark, {}))
+    assert re.search(r"PartitionFilters: \[.*>= 2020-01-", plan_of(table.history_for(batch)))
+    assert [table.merge(batch) for _ in range(2)] == [1, 0]
+
+
+def test_a_writer_whose_lease_lapsed_writes_nothing(spark, namespace, monkeypatch):
+    table = TripTable(namespace, YELLOW, STAGED)
+    with pytest.raises(leases.LeaseLapsed), table.writing(spark):
+        monkeypatch.setattr(leases, "LEASE_SECONDS", 0)
+        table.merge(table.keyed(trips(spark, {})))
+    assert tips(spark, table) == []
+
+
+@pytest.mark.parametrize("hosts", ["ab", "ba"])
+def test_of_two_downloads_of_one_name_the_earlier_request_wins(spark, tmp_path, hosts):
+    def served(object_id, host, tip):
+        content = f"{csv_header()}\n{csv_line(tip_amount=tip)}\n".encode()
+        return object_id, f"https://{host}.invalid/{JANUARY}.gz", gzip.compress(content)
+
+    requests = [served(-3, hosts[0], tip=1), served(1000, hosts[1], tip=2)]
+    merged = queries.merge_downloaded_files(spark, write_datasets(tmp_path, remote_files=requests))
+    assert_rows(merged.select("tip_amount"), [(1.0,)])
+
+
+def test_a_month_is_loaded_from_its_host_and_leaves_no_working_files(spark, namespace, tmp_path):
+    def load(month):
+        return load_month_from_host(spark, tmp_path.as_uri(), namespace, YELLOW, 2020, month)
+
+    deliver(tmp_path, f"yellow/{JANUARY}.gz", csv_header(), csv_line(), csv_line())
+    # Two deliberately broken files, made up for this test.
+    deliver(tmp_path, f"yellow/{FEBRUARY}.gz", csv_header(), csv_line(vendorid=2), "2,cut")
+    (tmp_path / "yellow/yellow_tripdata_2020-03.csv.gz").write_text("an error page")
+    table, shared = TripTable(namespace, YELLOW, STAGED), Path(shared_folder(spark))
+    folders_before = set(shared.iterdir())
+
+    assert [load(1).inserted[table.name] for _ in range(2)] == [2, 0]
+    for month, problem in {2: "too_few_fields", 3: "corrupt", 4: "missing"}.items():
+        with pytest.raises((BadDelivery, FileNotFoundError), match=problem):
+            load(month)
+    assert tips(spark, table) == [1, 1]
+    assert set(shared.iterdir()) == folders_before
+
+
+def test_a_month_without_records_gets_its_tables_too(spark, namespace, tmp_path):
+    month_table, landing = f"{namespace}.yellow_tripdata_2020_01", tmp_path / "landing zone"
+    for lines in ([], [csv_line()], []):
+        deliver(tmp_path, f"in/{JANUARY}", csv_header(), *lines)
+        merge_month_partitioned(spark, f"{tmp_path}/in", namespace, YELLOW, 2020, 1, str(landing))
+        for table in (month_table, f"{month_table}_lines", f"{month_table}_ext"):
+            assert read_table(spark, table).count() == len(lines)
+    assert len(list(landing.iterdir())) == 2
+
+
+@pytest.mark.parametrize(
+    "line", ["2,cut", csv_line(fare_amount="abc"), csv_line(pickup="2020-02-30 00:00:00")]
+)
+def test_reading_a_bad_line_through_the_months_view_fails(spark, namespace, tmp_path, line):
+    deliver(tmp_path, JANUARY, csv_header(), csv_line(), line)
+    assert merge_month_partitioned(spark, str(tmp_path), namespace, YELLOW, 2020, 1).has_refusals()
+    with pytest.raises(PySparkException, match="Not a sound line"):
+        spark.table(f"{namespace}.yellow_tripdata_2020_01_ext").select("vendorid").count()
+
+
+def test_a_new_late_trip_is_appended_and_a_correction_rewrites_only_its_day(spark, namespace):
+    def files_after(*changes):
+        upsert_corrections(trips(spark, *changes), YELLOW, f"{namespace}.corrected")
+        return set(read_table(spark, f"{namespace}.corrected").inputFiles())
+
+    first = files_after({}, {"pickup": "2020-01-16 08:00:00"})
+    second = files_after({"file": "2020-02", "vendorid": 2})
+    third = files_after({"file": "2020-03", "tip_amount": 5.0})
+
+    assert first < second
+    assert {Path(file).parent.name for file in second - third} == {"trip_day=2020-01-15"}
+    assert_rows(spark.table(f"{namespace}.corrected").select("tip_amount"), [(1,), (1,), (5,)])
+
+
+@either_layout
+def test_retracted_months_leave_the_table_as_if_they_never_came(
+    spark, namespace, layout, monkeypatch
+):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    def changes(month):
+        changed = retract_month(records, table, 2020, month)
+        return rows_of(changed.select("row_action", "tip_amount"))
+
+    resent = [{"file": f"2020-0{month}", "tip_amount": float(month)} for month in (1, 2, 3, 3, 4)]
+    alone = [{"pickup": time, "dropoff": time, "tip_amount": 7.0} for time in (None, "2001-01-01")]
+    records, table = trips(spark, *resent, *alone), TripTable(namespace, YELLOW, layout)
+    table.merge(table.keyed(records))
+
+    assert changes(2) == []
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(RewritableTable, "_swap", stop)
+        changes(1)
+    assert changes(1) == [("removed", 7), ("removed", 7)]
+    assert tips(spark, table) == [3, 3]
+    assert changes(3) == [("removed", 3), ("removed", 3), ("restored", 4)]
+    assert changes(3) == []
+    assert tips(spark, table) == [4]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from curbside.functions.keys import key_time_passes
 from curbside.operators import pruning
 from curbside.operators.pruning import among_values_of
 from curbside.schemas import GREEN
@@ -15,10 +16,11 @@ from curbside.sinks import leases, tables
 from curbside.sinks.database import Database
 from curbside.sinks.json_files import write_json_records
 from curbside.sinks.partitions import RewritableTable
-from curbside.workspace import materialize, shared_folder
+from curbside.sources.datasets import read_trips
+from curbside.workspace import materialize, shared_folder, stored_result, working_files
 from tests.awkward_rows import GREEN_MONTH
 from tests.builders import deliver, trips
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 
 def test_steps_are_written_to_the_sessions_shared_folder(spark):
@@ -26,6 +28,24 @@ def test_steps_are_written_to_the_sessions_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_stored_result_outlives_its_steps_but_not_its_callers_block(spark):
+    def exists(file):
+        return Path(file.removeprefix("file:")).exists()
+
+    @stored_result
+    def job():
+        step = materialize(spark.range(3))
+        steps.extend(step.inputFiles())
+        return step
+
+    steps = []
+    with working_files():
+        result = job().inputFiles()
+        assert all(map(exists, result))
+        assert not any(map(exists, steps))
+    assert not any(map(exists, result))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -44,8 +64,24 @@ def test_a_table_is_not_dropped_while_its_replacement_reads_from_it(spark, names
     table = f"{namespace}.numbers"
     stored = tables.store(spark.range(3), table)
     with pytest.raises(ValueError, match="read from it"):
-        tables.replace_table(stored.where("id > 0"), table)
-    assert stored.count() == 3
+        tables.replace_with_empty(stored, table)
+    assert_rows(tables.store(stored.where("id > 0"), table), [(1,), (2,)])
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark, namespace):
+    table = f"{namespace}.numbers"
+    tables.store(spark.range(3), table)
+    with pytest.raises(Exception, match="deliberate"):
+        tables.store(spark.range(9).where("if(id < 8, true, raise_error('deliberate'))"), table)
+    assert tables.read_table(spark, table).count() == 3
+    assert [known.name for known in spark.catalog.listTables(namespace)] == ["numbers"]
+
+
+def test_a_replacement_that_stopped_at_the_switch_is_finished_later(spark, namespace):
+    table = f"{namespace}.numbers"
+    tables.store(spark.range(3), f"{table}__replacement")
+    tables.create_table(spark, table, spark.range(0).schema)
+    assert tables.read_table(spark, table).count() == 3
 
 
 def test_appending_binds_by_name_and_keeps_repeats(spark, namespace):
@@ -89,11 +125,21 @@ def test_json_records_keep_their_nulls(spark, tmp_path):
     assert "".join(map(Path.read_text, folder.glob("*.json"))) == '{"a":"é","b":null}\n'
 
 
-def test_a_value_filter_keeps_everything_once_the_list_is_too_long(spark, monkeypatch):
+def test_a_value_filter_closes_the_smallest_gaps_once_there_are_too_many(spark, monkeypatch):
+    def passing():
+        wanted = among_values_of(spark.range(20).where("id IN (0, 2, 4, 10)"), value)
+        return [row.id for row in spark.range(20).where(wanted).collect()]
+
     value = F.nullif(F.col("id"), F.lit(0))
-    assert_rows(spark.range(5).where(among_values_of(spark.range(2), value)), [(0,), (1,)])
-    monkeypatch.setattr(pruning, "MAX_FILTER_VALUES", 1)
-    assert spark.range(5).where(among_values_of(spark.range(2), value)).count() == 5
+    assert passing() == [0, 2, 4, 10]
+    monkeypatch.setattr(pruning, "MAX_FILTER_RANGES", 2)
+    assert passing() == [0, 2, 3, 4, 10]
+
+
+def test_a_filter_on_key_days_reaches_the_parquet_scan(spark, small_data):
+    days = pruning.covering_filter(spark.range(1), F.lit("2020-01-15").cast("date"))
+    plan = plan_of(read_trips(spark, small_data, GREEN).where(key_time_passes(GREEN, days)))
+    assert "GreaterThanOrEqual(lpep_pickup_datetime,2020-01-15T00:00)" in plan
 
 
 def test_an_interrupted_partition_swap_is_finished_by_the_next_writer(

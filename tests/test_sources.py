@@ -10,11 +10,11 @@ from pyarrow.fs import LocalFileSystem
 from curbside.periods import Month
 from curbside.schemas import GREEN, YELLOW
 from curbside.sources import downloads
-from curbside.sources.csv_lines import read_lines, read_month_lines
+from curbside.sources.csv_lines import delivered_months, read_lines, read_month_lines
 from curbside.sources.csv_tables import read_text_csv, with_inferred_types
 from curbside.sources.documents import read_documents, read_json_records
 from curbside.sources.downloads import fetch_and_land, latest_responses
-from curbside.sources.inbox import delivered_months, latest_parquet_file
+from curbside.sources.inbox import latest_parquet_file
 from tests.awkward_rows import RESPONSES
 from tests.builders import deliver, frame
 from tests.support import assert_rows, rows_of
@@ -35,9 +35,10 @@ def test_lines_are_numbered_per_file_and_files_by_arrival(spark, tmp_path):
     deliver(inbox, "2/green_tripdata_2020-03.csv", "other service")
     deliver(inbox, f"2/{JANUARY}.tmp", "unfinished")
 
-    assert delivered_months(spark, str(inbox), YELLOW) == {Month(2020, 1), Month(2020, 2)}
+    lines = read_lines(spark, str(inbox), YELLOW)
+    assert delivered_months(lines, YELLOW) == {Month(2020, 1), Month(2020, 2)}
     assert_rows(
-        read_lines(spark, str(inbox), YELLOW).select(LINE),
+        lines.select(LINE),
         [
             (0, FEBRUARY, 1, "head", True),
             (0, FEBRUARY, 2, "", False),

@@ -1,5 +1,5 @@
 import os
-from pathlib import Path
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,15 +9,15 @@ from curbside.plans.trip_table import PARTITIONED, STAGED, TripTable
 from curbside.retrieval.models import EmbeddingModel
 from curbside.retrieval.sql import CURRENT_PASSAGES
 from curbside.schemas import GREEN, YELLOW
-from curbside.sinks.tables import read_table
-from curbside.sources.csv_lines import stream_text
+from curbside.sinks.tables import append_rows, read_table
+from curbside.sources.csv_lines import stream_files
 from curbside.sources.datasets import both_services, stream_dataset, stream_trips
 from curbside.sources.zones import read_zones
 from curbside.streaming import index, merges, queries, runs, sql, totals
 from curbside.streaming.runs import wait_for
 from tests.awkward_rows import DATASETS
 from tests.builders import at, csv_header, csv_line, deliver, frame, trip_records, write_datasets
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, plan_of
 
 
 @pytest.fixture
@@ -93,13 +93,15 @@ def test_a_refused_csv_file_does_not_stop_the_stream(
     )
     deliver(tmp_path, "2/green_tripdata_2020-01.csv.gz", header, csv_line(GREEN))
     deliver(tmp_path, "2/yellow_tripdata_2020-01.csv", csv_header(), csv_line())
+    packed = (tmp_path / "2/green_tripdata_2020-01.csv.gz").read_bytes()
+    (tmp_path / "0 [cut off] green_tripdata_2020-01.csv.gz").write_bytes(packed[:-12])
     wait_for(start())
     resent, new = csv_line(GREEN, tip_amount=8), csv_line(GREEN, vendorid=2, tip_amount=2)
     deliver(tmp_path, "3/green_tripdata_2020-02.csv", header, resent, new)
     run_with_a_crash(start)
 
     assert [report.inserted[table.name] for report in reports] == [1, 1, 0]
-    assert [report.refused.count() for report in reports] == [1, 0, 0]
+    assert [report.refused.count() for report in reports] == [2, 0, 0]
     assert_rows(table.trips(spark).select("tip_amount"), [(1,), (2,)])
 
 
@@ -107,15 +109,15 @@ def test_a_file_that_keeps_an_old_modification_time_is_not_skipped(spark, tmp_pa
     sizes = []
 
     def run():
-        text = stream_text(spark, str(tmp_path), YELLOW)
-        wait_for(runs.catch_up(text, checkpoint, lambda batch, _: sizes.append(batch.count())))
+        files = stream_files(spark, str(tmp_path), YELLOW)
+        wait_for(runs.catch_up(files, checkpoint, lambda batch, _: sizes.append(batch.count())))
 
     deliver(tmp_path, "yellow_tripdata_2020-02.csv", "head")
     run()
     deliver(tmp_path, "yellow_tripdata_2020-01.csv", "head", "late")
     os.utime(tmp_path / "yellow_tripdata_2020-01.csv", (0, 0))
     run()
-    assert sizes == [1, 2]
+    assert sizes == [1, 1]
 
 
 def test_daily_zone_totals_count_nothing_twice(
@@ -157,10 +159,26 @@ def test_yearly_counts_recognise_repeats_across_restarts(
     assert_matches_sql(read_table(spark, counts.table), sql.STREAM_YEARLY_TRIP_COUNTS, awkward_data)
 
 
+def test_yearly_counts_look_up_misdated_trips_in_their_own_months(
+    spark, namespace, tmp_path, checkpoint
+):
+    counts, dates = totals.YearlyTripCounts(f"{namespace}.years"), ("0001-01", "0201-01", "1582-10")
+    records = trip_records(*[{"pickup": f"{month}-10 10:00:00"} for month in (*dates, "9999-12")])
+    for _ in range(2):
+        folder = write_datasets(tmp_path, yellow_trips=records, green_trips=[])
+        yellow, green = (stream_trips(spark, folder, service) for service in (YELLOW, GREEN))
+        wait_for(counts.start(both_services(yellow, green), checkpoint))
+
+    expected = [("yellow", year, 2, 1) for year in (1, 201, 1582, 9999)]
+    assert_rows(read_table(spark, counts.table), expected)
+    batch = spark.sql("SELECT TIMESTAMP_NTZ '2020-01-15' AS pickup_datetime")
+    assert re.search(r"PartitionFilters: \[.*pickup_month", plan_of(counts.seen_before(batch, 2)))
+
+
 def test_the_live_index_ends_with_the_latest_versions(
     spark, namespace, checkpoint, awkward_data, in_two_deliveries
 ):
-    live = index.LiveIndex(f"{namespace}.index", buckets=3)
+    live = index.LiveIndex(f"{namespace}.index")
     in_two_deliveries(
         ["release_notes"],
         lambda folder: live.start(stream_dataset(spark, folder, "release_notes"), checkpoint),
@@ -171,14 +189,14 @@ def test_the_live_index_ends_with_the_latest_versions(
 def test_the_live_index_only_touches_revised_documents(spark, namespace):
     def apply(mark, *notes):
         model = EmbeddingModel(lambda texts: [[mark]] * len(texts))
-        live = index.LiveIndex(f"{namespace}.index", model, buckets=4)
+        live = index.LiveIndex(f"{namespace}.index", model)
         live.apply(frame(spark, "release_notes", notes))
         return live.passages(spark)
 
-    first = apply(1.0, *[(no, f"doc:{no}", at("2025-01-02"), "text") for no in range(12)])
-    files_before = set(first.inputFiles())
-    second = apply(2.0, (20, "doc:0", at("2025-01-03"), "revised"))
-    assert len({Path(file).parent for file in files_before - set(second.inputFiles())}) == 1
+    apply(1.0, *[(no, f"doc:{no}", at("2025-01-02"), "text") for no in range(12)])
+    files_before = set(read_table(spark, f"{namespace}.index").inputFiles())
+    apply(2.0, (20, "doc:0", at("2025-01-03"), "revised"))
+    assert files_before < set(read_table(spark, f"{namespace}.index").inputFiles())
 
     apply(3.0, (21, "doc:1", at("2025-01-05"), None))
     last = apply(4.0, (22, "doc:1", at("2025-01-04"), "older, but arrives later"))
@@ -186,11 +204,28 @@ def test_the_live_index_only_touches_revised_documents(spark, namespace):
     assert_rows(last.select("doc_id", "embedding"), [(20, [2.0]), *untouched])
 
 
-def test_the_number_of_buckets_cannot_change(spark, namespace):
-    no_documents = frame(spark, "release_notes", [])
-    index.LiveIndex(f"{namespace}.index", buckets=4).apply(no_documents)
-    with pytest.raises(ValueError, match="bucket_of_4"):
-        index.LiveIndex(f"{namespace}.index", buckets=8).apply(no_documents)
+def test_passages_of_a_stopped_load_are_never_read_and_are_compacted_away(
+    spark, namespace, monkeypatch
+):
+    def append_and_stop(rows, table):
+        append_rows(rows, table)
+        raise KeyboardInterrupt
+
+    live = index.LiveIndex(f"{namespace}.index")
+    old, new = (
+        frame(spark, "release_notes", [(no, "doc:0", at(f"2025-01-0{no}"), f"version {no}")])
+        for no in (1, 2)
+    )
+    live.apply(old)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(index, "append_rows", append_and_stop)
+        live.apply(new)
+    assert_rows(live.passages(spark).select("passage"), [("version 1",)])
+
+    live.apply(new)
+    live.compact(spark)
+    assert_rows(live.passages(spark).select("passage"), [("version 2",)])
+    assert read_table(spark, live.table).count() == 1
 
 
 def test_streamed_index_has_the_current_passages(spark, medium_data):
