@@ -1,8 +1,7 @@
 """k-means over a column of vectors.
 
 MLlib's version fails when its initialisation finds fewer distinct points than clusters, which a
-store full of repeats brings about, and it needs many passes. Here the centres start from a small
-sample, so that a few passes over all rows settle them.
+store full of repeats brings about. Here repeats are first reduced to one weighted point.
 """
 
 from collections.abc import Iterator
@@ -12,11 +11,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEED_POINTS_PER_CLUSTER = 64
+from curbside.workspace import materialize, working_files
+
+_SEED_DRAWS = 4
+_SEED_TRIES = 5
 _SEED_PASSES = 10
 _ROWS_PER_STEP = 2_048
+# A weight below this is rounding error: the point is a centre already.
+_NEGLIGIBLE = 1e-18
 
 
+@working_files()
 def k_means(
     rows: DataFrame,
     vector: str,
@@ -25,19 +30,25 @@ def k_means(
     max_passes: int = 20,
     tolerance: float = 1e-3,
 ) -> np.ndarray:
-    """Up to ``k`` centres, as the rows of a matrix. ``rows`` is stored and not empty.
+    """``k`` centres as the rows of a matrix, or one per distinct vector. ``rows`` is not empty.
 
-    In each pass, tasks add up their own rows per cluster, and only those sums are shuffled. The
+    Candidates are drawn from all rows, several times over, by their distance from those drawn
+    before (k-means||, Bahmani et al. 2012). In each pass, tasks then add up their own rows per
+    cluster, and only those sums are shuffled. A centre that loses all its rows is drawn anew. The
     passes stop once moving the centres lowers the squared error by less than ``tolerance`` of it.
     """
-    points, wanted = rows.select(vector), SEED_POINTS_PER_CLUSTER * k
-    sample = points.sample(min(1.0, wanted / points.count()), seed).limit(2 * wanted).toArrow()
-    centres = _seed_centres(as_matrix(sample[vector].combine_chunks()), k, seed)
+    points = materialize(rows.groupBy(F.col(vector).alias("point")).count())
+    candidates = _draw(points, None, 2 * k, seed)
+    for _ in range(_SEED_DRAWS - 1):
+        candidates = np.vstack([candidates, *_draw(points, candidates, 2 * k, seed)])
+    centres = _seed_centres(_totals_of_all(points, candidates), k, seed)
 
     for _ in range(max_passes):
         centres, gain = _moved(centres, _totals_of_all(points, centres))
-        if gain <= tolerance:
+        refill = _draw(points, centres, k - len(centres), seed) if len(centres) < k else []
+        if gain <= tolerance and not len(refill):
             break
+        centres = np.vstack([centres, *refill])
     return centres
 
 
@@ -66,11 +77,30 @@ def _assign(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(offsets - step @ centres.T).argmin(axis=1) for step in steps])
 
 
-def _totals(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points - centres[_assign(points, centres)]) ** 2).sum(axis=1)
+
+
+def _draw(points: DataFrame, centres: np.ndarray | None, wanted: int, seed: int) -> np.ndarray:
+    """Up to ``wanted`` different points, by count times squared distance to a centre."""
+
+    @F.arrow_udf("double")
+    def gap(vectors: pa.Array) -> pa.Array:
+        return pa.array(_gaps(as_matrix(vectors), centres))
+
+    weight = F.col("count") * (1 if centres is None else gap("point"))
+    # Each point arrives after an exponential time at the rate of its weight; the first ones win.
+    key = F.xxhash64(F.lit(seed), F.lit(0 if centres is None else len(centres)), "point")
+    speed = weight / -F.log((F.shiftrightunsigned(key, 12) + 0.5) / 2**52)
+    first = points.select("point", speed.alias("speed")).orderBy(F.desc("speed")).take(wanted)
+    return np.array([row.point for row in first if row.speed > _NEGLIGIBLE])
+
+
+def _totals(points: np.ndarray, counts: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """A row per cluster: its points' count, their squared error, then their coordinate sums."""
     clusters = _assign(points, centres)
     errors = ((points - centres[clusters]) ** 2).sum(axis=1)
-    columns = (np.ones(len(points)), errors, *points.T)
+    columns = (counts * values for values in (1, errors, *points.T))
     return np.column_stack([np.bincount(clusters, values, len(centres)) for values in columns])
 
 
@@ -82,18 +112,21 @@ def _moved(centres: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, float]:
     return means, (counts * (means - centres[used]) ** 2).sum() / max(errors.sum(), 1e-12)
 
 
-def _seed_centres(points: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """k-means++ on a sample, refined on that same sample."""
-    rng = np.random.default_rng(seed)
-    chosen = [rng.choice(points)]
-    gaps = ((points - chosen[0]) ** 2).sum(axis=1)
-    while len(chosen) < k and gaps.any():
-        chosen.append(rng.choice(points, p=gaps / gaps.sum()))
-        gaps = np.minimum(gaps, ((points - chosen[-1]) ** 2).sum(axis=1))
-    centres = np.array(chosen)
-    for _ in range(_SEED_PASSES):
-        centres, _ = _moved(centres, _totals(points, centres))
-    return centres
+def _seed_centres(totals: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """The best of a few runs of k-means++ on the means of the candidates' clusters."""
+    totals, rng, tries = totals[totals[:, 0] > 0], np.random.default_rng(seed), []
+    counts, points = totals[:, 0], totals[:, 2:] / totals[:, :1]
+    for _ in range(_SEED_TRIES):
+        chosen, gaps, chances = [], np.inf, counts
+        while len(chosen) < k and chances.any():
+            chosen.append(rng.choice(points, p=chances / chances.sum()))
+            gaps = np.minimum(gaps, ((points - chosen[-1]) ** 2).sum(axis=1))
+            chances = counts * gaps
+        centres = np.array(chosen)
+        for _ in range(_SEED_PASSES):
+            centres, _ = _moved(centres, _totals(points, counts, centres))
+        tries.append(centres)
+    return min(tries, key=lambda centres: counts @ _gaps(points, centres))
 
 
 def _totals_of_all(points: DataFrame, centres: np.ndarray) -> np.ndarray:
@@ -103,7 +136,7 @@ def _totals_of_all(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
         for batch in batches:
-            totals += _totals(as_matrix(batch.column(0)), centres)
+            totals += _totals(as_matrix(batch["point"]), batch["count"].to_numpy(), centres)
         cluster, place = np.nonzero(totals)
         yield pa.record_batch({"cluster": cluster, "place": place, "total": totals[cluster, place]})
 

@@ -1,41 +1,60 @@
 """PageRank and shortest paths over ``nodes(id)`` and ``edges(source, target, weight)``.
 
-There is at most one edge per ordered pair of nodes, and weights are positive. A graph with few
-nodes has a small weight matrix, however many rows were aggregated into it, and is solved as a
-matrix. A larger one is iterated with joins, and each step is written to the shared folder.
+There is at most one edge per ordered pair of nodes, and weights are positive. A few nodes have a
+small weight matrix, however many rows were aggregated into it, and tasks solve them as a matrix.
+Between such blocks, or for a larger graph, steps are joins whose results go to the shared folder.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.workspace import materialize
+from curbside.workspace import materialize, stored_result
 
 MAX_MATRIX_NODES = 1_500
 
+_MASSES = "id long, mass double"
 _PATHS = "source long, target long, cost double"
 
 
+@stored_result
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
 ) -> DataFrame:
     """Each node's ``id`` and weighted ``rank``. The ranks add up to 1.
 
     A node without outgoing edges spreads its rank evenly, like the random jump. Leaving that flow
-    out only scales all ranks alike, so both methods solve ``x = 1 + damping * inflow(x)`` and
-    scale the solution.
+    out only scales all ranks alike, so this solves ``x = 1 + damping * inflow(x)`` and scales the
+    solution. The method is block Jacobi: each task solves one block of nodes exactly, given what
+    flows in from the other blocks, until that inflow no longer grows.
     """
-    ids = _few_ids(nodes)
-    if ids is None:
-        return _page_rank_by_joins(nodes, edges, damping, tolerance)
-    weights = _matrix(ids, edges, absent=0.0)
-    outgoing = weights.sum(axis=1, keepdims=True)
-    shares = weights / np.where(outgoing > 0, outgoing, 1)
-    mass = np.linalg.solve(np.eye(len(ids)) - damping * shares.T, np.ones(len(ids)))
-    return nodes.sparkSession.createDataFrame(pa.table({"id": ids, "rank": mass / mass.sum()}))
+    blocks = nodes.count() // MAX_MATRIX_NODES + 1
+
+    def block_of(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(blocks))
+
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    shares = materialize(edges.join(outgoing, "source").select("source", "target", share))
+    inner = shares.where(block_of("source") == block_of("target")).groupBy(block_of("source"))
+    crossing = shares.where(block_of("source") != block_of("target"))
+
+    inflow = jumps = nodes.select("id", F.lit(1.0).alias("mass"))
+    crossed = 0.0
+    while True:
+        given = inflow.groupBy("id").agg(F.sum("mass").alias("mass")).groupBy(block_of("id"))
+        masses = materialize(given.cogroup(inner).applyInArrow(_solve_block, _MASSES))
+        flow = masses.join(crossing, F.col("id") == F.col("source")).select(
+            F.col("target").alias("id"), (F.col("mass") * F.col("share")).alias("mass")
+        )
+        # No flow ever falls, so the growth of their total is the sum of all changes.
+        total, before, crossed = _total_mass(masses), crossed, _total_mass(flow)
+        if crossed - before <= tolerance * total:
+            return masses.select("id", (F.col("mass") / total).alias("rank"))
+        inflow = jumps.union(flow)
 
 
 def shortest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -83,24 +102,16 @@ def _costs_from(origin: int, matrix: np.ndarray) -> np.ndarray:
     return costs
 
 
-def _page_rank_by_joins(
-    nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    shares = materialize(edges.join(outgoing, "source").select("source", "target", share))
-    jumps = nodes.select("id", F.lit(1.0).alias("mass"))
+def _solve_block(given: pa.Table, shares: pa.Table) -> pa.Table:
+    given = given.sort_by("id")
+    ids, system = given["id"].to_numpy(), np.eye(len(given))
+    sources, targets = (ids.searchsorted(shares[end].to_numpy()) for end in ("source", "target"))
+    system[targets, sources] -= shares["share"].to_numpy()
+    return pa.table({"id": ids, "mass": np.linalg.solve(system, given["mass"].to_numpy())})
 
-    # No node's mass ever falls, so the growth of the total is the sum of all changes.
-    masses, total, growth = jumps, 0.0, float("inf")
-    while growth > tolerance * total:
-        inflow = masses.join(shares, F.col("id") == F.col("source")).select(
-            F.col("target").alias("id"), (F.col("mass") * F.col("share")).alias("mass")
-        )
-        masses = materialize(jumps.union(inflow).groupBy("id").agg(F.sum("mass").alias("mass")))
-        growth = masses.agg(F.sum("mass")).first()[0] - total
-        total += growth
-    return masses.select("id", (F.col("mass") / total).alias("rank"))
+
+def _total_mass(rows: DataFrame) -> float:
+    return rows.agg(F.sum("mass")).first()[0] or 0.0
 
 
 def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:

@@ -16,7 +16,10 @@ from curbside.retrieval.search import DEFAULT_HITS, with_usable_vectors
 from curbside.sinks.tables import read_table, store
 from curbside.workspace import materialize
 
+# Centres travel with every task. The bound affects the speed of a search, never its result.
 MAX_CELLS = 4_096
+# Wider than the rounding at which two scores count as equal.
+_SCORE_SLACK = 1e-8
 
 
 @dataclass(frozen=True)
@@ -38,30 +41,39 @@ class CellIndex:
         assigned = _with_cells(usable, cells, seed)
 
         mean = F.array(*[F.avg(F.col("_unit")[at]) for at in range(self.dimensions)])
-        centres = assigned.groupBy(CELL).agg(mean.alias("centre"), F.count("*").alias("passages"))
-        centres = store(centres, f"{self.name}_centres")
+        means = materialize(assigned.groupBy(CELL).agg(mean.alias("centre")))
         distance = squared_distance(F.col("_unit"), F.col("centre")).alias("squared_distance")
-        placed = assigned.join(broadcast_if_small(centres), CELL)
+        placed = assigned.join(broadcast_if_small(means), CELL)
         measured = placed.select(*usable.columns, distance, CELL)
-        return store(measured, f"{self.name}_passages", partition_by=[CELL])
+        stored = store(measured, f"{self.name}_passages", partition_by=[CELL])
 
-    def search(
-        self, prompts: DataFrame, k: int = DEFAULT_HITS, probes: int = 3, min_candidates: int = 20
-    ) -> DataFrame:
-        """Each prompt's ``k`` best passages among those in its ``probes`` nearest cells.
+        radius = F.sqrt(F.max("squared_distance")).alias("radius")
+        extents = stored.groupBy(CELL).agg(F.count("*").alias("passages"), radius)
+        store(means.join(extents, CELL), f"{self.name}_centres")
+        return stored
 
-        Further cells are added while these hold fewer than ``min_candidates`` or ``k`` passages.
-        Cells that no prompt needs are not read.
+    def search(self, prompts: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
+        """Each prompt's ``k`` best passages, from only the cells that can hold one.
+
+        The nearest cells give a first ``k``-th best distance. No passage of a cell is closer than
+        its centre less its radius, so that distance rules out cells without any loss of recall, at
+        any size of the store. Cells that no prompt needs are not read.
         """
         spark = prompts.sparkSession
-        centres = read_table(spark, f"{self.name}_centres").limit(MAX_CELLS).toArrow()
-        cells = _nearest_cells(centres, self.dimensions, probes, max(k, min_candidates))
-        asked = with_usable_vectors(prompts, self.dimensions)
-        probing = materialize(asked.select("prompt_id", EMBEDDING, F.explode(cells).alias(CELL)))
-
+        cells = _Cells(read_table(spark, f"{self.name}_centres").toArrow(), self.dimensions)
         passages = read_table(spark, f"{self.name}_passages").drop("squared_distance")
-        probed = passages.where(among_values_of(probing, F.col(CELL)))
-        return nearest(probing, probed, k, "prompt_id", ["passage_id"])
+        asked = with_usable_vectors(prompts, self.dimensions).select("prompt_id", EMBEDDING)
+
+        def best_within(asked: DataFrame, reach: Column) -> DataFrame:
+            wanted = F.explode(cells.within(unit_length(F.col(EMBEDDING)), reach, k)).alias(CELL)
+            probing = materialize(asked.select("prompt_id", EMBEDDING, wanted))
+            probed = passages.where(among_values_of(probing, F.col(CELL)))
+            return nearest(probing, probed, k, "prompt_id", ["passage_id"])
+
+        first_hits = best_within(asked, F.lit(-np.inf))
+        worst = first_hits.groupBy("prompt_id").agg(F.min("score").alias("score"))
+        reach = F.sqrt(2 - 2 * F.col("score") + _SCORE_SLACK)
+        return best_within(asked.join(worst, "prompt_id"), reach)
 
 
 def _with_cells(passages: DataFrame, cells: int, seed: int) -> DataFrame:
@@ -73,18 +85,27 @@ def _with_cells(passages: DataFrame, cells: int, seed: int) -> DataFrame:
     return materialize(scaled.withColumn(CELL, nearest_centre("_unit", centres)))
 
 
-def _nearest_cells(centres: pa.Table, dimensions: int, probes: int, min_passages: int) -> Column:
-    numbers, sizes = centres[CELL].to_numpy(), centres["passages"].to_numpy()
-    points = np.array(centres["centre"].to_pylist()).reshape(-1, dimensions)
+class _Cells:
+    """The stored centres, of which there are at most ``MAX_CELLS``."""
+
+    def __init__(self, centres: pa.Table, dimensions: int):
+        self.points = np.array(centres["centre"].to_pylist()).reshape(-1, dimensions)
+        self.numbers, self.sizes, self.radii = (
+            centres[name].to_numpy() for name in (CELL, "passages", "radius")
+        )
+
+    def within(self, unit: Column, reach: Column, min_passages: int) -> Column:
+        """The cells that come within ``reach``, and the nearest ones that hold ``min_passages``."""
 
-    def cells_near(vector: np.ndarray) -> np.ndarray:
-        order = np.argsort(((points - vector) ** 2).sum(axis=1))
-        enough = np.cumsum(sizes[order]).searchsorted(min_passages) + 1
-        return numbers[order[: max(probes, enough)]]
+        def cells_near(vector: np.ndarray, reach: float) -> np.ndarray:
+            distances = np.linalg.norm(self.points - vector, axis=1)
+            wanted, order = distances - self.radii <= reach, np.argsort(distances)
+            wanted[order[: np.cumsum(self.sizes[order]).searchsorted(min_passages) + 1]] = True
+            return self.numbers[wanted]
 
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        found = [cells_near(vector.values.to_numpy()) for vector in vectors]
-        return pa.array(found, pa.list_(pa.int32()))
+        @F.arrow_udf("array<int>")
+        def cells(vectors: pa.Array, reaches: pa.Array) -> pa.Array:
+            found = map(cells_near, vectors.to_numpy(zero_copy_only=False), reaches.to_pylist())
+            return pa.array(found, pa.list_(pa.int32()))
 
-    return nearest_cells(unit_length(F.col(EMBEDDING)))
+        return cells(unit, reach)

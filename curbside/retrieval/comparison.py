@@ -1,4 +1,4 @@
-"""Which of two answers is better, measured against the documents since no true answers exist.
+"""Which of two answers is better, measured against the documents where no true answers exist.
 
 Each answer gets three scores from 0 to 1, and the higher sum wins:
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators.joins import broadcast_if_small, key_weight, lookup_join
 from curbside.operators.projection import with_column_once
+from curbside.retrieval.index import current_documents
 from curbside.retrieval.models import TOKEN_PATTERN
 from curbside.workspace import materialize
 
@@ -52,6 +53,47 @@ def compare_answers(
     )
 
 
+def feature_recall(
+    prompts: DataFrame, documents: DataFrame, with_context: DataFrame, without_context: DataFrame
+) -> DataFrame:
+    """Hold answers against the truth, for prompts that ask for the features of the release ``uri``.
+
+    A release's features are the lines of its latest version that start with ``## ``. Per prompt,
+    this counts them, and those that the retrieved context and either answer name word for word.
+    """
+    headings = F.regexp_extract_all("body", F.lit(r"(?md)^## (.*)"), 1)
+    features = F.array_distinct(F.array_remove(F.transform(headings, _spaced_tokens), "  "))
+    asked_about = documents.join(broadcast_if_small(prompts.select("uri")), "uri", "left_semi")
+    releases = current_documents(asked_about).select("uri", features.alias("features"))
+    known = F.coalesce("features", F.array())
+
+    def named_in(text: str) -> Column:
+        spaced = F.array_repeat(_spaced_tokens(F.col(text)), F.size(known))
+        found = F.zip_with(spaced, known, lambda whole, feature: whole.contains(feature))
+        return F.size(F.filter(found, lambda is_named: is_named))
+
+    return (
+        prompts.select("prompt_id", "uri")
+        .join(releases, "uri", "left")
+        .join(with_context.select("prompt_id", "context", "answer"), "prompt_id")
+        .join(without_context.select("prompt_id", F.col("answer").alias("plain")), "prompt_id")
+        .select(
+            "prompt_id",
+            "uri",
+            F.size(known).alias("feature_count"),
+            named_in("context").alias("retrieved"),
+            named_in("answer").alias(f"named_{WITH_CONTEXT}"),
+            named_in("plain").alias(f"named_{WITHOUT_CONTEXT}"),
+        )
+    )
+
+
+def _spaced_tokens(text: Column) -> Column:
+    """The tokens of a text, each with one space on either side."""
+    tokens = F.array_join(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), " ")
+    return F.concat(F.lit(" "), F.lower(tokens), F.lit(" "))
+
+
 def _terms(rows: DataFrame, text: str) -> DataFrame:
     """Replace ``text`` with a row per distinct ``term`` in it: a word, or a phrase of words."""
     found = F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)

@@ -24,6 +24,7 @@ TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 PARAGRAPH_BREAK = "\n\n"
 HASHED_DIMENSIONS = 128
 NO_ANSWER = "I have no documents that cover this."
+GUESS = "As for {}, the release most likely brings faster loads and many fixes."
 
 
 @dataclass(frozen=True)
@@ -93,8 +94,11 @@ def quote_context(messages: list[dict[str, str]]) -> str:
     """A chat stand-in that quotes the three sentences sharing the most tokens with the question.
 
     It takes the last paragraph of the user's message for the question and the rest for context.
+    Given no context, it does what a chat model would: it guesses, in the words of the question.
     """
     context, _, question = messages[-1]["content"].rstrip().rpartition(PARAGRAPH_BREAK)
+    if not context:
+        return GUESS.format(" ".join(tokens(question)[::-1]) or "this")
     asked = set(tokens(question))
     sentences = regex.split(r"(?<=[.!?])\s+|\n+", context)
     shared = Counter(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbside.operators.similarity import CELL, EMBEDDING
 from curbside.retrieval.answering import answer_from_documents, answer_plainly, chat_requests
 from curbside.retrieval.cells import MAX_CELLS, CellIndex
-from curbside.retrieval.comparison import compare_answers
+from curbside.retrieval.comparison import compare_answers, feature_recall
 from curbside.retrieval.index import rebuild_index
 from curbside.retrieval.search import search_passages
 from curbside.sinks.tables import read_table
@@ -49,6 +49,16 @@ def compare_answers_with_context(spark: SparkSession, data_dir: str) -> DataFram
     return compare_answers(prompts, informed, answer_plainly(prompts), read_table(spark, table))
 
 
+def release_feature_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each question on a release, how many of its features were retrieved and answered."""
+    notes = read_dataset(spark, data_dir, "release_notes")
+    questions = read_dataset(spark, data_dir, "release_questions")
+    prompts = questions.withColumnRenamed("question_id", "prompt_id")
+    informed = answer_from_documents(notes, prompts, _index_table(spark))
+    recall = feature_recall(prompts, notes, informed, answer_plainly(prompts))
+    return recall.withColumnRenamed("prompt_id", "question_id")
+
+
 def retrieve_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three passages of the manual that are most similar to each prompt."""
     hits = search_passages(_prompts(spark, data_dir), _vectors(spark, data_dir), STORE_DIMENSIONS)
@@ -72,11 +82,11 @@ def cluster_passage_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_retrieve_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three close passages per prompt, from the nearest cells of an index sized to the store."""
+    """Three close passages per prompt, from those cells of an index that can hold them."""
     index, vectors = _cell_index(spark), _vectors(spark, data_dir)
     cells = min(max(2, math.isqrt(vectors.count()) // 2), MAX_CELLS)
     index.build(vectors, cells)
-    hits = index.search(_prompts(spark, data_dir), probes=math.isqrt(cells) + 1)
+    hits = index.search(_prompts(spark, data_dir))
     return hits.select("prompt_id", "passage_id", "hit_rank", "score")
 
 

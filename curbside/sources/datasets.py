@@ -30,6 +30,7 @@ SCHEMAS = {
     "chat_prompts": (
         "prompt_id bigint, system_message string, prompt string, embedding array<float>"
     ),
+    "release_questions": "question_id bigint, system_message string, prompt string, uri string",
 }
 
 # The columns of both_services that tell one trip of a service from another.

@@ -242,4 +242,5 @@ DATASETS = {
     "release_notes": NOTES,
     "manual_passages": PASSAGES,
     "chat_prompts": PROMPTS,
+    "release_questions": [(no, system, prompt, None) for no, system, prompt, _ in PROMPTS],
 }

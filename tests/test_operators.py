@@ -14,6 +14,7 @@ from curbside.operators.medians import count_and_median
 from curbside.operators.merging import arrival_totals, first_arrivals, unwritten_rows
 from curbside.operators.ranking import latest_per_key, number_rows, top_per_group
 from curbside.operators.user_code import map_documents
+from curbside.reports.queries import zone_travel_times
 from curbside.workspace import materialize
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -88,6 +89,13 @@ def test_a_lookup_is_only_broadcast_within_the_bound(spark, monkeypatch, set_opt
     )
 
 
+def test_few_but_wide_rows_are_not_broadcast(spark, monkeypatch, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    wide = spark.range(2).withColumn("path", F.repeat(F.lit("x"), 500))
+    assert "Broadcast" not in plan_of(spark.range(99).join(broadcast_if_small(wide), "id"))
+
+
 @pytest.mark.parametrize("count", [0, 1, 3, 1000])
 def test_number_rows_counts_across_partitions(spark, set_option, count):
     set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -156,7 +164,7 @@ class TestGraphs:
         return materialize(nodes), materialize(edges)
 
     def test_page_rank_is_the_fixed_point(self, graph):
-        damping = 0.3
+        damping = 0.85
         ranks = dict(graphs.page_rank(*graph, damping, tolerance=1e-7).collect())
         outgoing = Counter()
         for source, _, weight in self.EDGES:
@@ -179,6 +187,11 @@ class TestGraphs:
         expected = [(s, t, cost) for (s, t), cost in costs.items() if s != t and cost < math.inf]
         assert_rows(graphs.shortest_paths(*graph), expected)
 
+    def test_travel_times_do_not_depend_on_the_route(self, spark, large_data, monkeypatch):
+        by_matrix = rows_of(zone_travel_times(spark, large_data))
+        monkeypatch.setattr(graphs, "MAX_MATRIX_NODES", 2)
+        assert_rows(zone_travel_times(spark, large_data), by_matrix)
+
 
 class TestNearest:
     @pytest.fixture(params=["broadcast", "blocks"], autouse=True)

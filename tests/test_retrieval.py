@@ -4,6 +4,8 @@ import json
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from curbside.retrieval.comparison import compare_answers
 from curbside.retrieval.index import rebuild_index
 from curbside.retrieval.models import NO_ANSWER, EmbeddingModel, quote_context
 from tests.awkward_rows import PROMPTS
-from tests.builders import at, frame
+from tests.builders import at, frame, write_datasets
 from tests.support import assert_matches_sql, assert_rows, duck, plan_of
 
 on_real_and_awkward_data = pytest.mark.parametrize(
@@ -100,7 +102,31 @@ def test_without_retrieval_only_the_question_is_sent(spark):
 def test_the_stand_in_quotes_only_what_bears_on_the_question():
     context = "Fares rose. Tolls fell.\n\nDid tolls change?"
     assert quote_context([{"role": "user", "content": context}]) == "Tolls fell."
-    assert quote_context([{"role": "user", "content": "Did tolls change?"}]) == NO_ANSWER
+    assert quote_context([{"role": "user", "content": "Fares rose.\n\nAny tolls?"}]) == NO_ANSWER
+    assert "tolls" in quote_context([{"role": "user", "content": "Did tolls change?"}])
+
+
+def test_of_two_grounded_answers_the_one_with_rarer_words_wins(spark):
+    index = spark.createDataFrame([("it is new",)] * 2 + [("it is new tram",)], ["passage"])
+    prompts = spark.createDataFrame([(1, "What changed?")], ["prompt_id", "prompt"])
+    vague, precise = (
+        spark.createDataFrame([(1, answer)], ["prompt_id", "answer"])
+        for answer in ("it is new", "it is new tram")
+    )
+    compared = compare_answers(prompts, vague, precise, index).select(
+        "specificity_with_context", "specificity_without_context", "better_answer"
+    )
+    common = np.log(4 / 3) / np.log(4)
+    assert_rows(compared, [(round(common, 6), round((3 * common + 1) / 4, 6), "without_context")])
+
+
+def test_answers_are_held_against_the_features_of_the_latest_version(spark, tmp_path):
+    release = "# Nine.\r\n## Night trams\r\nrun hourly. ## No heading.\n## Lower fares\n## \n"
+    documents = [(1, "doc:9", at("2025-01-01"), "## Old"), (2, "doc:9", at("2025-01-02"), release)]
+    questions = [(1, None, "Any hourly?", "doc:9"), (2, None, " ", "doc:9"), (3, "", "x", None)]
+    folder = write_datasets(tmp_path, release_notes=documents, release_questions=questions)
+    expected = [(1, "doc:9", 2, 2, 1, 0), (2, "doc:9", 2, 0, 0, 0), (3, None, 0, 0, 0, 0)]
+    assert_rows(queries.release_feature_recall(spark, folder), expected)
 
 
 def test_the_grounded_answer_wins_on_whichever_side_it_is(spark):
@@ -142,10 +168,35 @@ def test_exact_search_builds_no_pairs(spark, small_data):
     assert "Cartesian" not in plan
 
 
+def write_vectors(folder, table, key, vectors):
+    embedding = pa.FixedSizeListArray.from_arrays(vectors.astype(np.float32).ravel(), 32)
+    columns = {key: np.arange(len(vectors)), "embedding": embedding}
+    pq.write_table(pa.table(columns), folder / f"{table}.parquet", row_group_size=20_000)
+    return str(folder)
+
+
+@pytest.fixture
+def repetitive_store(tmp_path, medium_data):
+    vectors = np.array(list(unit_vectors(medium_data, "manual_passages", "passage_id").values()))
+    with_repeats = vectors[np.arange(300_100).clip(0, 100)]
+    return write_vectors(tmp_path, "manual_passages", "passage_id", with_repeats)
+
+
+def test_recall_holds_in_a_large_store_without_any_topics(spark, tmp_path):
+    passages, prompts = np.split(np.random.default_rng(0).normal(size=(400_020, 32)), [400_000])
+    write_vectors(tmp_path, "chat_prompts", "prompt_id", prompts)
+    folder = write_vectors(tmp_path, "manual_passages", "passage_id", passages)
+
+    scores = prompts @ passages.T / np.linalg.norm(passages, axis=1)
+    best = [(no, passage) for no, own in enumerate(scores) for passage in np.argsort(own)[-3:]]
+    hits = queries.approx_retrieve_top_k(spark, folder)
+    assert_rows(hits.select("prompt_id", "passage_id"), best)
+
+
 @pytest.mark.parametrize(
     "data_dir", ["small_data", "medium_data", "large_data", "awkward_data"], indirect=True
 )
-def test_searching_the_nearest_cells_finds_nearly_all_best_passages(spark, data_dir):
+def test_searching_the_cells_finds_the_best_passages(spark, data_dir):
     passages = unit_vectors(data_dir, "manual_passages", "passage_id")
     prompts = unit_vectors(data_dir, "chat_prompts", "prompt_id")
     store = np.array(list(passages.values()))
@@ -159,10 +210,12 @@ def test_searching_the_nearest_cells_finds_nearly_all_best_passages(spark, data_
     assert [hit.score for hit in hits] == pytest.approx(
         [prompts[hit.prompt_id] @ passages[hit.passage_id] for hit in hits], abs=1e-12
     )
-    assert np.mean([hit.score >= third_best[hit.prompt_id] - 1e-6 for hit in hits]) >= 0.95
+    assert all(hit.score >= third_best[hit.prompt_id] - 1e-6 for hit in hits)
 
 
-@pytest.mark.parametrize("data_dir", ["medium_data", "large_data", "awkward_data"], indirect=True)
+@pytest.mark.parametrize(
+    "data_dir", ["medium_data", "large_data", "awkward_data", "repetitive_store"], indirect=True
+)
 def test_cells_are_tight_and_measured_from_their_own_mean(spark, data_dir):
     vectors = unit_vectors(data_dir, "manual_passages", "passage_id")
     ids, cells, distances = zip(
