@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 # Stands for a key that a product does not have. A JSON null stays null.
 ABSENT = "N/A"
 PRICE_KEYS = ("brand", "price")
+HUGE_PRICE = 1e14
 
 
 def project_keys(pages: DataFrame, keys: Sequence[str], page_id: str = "fetch_id") -> DataFrame:
@@ -134,6 +135,21 @@ def latest_products(pages: DataFrame) -> DataFrame:
     )
 
 
+def stock_records(pages: DataFrame) -> DataFrame:
+    """Every product's ``price``, ``stock``, ``tags`` and ``maker``, null if of the wrong kind."""
+    product = F.col("product")
+    price, stock = J.number_value(product["price"]), J.number_value(product["stock"])
+    tags = F.transform(J.elements(product["tags"]), lambda tag: J.string_value(tag))
+    maker = J.members(product["maker"])
+    brand = J.string_value(maker["brand"]).alias("brand")
+    return _products(_page_entries(pages)).select(
+        F.when(F.abs(price) < float("inf"), price).alias("price"),
+        F.when(stock == F.rint(stock), stock.try_cast("int")).alias("stock"),
+        F.array_compact(tags).alias("tags"),
+        F.when(maker.isNotNull(), F.struct(brand)).alias("maker"),
+    )
+
+
 def keep_keys(body: str, keys: Sequence[str]) -> list[dict]:
     """A function for ``map_documents``: a page's products with only ``keys``.
 
@@ -163,7 +179,7 @@ def _page_entries(pages: DataFrame, text_keys: Sequence[str] = ()) -> DataFrame:
         return reduce(or_, [J.is_container(product[key]) for key in text_keys], F.lit(False))
 
     texts = F.from_json("body", "products array<string>")["products"]
-    written = F.when(F.exists("product", holds_nested_json), texts).otherwise(F.array())
+    written = F.coalesce(F.when(F.exists("product", holds_nested_json), texts), F.array())
     entries = F.posexplode_outer(F.arrays_zip("product", written.alias("written")))
     page = [name for name in pages.columns if name != "body"]
     # Set after the explode, the flag would make every entry carry a copy of its whole page.
@@ -180,22 +196,25 @@ def _products(entries: DataFrame) -> DataFrame:
 
 def _text_of(key: str) -> Column:
     value = F.col("product")[key]
-    return (
-        F.when(value.isNull(), ABSENT)
-        .when(J.is_container(value), F.from_json("written", "map<string,string>")[key])
-        .otherwise(J.text_value(value))
-    )
+    as_written = F.when(J.is_container(value), F.from_json("written", "map<string,string>")[key])
+    return F.when(value.isNull(), ABSENT).otherwise(F.coalesce(as_written, J.text_value(value)))
 
 
 def _price_totals(products: DataFrame, *also_by: Column) -> DataFrame:
     """Prices are added as decimals, so that a mean on half a cent always goes away from zero."""
     price = F.col("product")["price"]
-    exact, inexact = J.number_value(price, "decimal(38,18)"), J.number_value(price)
-    exact_mean = F.round(F.try_divide(F.try_sum(exact), F.count(exact)), 2).cast("double")
-    # Only a price of 10^20 or more does not fit, and then cents no longer matter.
-    mean = F.coalesce(F.when(F.count(exact) == F.count(inexact), exact_mean), F.avg(inexact))
-    return products.groupBy(_text_of("brand").alias("brand"), *also_by).agg(
-        F.count("*").alias("product_count"),
-        F.count(inexact).alias("priced_count"),
-        mean.alias("avg_price"),
+    typed = {"exact": J.number_value(price, "decimal(38,18)"), "price": J.number_value(price)}
+    # A huge price has no cents and could overflow the decimal sum, so those are added apart.
+    is_huge, priced = F.abs("price") >= HUGE_PRICE, F.count("price")
+    ordinary = F.try_divide(F.sum(F.when(is_huge, 0).otherwise(F.col("exact"))), priced)
+    huge = F.try_divide(F.sum(F.when(is_huge, F.col("price")).otherwise(0)), priced)
+    mean = F.when(huge == 0, F.round(ordinary, 2)).otherwise(F.round(ordinary + huge, 2))
+    return (
+        products.withColumns(typed)
+        .groupBy(_text_of("brand").alias("brand"), *also_by)
+        .agg(
+            F.count("*").alias("product_count"),
+            priced.alias("priced_count"),
+            mean.alias("avg_price"),
+        )
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbside.feeds import products, registry
 from curbside.operators.user_code import map_documents
 from curbside.plans.stored_sql import store_sql
-from curbside.sinks.json_files import write_json_records
+from curbside.sinks.json_files import write_json_arrays, write_json_records
 from curbside.sinks.tables import read_table, store
 from curbside.sources.datasets import read_dataset
 from curbside.sources.downloads import fetch_documents, recorded_files
@@ -44,6 +44,21 @@ def store_query_result(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_sql(spark, statement, inputs, f"{new_namespace(spark)}.category_sizes")
 
 
+def query_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored result of SQL over JSON files with inferred types: stock and prices per tag."""
+    records = products.stock_records(_pages(spark, data_dir))
+    files = f"{new_folder(spark, 'products')}.json"
+    write_json_arrays(records, files)
+    statement = """
+        SELECT tag, count(*) AS product_count, count(DISTINCT maker.brand) AS maker_count,
+               sum(stock) AS total_stock, avg(price) AS avg_price
+        FROM {products} LATERAL VIEW OUTER explode(array_distinct(tags)) AS tag
+        GROUP BY tag
+    """
+    table = f"{new_namespace(spark)}.tag_summary"
+    return store_sql(spark, statement, {"products": files}, table, unset=records.schema)
+
+
 def product_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of every product key, and how often it is null or absent."""
     return products.key_types(_pages(spark, data_dir))

@@ -16,11 +16,12 @@ NOT_AVAILABLE = "Not available"
 def download_counts(responses: DataFrame) -> DataFrame:
     """Each reply's count as text. A reply that is not a JSON object is marked ``failed``."""
     count, failed = F.col("reply")[COUNT_KEY], F.isnull("reply")
+    # Unlike a variant, the text keeps the order of an object's keys.
+    as_written = F.from_json("body", f"{COUNT_KEY} string")[COUNT_KEY]
     downloads = (
         F.when(count.isNull(), NOT_AVAILABLE)
         .when(J.integer_value(count).isNotNull(), count.cast("string"))
-        # Read from the text, which keeps every digit of a huge integer and the order of keys.
-        .otherwise(F.from_json("body", f"{COUNT_KEY} string")[COUNT_KEY])
+        .otherwise(F.coalesce(J.long_number(count), as_written, J.text_value(count)))
     )
     return _with_reply(responses).select(
         "response_id",

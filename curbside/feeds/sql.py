@@ -80,6 +80,23 @@ FROM ({PROJECT_PRODUCT_COLUMNS})
 GROUP BY category
 """
 
+QUERY_JSON_FILES = f"""
+WITH kept AS (
+    SELECT {_number("price")}::DOUBLE AS price, {_number("stock")}::DOUBLE AS stock,
+           {_string("maker.brand")} AS brand,
+           list_distinct([
+               tag ->> '$' FOR tag IN json_extract(product, '$.tags[*]')
+               IF json_type(tag) = 'VARCHAR'
+           ]) AS tags
+    FROM {_products()}
+)
+SELECT tag, count(*) AS product_count, count(DISTINCT brand) AS maker_count,
+       (sum(try_cast(stock AS INT)) FILTER (stock % 1 = 0))::BIGINT AS total_stock,
+       avg(price) AS avg_price
+FROM (SELECT *, unnest(if(len(tags) > 0, tags, [NULL])) AS tag FROM kept)
+GROUP BY tag
+"""
+
 PRODUCT_JSON_SCHEMA = f"""
 WITH products AS {_products()},
 uses AS (

@@ -2,6 +2,9 @@
 
 A struct schema would read an absent key, a JSON null and a value of the wrong kind all as null.
 Variants keep them apart: only an absent key is a SQL null.
+
+A variant rounds a number of over 38 digits, and its parser refuses one of over 1,000. Such a number
+is therefore held as a string that starts with a mark, and the readers here take it for a number.
 """
 
 from pyspark.sql import Column
@@ -9,13 +12,22 @@ from pyspark.sql import functions as F
 
 from curbside.functions.text import plain_decimal
 
+# Unicode sets U+FDD0 aside for internal marks; it is not meant to occur in exchanged text.
+_MARK = "\ufdd0number:"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_LONG = r"-?[\d.]{39}"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+(?!\s*:)"
+_UP_TO_LONG_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_LONG})[-\d][-+.\deE]*+)*+)({_NUMBER})'
+
 
 def parse_document(text: Column) -> Column:
     """The JSON value of ``text``; null unless all of the text is one valid value."""
     # try_parse_json ignores whatever follows the first value. Parsing [text, seal] instead shows
     # whether it reached the end: only then is the seal the second element.
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.format_string(",%d]", seal)))
+    marked = F.regexp_replace(text, _UP_TO_LONG_NUMBER, f'$1"{_MARK}$2"')
+    parsable = F.when(text.rlike(r"[\d.]{39}"), marked).otherwise(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), parsable, F.format_string(",%d]", seal)))
     whole = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "long") == seal)
     return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
 
@@ -43,21 +55,29 @@ def kind_of(value: Column) -> Column:
         "DOUB": "number",
     }
     by_type_prefix = F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair])
-    return by_type_prefix[F.substring(F.schema_of_variant(value), 1, 4)]
+    kind = by_type_prefix[F.substring(F.schema_of_variant(value), 1, 4)]
+    return F.when(long_number(value).isNotNull(), "number").otherwise(kind)
 
 
 def is_container(value: Column) -> Column:
-    return kind_of(value).isin("array", "object")
+    return F.substring(F.schema_of_variant(value), 1, 4).isin("ARRA", "OBJE")
 
 
 def string_value(value: Column) -> Column:
     """A string's unescaped text; null for anything else."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when(~_string(value).startswith(_MARK), value.cast("string"))
+
+
+def long_number(value: Column) -> Column:
+    """A number that is too long for a variant, as it was written; null for anything else."""
+    digits = F.substr(value.cast("string"), F.lit(len(_MARK) + 1))
+    return F.when(_string(value).startswith(_MARK), digits)
 
 
 def number_value(value: Column, data_type: str = "double") -> Column:
     """A number as ``data_type``; null for anything else, text that looks like a number too."""
-    return F.when(kind_of(value) == "number", F.try_variant_get(value, "$", data_type))
+    short, long = F.try_variant_get(value, "$", data_type), long_number(value).try_cast(data_type)
+    return F.when(kind_of(value) == "number", F.coalesce(short, long))
 
 
 def integer_value(value: Column) -> Column:
@@ -67,8 +87,14 @@ def integer_value(value: Column) -> Column:
 
 def text_value(value: Column) -> Column:
     """A string's own text, a number's shortest plain decimal, null for null, else compact JSON."""
+    long = long_number(value)
     return (
         F.when(F.schema_of_variant(value) == "DOUBLE", plain_decimal(value.try_cast("double")))
-        .when(kind_of(value).isin("string", "null"), value.cast("string"))
-        .otherwise(F.to_json(value))
+        .when(long.isNotNull(), F.regexp_replace(long, r"\.0+$|(\.\d*[1-9])0+$", "$1"))
+        .when(F.schema_of_variant(value).isin("STRING", "VOID"), value.cast("string"))
+        .otherwise(F.regexp_replace(F.to_json(value), f'"{_MARK}([^"]*)"', "$1"))
     )
+
+
+def _string(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -4,25 +4,25 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from curbside.sinks.tables import store
 from curbside.sources.csv_tables import read_text_csv, with_inferred_types
 from curbside.sources.documents import read_json_records
 
-READERS = {
-    "parquet": lambda spark, path: spark.read.parquet(path),
-    "csv": lambda spark, path: with_inferred_types(read_text_csv(spark, path)),
-    "json": lambda spark, path: read_json_records(spark, path, arrays=True),
-    "jsonl": read_json_records,
-}
+FORMATS = ("parquet", "csv", "json", "jsonl")
 
 
-def read_by_extension(spark: SparkSession, path: str) -> DataFrame:
+def read_by_extension(spark: SparkSession, path: str, unset: StructType | None = None) -> DataFrame:
     """A file or folder with inferred types. A ``.json`` file holds one array of records."""
     extension = re.search(r"\.(\w+?)(?:\.gz)?/?$", path)
-    if not extension or extension[1] not in READERS:
-        raise ValueError(f"{path} does not end in one of {', '.join(READERS)}")
-    return READERS[extension[1]](spark, path)
+    if not extension or extension[1] not in FORMATS:
+        raise ValueError(f"{path} does not end in one of {', '.join(FORMATS)}")
+    if extension[1] == "parquet":
+        return spark.read.parquet(path)
+    if extension[1] == "csv":
+        return with_inferred_types(read_text_csv(spark, path))
+    return read_json_records(spark, path, extension[1] == "json", unset)
 
 
 def store_sql(
@@ -31,14 +31,16 @@ def store_sql(
     inputs: Mapping[str, str | DataFrame],
     table: str,
     parameters: Mapping[str, object] | None = None,
+    unset: StructType | None = None,
 ) -> DataFrame:
     """Replace ``table`` with the result of ``statement`` and return it as stored.
 
     In the statement, ``{name}`` stands for the path or DataFrame ``inputs[name]``, and ``:name``
-    for the value ``parameters[name]``. Catalog tables go by their own names.
+    for the value ``parameters[name]``. Catalog tables go by their own names. ``unset`` gives types
+    to JSON keys that hold no value at all, so that a statement also runs on such a delivery.
     """
     named = {
-        name: read_by_extension(spark, source) if isinstance(source, str) else source
+        name: read_by_extension(spark, source, unset) if isinstance(source, str) else source
         for name, source in inputs.items()
     }
     return store(spark.sql(statement, dict(parameters or {}), **named), table)

@@ -1,9 +1,30 @@
-"""Records as JSON Lines, which every task can write its own share of."""
+"""Records as JSON files, which every task can write its own share of."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_json_records(records: DataFrame, folder: str) -> DataFrame:
     """Write ``records`` to a new ``folder``, null values included, and return them as written."""
     records.write.json(folder, ignoreNullFields=False)
     return records.sparkSession.read.json(folder, records.schema, mode="FAILFAST")
+
+
+def write_json_arrays(records: DataFrame, folder: str) -> None:
+    """Write ``records`` to a new ``folder``, each task's as one file with one top-level array."""
+    texts = records.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    texts.mapInArrow(_array_lines, "line string").write.option("maxRecordsPerFile", 0).text(folder)
+
+
+def _array_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    opened = False
+    for batch in filter(len, batches):
+        texts = batch.column(0).cast(pa.string())
+        leads = pa.array(["," if opened else "[", *"," * (len(texts) - 1)])
+        yield pa.record_batch({"line": pc.binary_join_element_wise(leads, texts, "")})
+        opened = True
+    yield pa.record_batch({"line": ["]" if opened else "[]"]})

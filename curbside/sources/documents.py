@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_documents(spark: SparkSession, path: str, id_column: str = "doc_id") -> DataFrame:
@@ -18,9 +19,15 @@ def read_documents(spark: SparkSession, path: str, id_column: str = "doc_id") ->
     )
 
 
-def read_json_records(spark: SparkSession, path: str, arrays: bool = False) -> DataFrame:
+def read_json_records(
+    spark: SparkSession, path: str, arrays: bool = False, unset: StructType | None = None
+) -> DataFrame:
     """JSON records with types inferred from all of them. A malformed record is an error.
 
-    Files hold one record per line or, with ``arrays``, one top-level array of records each.
+    Files hold one record per line or, with ``arrays``, one top-level array of records each. A key
+    that has no value in any record has no type to infer. ``unset`` can name types for such keys.
     """
-    return spark.read.json(path, multiLine=arrays, mode="FAILFAST")
+    options = {"multiLine": arrays, "mode": "FAILFAST", "dropFieldIfAllNull": unset is not None}
+    records = spark.read.json(path, **options)
+    missing = [field for field in unset or () if field.name not in records.columns]
+    return records.withColumns({field.name: F.lit(None).cast(field.dataType) for field in missing})

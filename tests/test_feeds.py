@@ -4,7 +4,9 @@ from datetime import date
 
 import pytest
 
-from curbside.feeds import products, queries
+from curbside.feeds import products, queries, registry
+from curbside.plans.stored_sql import read_by_extension
+from curbside.sinks.json_files import write_json_arrays
 from curbside.sinks.tables import read_table
 from tests.awkward_rows import PAGES
 from tests.builders import at, frame
@@ -37,6 +39,40 @@ def test_brand_prices_take_half_a_cent_away_from_zero_and_report_bad_pages(spark
     assert_rows(unreadable, [(2,), (3,)])
 
 
+def test_huge_prices_do_not_change_how_the_others_are_added(spark):
+    listed = [{"price": price} for price in (1e25, 2.0, 2.02, -1e25)]
+    assert_rows(products.brand_prices(pages_of(spark, listed)), [("N/A", 4, 4, 1.01)])
+
+
+def test_numbers_keep_their_digits_at_any_size(spark):
+    long, longer = "1234567890" * 4 + "1", "7" * 1001
+    values = [long, f"-{long}.50", f"{longer}.0", f'"x \\" {long}"', f"[{longer}]"]
+    body = '{"products": [' + ",".join(f'{{"price": {value}}}' for value in values) + "]}"
+    prices = products.project_keys(pages_of(spark, body), ["price"]).select("product_no", "price")
+    assert_rows(prices, enumerate([long, f"-{long}.5", longer, f'x " {long}', f"[{longer}]"]))
+
+    bodies = [f'{{"pull_count": {longer}}}', f'{{"a":{longer},"pull_count":"x"}}', f"{{{long}:1}}"]
+    replies = [(no, "image", at("2025-01-01"), text) for no, text in enumerate(bodies)]
+    counts = registry.download_counts(frame(spark, "registry_responses", replies))
+    assert_rows(counts.drop("image_name"), [(0, longer, False), (1, "x", False), (2, None, True)])
+
+
+def test_array_files_are_read_back_with_inferred_types(spark, tmp_path):
+    listed = [
+        {"price": 2, "stock": 3.0, "tags": ["a", 1], "maker": {"brand": "A", "since": 1}},
+        {"price": "2", "stock": 2**31, "tags": "a", "maker": {"brand": 1}},
+    ]
+    files = tmp_path / "products.json"
+    write_json_arrays(products.stock_records(pages_of(spark, listed)).repartition(3), str(files))
+    records = read_by_extension(spark, str(files))
+
+    assert sum(len(json.loads(file.read_text())) for file in files.glob("part-*")) == 2
+    kinds = [kind for _, kind in records.dtypes]
+    assert kinds == ["struct<brand:string>", "double", "bigint", "array<string>"]
+    expected = [("A", 2.0, 3, ["a"]), (None, None, None, None)]
+    assert_rows(records.select("maker.brand", "price", "stock", "tags"), expected)
+
+
 def test_brand_prices_need_their_keys_to_be_kept(spark):
     with pytest.raises(ValueError, match="price"):
         products.store_brand_prices(pages_of(spark), "unused", keys=["brand", "title"])
