@@ -28,6 +28,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("curbside").config(map=merged).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def local_session(
     cores: int, settings: Mapping[str, str] | None = None, memory: str = "4g"
 ) -> SparkSession:
