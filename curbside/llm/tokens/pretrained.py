@@ -1,5 +1,6 @@
 """Token ids from a tokenizer file of the ``tokenizers`` library."""
 
+from collections.abc import Callable
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -11,14 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from curbside.llm.batches import list_array, map_chunks, offsets_of, once_per_worker
+from curbside.llm.batches import map_chunks, once_per_worker
 from curbside.llm.columns import text_of
 from curbside.llm.tokens.packed import ID_TYPE, pack
-from curbside.llm.words import split_words
-
-CHUNK_BYTES = 6 << 20
-WORDS_PER_CALL = 512
-MEMORY_BYTES = 48 << 20
+from curbside.llm.tokens.word_cache import CHUNK_BYTES, WordCache
 
 
 def tokenize_texts(
@@ -30,59 +27,33 @@ def tokenize_texts(
 ) -> DataFrame:
     """Add or replace ``packed_ids``: each text's ids without special tokens, then ``end_id``.
 
-    Set ``by_word`` only for a tokenizer that cuts at white space and drops it. Its ids for a text
-    are those of the words, so a worker need ask it about each word only once.
+    Set ``by_word`` only for a tokenizer that drops white space, and cuts there and between a letter
+    and a comma or full stop. Its ids for a text can then come from a :class:`WordCache`.
 
     Null and empty texts get only the end id. Texts of any length are encoded whole, whatever
     truncation the file asks for. Rows are independent, and other columns pass through.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    build = partial(_WordEncoder if by_word else _TextEncoder, definition)
-    encoder = once_per_worker(docs.sparkSession, build)
+    encoder = once_per_worker(docs.sparkSession, partial(_encoder, definition, by_word))
     ids = map_chunks(text_of(text_column), lambda texts: encoder()(texts), "binary", CHUNK_BYTES)
     ending = np.array([] if end_id is None else [end_id], ID_TYPE).tobytes()
     return docs.withColumn("packed_ids", F.concat(ids, F.lit(ending)))
 
 
-class _TextEncoder:
-    def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._encode = partial(tokenizer.encode, add_special_tokens=False)
+def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.Array]:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    encode = partial(tokenizer.encode, add_special_tokens=False)
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        ids = [self._encode(text).ids for text in texts.to_pylist()]
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        ids = [encode(text).ids for text in texts.to_pylist()]
         return pack(np.fromiter(chain.from_iterable(ids), ID_TYPE), np.array([*map(len, ids)]))
 
-
-class _WordEncoder(_TextEncoder):
-    """Remembers the ids of the first words it meets, among which are all the frequent ones."""
-
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        self._words = pa.array([], pa.string())
-        self._packed = pa.array([], pa.binary())
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        words = split_words(texts.cast(pa.string()))
-        packed = self._look_up(words.distinct).take(words.ids)
-        return pc.binary_join(list_array(offsets_of(words.counts), packed), b"")
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-
-        calls = (new[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL))
-        packed = pa.concat_arrays([self._packed, *map(self._encode_words, calls)])
-        if self._words.nbytes + new.nbytes + packed.nbytes <= MEMORY_BYTES:
-            self._words, self._packed = pa.concat_arrays([self._words, new]), packed
-        return packed.take(places)
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        encoding = self._encode(words.to_numpy(zero_copy_only=False).tolist(), is_pretokenized=True)
+    def encode_words(words: pa.Array) -> pa.Array:
+        trimmed = pc.ascii_ltrim(words, " ").to_numpy(zero_copy_only=False)
+        encoding = encode(trimmed.tolist(), is_pretokenized=True)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return pack(np.array(encoding.ids, ID_TYPE), counts)
+
+    return WordCache(encode_words) if by_word else encode_texts
