@@ -29,7 +29,7 @@ def write_token_shards(
     folder: str,
     max_code_length: int = 18,
     block_tokens: int = 512,
-    shard_bytes: int = 64 << 20,
+    shards: int | None = None,
     id_column: str = "doc_id",
     ids_column: str = "packed_ids",
 ) -> DataFrame:
@@ -39,6 +39,7 @@ def write_token_shards(
     code is fitted to the counts of the whole corpus, and documents are coded before they are
     sorted, so only compressed bits are shuffled. A file gets its name only when it is complete, and
     the manifest is written last, so neither a retried task nor a failed job shows a partial corpus.
+    There are ``shards`` files at most; by default they are sized as any shuffle partition is.
 
     A document may have any number of ids; null counts as none. Rows with the same id are all
     written, in the order of their codes, and null ids come last. Other columns are ignored. An
@@ -53,16 +54,14 @@ def write_token_shards(
         coded = f"{step_folder(spark)}/coded"
         with working_files():
             plain = materialize(_plain_ids(tokens, id_column, ids_column))
-            counts = _corpus_counts(plain)
-            lengths = code_lengths(counts, max_code_length)
+            lengths = code_lengths(_corpus_counts(plain), max_code_length)
             _encode(plain, lengths, block_tokens).write.parquet(coded, compression="none")
 
-        wanted_shards = int(counts @ lengths) // (8 * shard_bytes) + 1
         order = (F.asc_nulls_last("doc_id"), F.xxhash64("payload"), "n_tokens")
         in_order = (
             spark.read.schema(CODED_SCHEMA)
             .parquet(coded)
-            .repartitionByRange(max(wanted_shards, spark.sparkContext.defaultParallelism), *order)
+            .repartitionByRange(*([shards] if shards else []), *order)
             .sortWithinPartitions(*order)
         )
         # This window sees one row per file.

@@ -83,7 +83,7 @@ def skewed_rows():
 def test_files_give_back_every_id_in_document_order(spark, tmp_path, rows):
     folder = str(tmp_path / "tokens")
     tokens = spark.createDataFrame(rows[::-1], ID_ROWS).withColumn("payload", F.lit("ignored"))
-    manifest = write_token_shards(tokens, folder, shard_bytes=30_000, ids_column="ids")
+    manifest = write_token_shards(tokens, folder, shards=7, ids_column="ids")
 
     sizes = [len(ids or []) for _, ids in rows]
     expected = [(row[0], sum(sizes[:at]), sizes[at], packed(row[1])) for at, row in enumerate(rows)]
