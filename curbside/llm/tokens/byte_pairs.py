@@ -4,6 +4,7 @@ from array import array
 from collections.abc import Iterator, Mapping
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from curbside.functions.names import column_named
 from curbside.llm.batches import chunk_slices, map_chunks, once_per_worker, struct_array
 from curbside.llm.columns import text_of, with_fields
-from curbside.llm.tokens.merge_tree import Memo, MergeTree
-from curbside.llm.tokens.packed import unpack_lists
+from curbside.llm.tokens.merge_tree import MergeTree
+from curbside.llm.tokens.packed import pack, unpack_lists
 from curbside.llm.tokens.vocabularies import read_ranks
+from curbside.llm.tokens.word_cache import CHUNK_BYTES, WordCache
 
 # The split of GPT-2: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,7 +47,7 @@ def encode_texts(
         return struct_array(token_ids=ids, **decoded)
 
     result_type = "token_ids array<int>" + (", decoded binary" if round_trip else "")
-    return with_fields(docs, map_chunks(text_of(text_column), encode, result_type))
+    return with_fields(docs, map_chunks(text_of(text_column), encode, result_type, CHUNK_BYTES))
 
 
 def decode_tokens(rows: DataFrame, ranks_path: str, ids_column: str = "token_ids") -> DataFrame:
@@ -69,19 +71,22 @@ class _Codec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks, self._matches_of = ranks, regex.compile(pattern).findall
         self._tree = MergeTree(ranks)
-        self._packed = Memo(self._pack, capacity=300_000)
+        # Only the usual pattern is known to end a match wherever the cache cuts.
+        self._pack = WordCache(self._pack_each) if pattern == SPLIT_PATTERN else self._pack_each
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed_of = self._packed.__getitem__
-        packed = [b"".join(map(packed_of, self._matches_of(text))) for text in texts.to_pylist()]
-        return unpack_lists(pa.array(packed, pa.binary()))
+        return unpack_lists(self._pack(texts))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         # The cast refuses negative ids, which would otherwise count from the end of the table.
         rows = ids.cast(pa.list_(pa.uint32())).to_numpy(zero_copy_only=False)
         return pa.array([self._tree.decode(row) for row in rows], pa.binary())
 
-    def _pack(self, match: str) -> bytes:
-        data = match.encode()
-        whole = self._ranks.get(data)
-        return array("I", self._tree.encode(data) if whole is None else (whole,)).tobytes()
+    def _pack_each(self, texts: pa.Array) -> pa.Array:
+        ids, ends = array("I"), []
+        for text in texts.to_numpy(zero_copy_only=False):
+            for match in map(str.encode, self._matches_of(text)):
+                whole = self._ranks.get(match)
+                ids.extend(self._tree.encode(match) if whole is None else (whole,))
+            ends.append(len(ids))
+        return pack(np.array(ids), np.diff(ends, prepend=0))

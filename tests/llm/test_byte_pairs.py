@@ -1,7 +1,9 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +14,7 @@ from curbside.llm import queries
 from curbside.llm.tokens.byte_pairs import SPLIT_PATTERN, decode_tokens, encode_texts
 from curbside.llm.tokens.merge_tree import MergeTree
 from curbside.llm.tokens.vocabularies import read_ranks, vocabulary_path
+from curbside.llm.tokens.word_cache import cut_into_words
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows
 from tests.support import assert_rows, rows_of
 
@@ -49,6 +52,14 @@ def test_joining_is_associative_and_equals_encoding_at_once(tree, encode_unsplit
     assert tree.decode(np.array(joined, int)) == data
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.text("as'.,1é \n\t\x1c\x85\xa0\u1680\u2003\u3000", max_size=12), min_size=1))
+def test_the_word_cache_cuts_only_between_matches(texts):
+    matches_of = regex.compile(SPLIT_PATTERN).findall
+    for text, parts in zip(texts, cut_into_words(pa.array(texts)).to_pylist(), strict=True):
+        assert [match for part in parts for match in matches_of(part)] == matches_of(text)
+
+
 def test_a_seam_can_change_tokens_far_away():
     # Each pair outranks the next, so one more letter in front shifts every later pair.
     letters = bytes(range(65, 105))
