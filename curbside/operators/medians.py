@@ -5,24 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BAND_WIDTH = 1 << 18
+
 
 def count_and_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Each group's ``row_count`` and the ``median`` of its non-null values, null without any.
+    """Each group's ``row_count`` and the ``median`` of its non-null integers, null without any.
 
-    Rows are first counted per distinct value, and the median is read off that histogram. This
-    suits values with few distinct levels, such as durations in seconds.
+    Rows are first counted per distinct value, and the median is read off that histogram. It is
+    added up in bands of values, so a window sees either one band or one row per band.
     """
+    band = F.struct(*group, F.floor(F.col(value) / BAND_WIDTH).alias("_band_no"))
     histogram = rows.groupBy(*group, value).agg(F.count("*").alias("_rows"))
-    ascending = Window.partitionBy(*group).orderBy(value)
+    histogram = histogram.withColumn("_band", band)
     counted = F.sum(F.when(F.col(value).isNotNull(), F.col("_rows")))
-    reached = counted.over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = counted.over(
-        ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+
+    of_group = Window.partitionBy(*[F.col("_band")[name] for name in group])
+    before = F.sum("_counted").over(of_group.orderBy("_band._band_no")) - F.col("_counted")
+    bands = histogram.groupBy("_band").agg(counted.alias("_counted"))
+    bands = bands.select("_band", (2 * before - F.sum("_counted").over(of_group)).alias("_start"))
+
+    within_band = counted.over(Window.partitionBy("_band").orderBy(value))
     lower = F.min(F.when(F.col("_past_middle") >= 0, F.col(value)))
     upper = F.min(F.when(F.col("_past_middle") > 0, F.col(value)))
     return (
-        histogram.withColumn("_past_middle", 2 * reached - total)
+        histogram.join(bands, "_band")
+        .withColumn("_past_middle", F.col("_start") + 2 * within_band)
         .groupBy(*group)
         .agg(F.sum("_rows").alias("row_count"), ((lower + upper) / 2).alias("median"))
     )

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curbside.operators import graphs, joins, similarity
+from curbside.operators import graphs, joins, medians, similarity
 from curbside.operators.clustering import k_means
 from curbside.operators.joins import broadcast_if_small, key_weight, lookup_join
 from curbside.operators.medians import count_and_median
@@ -117,7 +117,9 @@ def test_latest_per_key_does_not_fill_gaps_from_older_rows(spark):
     assert_rows(latest_per_key(versions, ["key"], ["time", "no"]), [("a", 2, 2, None)])
 
 
-def test_medians_match_the_standard_library(spark):
+@pytest.mark.parametrize("band_width", [3, 1000])
+def test_medians_match_the_standard_library(spark, monkeypatch, band_width):
+    monkeypatch.setattr(medians, "BAND_WIDTH", band_width)
     rng = random.Random(4)
     groups = {no: [rng.choice([None, *range(8)]) for _ in range(no)] for no in range(1, 30)}
     groups[0] = [None, None]
