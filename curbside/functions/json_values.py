@@ -55,12 +55,12 @@ def kind_of(value: Column) -> Column:
         "DOUB": "number",
     }
     by_type_prefix = F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair])
-    kind = by_type_prefix[F.substring(F.schema_of_variant(value), 1, 4)]
+    kind = by_type_prefix[_type_prefix(value)]
     return F.when(long_number(value).isNotNull(), "number").otherwise(kind)
 
 
 def is_container(value: Column) -> Column:
-    return F.substring(F.schema_of_variant(value), 1, 4).isin("ARRA", "OBJE")
+    return _type_prefix(value).isin("ARRA", "OBJE")
 
 
 def string_value(value: Column) -> Column:
@@ -76,8 +76,9 @@ def long_number(value: Column) -> Column:
 
 def number_value(value: Column, data_type: str = "double") -> Column:
     """A number as ``data_type``; null for anything else, text that looks like a number too."""
+    is_short = _type_prefix(value).isin("BIGI", "DECI", "DOUB")
     short, long = F.try_variant_get(value, "$", data_type), long_number(value).try_cast(data_type)
-    return F.when(kind_of(value) == "number", F.coalesce(short, long))
+    return F.when(is_short, short).otherwise(long)
 
 
 def integer_value(value: Column) -> Column:
@@ -87,14 +88,19 @@ def integer_value(value: Column) -> Column:
 
 def text_value(value: Column) -> Column:
     """A string's own text, a number's shortest plain decimal, null for null, else compact JSON."""
-    long = long_number(value)
+    text = value.cast("string")
+    digits = F.regexp_replace(text, rf"^{_MARK}|\.0+$|(\.\d*[1-9])0+$", "$1")
+    unmarked = F.when(text.startswith(_MARK), digits).otherwise(text)
     return (
-        F.when(F.schema_of_variant(value) == "DOUBLE", plain_decimal(value.try_cast("double")))
-        .when(long.isNotNull(), F.regexp_replace(long, r"\.0+$|(\.\d*[1-9])0+$", "$1"))
-        .when(F.schema_of_variant(value).isin("STRING", "VOID"), value.cast("string"))
+        F.when(F.schema_of_variant(value).isin("STRING", "VOID"), unmarked)
+        .when(F.schema_of_variant(value) == "DOUBLE", plain_decimal(value.try_cast("double")))
         .otherwise(F.regexp_replace(F.to_json(value), f'"{_MARK}([^"]*)"', "$1"))
     )
 
 
+def _type_prefix(value: Column) -> Column:
+    return F.substring(F.schema_of_variant(value), 1, 4)
+
+
 def _string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -63,7 +63,8 @@ class TripTable:
 
     @property
     def storage(self) -> RewritableTable:
-        return RewritableTable(self.name, PICKUP_DATE if self.layout.by_day else KEY_MONTH)
+        by_day = self.layout.by_day
+        return RewritableTable(self.name, PICKUP_DATE if by_day else KEY_MONTH, fine_grained=by_day)
 
     @property
     def file_schema(self) -> T.StructType:

@@ -28,6 +28,8 @@ class RewritableTable:
 
     name: str
     partition: str
+    # Whether a load spans so many partitions that it pays to shuffle its rows by them.
+    fine_grained: bool = True
 
     @property
     def pending(self) -> str:
@@ -60,7 +62,8 @@ class RewritableTable:
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` in new files, and return how many they are."""
         confirm_leases()
-        return tables.append_rows(rows, self.name, partition_by=[self.partition])
+        cluster_by = [self.partition] if self.fine_grained else []
+        return tables.append_rows(rows, self.name, partition_by=cluster_by)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others untouched."""

@@ -76,7 +76,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{step_folder(spark)}/rows"
-    rows.write.parquet(folder)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
