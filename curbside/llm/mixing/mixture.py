@@ -104,7 +104,8 @@ def mix_sources(
     shards = max(settings.min_shards, -(-blocks // settings.shard_blocks))
     dealt = deal_blocks(sources.select("source_no", "blocks"), shards, settings.seed)
     uses = _uses(sizes.join(broadcast_if_small(sources), "source_no"), settings.block_words)
-    placements = materialize(uses.join(dealt, ["source_no", "block"]))
+    # The blocks grow out of a single row, so Spark would take them for few and broadcast them.
+    placements = materialize(uses.join(dealt.hint("merge"), ["source_no", "block"]))
     return Mixture(docs, row_key, sizes, sources, placements)
 
 
