@@ -10,6 +10,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbside.session import shuffle_partitions
+
 # The nodes are spread over tasks again after this many levels.
 LEVELS_PER_STAGE = 6
 # By Hoeffding's bound, n draws stray from their mean by this many times the root of n with a
@@ -46,7 +48,7 @@ def shard_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
         if level % LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition("shard")
     # The rows are tiny but stand for many blocks, so the number of tasks is fixed here.
-    tasks = min(shards, int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(shards, shuffle_partitions(quotas.sparkSession))
     return (
         nodes.repartition(tasks, "shard")
         .select("shard", "firsts", F.posexplode("counts").alias("source_no", "quota"))
