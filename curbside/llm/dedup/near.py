@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.names import column_named
-from curbside.llm.batches import list_array, map_chunks, offsets_of, struct_array
+from curbside.llm.batches import list_array, map_chunks, offsets_of, owners_of, struct_array
 from curbside.llm.columns import text_of, unused_name, with_fields
 from curbside.llm.dedup.components import connected_components
 from curbside.llm.dedup.minhash import MinHash
@@ -139,11 +139,27 @@ class _Estimate:
 
 
 class _FullComparison(_Estimate):
-    """Links the rows that pass the estimate and whose full shingle sets are similar."""
+    """Links the rows that pass the estimate and whose full shingle sets are similar.
+
+    Each set is also folded into a row of parity bits. Two rows differ in no more bits than their
+    sets do in shingles, which rules out most near misses exactly and many at a time.
+    """
 
     def __init__(self, minhash: MinHash, rows: pa.RecordBatch):
         super().__init__(minhash, rows)
         self._sets = minhash.shingle_sets(rows["text"])
+        self._sizes = np.array([len(shingles) for shingles in self._sets])
+        shingles, words = np.concatenate(self._sets), int(self._sizes.mean()) // 8 + 1
+        self._parities = np.zeros((len(rows), words), np.uint64)
+        slots = owners_of(self._sizes) * words + ((shingles >> 6) % words).view(np.int64)
+        np.bitwise_xor.at(self._parities.ravel(), slots, 1 << (shingles & 63))
+
+    def screen(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        differing = np.bitwise_count(self._parities[rows] ^ self._parities[others]).sum(axis=1)
+        both, percent = self._sizes[rows] + self._sizes[others], self._minhash.percent
+        possible = (100 + percent) * differing <= (100 - percent) * both
+        possible[possible] = super().screen(rows[possible], others[possible])
+        return possible
 
     def confirm(self, row: int, other: int) -> bool:
         return self._minhash.are_similar(self._sets[row], self._sets[other])

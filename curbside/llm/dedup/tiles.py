@@ -23,10 +23,15 @@ from curbside.operators.joins import (
     lookup_join,
     salted_join,
 )
+from curbside.session import shuffle_partitions
 from curbside.workspace import materialize
 
 # The side of a row that is compared with all rows of its tile, not only with the other side.
 ANY_SIDE = -1
+BLOCK_BYTES = 4 << 20
+# Where many blocks meet each other, a row is copied once per block. Past this many blocks, they
+# therefore grow instead, up to a bound.
+PAIRED_BLOCKS, MAX_BLOCK_ROWS = 32, 4096
 
 
 class PairTest(Protocol):
@@ -44,7 +49,6 @@ def connect_within_groups(
     details: DataFrame,
     test_for: Callable[[pa.RecordBatch], PairTest],
     block_rows: int,
-    block_bytes: int = 4 << 20,
 ) -> DataFrame:
     """The components, as ``node`` and ``parent``, of all pairs that share a group and pass a test.
 
@@ -53,10 +57,10 @@ def connect_within_groups(
 
     First, each block meets the first block of its group. That settles groups of up to two blocks,
     and joins any number of near copies in linear time. Then only the members outside a group's
-    largest component meet all its blocks, so no link is missed and no bucket needs a cap.
+    largest component meet all its blocks, so no link is missed and no bucket needs a cap. That
+    step takes time in proportion to those outsiders times their group.
     """
-    load = F.greatest(F.col("bytes"), F.lit(block_bytes // block_rows))
-    blocks = F.ceil(F.sum(load) / block_bytes).cast("int").alias("blocks")
+    blocks = _blocks_for(F.count("*"), F.sum("bytes"), block_rows).alias("blocks")
     groups = members.groupBy("group").agg(key_weight(), blocks).where(F.col(WEIGHT) > 1)
     grouped = materialize(salted_join(members, materialize(groups), ["group"]))
 
@@ -69,13 +73,17 @@ def connect_within_groups(
     labelled = large.join(broadcast_if_small(components), "node", "left").select(
         "group", "node", "bytes", F.coalesce("parent", "node").alias("label")
     )
-    unsettled = _unsettled_members(materialize(labelled), load / block_bytes)
+    unsettled = _unsettled_members(materialize(labelled), block_rows)
     links = _links(_tiles_with_outsiders(unsettled.join(details, "node")), test_for)
     return connected_components(components.unionByName(links))
 
 
+def _blocks_for(rows: Column, size: Column, block_rows: Column | int) -> Column:
+    return F.ceil(F.greatest(rows / block_rows, size / BLOCK_BYTES))
+
+
 def _block_among(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("group", "node"), blocks).cast("int")
+    return F.pmod(F.xxhash64("group", "node"), blocks)
 
 
 def _tiles_with_first_block(members: DataFrame) -> DataFrame:
@@ -87,14 +95,17 @@ def _tiles_with_first_block(members: DataFrame) -> DataFrame:
     )
 
 
-def _unsettled_members(labelled: DataFrame, blocks_filled: Column) -> DataFrame:
+def _unsettled_members(labelled: DataFrame, min_block_rows: int) -> DataFrame:
     """The members of groups that span components, with the ``main`` label and the block counts."""
-    parts = labelled.groupBy("group", "label").agg(F.sum(blocks_filled).alias("load"), key_weight())
+    parts = labelled.groupBy("group", "label").agg(key_weight(), F.sum("bytes").alias("bytes"))
+    rows, size, main = F.sum(WEIGHT), F.sum("bytes"), F.max(F.struct(WEIGHT, "bytes", "label"))
+    grown = F.least(rows / PAIRED_BLOCKS, F.lit(MAX_BLOCK_ROWS))
+    block_rows = F.greatest(grown, F.lit(min_block_rows))
     groups = parts.groupBy("group").agg(
-        F.max_by("label", F.struct("load", "label")).alias("main"),
-        F.ceil(F.max("load")).alias("main_blocks"),
-        F.ceil(F.sum("load") - F.max("load")).alias("outer_blocks"),
-        F.sum(WEIGHT).alias(WEIGHT),
+        main["label"].alias("main"),
+        _blocks_for(main[WEIGHT], main["bytes"], block_rows).alias("main_blocks"),
+        _blocks_for(rows - main[WEIGHT], size - main["bytes"], block_rows).alias("outer_blocks"),
+        rows.alias(WEIGHT),
     )
     return lookup_join(labelled, materialize(groups.where("outer_blocks > 0")), ["group"])
 
@@ -115,7 +126,9 @@ def _tiles_with_outsiders(members: DataFrame) -> DataFrame:
 
 
 def _links(tiles: DataFrame, test_for: Callable[[pa.RecordBatch], PairTest]) -> DataFrame:
-    arranged = tiles.repartition("group", "tile").sortWithinPartitions("group", "tile", "node")
+    # Near copies shrink so much in a shuffle that sizing tasks by bytes would leave too few.
+    arranged = tiles.repartition(shuffle_partitions(tiles.sparkSession), "group", "tile")
+    arranged = arranged.sortWithinPartitions("group", "tile", "node")
     return arranged.mapInArrow(partial(_link_tiles, test_for=test_for), "node long, parent long")
 
 
