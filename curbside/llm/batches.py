@@ -34,6 +34,8 @@ def map_chunks(
         for batch in batches:
             for rows in chunk_slices(pc.binary_length(batch).to_numpy(), chunk_bytes):
                 yield function(batch[rows])
+            # Arrow's allocator would otherwise keep its peak for the life of the worker.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(values)
 
