@@ -11,7 +11,8 @@ from curbside.llm.columns import text_of, with_fields
 from curbside.llm.sensitive.personal_patterns import KINDS, Kind, pattern_spans
 from curbside.llm.sensitive.spans import SPANS_TYPE, Span, span_lists
 from curbside.llm.sensitive.tagger import Example, SpanTagger, fit_tagger
-from curbside.operators.ranking import top_per_group
+from curbside.operators.joins import broadcast_if_small
+from curbside.workspace import materialize, working_files
 
 # An excerpt reaches this far before and after the place it was chosen for.
 BEFORE_CHARS, AFTER_CHARS = 24, 72
@@ -33,8 +34,8 @@ def label_by_patterns(docs: DataFrame, text_column: str = "text") -> DataFrame:
 def train_tagger(labelled: DataFrame, excerpts_per_kind: int = 1000, seed: int = 0) -> SpanTagger:
     """Fit a tagger to rows of ``text`` and ``spans``, each with ``kind``, ``start`` and ``end``.
 
-    The sample is bounded: at most ``excerpts_per_kind`` short excerpts, chosen by hash, around the
-    spans of each kind, as many of running text, and as many around digits that are in no span.
+    The sample is bounded: up to ``excerpts_per_kind`` short excerpts, chosen by hash, for each kind
+    of span, as many of running text, and as many around digits that are in no span.
     Excerpts are also shown in other spellings, so the tagger learns forms that no label has.
     """
     random = Random(seed)
@@ -104,11 +105,19 @@ def _excerpts(labelled: DataFrame, per_stratum: int, seed: int) -> list[Row]:
         .withColumn("offset", F.greatest(F.col("start") - BEFORE_CHARS, F.lit(0)))
         .select("kind", offset, F.substring(text, offset + 1, width), touching)
         .toDF("stratum", "offset", "text", "spans")
-        .distinct()
     )
-    order = [F.xxhash64(F.lit(seed), text, offset, spans)]
-    sample = top_per_group(excerpts, ["stratum"], order, per_stratum, "place")
-    return sorted(sample.collect(), key=lambda row: (row.stratum, row.place))
+    return _sample_by_hash(excerpts, per_stratum, seed)
+
+
+@working_files()
+def _sample_by_hash(excerpts: DataFrame, per_stratum: int, seed: int) -> list[Row]:
+    """Each stratum is counted and then thinned where its rows lie, so none meets in one task."""
+    excerpts = materialize(excerpts)
+    sizes = excerpts.groupBy("stratum").count()
+    key = F.xxhash64(F.lit(seed), *excerpts.columns)
+    thinned = excerpts.join(broadcast_if_small(sizes), "stratum")
+    thinned = thinned.where(F.pmod(key, F.col("count")) < per_stratum).distinct()
+    return thinned.orderBy(key).take(per_stratum * sizes.count())
 
 
 def _example(excerpt: Row) -> Example:
