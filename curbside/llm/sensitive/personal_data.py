@@ -16,6 +16,8 @@ from curbside.workspace import materialize, working_files
 
 # An excerpt reaches this far before and after the place it was chosen for.
 BEFORE_CHARS, AFTER_CHARS = 24, 72
+# A text offers no more of its spans for training, so that one address list cannot fill the sample.
+SPANS_PER_TEXT = 16
 
 
 def label_by_patterns(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -89,8 +91,9 @@ def _excerpts(labelled: DataFrame, per_stratum: int, seed: int) -> list[Row]:
     text, spans, offset = F.col("text"), F.col("spans"), F.col("offset")
     anywhere = F.pmod(F.xxhash64(F.lit(seed), text), F.length(text) + 1).cast("int")
     lookalike = F.when(F.size(spans) == 0, F.regexp_instr(text, F.lit("[0-9@]")) - 1)
+    offered = F.filter(spans, lambda _, at: at % F.ceil(F.size(spans) / SPANS_PER_TEXT) == 0)
     places = F.concat(
-        F.transform(spans, lambda span: F.struct(span["kind"], span["start"])),
+        F.transform(offered, lambda span: F.struct(span["kind"], span["start"])),
         F.array(
             F.struct(F.lit("running text").alias("kind"), anywhere.alias("start")),
             F.struct(F.lit("lookalike").alias("kind"), lookalike.alias("start")),

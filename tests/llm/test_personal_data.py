@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside.llm import queries
+from curbside.llm.sensitive import personal_data
 from curbside.llm.sensitive.crf import best_paths, likelihood_gradients, may_hold_span
 from curbside.llm.sensitive.lstm import BiLstm
 from curbside.llm.sensitive.personal_data import find_personal_data, label_by_patterns, train_tagger
@@ -144,6 +145,12 @@ def test_odd_texts_and_lookalikes_have_no_spans(spark, tagger):
     assert rows_of(found.select("spans")) == [([],)] * docs.count()
 
 
+def test_a_long_address_list_gives_few_excerpts_but_all_its_spans(spark, tagger):
+    docs = documents(spark, [(1, " ".join(f"user.{n}@example.org" for n in range(4000)))])
+    assert len(personal_data._excerpts(label_by_patterns(docs), 1000, seed=0)) == 16 + 1
+    assert len(find_personal_data(docs, tagger).first().spans) == 4000
+
+
 def test_a_tagger_trained_on_an_empty_table_leaves_the_patterns(spark):
     untrained = train_tagger(label_by_patterns(documents(spark, [])))
     found = find_personal_data(documents(spark, [(1, "🙂 ann@example.org")]), untrained)
