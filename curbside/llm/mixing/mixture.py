@@ -10,6 +10,7 @@ from curbside.llm.columns import WORD, text_of, unused_name
 from curbside.llm.mixing.splitting import deal_blocks
 from curbside.llm.mixing.targets import with_targets
 from curbside.operators.joins import WEIGHT, broadcast_if_small, key_weight, lookup_join
+from curbside.session import shuffle_partitions
 from curbside.workspace import materialize
 
 # A source is put in order in lanes, so that no task sorts a whole source.
@@ -60,7 +61,7 @@ class Mixture:
             self.docs.withColumn(key, self.row_key)
             .dropDuplicates([key])
             .join(uses.select("key", "shard", "order").toDF(key, shard, order), key)
-            .repartition(shard)
+            .repartitionById(shuffle_partitions(self.docs.sparkSession), shard)
             .sortWithinPartitions(shard, order)
             .drop(key, shard, order)
         )
