@@ -127,8 +127,9 @@ def _tiles_with_outsiders(members: DataFrame) -> DataFrame:
 
 def _links(tiles: DataFrame, test_for: Callable[[pa.RecordBatch], PairTest]) -> DataFrame:
     # Near copies shrink so much in a shuffle that sizing tasks by bytes would leave too few.
-    arranged = tiles.repartition(shuffle_partitions(tiles.sparkSession), "group", "tile")
-    arranged = arranged.sortWithinPartitions("group", "tile", "node")
+    tasks = shuffle_partitions(tiles.sparkSession)
+    in_turn = F.pmod(F.hash("group") + F.col("tile"), F.lit(tasks)).cast("int")
+    arranged = tiles.repartitionById(tasks, in_turn).sortWithinPartitions("group", "tile", "node")
     return arranged.mapInArrow(partial(_link_tiles, test_for=test_for), "node long, parent long")
 
 
