@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 the last return the columns they were given, whatever their names. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from curbside.llm.mixing.targets import cycled_weights
 from curbside.llm.queries import BYTE_PAIR_RANKS, SOURCE_WEIGHTS, read_documents
 from curbside.llm.tokens.byte_pairs import encode_texts
 from curbside.llm.tokens.vocabularies import vocabulary_path
+from curbside.session import build_session
 from curbside.workspace import stored_result
 
 
@@ -40,9 +43,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_byte_pairs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text, of any length, by its ``token_ids`` and their number."""
-    encoded = encode_texts(docs, vocabulary_path(BYTE_PAIR_RANKS)).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace each text by its ``token_ids``, their number and a digest of what they decode to."""
+    encoded = encode_texts(docs, vocabulary_path(BYTE_PAIR_RANKS), round_trip=True)
+    n_tokens, digest = F.size("token_ids").cast("long"), F.sha2("decoded", 256)
+    summary = {"n_tokens": n_tokens, "decoded_sha256": digest}
+    return encoded.withColumns(summary).drop("text", "decoded")
 
 
 STAGES = [
@@ -56,7 +61,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is written to the shared folder and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored_result(stage)(spark, docs, sf_dir)
-    return docs
+    return _output_of(len(STAGES) - 1, spark, sf_dir)
+
+
+@stored_result
+def _output_of(stage_no: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A stage's stored output. Its input is removed as soon as that is written."""
+    docs = _output_of(stage_no - 1, spark, sf_dir) if stage_no else read_documents(spark, sf_dir)
+    _, stage = STAGES[stage_no]
+    return stage(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
