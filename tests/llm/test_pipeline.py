@@ -33,5 +33,5 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
 def test_a_corpus_of_junk_gives_an_empty_result(spark, tmp_path):
     documents(spark, JUNK).write.parquet(str(tmp_path / "documents.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path))
-    assert encoded.columns == ["doc_id", "source", "token_ids", "n_tokens"]
+    assert encoded.columns == ["doc_id", "source", "token_ids", "n_tokens", "decoded_sha256"]
     assert encoded.isEmpty()
