@@ -11,6 +11,7 @@ from curbside.plans.merge import stage_and_merge
 from curbside.plans.trip_table import TripTable
 from curbside.sources.csv_lines import delivered_months, read_lines
 from curbside.sources.datasets import read_trips
+from curbside.sources.scans import spread_over_cores
 from curbside.workspace import working_files
 
 
@@ -25,7 +26,8 @@ def backfill_records(
     wanted = F.col("filename").isin([service.filename(month) for month in months])
     records = read_trips(spark, data_dir, service).where(wanted)
     missing = sorted(set(months) - delivered_months(records, service))
-    return LoadReport({table.name: table.merge(table.keyed(records))}, None, missing).logged()
+    inserted = table.merge(table.keyed(spread_over_cores(records, "filename")))
+    return LoadReport({table.name: inserted}, None, missing).logged()
 
 
 @working_files()

@@ -6,10 +6,11 @@ from urllib.error import HTTPError
 
 import pytest
 from pyarrow.fs import LocalFileSystem
+from pyspark.sql import functions as F
 
 from curbside.periods import Month
 from curbside.schemas import GREEN, YELLOW
-from curbside.sources import downloads
+from curbside.sources import downloads, scans
 from curbside.sources.csv_lines import delivered_months, read_lines, read_month_lines
 from curbside.sources.csv_tables import read_text_csv, with_inferred_types
 from curbside.sources.documents import read_documents, read_json_records
@@ -159,3 +160,30 @@ def test_a_broken_transfer_lands_nothing(tmp_path, monkeypatch, reply, status):
     zone = downloads._LandingZone("", LocalFileSystem(), str(tmp_path / "landing"), str(tmp_path))
     assert zone.land({"uri": "https://files.invalid/a.gz"})["status"] == status
     assert files_under(tmp_path / "landing") == {}
+
+
+@pytest.fixture
+def one_file(spark, tmp_path):
+    folder = str(tmp_path / "50% of a month")
+    spark.range(1000, numPartitions=1).withColumn("day", F.col("id") % 30).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def test_a_single_file_is_spread_over_the_cores_with_its_rows_unchanged(one_file, monkeypatch):
+    monkeypatch.setattr(scans, "MIN_TASK_BYTES", 100)
+    spread = scans.spread_over_cores(one_file, "day")
+    tasks_and_days = rows_of(spread.select(F.spark_partition_id(), "day").distinct())
+
+    assert rows_of(spread) == rows_of(one_file)
+    assert {task for task, _ in tasks_and_days} == {0, 1, 2, 3}
+    assert len(tasks_and_days) == 30
+
+
+def test_tiny_and_large_inputs_are_not_shuffled_to_spread_them(spark, one_file, monkeypatch):
+    without_files = spark.range(3)
+    assert scans.spread_over_cores(without_files) is without_files
+    assert scans.spread_over_cores(one_file) is one_file
+
+    monkeypatch.setattr(scans, "MIN_TASK_BYTES", 100)
+    monkeypatch.setattr(scans, "ROW_GROUP_BYTES", 200)
+    assert scans.spread_over_cores(one_file) is one_file
