@@ -32,6 +32,8 @@ BLOCK_BYTES = 4 << 20
 # Where many blocks meet each other, a row is copied once per block. Past this many blocks, they
 # therefore grow instead, up to a bound.
 PAIRED_BLOCKS, MAX_BLOCK_ROWS = 32, 4096
+# The blocks of a group form a tree with this many children each, which bounds the copies of a row.
+CHILD_BLOCKS = 64
 
 
 class PairTest(Protocol):
@@ -55,16 +57,16 @@ def connect_within_groups(
     ``members`` has ``group``, ``node`` and the ``bytes`` that the node takes in a task. ``details``
     has ``node`` and the columns that the test reads.
 
-    First, each block meets the first block of its group. That settles groups of up to two blocks,
-    and joins any number of near copies in linear time. Then only the members outside a group's
-    largest component meet all its blocks, so no link is missed and no bucket needs a cap. That
-    step takes time in proportion to those outsiders times their group.
+    First, each block meets its parent in a tree of the group's blocks. That settles groups of up to
+    two blocks, and joins any number of near copies in linear time. Then only the members outside a
+    group's largest component meet all its blocks, so no link is missed and no bucket needs a cap.
+    That step takes time in proportion to those outsiders times their group.
     """
     blocks = _blocks_for(F.count("*"), F.sum("bytes"), block_rows).alias("blocks")
     groups = members.groupBy("group").agg(key_weight(), blocks).where(F.col(WEIGHT) > 1)
     grouped = materialize(salted_join(members, materialize(groups), ["group"]))
 
-    tiles = _tiles_with_first_block(grouped.join(details, "node"))
+    tiles = _tiles_with_parents(grouped.join(details, "node"))
     components = connected_components(_links(tiles, test_for))
     large = grouped.where(F.col("blocks") > 2)
     if large.isEmpty():
@@ -86,11 +88,17 @@ def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("group", "node"), blocks)
 
 
-def _tiles_with_first_block(members: DataFrame) -> DataFrame:
-    block = _block_among(F.col("blocks"))
-    all_others = F.sequence(F.lit(1), F.greatest(F.col("blocks") - 1, F.lit(1)))
-    tile = F.explode(F.when(block == 0, all_others).otherwise(F.array(block)))
-    return members.withColumn("tile", tile).withColumns(
+def _tiles_with_parents(members: DataFrame) -> DataFrame:
+    """Tile ``t`` holds block ``t`` and its parent. A group of a single block is tile 1."""
+    block, last = _block_among(F.col("blocks")), F.greatest(F.col("blocks") - 1, F.lit(1))
+    eldest = block * CHILD_BLOCKS + 1
+    children = F.sequence(eldest, F.least(eldest + CHILD_BLOCKS - 1, last))
+    tiles = (
+        F.when(block == 0, children)
+        .when(eldest <= last, F.array_prepend(children, block))
+        .otherwise(F.array(block))
+    )
+    return members.withColumn("tile", F.explode(tiles)).withColumns(
         {"label": F.col("node"), "side": F.lit(ANY_SIDE)}
     )
 

@@ -1,9 +1,11 @@
+from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
 from curbside.llm import queries
@@ -11,7 +13,7 @@ from curbside.llm.dedup import near
 from curbside.llm.dedup.components import connected_components
 from curbside.llm.dedup.minhash import MinHash
 from curbside.llm.dedup.near import drop_near_copies, find_near_copies
-from curbside.llm.dedup.tiles import connect_within_groups
+from curbside.llm.dedup.tiles import CHILD_BLOCKS, connect_within_groups
 from tests.llm.corpora import ODD_TEXTS, documents, mutated, prose, stored_rows, words_of
 from tests.support import assert_rows, rows_of
 
@@ -86,12 +88,13 @@ def test_tables_without_words_have_no_links(spark, rows):
     assert_rows(find_near_copies(documents(spark, rows)), brute_force(rows, 5))
 
 
-def test_a_huge_group_of_near_copies_costs_a_linear_number_of_comparisons(spark):
+def test_a_huge_group_of_near_copies_costs_linear_work_and_few_copies_of_any_row(spark):
     comparisons = spark.sparkContext.accumulator(0)
+    copies = spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
 
     class AllAlike:
         def __init__(self, rows):
-            pass
+            copies.add(Counter(rows["node"].to_pylist()))
 
         def screen(self, rows, others):
             comparisons.add(len(rows))
@@ -104,6 +107,7 @@ def test_a_huge_group_of_near_copies_costs_a_linear_number_of_comparisons(spark)
     components = connect_within_groups(members, members.select("node"), AllAlike, block_rows=64)
     assert rows_of(components.groupBy("parent").count()) == [(0, 19_999)]
     assert comparisons.value < 3 * 20_000
+    assert max(copies.value.values()) == CHILD_BLOCKS + 1
 
 
 def test_components_of_long_chains_and_random_links(spark):
