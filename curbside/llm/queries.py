@@ -21,6 +21,7 @@ from curbside.llm.tokens.pretrained import tokenize_texts
 from curbside.llm.tokens.shards import read_token_shards, write_token_shards
 from curbside.llm.tokens.vocabularies import vocabulary_path
 from curbside.sources.datasets import read_dataset
+from curbside.sources.scans import spread_over_cores
 from curbside.workspace import step_folder
 
 URL_RULES = (
@@ -51,7 +52,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats, and whether the quality rules keep it."""
-    return measure_repetition(_texts(spark, data_dir)).drop("text")
+    return measure_repetition(_spread_texts(spark, data_dir)).drop("text")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-pair ids and of the bytes that they decode to."""
     ranks = vocabulary_path(BYTE_PAIR_RANKS)
     ids_as_text = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return encode_texts(_texts(spark, data_dir), ranks, round_trip=True).select(
+    return encode_texts(_spread_texts(spark, data_dir), ranks, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids_as_text, 256).alias("ids_sha256"),
@@ -88,7 +89,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from Huffman-coded token files."""
     tokenizer, folder = vocabulary_path(WORD_TOKENIZER), f"{step_folder(spark)}/tokens"
-    tokens = tokenize_texts(_texts(spark, data_dir), tokenizer, END_ID, by_word=True)
+    tokens = tokenize_texts(_spread_texts(spark, data_dir), tokenizer, END_ID, by_word=True)
     write_token_shards(tokens, folder)
     stored = read_token_shards(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("packed_ids").alias("ids_crc32"))
@@ -96,7 +97,7 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document, by patterns and by a tagger trained on their matches."""
-    docs = _texts(spark, data_dir)
+    docs = _spread_texts(spark, data_dir)
     found = find_personal_data(docs, train_tagger(label_by_patterns(docs)))
     return found.select("doc_id", *_span_summary(F.col("pattern_spans"), F.col("spans"), [*KINDS]))
 
@@ -119,6 +120,11 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")
 
 
+def _spread_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For operators that do most of their work in the tasks that read the texts."""
+    return spread_over_cores(_texts(spark, data_dir))
+
+
 def _span_summary(base: Column, spans: Column, kinds: list[str]) -> list[Column]:
     return [
         *(count_of_kind(base, kind).alias(f"n_{kind}") for kind in kinds),
