@@ -35,8 +35,54 @@ class BiLstm(NamedTuple):
         parts = (embedding, recurrent, output, np.zeros((tags, 1)))
         return cls(*(part.astype(np.float32) for part in parts))
 
-    def scores(self, symbols: np.ndarray, traced: bool = False) -> tuple[np.ndarray, Trace]:
-        """Scores by (step, tag, window) for ``symbols`` by (step, window)."""
+    def scores(self, symbols: np.ndarray) -> np.ndarray:
+        """Scores by (step, tag, window) for ``symbols`` by (step, window).
+
+        Only the current step is held, by (feature, direction, window), and updated in place. So
+        each gate of both directions is one contiguous block, and all stay in the processor's cache.
+        """
+        (steps, windows), (_, tags, hidden) = symbols.shape, self.output.shape
+        state = np.zeros((self.recurrent.shape[2], 2, windows), self.bias.dtype)
+        state[-1] = 1
+        work = np.zeros((tags + 5 * hidden, 2, windows), state.dtype)
+        last_scores, gates, cell = np.split(work, [tags, -hidden])
+        logistic, show = gates[: 3 * hidden], gates[2 * hidden : 3 * hidden]
+        admit_and_keep, candidate_and_cell = gates[: 2 * hidden], work[-2 * hidden :]
+        admitted, kept = np.split(admit_and_keep, 2)
+        output, embedded = state[:hidden], state[hidden:-1]
+        inputs, products = state.swapaxes(0, 1), work[:-hidden].swapaxes(0, 1)
+
+        # A step scores the one before it, so there is one more step, and a spare row at each end.
+        directed = np.zeros((steps + 1, 2, windows), symbols.dtype)
+        directed[:-1, 0], directed[:-1, 1] = symbols, symbols[::-1]
+        weights, scores = self._step_weights(), np.zeros((steps + 2, tags, windows), state.dtype)
+        for step, current in enumerate(directed):
+            self.embedding.take(current, axis=1, out=embedded, mode="clip")
+            np.matmul(weights, inputs, out=products)
+            scores[step] += last_scores[:, 0]
+            scores[-1 - step] += last_scores[:, 1]
+            np.tanh(gates, out=gates)
+            logistic += 1
+            admit_and_keep *= candidate_and_cell
+            np.add(admitted, kept, out=cell)
+            cell *= 0.5
+            np.tanh(cell, out=output)
+            output *= show
+        return scores[1:-1]
+
+    def _step_weights(self) -> np.ndarray:
+        """From a state to its tag scores and the next gates, in one matrix per direction.
+
+        :meth:`scores` leaves its logistic gates and so its outputs doubled, which is undone here.
+        """
+        _, tags, hidden = self.output.shape
+        weights = np.pad(self.recurrent, ((0, 0), (tags, 0), (0, 0)))
+        weights[:, :tags, :hidden], weights[0, :tags, -1:] = self.output, self.bias
+        weights[:, :, :hidden] *= 0.5
+        return weights
+
+    def traced_scores(self, symbols: np.ndarray) -> tuple[np.ndarray, Trace]:
+        """The :meth:`scores`, with every step kept for :meth:`gradients`."""
         (steps, windows), hidden = symbols.shape, self.output.shape[2]
         # A state is the last output, then the embedded symbol, then a 1 for the gates' bias.
         states = np.empty((steps + 1, 2, self.recurrent.shape[2], windows), self.bias.dtype)
@@ -57,9 +103,8 @@ class BiLstm(NamedTuple):
             cell = keep * cell
             cell += admit * candidate
             np.multiply(show, np.tanh(cell), out=states[step + 1, :, :hidden])
-            if traced:
-                trace.gates.append(gates)
-                trace.cells.append(cell)
+            trace.gates.append(gates)
+            trace.cells.append(cell)
 
         scores = self.output[0] @ states[1:, 0, :hidden]
         scores += self.output[1] @ states[:0:-1, 1, :hidden]

@@ -17,7 +17,7 @@ from curbside.llm.sensitive.spans import Span
 
 # A window is scored for its core, and overlaps its neighbours by the context on either side.
 CORE_CHARS, CONTEXT_CHARS = 272, 24
-WINDOWS_PER_PASS = 384
+WINDOWS_PER_PASS = 1000
 TRAINING_CHARS, TRAINING_WINDOWS = 96, 32
 
 # The characters that share each symbol. All others share one more, and padding is white space.
@@ -73,7 +73,7 @@ class SpanTagger:
         for first in range(0, len(cores), WINDOWS_PER_PASS):
             own = cores[first : first + WINDOWS_PER_PASS]
             all_windows = sliding_window_view(symbols, CORE_CHARS + 2 * CONTEXT_CHARS)
-            scores = self.network.scores(all_windows[own - CONTEXT_CHARS].T)[0]
+            scores = self.network.scores(all_windows[own - CONTEXT_CHARS].T)
             contested = np.flatnonzero(may_hold_span(scores, self.transitions))
             window = np.repeat(contested, CORE_CHARS)
             step = np.tile(np.arange(CORE_CHARS), len(contested))
@@ -109,7 +109,7 @@ def fit_tagger(
     optimiser = Adam([*network, transitions], 0.03, steps)
     for firsts in random.integers(len(symbols), size=(steps, TRAINING_WINDOWS)):
         positions = (firsts + np.arange(TRAINING_CHARS)[:, None]) % len(symbols)
-        scores, trace = network.scores(symbols[positions], traced=True)
+        scores, trace = network.traced_scores(symbols[positions])
         d_scores, d_transitions = likelihood_gradients(scores, transitions, tags[positions])
         gradients = [*network.gradients(symbols[positions], trace, d_scores), d_transitions]
         # Steps of equal norm keep one odd batch from undoing what was learnt.

@@ -74,11 +74,11 @@ def test_gradients_match_the_likelihood_summed_over_all_paths():
     symbols, tags = random.integers(4, size=(4, 1)), random.integers(3, size=(4, 1))
 
     def loss():
-        scores = network.scores(symbols)[0][:, :, 0]
+        scores = network.scores(symbols)[:, :, 0]
         every = [path_score(scores, transitions, path) for path in product(range(3), repeat=4)]
         return np.logaddexp.reduce(every) - path_score(scores, transitions, tags[:, 0])
 
-    scores, trace = network.scores(symbols, traced=True)
+    scores, trace = network.traced_scores(symbols)
     d_scores, d_transitions = likelihood_gradients(scores, transitions, tags)
     gradients = [*network.gradients(symbols, trace, d_scores), d_transitions]
     for values, gradient in zip([*network, transitions], gradients, strict=True):
@@ -88,6 +88,16 @@ def test_gradients_match_the_likelihood_summed_over_all_paths():
             assert gradient[at] == pytest.approx((loss() - before) / 1e-7, abs=1e-5)
 
 
+@pytest.mark.parametrize("steps, windows", [(1, 1), (2, 7), (320, 33)])
+def test_scoring_in_place_matches_the_training_pass(steps, windows):
+    random = np.random.default_rng(3)
+    network = BiLstm.initial(60, 6, 8, 9, random)
+    network.bias[:] = random.normal(size=network.bias.shape)
+    symbols = random.integers(60, size=(steps, windows), dtype=np.uint8)
+    expected, _ = network.traced_scores(symbols)
+    np.testing.assert_allclose(network.scores(symbols), expected, atol=1e-5, strict=True)
+
+
 def test_decoding_finds_the_best_of_all_paths():
     random, lengths = np.random.default_rng(1), np.array([2, 5, 1, 4])
     scores, transitions = random.normal(size=(lengths.sum(), 3)), random.normal(size=(3, 3))
