@@ -58,10 +58,11 @@ def fetch_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_downloaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both services' tables keyed on seven fields, from download to merge, oldest month first."""
     landing, namespace = new_folder(spark, "landing"), new_namespace(spark)
-    downloads.fetch_and_land(downloads.recorded_files(spark, data_dir), landing)
+    landed = downloads.fetch_and_land(downloads.recorded_files(spark, data_dir), landing)
     tables = [TripTable(namespace, service, STAGED) for service in (YELLOW, GREEN)]
     for table in tables:
-        stage_and_merge(read_lines(spark, landing, table.service, oldest_first=True), table)
+        lines = read_lines(spark, landing, table.service, oldest_first=True, landed=landed)
+        stage_and_merge(lines, table)
     return both_services(*[table.trips(spark) for table in tables])
 
 

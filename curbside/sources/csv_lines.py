@@ -12,7 +12,7 @@ from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.operators.joins import WEIGHT, key_weight, lookup_join
@@ -20,6 +20,7 @@ from curbside.periods import Month
 from curbside.schemas import Service
 from curbside.sources.datasets import file_stream
 from curbside.sources.inbox import ANY_MONTH, damaged_files, list_files, path_pattern
+from curbside.sources.landed import landed_lines
 from curbside.workspace import materialize
 
 _SPLIT = ["path", "split_start"]
@@ -32,13 +33,20 @@ def read_lines(
     service: Service,
     months: Sequence[Month] | None = None,
     oldest_first: bool = False,
+    landed: DataFrame | None = None,
 ) -> DataFrame:
     """The lines of a service's files, of all months by default. ``line_id`` counts from 1.
 
     With ``oldest_first``, ``file_id`` ascends by month, and by arrival only within a month.
+    ``landed`` is the outcome of a download into ``inbox``. Given that, just its files are read and
+    the folder is not listed, so no single process has to hold all their paths.
     """
     wanted = ANY_MONTH if months is None else "|".join(map(str, months))
-    return _numbered(_stored_text(spark, inbox, path_pattern(service.name, wanted)), oldest_first)
+    pattern = path_pattern(service.name, wanted)
+    if landed is None:
+        return _numbered(_stored_text(spark, inbox, pattern), oldest_first)
+    text = materialize(landed_lines(landed, inbox, pattern).withColumns(_slots()))
+    return _numbered(text, oldest_first)
 
 
 def read_month_lines(spark: SparkSession, inbox: str, service: Service, month: Month) -> DataFrame:
@@ -88,7 +96,7 @@ def _stored_text(spark: SparkSession, paths: str | list[str], pattern: str) -> D
     The counts have to be written down, because Spark may cut the files differently the next time it
     scans them. This is the only copy that a load makes before its tables.
     """
-    path, text, slot = F.col("_metadata.file_path"), F.col("value"), F.monotonically_increasing_id
+    path, text, slots = F.col("_metadata.file_path"), F.col("value"), _slots()
     # Spark applies a filter on the path to its file listing, so other files are never opened.
     scan = spark.read.text(paths, recursiveFileLookup=True).where(path.rlike(pattern))
     counted = scan.select(
@@ -96,7 +104,6 @@ def _stored_text(spark: SparkSession, paths: str | list[str], pattern: str) -> D
         F.col("_metadata.file_block_start").alias("split_start"),
         text.alias("line_text"),
     )
-    slots = {"slot": slot(), "filled_slot": F.when(F.col("line_text") != "", slot())}
     try:
         return materialize(counted.withColumns(slots))
     except (Py4JJavaError, PySparkException):
@@ -109,6 +116,12 @@ def _stored_text(spark: SparkSession, paths: str | list[str], pattern: str) -> D
     return materialize(sound.unionByName(marks, allowMissingColumns=True))
 
 
+def _slots() -> dict[str, Column]:
+    """A task's running counts of all its lines, and of those that are not empty."""
+    slot = F.monotonically_increasing_id
+    return {"slot": slot(), "filled_slot": F.when(F.col("line_text") != "", slot())}
+
+
 def _numbered(text: DataFrame, oldest_first: bool) -> DataFrame:
     """Number the files and lines of :func:`_stored_text` without shuffling the text."""
     line_id = F.col("slot") + F.col("shift")
@@ -126,7 +139,7 @@ def _numbered(text: DataFrame, oldest_first: bool) -> DataFrame:
 def _split_offsets(text: DataFrame, oldest_first: bool) -> DataFrame:
     """For each split, its file and the shifts that turn its slots into line numbers.
 
-    The windows see one row per split, which is no more than Spark itself held to plan the scan.
+    The windows see one row per split, and none of the text.
     """
     splits = text.groupBy(*_SPLIT).agg(
         F.regexp_extract("path", path_pattern(), 1).alias("location"),

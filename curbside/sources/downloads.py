@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from curbside.operators.joins import broadcast_if_small
 from curbside.sources.datasets import read_dataset
-from curbside.sources.documents import read_documents
+from curbside.sources.landed import landed_bodies
 from curbside.workspace import materialize, task_filesystem
 
 LANDED, MISSING, CORRUPT, FAILED = "landed", "missing", "corrupt", "failed"
@@ -79,13 +79,8 @@ def fetch_and_land(files: DataFrame, landing: str) -> DataFrame:
 
 def fetch_documents(files: DataFrame, landing: str) -> DataFrame:
     """Land ``files`` and return those that have content as documents, each under its ``uri``."""
-    landed = fetch_and_land(files, landing).where(F.col("status") == LANDED)
-    texts = read_documents(files.sparkSession, landing).select(
-        F.regexp_extract("uri", r"/\d+-(\w+)-[^/]*$", 1).alias("uri_hash"), "fetched_at", "body"
-    )
-    return landed.join(texts, F.sha2("uri", 256) == F.col("uri_hash")).select(
-        F.xxhash64("uri").alias("doc_id"), "uri", "fetched_at", "body"
-    )
+    documents = landed_bodies(fetch_and_land(files, landing), landing)
+    return documents.select(F.xxhash64("uri").alias("doc_id"), "uri", "fetched_at", "body")
 
 
 def latest_responses(responses: DataFrame) -> DataFrame:

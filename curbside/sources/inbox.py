@@ -55,12 +55,12 @@ def damaged_files(files: DataFrame) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def are_damaged(paths: pa.Array) -> pa.Array:
-        return pa.array([_is_damaged(path) for path in paths.to_pylist()], pa.bool_())
+        return pa.array([is_damaged(path) for path in paths.to_pylist()], pa.bool_())
 
     return files.where(F.col("path").endswith(".gz")).where(are_damaged("path"))
 
 
-def _is_damaged(uri: str) -> bool:
+def is_damaged(uri: str) -> bool:
     filesystem, path = filesystem_of(uri)
     with filesystem.open_input_stream(path, compression=None) as packed:
         try:

@@ -284,6 +284,19 @@ def test_of_two_downloads_of_one_name_the_earlier_request_wins(spark, tmp_path,
     assert_rows(merged.select("tip_amount"), [(1.0,)])
 
 
+def test_downloads_are_merged_without_listing_their_files(spark, tmp_path):
+    def served(no):
+        content = f"{csv_header()}\n{csv_line(vendorid=no)}\n".encode()
+        return no, f"https://files.invalid/{no}/{JANUARY}.gz", gzip.compress(content)
+
+    data_dir = write_datasets(tmp_path, remote_files=[served(no) for no in range(500)])
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = listed.getCount()
+    merged = queries.merge_downloaded_files(spark, data_dir)
+    assert_rows(merged.select(F.col("vendorid").cast("int")), [(no,) for no in range(500)])
+    assert listed.getCount() - before < 500
+
+
 def test_a_month_is_loaded_from_its_host_and_leaves_no_working_files(spark, namespace, tmp_path):
     def load(month):
         return load_month_from_host(spark, tmp_path.as_uri(), namespace, YELLOW, 2020, month)

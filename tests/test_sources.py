@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from curbside.periods import Month
 from curbside.schemas import GREEN, YELLOW
-from curbside.sources import downloads, scans
+from curbside.sources import downloads, landed, scans
 from curbside.sources.csv_lines import delivered_months, read_lines, read_month_lines
 from curbside.sources.csv_tables import read_text_csv, with_inferred_types
 from curbside.sources.documents import read_documents, read_json_records
-from curbside.sources.downloads import fetch_and_land, latest_responses
+from curbside.sources.downloads import fetch_and_land, fetch_documents, latest_responses
 from curbside.sources.inbox import latest_parquet_file
 from tests.awkward_rows import RESPONSES
 from tests.builders import deliver, frame
@@ -135,6 +135,48 @@ def test_downloaded_files_can_be_read_as_an_inbox(spark, tmp_path):
     assert_rows(read_lines(spark, landing, YELLOW).select("line_text"), [("head",), ("a",)])
 
 
+@pytest.mark.parametrize("split_bytes", [1, 7, landed.SPLIT_BYTES])
+def test_outcomes_give_the_same_lines_as_a_listing(spark, tmp_path, monkeypatch, split_bytes):
+    # Made-up files, some of them deliberately corrupted.
+    mark = b"\xef\xbb\xbf"
+    contents = {
+        f"a/{FEBRUARY}": b"head\r\n\r\none\rtwo\n\r\r\n\nno end",
+        f"b/{JANUARY}.gz": gzip.compress(mark + b"head\n" + mark + b"not utf-8: \xff\r"),
+        f"c/{JANUARY}": b"",
+        f"d/{JANUARY}": mark,
+        f"e/50% of-{JANUARY}": b"\n\x0b\x0c\xc2\x85\n",
+        f"f/{JANUARY}.gz.gz": gzip.compress(gzip.compress(b"head\r\npacked twice\n")),
+        f"g/{JANUARY}.gz.gz": gzip.compress(b"packed only once"),
+        f"h/{JANUARY}.gz": b"not packed",
+        f"i/{JANUARY}": None,
+        "j/green_tripdata_2020-01.csv": b"other service\n",
+    }
+    served = [(no, f"https://x.invalid/{name}", contents[name]) for no, name in enumerate(contents)]
+    landing = str(tmp_path / "landing zone")
+    outcomes = fetch_and_land(frame(spark, "remote_files", served), landing)
+    monkeypatch.setattr(landed, "SPLIT_BYTES", split_bytes)
+
+    def lines(**source):
+        found = read_lines(spark, landing, YELLOW, oldest_first=True, **source)
+        return found.withColumn("line_text", F.hex("line_text"))
+
+    listed = rows_of(lines())
+    assert len(listed) == 15
+    assert_rows(lines(landed=outcomes), listed)
+
+
+def test_downloaded_documents_are_read_whole_without_a_listing(spark, tmp_path, monkeypatch):
+    bodies = {"a.md": "# Größe\r\n\ntwo\n".encode(), "b.json": b"{}", "c.md": b"", "d.md": None}
+    served = [(no, name, bodies[name]) for no, name in enumerate(bodies)]
+    with monkeypatch.context() as patch:
+        patch.delattr(type(spark.read), "text")
+        documents = fetch_documents(frame(spark, "remote_files", served), str(tmp_path))
+    assert_rows(documents.select("uri", "body"), [("a.md", "# Größe\r\n\ntwo\n"), ("b.json", "{}")])
+    listed = read_documents(spark, str(tmp_path))
+    assert documents.dtypes == listed.dtypes
+    assert_rows(documents.drop("doc_id", "uri"), rows_of(listed.drop("doc_id", "uri")))
+
+
 class CutOffReply(io.BufferedReader):
     """Stands for an HTTP reply that ended five bytes early."""
 
