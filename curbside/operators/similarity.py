@@ -27,6 +27,7 @@ CELL = "cell_no"
 # The most vector entries that are broadcast, or that one side of a block is meant to hold.
 MAX_BLOCK_ENTRIES = 4_000_000
 _TILE_QUESTIONS = 256
+_TILE_ITEMS = 512
 _TILE_ENTRIES = 4_000_000
 _TIE_DECIMALS = 9
 
@@ -77,12 +78,19 @@ class _Search:
                 (tile, np.full(tile.num_rows, -2.0)) for tile in of_cell.to_batches(_TILE_QUESTIONS)
             ]
         for batch in batches:
-            batch = batch.sort_by([(name, "ascending") for name in self.item_key])
-            for cell in pc.unique(batch[CELL]).to_pylist():
-                items = batch.filter(pc.equal(batch[CELL], cell))
+            for cell, items in self._item_tiles(batch):
                 for tile, floors in tiles.get(cell, ()):
                     yield from self._best(tile, items, floors)
 
+    def _item_tiles(self, batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+        """Each cell's items in order of their keys. Only one tile of them is copied at a time."""
+        order = pc.sort_indices(batch, [(name, "ascending") for name in self.item_key])
+        cells = batch[CELL].take(order)
+        for cell in pc.unique(cells).to_pylist():
+            places = order.filter(pc.equal(cells, cell))
+            for start in range(0, len(places), _TILE_ITEMS):
+                yield cell, batch.take(places.slice(start, _TILE_ITEMS))
+
     def _best(
         self, questions: pa.RecordBatch, items: pa.RecordBatch, floors: np.ndarray
     ) -> Iterator[pa.RecordBatch]:
@@ -102,6 +110,8 @@ class _Search:
                 level = levels[rows, best]
                 levels[rows, best] = -np.inf
                 kept = rows[level >= floors]
+                if not len(kept):
+                    break
                 columns = tile.drop_columns([CELL, EMBEDDING]).take(best[kept]).columns
                 asked = questions[self.question_id].take(kept)
                 yield pa.record_batch(

@@ -6,7 +6,7 @@ are not repeatable, so that it never duplicates one in order to evaluate a filte
 
 import zlib
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,11 +43,12 @@ class EmbeddingModel:
         vector = pa.map_(pa.string(), pa.float32()) if self.sparse else pa.list_(pa.float32())
 
         @F.arrow_udf(from_arrow_type(vector))
-        def embed(texts: pa.Array) -> pa.Array:
-            vectors = []
-            for start in range(0, len(texts), self.batch_size):
-                vectors.extend(self.encode(texts.slice(start, self.batch_size).to_pylist()))
-            return pa.array(vectors, vector)
+        def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            # Vectors are many times larger as Python objects, so each call's are sent on at once.
+            for texts in batches:
+                for start in range(0, len(texts), self.batch_size):
+                    asked = texts.slice(start, self.batch_size).to_pylist()
+                    yield pa.array(list(self.encode(asked)), vector)
 
         return embed.asNondeterministic()(text)
 

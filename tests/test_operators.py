@@ -1,9 +1,11 @@
 import math
 import random
 import statistics
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,6 +197,29 @@ class TestGraphs:
         assert_rows(zone_travel_times(spark, large_data), by_matrix)
 
 
+def test_a_search_needs_no_more_memory_for_a_longer_batch():
+    def vectors(name, count):
+        rows = [{str((no * 7 + at) % 500): 1.0 for at in range(20)} for no in range(count)]
+        embedding = pa.array(rows, pa.map_(pa.string(), pa.float32()))
+        return pa.table({name: range(count), "cell_no": [0] * count, "embedding": embedding})
+
+    def peak_bytes(count):
+        schema = pa.schema({"asked": "int64", "item": "int64", "score": "f8", "_level": "f8"})
+        search = similarity._Search(3, "asked", ("item",), schema)
+        questions, items = vectors("asked", 80), vectors("item", count)[::-1]
+        tracemalloc.start()
+        try:
+            hits = pa.Table.from_batches(search.candidates(questions, items.to_batches()))
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        order = [("asked", "ascending"), ("_level", "descending"), ("item", "ascending")]
+        assert hits.sort_by(order)["item"][:3].to_pylist() == [0, 500, 1000]
+        return peak
+
+    assert peak_bytes(10_000) < 1.5 * peak_bytes(1_100)
+
+
 class TestNearest:
     @pytest.fixture(params=["broadcast", "blocks"], autouse=True)
     def either_route(self, request, monkeypatch, set_option):

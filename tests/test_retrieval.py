@@ -230,3 +230,20 @@ def test_cells_are_tight_and_measured_from_their_own_mean(spark, data_dir):
     assert distances == pytest.approx(own, abs=1e-9)
     assert np.mean(own <= np.min(list(to_centre.values()), axis=0) + 1e-12) >= 0.95
     assert own.sum() <= 0.6 * ((points - points.mean(0)) ** 2).sum()
+
+
+def test_vectors_do_not_pile_up_as_python_objects(spark):
+    alive = [0]
+
+    class Vector(dict):
+        def __init__(self):
+            alive[0] += 1
+            super().__init__(alive=alive[0])
+
+        def __del__(self):
+            alive[0] -= 1
+
+    model = EmbeddingModel(lambda texts: [Vector() for _ in texts], sparse=True, batch_size=10)
+    texts = spark.range(1005, numPartitions=1).select(F.col("id").cast("string").alias("text"))
+    held = texts.select(model.embed("text")["alive"].alias("held"))
+    assert_rows(held.agg(F.count("held"), F.max("held")), [(1005, 10.0)])
