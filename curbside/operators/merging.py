@@ -6,7 +6,7 @@ files lose theirs. These operators reach that result in one pass, however many f
 An ``arrival`` column orders the files. Keys are never null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,28 +18,65 @@ _BEFORE_ANY_FILE = -(2**63)
 
 
 def first_arrivals(
-    rows: DataFrame, key: str, arrival: str, known: DataFrame | None = None
+    rows: DataFrame,
+    key: str,
+    arrival: str,
+    known: DataFrame | None = None,
+    contested: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that an insert-only merge keeps, given a table with the keys in ``known``.
 
     Only keys and integer arrivals are aggregated. Most keys occur in a single file and need no
     decision, so the lookup joined back to the rows holds just the contested and the hot keys.
+    A caller that has this lookup from :func:`tally_arrivals` passes it as ``contested``.
     """
-    claims = rows.select(key, arrival)
-    if known is not None:
-        claims = claims.unionByName(known.select(key), allowMissingColumns=True)
-    contested = (
-        claims.groupBy(key)
-        .agg(
-            F.min(F.coalesce(arrival, F.lit(_BEFORE_ANY_FILE))).alias("_first"),
-            F.max(arrival).alias("_last"),
-            key_weight(arrival),
-        )
-        .where((F.col("_first") < F.col("_last")) | is_hot())
+    if contested is None:
+        keys = _claimed_keys(rows.select(key, arrival), key, arrival, key_weight(arrival), known)
+        contested = materialize(keys.where(_is_contested_or_hot()).drop("_last"))
+    marked = lookup_join(rows, contested, [key], "left")
+    return marked.where(F.coalesce("_first", arrival) == F.col(arrival)).select(*rows.columns)
+
+
+def tally_arrivals(
+    rows: DataFrame,
+    key: str,
+    arrival: str,
+    amounts: Mapping[str, Column],
+    known: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Each arrival's weight and sums of integer ``amounts``, and the contested keys, by one scan.
+
+    Keys are digests, as text or bytes. Each sum is counted as the weight of one more key, named
+    ``<amount><arrival>``, because a column of its own would take memory for every real key.
+    Rows without an arrival are never kept, so they are left out.
+    """
+    sums = {**amounts, "_rows": F.lit(1)}
+
+    def as_key(*texts: Column | str) -> Column:
+        return F.concat(*texts).cast(rows.schema[key].dataType)
+
+    def is_sum(name: Column) -> Column:
+        # The prefix rules out nearly every real key before any text is built for it.
+        whole = as_key(name, F.col("_first").cast("string"))
+        return F.startswith(key, as_key(name)) & (F.col(key) == whole)
+
+    name = F.col("_name")
+    claims = (
+        rows.where(F.col(arrival).isNotNull())
+        .withColumns({"_number": F.col(arrival).cast("string"), "_claim": F.lit(1), **sums})
+        .unpivot([key, arrival, "_number"], ["_claim", *sums], "_name", "_amount")
+        .withColumn(key, F.when(name == "_claim", F.col(key)).otherwise(as_key(name, "_number")))
+    )
+    keys = _claimed_keys(claims, key, arrival, F.sum("_amount").alias(WEIGHT), known)
+    sum_names = [F.when(is_sum(F.lit(it)), it) for it in sums]
+    tallies = materialize(
+        keys.withColumn("_name", F.coalesce(*sum_names))
+        .where(name.isNotNull() | _is_contested_or_hot())
         .drop("_last")
     )
-    marked = lookup_join(rows, materialize(contested), [key], "left")
-    return marked.where(F.coalesce("_first", arrival) == F.col(arrival)).select(*rows.columns)
+    arrivals = tallies.where(name.isNotNull()).groupBy(F.col("_first").alias(arrival))
+    totals = arrivals.agg(*[F.sum(F.when(name == it, F.col(WEIGHT))).alias(it) for it in sums])
+    return totals.withColumnRenamed("_rows", WEIGHT), tallies.where(name.isNull()).drop("_name")
 
 
 def arrival_totals(
@@ -89,6 +126,23 @@ def unwritten_rows(rows: DataFrame, stored: DataFrame, group: Sequence[str]) ->
     return _repeated(missing, F.col("_copies")).select(*rows.columns)
 
 
+def _claimed_keys(
+    claims: DataFrame, key: str, arrival: str, weight: Column, known: DataFrame | None
+) -> DataFrame:
+    """Each key's ``weight``, and its first and last arrival. A ``known`` key came before all."""
+    if known is not None:
+        claims = claims.unionByName(known.select(key), allowMissingColumns=True)
+    return claims.groupBy(key).agg(
+        F.min(F.coalesce(arrival, F.lit(_BEFORE_ANY_FILE))).alias("_first"),
+        F.max(arrival).alias("_last"),
+        weight,
+    )
+
+
+def _is_contested_or_hot() -> Column:
+    return (F.col("_first") < F.col("_last")) | is_hot()
+
+
 def _repeated(rows: DataFrame, copies: Column) -> DataFrame:
     """Each row ``copies`` times. Unlike ``exceptAll``, this shares a huge count among tasks."""
     starts = F.sequence(F.lit(0), copies - 1, F.lit(ROWS_PER_SHARD))

@@ -12,7 +12,7 @@ from curbside.functions.filenames import file_month_number
 from curbside.functions.keys import KEY, key_hex, key_time, long_key, row_hash, short_key
 from curbside.functions.times import as_utc_instant, day_of, month_of
 from curbside.operators.joins import WEIGHT, key_weight, lookup_join
-from curbside.operators.merging import first_arrivals, unwritten_rows
+from curbside.operators.merging import first_arrivals, tally_arrivals, unwritten_rows
 from curbside.operators.pruning import covering_filter
 from curbside.schemas import COLUMN_DESCRIPTIONS, EXACT_TYPES, STRICT_TYPES, ColumnTypes, Service
 from curbside.sinks.partitions import RewritableTable
@@ -107,10 +107,14 @@ class TripTable:
         return records.select(F.col("file_id").cast("long"), key, "filename", *self.service.columns)
 
     @working_files()
-    def merge(self, batch: DataFrame) -> int:
-        """Merge whole :meth:`keyed` files as if one by one, and return the rows inserted."""
+    def merge(self, batch: DataFrame, files_differ: bool = False) -> int:
+        """Merge whole :meth:`keyed` files as if one by one, and return the rows inserted.
+
+        Repeated files are dropped before keys are compared, which keeps the contested keys few.
+        Where ``files_differ``, one scan serves both steps. The result is the same either way.
+        """
         with self.writing(batch.sparkSession):
-            return self.storage.append(self.new_rows(batch))
+            return self.storage.append(self.new_rows(batch, files_differ=files_differ))
 
     def history_for(self, batch: DataFrame) -> DataFrame:
         """The partitions that can hold keys of ``batch``, since a key contains its time."""
@@ -119,15 +123,24 @@ class TripTable:
         touched = covering_filter(batch, period_of(key_time(self.service)))(partition)
         return stored.where(touched | partition.isNull() if self.layout.by_day else touched)
 
-    def new_rows(self, batch: DataFrame, counted: Column | str = "true") -> DataFrame:
+    def new_rows(
+        self, batch: DataFrame, counted: Column | str = "true", files_differ: bool = False
+    ) -> DataFrame:
         """The rows that :meth:`merge` would insert if the table held only its ``counted`` rows."""
-        files = _distinct_files(batch)
-        rows = self._as_stored(lookup_join(batch, files, ["file_id"]))
-        if self.storage.is_empty(batch.sparkSession):
-            return first_arrivals(rows, KEY, "file_id").drop("file_id")
+        is_empty = self.storage.is_empty(batch.sparkSession)
+        stored = None if is_empty else self.history_for(batch).where(counted)
+        halves = _content_halves(batch)
+        if files_differ:
+            sums, contested = tally_arrivals(batch, KEY, "file_id", halves, stored)
+        else:
+            totals = [F.sum(half).alias(name) for name, half in halves.items()]
+            sums, contested = batch.groupBy("file_id").agg(*totals, key_weight()), None
 
-        stored = self.history_for(batch).where(counted)
-        unknown = first_arrivals(rows, KEY, "file_id", known=stored).drop("file_id")
+        files = _distinct_files(sums)
+        rows = self._as_stored(lookup_join(batch, files, ["file_id"]))
+        unknown = first_arrivals(rows, KEY, "file_id", stored, contested).drop("file_id")
+        if is_empty:
+            return unknown
         begun = lookup_join(stored, files.drop("file_id"), [CHECKSUM], "left_semi")
         if begun.isEmpty():
             return unknown
@@ -144,13 +157,17 @@ class TripTable:
         return rows.select("file_id", *typed)
 
 
-def _distinct_files(batch: DataFrame) -> DataFrame:
-    """Each file's checksum. Of files with equal content, only the first can insert anything."""
+def _content_halves(batch: DataFrame) -> dict[str, Column]:
+    """A hash of each row in two halves, so that their sums over a file fit into longs."""
     content = row_hash(*[name for name in batch.columns if name not in ("file_id", KEY)])
-    checksum = F.xxhash64(F.sum(content.cast("decimal(20,0)")))
+    return {"_high": F.shiftright(content, 32), "_low": F.pmod(content, F.lit(2**32))}
+
+
+def _distinct_files(sums: DataFrame) -> DataFrame:
+    """Each file's checksum. Of files with equal content, only the first can insert anything."""
+    total = F.col("_high").cast("decimal(20,0)") * 2**32 + F.col("_low")
     return materialize(
-        batch.groupBy("file_id")
-        .agg(checksum.alias(CHECKSUM), key_weight())
-        .groupBy(CHECKSUM)
-        .agg(F.min("file_id").alias("file_id"), F.max(WEIGHT).alias(WEIGHT))
+        sums.groupBy(F.xxhash64(total.cast("decimal(30,0)")).alias(CHECKSUM)).agg(
+            F.min("file_id").alias("file_id"), F.max(WEIGHT).alias(WEIGHT)
+        )
     )

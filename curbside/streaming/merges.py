@@ -23,7 +23,10 @@ def merge_arriving_records(records: DataFrame, table: TripTable, checkpoint: str
     @working_files()
     def merge(batch: DataFrame, _batch_id: int) -> None:
         # The merge reads its input several times, and a micro-batch cannot prune columns.
-        LoadReport({table.name: table.merge(materialize(table.keyed(batch)))}).logged()
+        keyed = materialize(table.keyed(batch))
+        # Without a file_id, files are told apart by name, and so none can repeat another.
+        inserted = table.merge(keyed, files_differ="file_id" not in batch.columns)
+        LoadReport({table.name: inserted}).logged()
 
     table.create(records.sparkSession)
     return catch_up(records, checkpoint, merge)

@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from curbside.audits.row_keys import preview_merge
+from curbside.functions.keys import row_hash
 from curbside.periods import Month, Period
 from curbside.plans import queries, sql
 from curbside.plans.backfill import backfill_csv, backfill_records
@@ -24,7 +25,7 @@ from curbside.plans.merge import (
     stage_and_merge,
 )
 from curbside.plans.retraction import retract_month
-from curbside.plans.trip_table import PARTITIONED, STAGED, TripTable
+from curbside.plans.trip_table import CHECKSUM, PARTITIONED, STAGED, TripTable
 from curbside.reports.history import count_stored_trips
 from curbside.schemas import GREEN, STRICT_TYPES, YELLOW
 from curbside.sinks import leases
@@ -35,7 +36,15 @@ from curbside.sources.datasets import read_trips
 from curbside.sql import for_both_services, long_key
 from curbside.workspace import new_namespace, shared_folder
 from tests.awkward_rows import CSV_FILES
-from tests.builders import archive_rows, csv_header, csv_line, deliver, trips, write_datasets
+from tests.builders import (
+    USUAL_TRIP,
+    archive_rows,
+    csv_header,
+    csv_line,
+    deliver,
+    trips,
+    write_datasets,
+)
 from tests.support import assert_matches_sql, assert_rows, duck, plan_of, rows_of
 
 JANUARY, FEBRUARY = "yellow_tripdata_2020-01.csv", "yellow_tripdata_2020-02.csv"
@@ -136,6 +145,42 @@ def test_a_merge_that_stopped_inside_a_key_is_completed(spark, namespace, layout
     assert finished_files < set(spark.table(table.name).inputFiles())
 
 
+@either_layout
+@pytest.mark.parametrize("files_differ", [False, True])
+def test_odd_rows_are_merged_and_resumed_alike_by_one_scan_or_two(
+    spark, namespace, layout, files_differ
+):
+    blank = dict.fromkeys(USUAL_TRIP)
+    records = trips(
+        spark,
+        *[{"record_id": 1, "tip_amount": 1.0}] * 2,
+        {"file": "2020-02", "tip_amount": 7.0},
+        {**blank, "tip_amount": 2.0},
+        {**blank, "file": "2020-02", "tip_amount": 8.0},
+        {"tip_amount": 9.0},
+    )
+    named = records.withColumn("filename", F.when(F.col("tip_amount") < 9, F.col("filename")))
+    table = TripTable(namespace, YELLOW, layout)
+    batch = table.keyed(named)
+    assert table.merge(batch.limit(0), files_differ) == 0
+
+    begun = table.new_rows(batch, files_differ=not files_differ).orderBy("tip_amount").limit(1)
+    table.storage.append(begun)
+    assert [table.merge(batch, files_differ) for _ in range(2)] == [2, 0]
+    assert tips(spark, table) == [1, 1, 2]
+
+
+@pytest.mark.parametrize("files_differ", [False, True])
+def test_a_checksum_hashes_the_exact_sum_of_a_files_row_hashes(spark, namespace, files_differ):
+    table = TripTable(namespace, YELLOW, STAGED)
+    table.create(spark)
+    records = trips(spark, *[{"file": f"2020-0{no % 9 + 1}", "vendorid": no} for no in range(90)])
+    total = F.sum(row_hash("filename", *YELLOW.columns).cast("decimal(20,0)"))
+    expected = rows_of(records.groupBy("filename").agg(F.xxhash64(total)))
+    stored = table.new_rows(table.keyed(records), files_differ=files_differ)
+    assert_rows(stored.select("filename", CHECKSUM).distinct(), expected)
+
+
 @either_layout
 @pytest.mark.parametrize("left_in", ["_temporary/0/task_202001010000_0001_m_000000", "."])
 def test_files_that_a_killed_merge_left_behind_double_nothing(spark, namespace, layout, left_in):

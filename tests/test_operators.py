@@ -13,7 +13,7 @@ from curbside.operators import graphs, joins, medians, similarity
 from curbside.operators.clustering import k_means
 from curbside.operators.joins import broadcast_if_small, key_weight, lookup_join
 from curbside.operators.medians import count_and_median
-from curbside.operators.merging import arrival_totals, first_arrivals, unwritten_rows
+from curbside.operators.merging import arrival_totals, first_arrivals, tally_arrivals, unwritten_rows
 from curbside.operators.ranking import latest_per_key, number_rows, top_per_group
 from curbside.operators.user_code import map_documents
 from curbside.reports.queries import zone_travel_times
@@ -43,6 +43,14 @@ def test_first_arrivals_equal_merging_file_by_file(spark, either_join):
     assert_rows(first_arrivals(staged, "key", "arrival", known=stored), expected)
 
 
+def test_a_tally_sums_each_arrival_and_lists_contested_and_hot_keys(spark, nothing_is_small):
+    claims = [("resent", 1, 5), ("resent", 2, -7), ("once", 2, None), ("once", None, 9)]
+    rows = spark.createDataFrame(claims + [("hot", -1, 2)] * 3, "key string, arrival long, no long")
+    sums, contested = tally_arrivals(rows, "key", "arrival", {"total": F.col("no")})
+    assert_rows(sums, [(-1, 6, 3), (1, 5, 1), (2, -7, 2)])
+    assert_rows(contested, [("resent", 1, 2), ("hot", -1, 3)])
+
+
 def test_arrival_totals_mark_the_first_file_of_each_key(spark):
     rows = spark.createDataFrame(
         [("a", 2), ("a", 1), ("a", 1), ("b", 2)], "key string, arrival int"

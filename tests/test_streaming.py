@@ -3,6 +3,7 @@ import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from curbside.feeds.products import brand_prices
 from curbside.plans.trip_table import PARTITIONED, STAGED, TripTable
@@ -78,6 +79,27 @@ def test_arriving_records_are_merged_once(spark, namespace, tmp_path, checkpoint
     assert_rows(table.trips(spark).select("tip_amount"), [(1.0,), (1.0,), (4.0,)])
 
 
+def test_arriving_records_are_read_once_to_decide_and_once_to_write(
+    spark, namespace, tmp_path, checkpoint, monkeypatch
+):
+    rows_read, materialize = spark.sparkContext.accumulator(0), merges.materialize
+
+    @F.udf("boolean")
+    def counted():
+        rows_read.add(1)
+        return True
+
+    monkeypatch.setattr(
+        merges, "materialize", lambda rows: materialize(rows).where(counted.asNondeterministic()())
+    )
+    table, records = TripTable(namespace, YELLOW, STAGED), trip_records({}, {}, {"file": "2020-02"})
+    arriving = stream_trips(spark, write_datasets(tmp_path, yellow_trips=records), YELLOW)
+    wait_for(merges.merge_arriving_records(arriving, table, checkpoint))
+
+    assert table.trips(spark).count() == 2
+    assert rows_read.value == 2 * len(records)
+
+
 def test_a_refused_csv_file_does_not_stop_the_stream(
     spark, namespace, tmp_path, checkpoint, run_with_a_crash
 ):
