merge_audit_by_file: shuffle each record once instead of four times

Symptom: Auditing 0.06 GB of trips wrote and read 309 MB of shuffle.
Evidence: Every record became two key rows, and both went through an aggregation and a window that reduced almost nothing: 1,999,370 yellow records made 3,953,989 and then 3,953,981 shuffled rows.
Fix: Records are shuffled once by their times, which both keys contain, and keys are compared only where another file has the same times. A count over the two time columns finds very common times first, so that they are spread over tasks. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 263 -> 164 s, shuffle 3.23 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.81 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 503 -> 239 MB; at 6 GB of input CPU 1199 -> 410 s, shuffle 19.20 -> 5.53 GB, spill 6.92 -> 0.00 GB, read 2.78 -> 4.86 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 885 -> 277 MB; with hot keys, at 1 GB of input CPU 268 -> 162 s, shuffle 3.22 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.81 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 503 -> 239 MB.

@@ -17,7 +17,7 @@ from curbside.functions.keys import (
 from curbside.functions.money import exact_sum, from_hundredths, to_hundredths
 from curbside.functions.times import day_of
 from curbside.operators.joins import WEIGHT, is_hot, key_weight, lookup_join
-from curbside.operators.merging import arrival_totals, rows_sharing_keys
+from curbside.operators.merging import arrival_totals, mark_unrivalled, rows_sharing_keys
 from curbside.operators.pruning import covering_filter
 from curbside.schemas import Service
 from curbside.workspace import materialize
@@ -65,10 +65,27 @@ def preview_merge(records: DataFrame, service: Service) -> DataFrame:
 
 
 def merge_outcomes(records: DataFrame, service: Service) -> DataFrame:
-    """Per file, the records that a merge inserts and ignores under the long and the short key."""
-    by_long = {**long_key_parts(service), "long": F.lit(True)}
-    by_short = {**short_key_parts(service), "long": F.lit(False)}
-    keyed = records.select(_arrival(), F.inline(F.array(_struct(by_long), _struct(by_short))))
+    """Per file, the records that a merge inserts and ignores under the long and the short key.
+
+    Both keys contain the times, so a record whose times no other file has is always inserted. Such
+    records are counted per file, and only the few others have their keys built and compared.
+    """
+    short_parts, unrivalled = short_key_parts(service), F.col("unrivalled")
+    # A lone drop-off time moves to the pickup column, which leaves both keys as they are.
+    times_in_key = {
+        service.pickup: short_parts["key_first_time"],
+        service.dropoff: short_parts["key_second_time"],
+    }
+    timed = records.select(_arrival(), "*").withColumns(times_in_key)
+    marked = mark_unrivalled(timed, list(times_in_key), ARRIVAL, "record_id")
+
+    def key_of(parts: dict[str, Column]) -> dict[str, Column]:
+        compared = {name: F.when(~unrivalled, part) for name, part in parts.items()}
+        return {**compared, "sole_file": F.when(unrivalled, F.col(ARRIVAL))}
+
+    by_long = {**key_of(long_key_parts(service)), "long": F.lit(True)}
+    by_short = {**key_of(short_parts), "long": F.lit(False)}
+    keyed = marked.select(ARRIVAL, F.inline(F.array(_struct(by_long), _struct(by_short))))
     totals = arrival_totals(keyed, list(by_long), ARRIVAL, [], F.count("*").alias("records"))
 
     def records_where(condition: Column) -> Column:

@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from curbside.operators.joins import ROWS_PER_SHARD, WEIGHT, is_hot, key_weight, lookup_join
 from curbside.workspace import materialize
 
+# Groups are counted in this many hash buckets, whatever the size of the table.
+GROUP_BUCKETS = 4096
+# A bucket is crowded if it has over twice its share of the rows, and more rows than this.
+MIN_CROWD_ROWS = 1000
+
 _BEFORE_ANY_FILE = -(2**63)
 
 
@@ -91,6 +96,18 @@ def arrival_totals(
     return rows.groupBy(*key, arrival, *by).agg(*totals).withColumn("kept", F.col(arrival) == first)
 
 
+def mark_unrivalled(rows: DataFrame, group: Sequence[str], arrival: str, row_id: str) -> DataFrame:
+    """Add ``unrivalled``, which is true only if no other arrival has a row of the same ``group``.
+
+    The rows are shuffled once. Those of crowded buckets are dealt out by ``row_id`` and are never
+    unrivalled, so that a large group does not meet in one task.
+    """
+    crowded = _in_crowded_bucket(rows, group)
+    peers = Window.partitionBy(*group, F.when(crowded, F.col(row_id)))
+    alone = F.min(arrival).over(peers).eqNullSafe(F.max(arrival).over(peers))
+    return rows.withColumn("unrivalled", alone & ~crowded)
+
+
 def rows_sharing_keys(rows: DataFrame, key: str, arrival: str) -> DataFrame:
     """The rows whose key occurs more than once, with ``kept`` true in its first arrival."""
     shared = (
@@ -143,6 +160,13 @@ def _is_contested_or_hot() -> Column:
     return (F.col("_first") < F.col("_last")) | is_hot()
 
 
+def _in_crowded_bucket(rows: DataFrame, group: Sequence[str]) -> Column:
+    bucket = F.pmod(F.xxhash64(*group), F.lit(GROUP_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = max(2 * sum(sizes.values()) / GROUP_BUCKETS, MIN_CROWD_ROWS)
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
+
 def _repeated(rows: DataFrame, copies: Column) -> DataFrame:
     """Each row ``copies`` times. Unlike ``exceptAll``, this shares a huge count among tasks."""
     starts = F.sequence(F.lit(0), copies - 1, F.lit(ROWS_PER_SHARD))

@@ -1,10 +1,14 @@
+import pytest
+from pyspark.sql import functions as F
+
 from curbside.audits import csv_files, row_keys
 from curbside.audits.profiles import profile_table
 from curbside.audits.stored_tables import inventory_by_file
+from curbside.operators import merging
 from curbside.plans.trip_table import STAGED, TripTable
 from curbside.schemas import YELLOW
 from curbside.sources.csv_lines import read_lines
-from tests.builders import csv_header, csv_line, deliver, trips
+from tests.builders import USUAL_TRIP, csv_header, csv_line, deliver, trips
 from tests.support import assert_rows
 
 JANUARY, FEBRUARY = "yellow_tripdata_2020-01.csv", "yellow_tripdata_2020-02.csv"
@@ -52,6 +56,50 @@ def test_header_drift_is_classified(spark, tmp_path):
     assert_rows(drift.select("column_no", "drift"), expected)
 
 
+def test_merge_outcomes_compare_only_keys_whose_times_another_file_has(spark, monkeypatch):
+    compared = []
+
+    def arrival_totals(*arguments):
+        compared.append(merging.arrival_totals(*arguments))
+        return compared[-1]
+
+    monkeypatch.setattr(row_keys, "arrival_totals", arrival_totals)
+    distinct = [{"pickup": f"2020-01-15 07:{minute:02d}:00"} for minute in range(60)]
+    outcomes = row_keys.merge_outcomes(trips(spark, *distinct, {}, {"file": "2020-02"}), YELLOW)
+    assert_rows(outcomes.drop("service"), [(JANUARY, 61, 61, 0, 61, 0), (FEBRUARY, 1, 0, 1, 0, 1)])
+    # Under each key: the resent trip in both files, and one row for all the other trips.
+    assert [totals.count() for totals in compared] == [2 * 3]
+
+
+@pytest.mark.parametrize("crowd", [0, 3, 1000])
+def test_merge_outcomes_of_odd_records_do_not_depend_on_crowding(spark, monkeypatch, crowd):
+    monkeypatch.setattr(merging, "MIN_CROWD_ROWS", crowd)
+    blank, noon = dict.fromkeys(USUAL_TRIP), "2020-01-15 12:00:00"
+    january = [
+        *[{"record_id": 1, "dolocationid": 2, "fare_amount": 15.0}] * 2,
+        {"pickup": noon, "dropoff": None},
+        {**blank, "vendorid": 1, "pulocationid": 23},
+        blank,
+    ]
+    february = [
+        {"record_id": 1, "dolocationid": 21, "fare_amount": 5.0},  # only its long key is known
+        *[{"fare_amount": 16.0}] * 2,  # only their short key is known
+        {"pickup": None, "dropoff": noon},
+        {**blank, "vendorid": 12, "pulocationid": 3},
+        {**blank, "record_id": None},
+        {"pickup": noon, "dropoff": noon},
+    ]
+    unnamed = [{"file": "none"}, {"file": "none", "dropoff": None}]
+    records = trips(spark, *january, *[{**it, "file": "2020-02"} for it in february], *unnamed)
+    name = F.col("filename")
+    records = records.withColumn("filename", F.when(name.isin(JANUARY, FEBRUARY), name))
+    assert_rows(
+        row_keys.merge_outcomes(records, YELLOW).drop("service"),
+        [(JANUARY, 5, 5, 0, 5, 0), (FEBRUARY, 7, 3, 4, 2, 5), (None, 2, 0, 0, 0, 0)],
+    )
+    assert row_keys.merge_outcomes(trips(spark), YELLOW).isEmpty()
+
+
 def test_a_collision_counts_the_records_that_the_merge_loses(spark):
     lookalike = {"file": "2020-02", "pulocationid": 12, "dolocationid": 3}
     records = trips(spark, {"dolocationid": 23}, lookalike, lookalike, {}, {})

@@ -13,7 +13,14 @@ from curbside.operators import graphs, joins, medians, similarity
 from curbside.operators.clustering import k_means
 from curbside.operators.joins import broadcast_if_small, key_weight, lookup_join
 from curbside.operators.medians import count_and_median
-from curbside.operators.merging import arrival_totals, first_arrivals, tally_arrivals, unwritten_rows
+from curbside.operators.merging import (
+    GROUP_BUCKETS,
+    arrival_totals,
+    first_arrivals,
+    mark_unrivalled,
+    tally_arrivals,
+    unwritten_rows,
+)
 from curbside.operators.ranking import latest_per_key, number_rows, top_per_group
 from curbside.operators.user_code import map_documents
 from curbside.reports.queries import zone_travel_times
@@ -59,6 +66,21 @@ def test_arrival_totals_mark_the_first_file_of_each_key(spark):
     assert_rows(totals, [("a", 1, 2, True), ("a", 2, 1, False), ("b", 2, 1, True)])
 
 
+@pytest.mark.parametrize("hot", [-1, None])
+def test_marking_unrivalled_rows_spreads_a_large_group_over_tasks(spark, set_option, hot):
+    set_option("spark.sql.adaptive.enabled", "false")
+    set_option("spark.sql.shuffle.partitions", "16")
+    group = F.when(F.col("id") % 2 == 0, hot).otherwise(F.col("id"))
+    rows = spark.range(20_000).withColumns({"group": group, "arrival": F.col("id") % 3})
+    marked = mark_unrivalled(rows, ["group"], "arrival", "id")
+    tasks = marked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if("unrivalled"))
+    _, sizes, unrivalled = zip(*tasks.collect(), strict=True)
+    buckets = rows.groupBy(F.pmod(F.xxhash64("group"), F.lit(GROUP_BUCKETS))).count()
+    crowd = buckets.agg(F.max("count")).first()[0]
+    assert (sum(sizes), sum(unrivalled)) == (20_000, 20_000 - crowd)
+    assert max(sizes) < 20_000 / 12
+
+
 def test_unwritten_rows_complete_only_partly_stored_groups(spark, either_join):
     schema = "key string, value int"
     rows = [("cut", 1), ("cut", 1), ("cut", None), ("cut", None), ("whole", 1), ("absent", 1)]
