@@ -18,6 +18,8 @@ from curbside.workspace import materialize, working_files
 BEFORE_CHARS, AFTER_CHARS = 24, 72
 # A text offers no more of its spans for training, so that one address list cannot fill the sample.
 SPANS_PER_TEXT = 16
+# Java looks listed characters up in one table, twice as fast as it tests a range and a character.
+DIGIT_OR_AT = "[0123456789@]"
 
 
 def label_by_patterns(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -90,7 +92,7 @@ def _excerpts(labelled: DataFrame, per_stratum: int, seed: int) -> list[Row]:
     """Rows of ``text``, its ``offset`` in the whole text, and the ``spans`` that touch it."""
     text, spans, offset = F.col("text"), F.col("spans"), F.col("offset")
     anywhere = F.pmod(F.xxhash64(F.lit(seed), text), F.length(text) + 1).cast("int")
-    lookalike = F.when(F.size(spans) == 0, F.regexp_instr(text, F.lit("[0-9@]")) - 1)
+    lookalike = F.when(F.size(spans) == 0, F.regexp_instr(text, F.lit(DIGIT_OR_AT)) - 1)
     offered = F.filter(spans, lambda _, at: at % F.ceil(F.size(spans) / SPANS_PER_TEXT) == 0)
     places = F.concat(
         F.transform(offered, lambda span: F.struct(span["kind"], span["start"])),

@@ -25,11 +25,14 @@ class Kind:
 def pattern_spans(texts: pa.Array, checksums: bool = True) -> list[list[Span]]:
     """Per text, the valid ones among each kind's leftmost matches, by kind and then by start."""
     spans = [[] for _ in range(len(texts))]
+    # One search for all traces costs no more than a search for one of them.
+    rows = rows_matching(texts, "|".join(kind.trace for kind in KINDS.values()))
+    suspects = texts.take(pa.array(rows, pa.int64()))
     for kind in KINDS.values():
-        for row in rows_matching(texts, kind.trace):
-            spans[row] += [
+        for no in rows_matching(suspects, kind.trace):
+            spans[rows[no]] += [
                 Span(kind.name, *match.span())
-                for match in regex.finditer(kind.pattern, texts[row].as_py())
+                for match in regex.finditer(kind.pattern, suspects[no].as_py())
                 if kind.is_valid(match[0]) and (not checksums or kind.passes_checksum(match[0]))
             ]
     return spans
@@ -76,13 +79,14 @@ def _national_phone_number(number: str, random: Random) -> str:
 
 
 # A match that fails at the start of a run fails inside it too. The first two patterns say so, which
-# keeps them linear on very long runs and does not change what they match.
+# keeps them linear on very long runs and does not change what they match. No pattern opens with a
+# lookbehind, which would be tried at every position of a text.
 KINDS = {
     kind.name: kind
     for kind in (
         Kind(
             "email",
-            r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+",
+            r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+",
             trace="@",
             is_valid=bool,
             is_plausible=_is_mail_address,
@@ -90,7 +94,7 @@ KINDS = {
         ),
         Kind(
             "ip",
-            r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+            r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
             trace=r"[0-9]\.[0-9]",
             is_valid=_is_ip_address,
             is_plausible=_is_ip_address,

@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside.llm import queries
-from curbside.llm.sensitive import personal_data
+from curbside.llm.sensitive import personal_data, personal_patterns
 from curbside.llm.sensitive.crf import best_paths, likelihood_gradients, may_hold_span
 from curbside.llm.sensitive.lstm import BiLstm
 from curbside.llm.sensitive.personal_data import find_personal_data, label_by_patterns, train_tagger
 from curbside.llm.sensitive.personal_patterns import pattern_spans
+from curbside.llm.sensitive.spans import rows_matching
 from curbside.llm.sensitive.tagger import CORE_CHARS
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows
 from tests.support import rows_of
@@ -67,6 +68,33 @@ def test_patterns_take_linear_time_on_very_long_runs():
     assert pattern_spans(pa.array([text])) == [[("email", len(text) - 6, len(text))]]
 
 
+def test_a_text_without_any_trace_is_searched_once(monkeypatch):
+    searched = []
+
+    def search(texts, pattern):
+        searched.extend(texts.to_pylist())
+        return rows_matching(texts, pattern)
+
+    monkeypatch.setattr(personal_patterns, "rows_matching", search)
+    assert pattern_spans(pa.array(["room 12", "a@b.co"])) == [[], [("email", 0, 6)]]
+    assert searched.count("room 12") == 1
+
+
+@pytest.mark.parametrize(
+    "texts", [[], [None, ""], [None, "a@b.c_d@e.f", "", "a@b.c_d@e.f", "a@@b@c.d 01.2.3.4.5.6.7.8"]]
+)
+def test_patterns_keep_the_rows_of_null_empty_and_repeated_texts(texts):
+    assert pattern_spans(pa.array(texts, pa.string())) == [brute_force(text) for text in texts]
+
+
+def test_a_lookalike_excerpt_is_cut_at_the_first_digit_or_at_sign(spark):
+    texts = [f"{'/:?A٣ ' * 10}{mark} 7" for mark in "0123456789@"]
+    docs = documents(spark, [(1, text) for text in [*texts, *texts, None, "", "no mark"]])
+    excerpts = personal_data._excerpts(label_by_patterns(docs), 1000, seed=0)
+    offsets = [row.offset for row in excerpts if row.stratum == "lookalike"]
+    assert offsets == [60 - personal_data.BEFORE_CHARS] * len(texts)
+
+
 def test_gradients_match_the_likelihood_summed_over_all_paths():
     random = np.random.default_rng(0)
     network = BiLstm(*(part.astype(float) for part in BiLstm.initial(4, 2, 2, 3, random)))
