@@ -57,15 +57,17 @@ def best_paths(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray)
     firsts = offsets_of(lengths)[longest_first]
     unfinished = (len(lengths) - np.cumsum(np.bincount(lengths)))[:-1]
 
-    best = np.full((len(lengths), len(transitions)), -np.inf)
-    best[:, OUTSIDE] = 0
+    # With sequences last, each pair of tags is one pass over contiguous memory.
+    best, moves = np.full((len(transitions), len(lengths)), -np.inf), transitions.astype(np.float64)
+    best[OUTSIDE] = 0
     came_from = np.empty(scores.shape, np.uint8)
     for step, active in enumerate(unfinished):
-        ways = best[:active, :, None] + transitions
-        came_from[firsts[:active] + step] = ways.argmax(axis=1)
-        best[:active] = ways.max(axis=1) + scores[firsts[:active] + step]
+        positions = firsts[:active] + step
+        ways = best[:, None, :active] + moves[:, :, None]
+        came_from[positions] = ways.argmax(axis=0).T
+        best[:, :active] = ways.max(axis=0) + scores[positions].T
 
-    tags, current = np.empty(len(scores), np.uint8), (best + transitions[:, OUTSIDE]).argmax(axis=1)
+    tags, current = np.empty(len(scores), np.uint8), (best.T + moves[:, OUTSIDE]).argmax(axis=1)
     for step, active in reversed(list(enumerate(unfinished))):
         positions = firsts[:active] + step
         tags[positions] = current[:active]

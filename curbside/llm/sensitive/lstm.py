@@ -54,18 +54,26 @@ class BiLstm(NamedTuple):
 
         # A step scores the one before it, so there is one more step, and a spare row at each end.
         directed = np.zeros((steps + 1, 2, windows), symbols.dtype)
-        directed[:-1, 0], directed[:-1, 1] = symbols, symbols[::-1]
-        weights, scores = self._step_weights(), np.zeros((steps + 2, tags, windows), state.dtype)
+        directed[:-1, 0] = symbols
+        directed[:-1, 1] = directed[-2::-1, 0]
+        weights, scores = self._step_weights(), np.empty((steps + 2, tags, windows), state.dtype)
+        forward, backward = last_scores.swapaxes(0, 1)
         for step, current in enumerate(directed):
             self.embedding.take(current, axis=1, out=embedded, mode="clip")
             np.matmul(weights, inputs, out=products)
-            scores[step] += last_scores[:, 0]
-            scores[-1 - step] += last_scores[:, 1]
+            # Until the directions meet in the middle, each is the first to reach its row.
+            if 2 * step <= steps:
+                scores[step], scores[-1 - step] = forward, backward
+            elif 2 * step == steps + 1:
+                scores[step] = forward + backward
+            else:
+                scores[step] += forward
+                scores[-1 - step] += backward
             np.tanh(gates, out=gates)
             logistic += 1
             admit_and_keep *= candidate_and_cell
-            np.add(admitted, kept, out=cell)
-            cell *= 0.5
+            kept += admitted
+            np.multiply(kept, 0.5, out=cell)
             np.tanh(cell, out=output)
             output *= show
         return scores[1:-1]

@@ -3,6 +3,7 @@
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,11 @@ TRAINING_CHARS, TRAINING_WINDOWS = 96, 32
 # The characters that share each symbol. All others share one more, and padding is white space.
 ALPHABET = (string.whitespace, string.digits, *string.punctuation, *string.ascii_lowercase)
 PADDING, OTHER = 0, len(ALPHABET)
-SYMBOL_OF_BYTE = np.array(
-    [
-        next((no for no, chars in enumerate(ALPHABET) if chr(byte).lower() in chars), OTHER)
-        for byte in range(256)
-    ],
-    np.uint8,
+SYMBOL_OF_BYTE = bytes(
+    next((no for no, chars in enumerate(ALPHABET) if chr(byte).lower() in chars), OTHER)
+    for byte in range(256)
 )
+CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 Example = tuple[str, Sequence[Span]]
 
@@ -63,9 +62,8 @@ class SpanTagger:
         positions, scores = positions[in_text[positions]], scores[in_text[positions]]
         run_starts = np.flatnonzero(starts_run(positions - np.arange(len(positions))))
         run_lengths = np.diff(run_starts, append=len(positions))
-        tags = np.full(len(symbols), OUTSIDE, np.uint8)
-        tags[positions] = best_paths(scores, run_lengths, self.transitions)
-        return self._spans(tags, starts)
+        tags = best_paths(scores, run_lengths, self.transitions)
+        return self._spans(positions, tags, run_starts, starts)
 
     def _contested_scores(self, symbols: np.ndarray, cores: np.ndarray) -> list[np.ndarray]:
         """The ascending positions in the cores of windows that find a span, and their scores."""
@@ -80,15 +78,18 @@ class SpanTagger:
             found.append((own[window] + step, scores[CONTEXT_CHARS + step, :, window]))
         return [np.concatenate(parts) for parts in zip(*found, strict=True)]
 
-    def _spans(self, tags: np.ndarray, starts: np.ndarray) -> list[list[Span]]:
+    def _spans(
+        self, positions: np.ndarray, tags: np.ndarray, run_starts: np.ndarray, starts: np.ndarray
+    ) -> list[list[Span]]:
+        """The spans in the decoded runs of ``positions``. All other characters are outside."""
         kind_nos = (tags + 1) // 2
-        borders = np.flatnonzero(starts_run(kind_nos) | (tags % 2 == 1))
+        borders = np.union1d(np.flatnonzero(starts_run(kind_nos) | (tags % 2 == 1)), run_starts)
         spans = [[] for _ in starts[1:]]
-        for start, end in zip(borders.tolist(), borders[1:].tolist(), strict=False):
-            if tags[start] != OUTSIDE:
-                row = np.searchsorted(starts, start, side="right") - 1
-                kind, origin = self.kinds[kind_nos[start] - 1], int(starts[row])
-                spans[row].append(Span(kind, start - origin, end - origin))
+        for first, end in pairwise([*borders.tolist(), len(tags)]):
+            if tags[first] != OUTSIDE:
+                row = np.searchsorted(starts, positions[first], side="right") - 1
+                kind, start = self.kinds[kind_nos[first] - 1], int(positions[first] - starts[row])
+                spans[row].append(Span(kind, start, start + end - first))
         return spans
 
 
@@ -120,8 +121,7 @@ def fit_tagger(
 
 def _symbols(text: str) -> np.ndarray:
     """One symbol per code point, from the first of its UTF-8 bytes."""
-    data = np.frombuffer(text.encode(), np.uint8)
-    return SYMBOL_OF_BYTE[data[data & 0xC0 != 0x80]]
+    return np.frombuffer(text.encode().translate(SYMBOL_OF_BYTE, CONTINUATION_BYTES), np.uint8)
 
 
 def _tags(length: int, spans: Sequence[Span], kinds: tuple[str, ...]) -> np.ndarray:

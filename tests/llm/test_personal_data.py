@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside.llm import queries
+from curbside.llm.batches import starts_run
 from curbside.llm.sensitive import personal_data, personal_patterns
 from curbside.llm.sensitive.crf import best_paths, likelihood_gradients, may_hold_span
 from curbside.llm.sensitive.lstm import BiLstm
 from curbside.llm.sensitive.personal_data import find_personal_data, label_by_patterns, train_tagger
 from curbside.llm.sensitive.personal_patterns import pattern_spans
 from curbside.llm.sensitive.spans import rows_matching
-from curbside.llm.sensitive.tagger import CORE_CHARS
+from curbside.llm.sensitive.tagger import CORE_CHARS, OTHER, SpanTagger
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows
 from tests.support import rows_of
 
@@ -116,7 +117,7 @@ def test_gradients_match_the_likelihood_summed_over_all_paths():
             assert gradient[at] == pytest.approx((loss() - before) / 1e-7, abs=1e-5)
 
 
-@pytest.mark.parametrize("steps, windows", [(1, 1), (2, 7), (320, 33)])
+@pytest.mark.parametrize("steps, windows", [(1, 1), (2, 7), (5, 3), (320, 33)])
 def test_scoring_in_place_matches_the_training_pass(steps, windows):
     random = np.random.default_rng(3)
     network = BiLstm.initial(60, 6, 8, 9, random)
@@ -176,6 +177,30 @@ def test_other_spellings_are_added_wherever_the_windows_cut_them(spark, tagger,
     assert rows_of(found.select("doc_id", F.size("pattern_spans"), F.inline("spans"))) == expected
 
 
+def test_spans_are_read_off_the_decoded_windows_only(tagger, monkeypatch):
+    sizes = []
+
+    def sized_starts_run(values):
+        sizes.append(len(values))
+        return starts_run(values)
+
+    monkeypatch.setattr("curbside.llm.sensitive.tagger.starts_run", sized_starts_run)
+    filler = prose(20_000, 0)
+    (spans,) = tagger.find(pa.array([f"{filler} 203.0.113.27 {filler[:80]}"]))
+    assert ("ip", len(filler) + 1, len(filler) + 13) in spans
+    assert max(sizes) < len(filler) / 2
+
+
+def test_a_span_ends_with_its_text_and_counts_code_points():
+    network = BiLstm.initial(OTHER + 1, 2, 2, 3, np.random.default_rng(0))
+    network.bias[2] = 50
+    marks_all = SpanTagger(("any",), network, np.zeros((3, 3), np.float32))
+    texts = ["é🙂語", "", "é🙂語", "x" * CORE_CHARS, "x" * (2 * CORE_CHARS + 1)]
+    expected = [[("any", 0, len(text))] if text else [] for text in texts]
+    assert marks_all.find(pa.array(texts)) == expected
+    assert marks_all.find(pa.array([], pa.string())) == []
+
+
 def test_odd_texts_and_lookalikes_have_no_spans(spark, tagger):
     lookalikes = "order 4111111111111112 of 2024-01-15, version 1.2.300.4, costs 1,299.50"
     docs = documents(spark, [*enumerate([*ODD_TEXTS, lookalikes]), (None, ""), (None, "")])
